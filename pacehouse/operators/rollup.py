@@ -51,12 +51,12 @@ def sums(*measures: str) -> list[Column]:
 
 def daily_distance(activities: DataFrame, *keys: str) -> DataFrame:
     """``runs`` and ``decametres`` by ``keys`` and UTC ``day``, with a missing distance counting as 0."""
-    return _distance_totals(row_measures(activities, *keys), *keys, "day")
+    return _distance_totals(activities, *keys, utc_date("start_datetime").alias("day"))
 
 
 def weekly_distance(activities: DataFrame, *keys: str) -> DataFrame:
     """The same by ``keys`` and ``week``, which is named after its Sunday."""
-    return _distance_totals(row_measures(activities, *keys), *keys, week_start("day").alias("week"))
+    return _distance_totals(activities, *keys, week_start(utc_date("start_datetime")).alias("week"))
 
 
 def in_periods(rows: DataFrame, granularities: Sequence[str] = WEEKS_AND_MONTHS) -> DataFrame:
@@ -97,5 +97,6 @@ def summarise(
     return totals.select(*keys, *PERIOD, *summary_columns())
 
 
-def _distance_totals(measures: DataFrame, *groups: Column | str) -> DataFrame:
-    return measures.groupBy(*groups).agg(*sums("runs"), F.expr("coalesce(sum(decametres), 0) AS decametres"))
+def _distance_totals(activities: DataFrame, *groups: Column | str) -> DataFrame:
+    distance = F.coalesce(F.sum(units.decametres("distance")), F.lit(0.0))
+    return activities.groupBy(*groups).agg(F.count("*").alias("runs"), distance.alias("decametres"))
