@@ -99,20 +99,20 @@ def personal_best_history(spark: SparkSession, source_dir: str, warehouse_dir: s
     """The activities with which each athlete beat their best average speed in one of the ``DISTANCE_BANDS``."""
     activities = _dated_activities(spark, source_dir, warehouse_dir)
     band = F.coalesce(*[F.when(F.col("distance") >= metres, name) for name, metres in DISTANCE_BANDS.items()])
-    attempts = (
-        activities.where(f"average_speed > 0 AND distance >= {min(DISTANCE_BANDS.values())}")
-        .groupBy("athlete_id", band.alias("band"), "start_datetime")
-        .agg(F.expr("min_by(id, struct(-average_speed, id)) AS id"), F.max("average_speed").alias("average_speed"))
+    attempts = activities.where(f"average_speed > 0 AND distance >= {min(DISTANCE_BANDS.values())}").select(
+        "athlete_id", band.alias("band"), "start_datetime", "id", "average_speed", F.expr("-average_speed AS slowness")
     )
-    line = Timeline.of(attempts, ["athlete_id", "band"], "start_datetime")
+    # Of attempts that start together the fastest comes first, so only that one can set a record.
+    line = Timeline.of(attempts, ["athlete_id", "band"], "start_datetime", "slowness", "id")
     with_best = line.running("previous_best", MAX, F.col("average_speed"), inclusive=False)
-    return with_best.rows.where("previous_best IS NULL OR average_speed > previous_best")
+    return with_best.rows.where("previous_best IS NULL OR average_speed > previous_best").drop("slowness")
 
 
 def active_time_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge each athlete's overlapping activities into sessions, so that double recordings count once."""
     activities = _dated_activities(spark, source_dir, warehouse_dir).where("end_datetime > start_datetime")
-    labelled = label_sessions(activities, ["athlete_id"], "start_datetime", F.col("end_datetime"))
+    intervals = activities.select("athlete_id", "id", "start_datetime", "end_datetime")
+    labelled = label_sessions(intervals, ["athlete_id"], "start_datetime", F.col("end_datetime"))
     micros = (F.unix_micros("end_datetime") - F.unix_micros("start_datetime")).cast("double")
     return labelled.groupBy("athlete_id", "session_start").agg(
         F.max("end_datetime").alias("session_end"),

@@ -1,60 +1,73 @@
 """Strict reading of JSON text.
 
-``from_json`` and ``get_json_object`` coerce types and salvage parts of broken documents. The pipeline must
-tell a cut-off payload from a whole one, and the number 7 from the string "7", so documents are parsed into
-variants and every value is checked for its JSON type.
+Left to itself, ``from_json`` ignores whatever follows the first value, salvages parts of broken documents and
+turns any value into a string. The pipeline must tell a cut-off payload from a whole one, and the number 7 from
+the string "7". The few documents that leave a doubt are therefore parsed again as variants, which is exact but
+several times slower.
 """
 
+from collections.abc import Iterable, Mapping
+from itertools import groupby
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
-
-
-def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the variant column ``name``, null unless ``text`` is exactly one JSON object with distinct keys."""
-    # Spark's parser stops after the first value and ignores the rest. Inside an array, the end mark is only
-    # reached if nothing but white space follows the object.
-    framed = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    parsed = rows.withColumn(name, once(F.try_parse_json(framed)))
-    return parsed.withColumn(name, once(F.when(whole, F.try_variant_get(name, "$[0]", "variant"))))
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# Matches every text that a value other than a string may have been turned into.
+_MAYBE_COERCED = r'^([\[{"]|(true|false|-?\d[\d.eE+-]*)$)'
 
-def once(value: Column) -> Column:
-    """Evaluate a costly column once per row. Without this, Spark copies it into each filter that uses it."""
-    return F.explode(F.array(value))
 
+class JsonField(NamedTuple):
+    """Where a value lies in a document, as keys joined by dots, and the SQL type it must have."""
 
-def may_mention(text: Column, word: str) -> Column:
-    """A cheap test before parsing: false only if no string in the JSON text can equal the plain ``word``."""
-    return text.contains(word) | text.contains("\\u")
+    path: str
+    sql_type: str
 
 
-def json_kind(document: str, path: str) -> Column:
-    """Spark's name for the type at a dotted path: ``VOID`` for a JSON null, and null if nothing is there."""
-    return F.schema_of_variant(_value(document, path, "variant"))
+def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, JsonField]) -> DataFrame:
+    """Add a column for each of the ``fields`` of the JSON that the SQL expression ``text`` gives.
 
+    A value that is absent or of another type is null. Also adds ``well_formed``, whether the text is exactly
+    one JSON object, and ``well_typed``, whether besides that no value had another type.
+    """
+    # The end of this frame is only reached if nothing but white space surrounds the document.
+    framed = F.expr(f"""concat('{{"docs":[', {text}, '],"end":true}}')""")
+    frame = F.from_json(framed, f"docs array<{_struct_type(fields.values())}>, end boolean, fault string", _OPTIONS)
+    is_whole = f"_frame.end AND size(_frame.docs) = 1 AND (_frame.fault IS NULL OR try_parse_json({text}) IS NOT NULL)"
 
-def json_filled(document: str, path: str) -> Column:
-    """Whether the path exists and holds something other than null."""
-    value = _value(document, path, "variant")
-    return value.isNotNull() & ~F.is_variant_null(value)
+    values = {name: _strict_value(text, field) for name, field in fields.items()}
+    uncoerced = [f"_doc.{field.path} <=> {values[name]}" for name, field in fields.items() if field.sql_type == "string"]
+    return (
+        rows.withColumn("_frame", once(frame))
+        .selectExpr("*", f"if({is_whole}, get(_frame.docs, 0), NULL) AS _doc")
+        .selectExpr(
+            "* EXCEPT (_frame, _doc)",
+            "_doc IS NOT NULL AS well_formed",
+            " AND ".join(["_doc IS NOT NULL", "_frame.fault IS NULL", *uncoerced]) + " AS well_typed",
+            *(f"{value} AS {name}" for name, value in values.items()),
+        )
+    )
 
 
-def json_string(document: str, path: str) -> Column:
-    return F.when(json_kind(document, path) == "STRING", _value(document, path, "string"))
-
-
-def json_integer(document: str, path: str, sql_type: str = "bigint") -> Column:
-    """The integer at the path; null for a fraction, a quoted number or one too large for ``sql_type``."""
-    return F.when(json_kind(document, path) == "BIGINT", _value(document, path, sql_type))
+def once(value: Column) -> Column:
+    """Evaluate a costly column once per row. Without this, Spark copies it into each filter that uses it."""
+    return F.explode(F.array(value))
 
 
-def json_number(document: str, path: str) -> Column:
-    is_number = F.substring_index(json_kind(document, path), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(is_number, _value(document, path, "double"))
+def _struct_type(fields: Iterable[JsonField], depth: int = 0) -> str:
+    members = []
+    for key, group in groupby(sorted(fields), lambda field: field.path.split(".")[depth]):
+        below = list(group)
+        is_leaf = below[0].path.count(".") == depth
+        members.append(f"{key}: {below[0].sql_type if is_leaf else _struct_type(below, depth + 1)}")
+    return f"struct<{', '.join(members)}>"
 
 
-def _value(document: str, path: str, sql_type: str) -> Column:
-    return F.try_variant_get(document, f"$.{path}", sql_type)
+def _strict_value(text: str, field: JsonField) -> str:
+    value = f"_doc.{field.path}"
+    if field.sql_type != "string":
+        return value
+    true_type = f"schema_of_variant(try_variant_get(try_parse_json({text}), '$.{field.path}'))"
+    return f"CASE WHEN {value} RLIKE r'{_MAYBE_COERCED}' THEN if({true_type} = 'STRING', {value}, NULL) ELSE {value} END"

@@ -72,11 +72,10 @@ def ingest_latency_by_day(spark: SparkSession, source_dir: str, warehouse_dir: s
         .agg(F.min(F.struct("fetched_at", end)).alias("first"))
         .select("first.*")
     )
-    histogram = first_fetches.groupBy(
-        utc_date("fetched_at").alias("day"), seconds_between("ended_at", "fetched_at").alias("latency")
-    ).agg(F.count("*").alias("ids"))
+    day, latency = utc_date("fetched_at").alias("day"), seconds_between("ended_at", "fetched_at").alias("latency")
+    histogram = first_fetches.groupBy(day, latency).agg(F.count("*").alias("ids"))
     ranked = (
-        Timeline.of(histogram, ["day"], "latency")
+        Timeline.of(histogram, ["day"], "latency", skewed_like=records.select(day))
         .running("up_to", SUM, F.col("ids"))
         .running("from_here", SUM, F.col("ids"), backwards=True)
         .rows.withColumn("day_ids", F.expr("up_to + from_here - ids"))

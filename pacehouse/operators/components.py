@@ -1,16 +1,18 @@
 """Connected components of a graph of any size and diameter.
 
 The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-analysis", 2020): every node merges into whichever of itself and its neighbours has the least hash. Each pass
-removes a constant share of the nodes, so even one long chain takes a logarithmic number of passes. Once the
-counted number of edges is down to a few megabytes, a last step labels them in memory.
+analysis", 2020): every node merges into the node of least hash among those it is known to be connected with.
+Each pass removes a constant share of the nodes, so even one long chain takes a logarithmic number of passes.
+Here a task knows not just a node's neighbours but all that its bounded slice of the edges connects, which
+usually leaves little for a second pass.
 """
 
 import sys
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,31 +30,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its least node. Nodes linked only to themselves do not appear.
     """
-    edges = _simplified(edges)
-    passes: list[DataFrame] = []
-    while edges.count() > settings.RESIDUAL_EDGES.get(edges.sparkSession):
-        leaders = _choose_leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        edges = _contract(edges, leaders)
+    labels = _final_leaders(edges, seed=0)
+    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(labels, components, ["leader"]).drop("leader")
 
-    labels = materialize(edges.coalesce(1).mapInPandas(_label_residue, "node bigint, label bigint"))
-    for leaders in reversed(passes):
-        inherited = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialize(inherited.select("node", F.coalesce("label", "leader").alias("label")))
 
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(labels, components, ["label"]).drop("label")
+def _final_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with a ``leader`` that is the same throughout its component."""
+    edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    slices = max(1, ceil(edges.count() / settings.EDGES_PER_TASK.get(edges.sparkSession)))
+    leaders = materialize(_choose_leaders(edges, slices, seed))
+    if slices == 1:
+        return leaders
+    above = _final_leaders(_contract(edges, leaders), seed + 1).selectExpr("node AS leader", "leader AS final")
+    merged = lookup_join(leaders, above, ["leader"], "left")
+    return materialize(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    preferred = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS candidate"
-    candidates = edges.selectExpr("explode(array(a, b)) AS node", preferred)
-    leader = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    return materialize(candidates.groupBy("node").agg(leader.alias("leader")))
+def _choose_leaders(edges: DataFrame, slices: int, seed: int) -> DataFrame:
+    return (
+        edges.repartitionByRange(slices, "a", "b")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(_leaders_in_slice, "node bigint, leader bigint")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -60,18 +62,20 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         led = lookup_join(contracted, leaders.withColumnRenamed("node", end), [end], skewed_like=edges)
         contracted = led.drop(end).withColumnRenamed("leader", end)
-    return _simplified(contracted)
+    return contracted
 
 
-def _label_residue(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = [batch.to_numpy() for batch in batches]
+def _leaders_in_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not parts:
         return
-    nodes, ends = np.unique(np.concatenate(parts), return_inverse=True)
-    a, b = ends.reshape(-1, 2).T
+    ends, hashes = np.concatenate(parts, axis=1).reshape(2, -1)
+    # Nodes are numbered by their hash, which for a single bigint never collides.
+    _, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+    nodes, (a, b) = ends[firsts], numbers.reshape(2, -1)
     root = np.arange(len(nodes))
     while not np.array_equal(root[a], root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+    yield pa.record_batch({"node": nodes, "leader": nodes[root]})

@@ -2,42 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse import settings
-from pacehouse.operators.skew import input_bytes, is_small, lookup_join
+from pacehouse.operators.skew import lookup_join
 from pacehouse.scratch import materialize
+from pacehouse.sizes import input_bytes, is_small
 
 # A batch counts as an increment if the stored table is at least this many times larger.
 _INCREMENT_RATIO = 10
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """One whole row per key: the greatest by the ``order`` columns, then by the others, nulls lowest.
 
     ``totals`` are further named aggregates over all of the key's rows. This is an aggregation, not a window,
     so each input partition sends at most one row per key to the shuffle.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    best = F.max(F.struct(*order, *others)).alias("_best")
+    best = F.expr(f"max(struct({', '.join(f'`{name}`' for name in (*order, *others))})) AS _best")
     aggregates = [total.alias(name) for name, total in totals.items()]
-    columns = [name if name in keys else f"_best.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(best, *aggregates).select(*columns, *totals)
+    columns = [name if name in keys else f"_best.`{name}`" for name in rows.columns]
+    return rows.groupBy(*keys).agg(best, *aggregates).selectExpr(*columns, *totals)
+
+
+def with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least those rows of ``stored`` whose id occurs in ``batch``.
+
+    For a small increment to a large table, the batch's ids are counted and broadcast, so the table is scanned
+    but never shuffled. Otherwise the narrowing is left to the shuffled join that follows.
+    """
+    if is_small(stored) or input_bytes(batch) * _INCREMENT_RATIO > input_bytes(stored):
+        return stored
+    wanted = materialize(batch.select("id").distinct())
+    count, least, greatest = wanted.selectExpr("count(*)", "min(id)", "max(id)").first()
+    # Ids grow with time, so their range lets the scan skip most of the table's files.
+    in_range = stored.where(F.col("id").between(least, greatest))
+    if count > settings.BROADCAST_IDS.get(batch.sparkSession):
+        return in_range
+    return in_range.join(F.broadcast(wanted), "id", "left_semi")
 
 
 def stored_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct ids of ``stored``, including at least all that occur in ``batch``.
+    """Distinct ids of ``stored``, including at least all that occur in ``batch``."""
+    return with_ids_of(stored, batch).select("id").distinct()
+
+
+def already_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """A stand-in for ``stored`` when checking a batch of wide rows that are mostly new.
 
-    For a small increment to a large table, the batch's ids are counted and broadcast, so the table's id
-    column is scanned but never shuffled. Otherwise all stored ids are returned for a shuffled join.
+    The ids that both have are found from the id columns alone. If they are few, the rows need no shuffle.
     """
-    ids = stored.select("id")
-    if not is_small(stored) and input_bytes(batch) * _INCREMENT_RATIO <= input_bytes(stored):
-        wanted = materialize(batch.select("id").distinct())
-        if wanted.count() <= settings.BROADCAST_IDS.get(batch.sparkSession):
-            ids = ids.join(F.broadcast(wanted), "id", "left_semi")
-    return ids.distinct()
+    if is_small(batch) and is_small(stored):
+        return stored
+    return materialize(batch.select("id").distinct().join(stored_ids(stored, batch), "id", "left_semi"))
 
 
 def without_stored(batch: DataFrame, stored: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
@@ -49,8 +68,7 @@ def without_stored(batch: DataFrame, stored: DataFrame, skewed_like: DataFrame |
 def flag_stored(batch: DataFrame, stored: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add ``is_stored``: whether the row's id is stored."""
     known = stored_ids(stored, batch).withColumn("is_stored", F.lit(True))
-    flagged = lookup_join(batch, known, ["id"], "left", skewed_like)
-    return flagged.withColumn("is_stored", F.col("is_stored").isNotNull())
+    return lookup_join(batch, known, ["id"], "left", skewed_like).fillna({"is_stored": False})
 
 
 def first_arrivals(batch: DataFrame, stored: DataFrame, file_order: str) -> DataFrame:

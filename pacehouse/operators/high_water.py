@@ -18,8 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.operators.skew import hot_key_test
-from pacehouse.operators.timeline import BLOCK, MAX, UNSPLIT, Timeline, cut_into_blocks
+from pacehouse.operators.timeline import BLOCK, UNSPLIT, cut_into_blocks
 
 # Ship this module's functions with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,37 +41,26 @@ def marks_before_batches(records: DataFrame) -> DataFrame:
         "unix_micros(fetched_at) AS batch",
         f"coalesce(unix_micros(gate), {_NEVER}) AS gate",
         f"coalesce(unix_micros(end_datetime), {_NEVER}) AS target",
+        # Within a batch the latest end goes first, so that at most one record of the batch moves the mark.
+        "-target AS turn",
         "unix_micros(mark) AS mark",
     )
-    # Within a batch the latest end goes first, so that at most one record of the batch moves the mark.
-    steps = cut_into_blocks(_thin_huge_batches(steps), ["athlete_id"], "batch").withColumn("turn", -F.col("target"))
-    steps = _with_block_marks(steps) if BLOCK in steps.columns else steps.withColumn(BLOCK, F.lit(UNSPLIT))
-    return _replay(steps).selectExpr(
-        "athlete_id", "timestamp_micros(batch) AS fetched_at", "timestamp_micros(mark) AS mark_before"
-    )
-
-
-def _thin_huge_batches(steps: DataFrame) -> DataFrame:
-    """In batches too large for a task, drop the steps that another one beats in both gate and target."""
-    is_huge = hot_key_test(steps, ["athlete_id", "batch"])
-    if is_huge is None:
-        return steps
-    targets = steps.where(is_huge).groupBy("athlete_id", "batch", "mark", "target").agg(F.max("gate").alias("gate"))
-    unbeaten = (
-        Timeline.of(targets, ["athlete_id", "batch"], "target")
-        .running("rival_gate", MAX, F.col("gate"), inclusive=False, backwards=True)
-        .where("rival_gate IS NULL OR gate > rival_gate")
-    )
-    return steps.where(~is_huge).unionByName(unbeaten.rows.drop("rival_gate"))
+    steps = cut_into_blocks(steps, ["athlete_id"], ["batch", "turn"])
+    if BLOCK in steps.columns:
+        is_whole = F.col(BLOCK) == UNSPLIT
+        marks = _replay(steps.where(is_whole)).union(_replay_blocks(steps.where(~is_whole)))
+    else:
+        marks = _replay(steps.withColumn(BLOCK, F.lit(UNSPLIT)))
+    return marks.selectExpr("athlete_id", "timestamp_micros(batch) AS fetched_at", "timestamp_micros(mark) AS mark_before")
 
 
-def _with_block_marks(steps: DataFrame) -> DataFrame:
-    """Replace ``mark`` in each block of a hot athlete by the mark with which that block begins."""
-    in_block = F.col(BLOCK) != UNSPLIT
-    blocks = steps.where(in_block).select(*_STEP_COLUMNS)
-    shortcuts = blocks.groupBy("athlete_id", BLOCK).applyInPandas(_shortcuts, _STEP)
+def _replay_blocks(steps: DataFrame) -> DataFrame:
+    shortcuts = steps.select(*_STEP_COLUMNS).groupBy("athlete_id", BLOCK).applyInPandas(_shortcuts, _STEP)
     entry_marks = _replay(shortcuts).select("athlete_id", F.col("batch").cast("int").alias(BLOCK), "mark")
-    return steps.where(~in_block).unionByName(blocks.drop("mark").join(entry_marks, ["athlete_id", BLOCK]))
+    # There is one entry mark per block, and blocks are bounded by the number of shuffle partitions.
+    marks = _replay(steps.drop("mark").join(F.broadcast(entry_marks), ["athlete_id", BLOCK]))
+    # A batch may span several blocks. Marks only rise, so the least is the one before all of its steps.
+    return marks.groupBy("athlete_id", "batch").agg(F.min("mark").alias("mark"))
 
 
 def _shortcuts(block: pd.DataFrame) -> pd.DataFrame:
@@ -80,6 +68,7 @@ def _shortcuts(block: pd.DataFrame) -> pd.DataFrame:
     # After any step the mark is at or beyond its gate, so only gates later than all before them matter.
     steps = steps[~steps["gate"].cummax().duplicated()]
     gates, targets = steps["gate"].to_numpy(), steps["target"].to_numpy()
+    # From each step, find the next one that moves the mark again, and by doubling the last one that does.
     following = np.searchsorted(gates, targets, side="right")
     last = np.where(following < len(steps), following, np.arange(len(steps)))
     while not np.array_equal(last, last[last]):

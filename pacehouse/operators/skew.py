@@ -10,20 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse import settings
+from pacehouse.sizes import input_bytes, is_small, will_broadcast
 
-# Keys beyond the most frequent thousand hold under a thousandth of the rows each, and are left unsplit.
-_MOST_HOT_KEYS = 1000
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
-
-def input_bytes(rows: DataFrame) -> int:
-    """Total size of the files behind ``rows``. Inputs of unknown size count as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the input is within the session's broadcast threshold, so that no key can be too large."""
-    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+# At most this many hot keys per shuffle partition are split. Any other key then fills under a quarter of one.
+_HOT_KEYS_PER_PARTITION = 4
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -31,9 +24,9 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work, if the input has too few files for that."""
+    """Give every core a share of costly per-row work, if the input may have too few row groups for that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -54,7 +47,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(F.col("count") >= settings.HOT_KEY_ROWS.get(spark) * fraction)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(_HOT_KEYS_PER_PARTITION * shuffle_width(spark))
     )
     if not hottest:
         return None
@@ -75,7 +68,7 @@ def lookup_join(
     to compute, name the table it derives from as ``skewed_like``, and hot keys are looked for there.
     """
     source = rows if skewed_like is None else skewed_like
-    is_hot = None if is_small(source) or _will_broadcast(lookup) else hot_key_test(source, keys)
+    is_hot = None if is_small(source) or will_broadcast(lookup) else hot_key_test(source, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     width = shuffle_width(rows.sparkSession)
@@ -84,12 +77,3 @@ def lookup_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
-
-
-def _will_broadcast(rows: DataFrame) -> bool:
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= _broadcast_threshold(rows.sparkSession)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)

@@ -1,32 +1,28 @@
-"""Running aggregates in time order, and the as-of join and sessions built on them.
+"""Window functions in time order that survive hot keys, and the as-of join and sessions built on them.
 
-A plain window sends all rows of a key through one task. Here the rows of a hot key are cut into blocks at
-quantiles of their position. Each block is scanned on its own, and the totals of the blocks before it are
-then added from a summary with one row per block.
+A plain window sends all rows of a key through one task. Here the rows of a hot key are range-partitioned into
+blocks. Each block gets its own window, and what the other blocks contribute is then added from a summary with
+one row per block. Without hot keys this is just the plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from math import inf
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacehouse.operators.skew import hot_key_test, is_small, lookup_join, shuffle_width
+from pacehouse.operators.skew import hot_key_test, shuffle_width
 from pacehouse.scratch import materialize
 
 BLOCK = "_block"
 UNSPLIT = -1
 
-_BLOCKS_PER_PARTITION = 4
-
 
 class Fold(NamedTuple):
     """An aggregate, and how two partial results of it combine when either may be null."""
 
-    aggregate: Callable[[str], Column]
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -35,41 +31,38 @@ MIN = Fold(F.min, F.least)
 SUM = Fold(F.sum, lambda one, other: F.coalesce(one + other, one, other))
 
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """If any key is hot, add ``BLOCK``: a number that grows with ``position``, or ``UNSPLIT`` for other keys.
+def cut_into_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """If any key is hot, add ``BLOCK``: a number that grows along ``order``, or ``UNSPLIT`` for other keys.
 
-    Rows with equal position share a block. Without ``keys`` all rows form one group, which is always cut.
+    Even identical rows may be cut apart. Without ``keys`` all rows form one group, which is always cut.
     """
-    if keys and is_small(rows):
-        return rows
-    rows = materialize(rows)
-    is_hot = hot_key_test(rows, keys) if keys else F.lit(True)
+    is_hot = hot_key_test(rows if skewed_like is None else skewed_like, keys) if keys else F.lit(True)
     if is_hot is None:
         return rows
-    blocks = _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    placed = rows.withColumn("_place", F.col(position).cast("double"))
-    cuts = placed.where(is_hot).approxQuantile("_place", [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-    if not cuts:
-        return rows
-    bucketizer = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol="_place", outputCol=BLOCK)
-    block = F.when(is_hot, F.col(BLOCK).cast("int")).otherwise(UNSPLIT)
-    return bucketizer.transform(placed).withColumn(BLOCK, block).drop("_place")
+    ranges = (
+        rows.where(is_hot)
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_origin")
+    )
+    # Spark draws the ranges anew for every evaluation, so the block numbers are fixed by writing them.
+    blocks = materialize(ranges.drop("_origin").withColumn(BLOCK, F.spark_partition_id()))
+    return rows.where(~is_hot).withColumn(BLOCK, F.lit(UNSPLIT)).union(blocks)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within each non-null key. The first ``order`` column is a number or a timestamp.
-
-    Reduce the rows to a few per key and position first, since equal positions cannot be cut apart.
-    """
+    """Rows in ascending ``order`` within each non-null key. Rows that tie come in no particular order."""
 
     blocked: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> Self:
-        return cls(cut_into_blocks(rows, keys, order[0]), keys, order)
+    def of(cls, rows: DataFrame, keys: Sequence[str], *order: str, skewed_like: DataFrame | None = None) -> Self:
+        """Hot keys are looked for in ``skewed_like``, if ``rows`` is too costly to compute for that."""
+        return cls(cut_into_blocks(rows, keys, order, skewed_like), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,31 +71,55 @@ class Timeline:
     def where(self, condition: Column | str) -> Self:
         return replace(self, blocked=self.blocked.where(condition))
 
-    def running(
-        self, name: str, fold: Fold, value: Column, inclusive: bool = True, backwards: bool = False
-    ) -> Self:
+    def running(self, name: str, fold: Fold, value: Column, inclusive: bool = True, backwards: bool = False) -> Self:
         """Add the column ``name``: ``value`` folded over the key's earlier rows, or later ones if ``backwards``."""
         direction = F.desc if backwards else F.asc
+        rows = Window.partitionBy(*self._block).orderBy(*map(direction, self.order))
+        blocks = Window.partitionBy(*self.keys).orderBy(direction(BLOCK))
+        before = (Window.unboundedPreceding, -1)
+        return self._with_column(
+            name,
+            in_block=fold.aggregate(value).over(rows if inclusive else rows.rowsBetween(*before)),
+            block_total=fold.aggregate(value),
+            from_other_blocks=fold.aggregate("_total").over(blocks.rowsBetween(*before)),
+            combine=fold.combine,
+        )
+
+    def neighbour(self, name: str, value: Column, following: bool = False) -> Self:
+        """Add the column ``name``: the never-null ``value`` of the key's previous row, or the ``following`` one."""
+        shift, at_border = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+        return self._with_column(
+            name,
+            in_block=shift(value).over(Window.partitionBy(*self._block).orderBy(*self.order)),
+            block_total=at_border(value, F.struct(*self.order)),
+            from_other_blocks=shift("_total").over(Window.partitionBy(*self.keys).orderBy(BLOCK)),
+            combine=F.coalesce,
+        )
 
-        def so_far(groups: Sequence[str], order: Sequence[str], last_row: int) -> Column:
-            window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-            return fold.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, last_row))
-
-        rows = self.blocked.withColumn(name, value)
-        last_row = Window.currentRow if inclusive else -1
-        if BLOCK not in rows.columns:
-            return replace(self, blocked=rows.withColumn(name, so_far(self.keys, self.order, last_row)))
+    @property
+    def _block(self) -> list[str]:
+        return [*self.keys, BLOCK] if BLOCK in self.blocked.columns else list(self.keys)
 
-        block = [*self.keys, BLOCK]
-        totals = rows.where(F.col(BLOCK) != UNSPLIT).groupBy(*block).agg(fold.aggregate(name).alias(name))
-        carried = totals.select(*block, so_far(self.keys, [BLOCK], -1).alias("_carried"))
-        within = rows.withColumn(name, so_far(block, self.order, last_row)).join(carried, block, "left")
-        whole = within.withColumn(name, fold.combine(F.col(name), F.col("_carried")))
-        return replace(self, blocked=whole.drop("_carried"))
+    def _with_column(
+        self, name: str, in_block: Column, block_total: Column, from_other_blocks: Column, combine: Callable
+    ) -> Self:
+        rows = self.blocked.withColumn(name, in_block)
+        if BLOCK in self._block:
+            totals = self.blocked.where(F.col(BLOCK) != UNSPLIT).groupBy(*self._block).agg(block_total.alias("_total"))
+            # Ranges and hot keys are both bounded by the number of shuffle partitions, and so is this summary.
+            carried = F.broadcast(totals.select(*self._block, from_other_blocks.alias("_carried")))
+            whole = combine(F.col(name), F.col("_carried"))
+            rows = rows.join(carried, self._block, "left").withColumn(name, whole).select(*rows.columns)
+        return replace(self, blocked=rows)
 
 
 def least_ahead(
-    probes: DataFrame, targets: DataFrame, keys: Sequence[str], position: str, value: str
+    probes: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each probe the least ``value`` among the targets of its key at or after its ``position``.
 
@@ -111,31 +128,30 @@ def least_ahead(
     merged = probes.withColumn("_is_target", F.lit(False)).unionByName(
         targets.withColumn("_is_target", F.lit(True)), allowMissingColumns=True
     )
-    line = Timeline.of(merged, keys, position, "_is_target").running(value, MIN, F.col(value), backwards=True)
-    return line.rows.where("NOT _is_target").drop("_is_target")
+    line = Timeline.of(merged, keys, position, "_is_target", skewed_like=skewed_like)
+    return line.running(value, MIN, F.col(value), backwards=True).rows.where("NOT _is_target").drop("_is_target")
 
 
 def join_next(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], since: Column, event_time: str
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    since: Column,
+    event_time: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """As-of join: add the columns of the first event with equal ``keys`` at or after the instant ``since``.
 
     Among simultaneous events the least by their other columns wins. Rows without a later event get nulls.
     """
     columns = [event_time, *(name for name in events.columns if name not in (*keys, event_time))]
-    targets = events.groupBy(*keys, F.col(event_time).alias("_at")).agg(F.min(F.struct(*columns)).alias("_next"))
-    placed = rows.withColumn("_at", since)
-    found = least_ahead(placed.select(*keys, "_at").distinct(), targets, keys, "_at", "_next")
-    return lookup_join(placed, found, [*keys, "_at"], "left").select(*rows.columns, "_next.*")
+    targets = events.select(*keys, F.col(event_time).alias("_at"), F.struct(*columns).alias("_next"))
+    found = least_ahead(rows.withColumn("_at", since), targets, keys, "_at", "_next", skewed_like)
+    return found.select(*rows.columns, "_next.*")
 
 
 def label_sessions(intervals: DataFrame, keys: Sequence[str], start: str, end: Column) -> DataFrame:
     """Add ``session_start``, which a key's intervals share if they overlap or touch, also through others."""
-    starts = intervals.groupBy(*keys, start).agg(F.max(end).alias("_end"))
-    opens = F.col("_covered_until").isNull() | (F.col(start) > F.col("_covered_until"))
-    line = (
-        Timeline.of(starts, keys, start)
-        .running("_covered_until", MAX, F.col("_end"), inclusive=False)
-        .running("session_start", MAX, F.when(opens, F.col(start)))
-    )
-    return lookup_join(intervals, line.rows.select(*keys, start, "session_start"), [*keys, start])
+    opening = F.expr(f"if({start} <= _covered_until, NULL, {start})")
+    line = Timeline.of(intervals, keys, start).running("_covered_until", MAX, end, inclusive=False)
+    return line.running("session_start", MAX, opening).rows.drop("_covered_until")

@@ -3,17 +3,18 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.errors import stage
 from pacehouse.functions.calendar import add_seconds, file_stamp, iso_text, whole_second
-from pacehouse.operators.dedup import flag_stored, without_stored
+from pacehouse.operators.dedup import already_stored, flag_stored, stored_ids, with_ids_of
 from pacehouse.operators.flatten import flatten, is_complete, latest_versions
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.ingest import quarantine_incomplete
 from pacehouse.schemas import ACTIVITY_COLUMNS
-from pacehouse.scratch import materialize
+from pacehouse.scratch import materialize, measured
+from pacehouse.sizes import is_small
 from pacehouse.sources.sync_state import readable_marks, save_marks
 from pacehouse.sources.tables import Appended, Table, Tag
 from pacehouse.sources.warehouse import Warehouse
@@ -37,21 +38,25 @@ def extract_increment(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 def extract_state_commit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the extract and report, for every known athlete, how it ended and where their mark stands now."""
+    """Run the extract and report, for every known athlete, how it ended and where their mark stands now.
+
+    The status is ``staged``, ``no_state`` without a readable mark, ``invalid`` if a record was incomplete,
+    ``nothing_new``, or ``no_end_time`` if no new row has an end that could become the mark.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    known = [warehouse.read(name).select("athlete_id") for name in ("sync_states", "raw_activities")]
+    with_state, with_records = (warehouse.read(name).select("athlete_id") for name in ("sync_states", "raw_activities"))
     run = extract(warehouse)
-    athletes = known[0].union(known[1]).distinct()
-    saved_mark = F.when(F.col("status") == "staged", F.col("last_end")).otherwise(F.col("mark"))
     return (
-        athletes.join(run.marks, "athlete_id", "left")
+        with_state.union(with_records)
+        .distinct()
+        .join(run.marks, "athlete_id", "left")
         .join(run.outcomes, "athlete_id", "left")
         .select(
             "athlete_id",
-            F.expr("if(mark IS NULL, 'no_state', coalesce(status, 'nothing_new')) AS status"),
+            F.expr("if(mark IS NULL, 'no_state', coalesce(outcome, 'nothing_new')) AS status"),
             F.expr("coalesce(rows_fetched, 0) AS rows_fetched"),
-            F.expr("if(status = 'staged', new_rows, 0) AS rows_staged"),
-            iso_text(whole_second(saved_mark)).alias("last_activity_dt"),
+            F.expr("if(outcome = 'staged', new_rows, 0) AS rows_staged"),
+            iso_text(whole_second(F.expr("if(outcome = 'staged', last_end, mark)"))).alias("last_activity_dt"),
         )
     )
 
@@ -69,15 +74,16 @@ def extract_with_lookback(
     states, staging = warehouse.sync_states(), warehouse.table("staged_activities")
     tag = Tag("lookback", states.version)
     window = materialize(fetch_after(warehouse.read("raw_activities"), readable_marks(states.read()), hours))
-    quarantine_incomplete(warehouse, window.drop("mark"))
+    quarantine_incomplete(warehouse, window)
 
     latest = latest_versions(window, F.expr("start_date <= mark AS recovered"))
-    new = without_stored(latest, warehouse.read("activities"), skewed_like=window)
-    unstaged = _flag_staged(new, staging, tag, skewed_like=window).where("NOT is_staged")
-    staged = stage_rows(staging, materialize(unstaged), tag, "recovered")
+    unstored = latest.join(stored_ids(warehouse.read("activities"), window), "id", "left_anti")
+    new = materialize(_flag_staged(unstored, staging, tag, skewed_like=window).where("NOT is_staged"))
+    files = measured(staging_files(new))
+    staged = stage_rows(staging, new, files, tag, "recovered")
     if staged.row_count:
-        save_marks(states, _latest_ends(staged.rows), forward_only=True)
-    return staged.rows.select(*ACTIVITY_COLUMNS, "recovered")
+        _advance_marks(warehouse, files, forward_only=True)
+    return staged.rows.drop("file_name")
 
 
 @stage("extract")
@@ -102,38 +108,48 @@ def extract(
     marks = readable_marks(states.read())
     if athletes is not None:
         marks = marks.join(athletes.select("athlete_id").distinct(), "athlete_id", "left_semi")
-    stored = warehouse.read("activities") if stored is None else stored
+    if stored is None:
+        stored = warehouse.read("activities")
 
-    records = warehouse.read("raw_activities")
-    fetched = flatten(fetch_after(records, marks), is_complete().alias("is_complete"))
-    flagged = _flag_staged(flag_stored(fetched, stored, records), staging, tag, records)
-    is_new = F.expr("NOT is_stored AND NOT is_staged AS is_new")
-    batches = materialize(flagged.select(*ACTIVITY_COLUMNS, "is_complete", is_new))
+    records = fetch_after(warehouse.read("raw_activities"), marks)
+    fetched = materialize(flatten(records, is_complete().alias("is_complete")))
+    flagged = _flag_staged(flag_stored(fetched, already_stored(fetched, stored)), staging, tag, skewed_like=fetched)
+    batches = flagged.selectExpr("*", "NOT is_stored AND NOT is_staged AS is_new")
 
-    outcomes = _batch_outcomes(batches)
-    sound = outcomes.where("status = 'staged'").select("athlete_id")
-    staged = stage_rows(staging, lookup_join(batches.where("is_new"), sound, ["athlete_id"], "left_semi"), tag)
+    outcomes = materialize(_batch_outcomes(batches))
+    files = outcomes.where("outcome = 'staged'").selectExpr("athlete_id", "last_end", "last_end AS named_after")
+    staged = stage_rows(staging, batches.where("is_new"), files, tag)
     if staged.row_count:
-        save_marks(states, _latest_ends(staged.rows), forward_only)
+        _advance_marks(warehouse, files, forward_only)
     return ExtractRun(marks, staged.rows, outcomes)
 
 
 def fetch_after(records: DataFrame, marks: DataFrame, lookback_hours: int = 0) -> DataFrame:
     """The records that start strictly after their athlete's mark less the lookback, with that ``mark``."""
+    bounds = marks.withColumn("_after", add_seconds("mark", F.lit(-3600 * lookback_hours)))
+    if not is_small(records):
+        bounds = materialize(bounds)
+        # Unlike the join condition, the earliest bound reaches the Parquet scan and lets it skip older data.
+        earliest = bounds.selectExpr("unix_micros(min(_after))").first()[0]
+        records = records.where(F.col("start_date") > F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    return lookup_join(records, bounds, ["athlete_id"]).where("start_date > _after").drop("_after")
+
+
+def staging_files(rows: DataFrame) -> DataFrame:
+    """Per athlete, the ``last_end`` of their rows. Their file is ``named_after`` it, or else the latest start."""
+    return rows.groupBy("athlete_id").agg(
+        F.expr("max(end_datetime) AS last_end"),
+        F.expr("coalesce(max(end_datetime), max(start_datetime)) AS named_after"),
+    )
 
-    def starts_after(mark: Column) -> Column:
-        return F.col("start_date") > add_seconds(mark, F.lit(-3600 * lookback_hours))
-
-    # Unlike the join condition, the earliest mark reaches the Parquet scan and lets it skip older data.
-    recent = records.where(starts_after(marks.agg(F.min("mark")).scalar()))
-    return lookup_join(recent, marks, ["athlete_id"], skewed_like=records).where(starts_after(F.col("mark")))
 
+def stage_rows(staging: Table, rows: DataFrame, files: DataFrame, tag: Tag, *extra: str) -> Appended:
+    """Stage the rows of the athletes in ``files``, under one ``file_name`` per athlete.
 
-def stage_rows(staging: Table, rows: DataFrame, tag: Tag, *extra: str) -> Appended:
-    """Write rows to staging as one logical file per athlete, named after the latest end among them."""
-    stamp = file_stamp(F.coalesce(F.max("end_datetime"), F.max("start_datetime")))
-    file_name = F.format_string("%s/activity_%s.parquet", "athlete_id", stamp).alias("file_name")
-    named = lookup_join(rows, rows.groupBy("athlete_id").agg(file_name), ["athlete_id"])
+    The name is a column, not a path: millions of athletes would otherwise make millions of tiny files.
+    """
+    file_name = F.concat("athlete_id", F.lit("/activity_"), file_stamp("named_after"), F.lit(".parquet"))
+    named = lookup_join(rows, files.select("athlete_id", file_name.alias("file_name")), ["athlete_id"])
     staged = staging.append(named.select(*ACTIVITY_COLUMNS, "file_name", *extra), tag, redo=True)
     log.info("Staged %d rows", staged.row_count)
     return staged
@@ -147,24 +163,25 @@ def _flag_staged(rows: DataFrame, staging: Table, tag: Tag, skewed_like: DataFra
     earlier_runs = [commit for commit in staging.live_commits() if commit.tag != tag]
     if not earlier_runs:
         return rows.withColumn("is_staged", F.lit(False))
-    staged = staging.read_commits(earlier_runs).selectExpr("athlete_id", "id", "true AS is_staged").distinct()
-    flagged = lookup_join(rows, staged, ["athlete_id", "id"], "left", skewed_like)
-    return flagged.withColumn("is_staged", F.col("is_staged").isNotNull())
+    earlier = with_ids_of(staging.read_commits(earlier_runs), skewed_like)
+    staged = earlier.selectExpr("athlete_id", "id", "true AS is_staged").distinct()
+    return lookup_join(rows, staged, ["athlete_id", "id"], "left", skewed_like).fillna({"is_staged": False})
 
 
 def _batch_outcomes(batches: DataFrame) -> DataFrame:
     totals = batches.groupBy("athlete_id").agg(
-        F.count("*").alias("rows_fetched"),
-        F.bool_and("is_complete").alias("is_complete"),
-        F.count_if("is_new").alias("new_rows"),
+        F.expr("count(*) AS rows_fetched"),
+        F.expr("bool_and(is_complete) AS is_complete"),
+        F.expr("count_if(is_new) AS new_rows"),
         F.expr("max(end_datetime) FILTER (WHERE is_new) AS last_end"),
     )
-    status = """CASE WHEN NOT is_complete THEN 'invalid'
-                     WHEN new_rows = 0 THEN 'nothing_new'
-                     WHEN last_end IS NULL THEN 'no_end_time'
-                     ELSE 'staged' END"""
-    return totals.withColumn("status", F.expr(status))
+    outcome = """CASE WHEN NOT is_complete THEN 'invalid'
+                      WHEN new_rows = 0 THEN 'nothing_new'
+                      WHEN last_end IS NULL THEN 'no_end_time'
+                      ELSE 'staged' END AS outcome"""
+    return totals.selectExpr("*", outcome)
 
 
-def _latest_ends(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("athlete_id").agg(whole_second(F.max("end_datetime")).alias("new_mark"))
+def _advance_marks(warehouse: Warehouse, files: DataFrame, forward_only: bool) -> None:
+    marks = files.select("athlete_id", whole_second("last_end").alias("new_mark"))
+    save_marks(warehouse.sync_states(), marks, forward_only)

@@ -76,7 +76,7 @@ def history_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str |
     append_activities(warehouse, history.where("NOT is_stored").select(*ACTIVITY_COLUMNS))
 
     ends = warehouse.read("activities").groupBy("athlete_id").agg(F.max("end_datetime").alias("new_mark"))
-    save_marks(warehouse.sync_states(), ends.where("new_mark IS NOT NULL"), forward_only=False)
+    save_marks(warehouse.sync_states(), ends, forward_only=False)
     return history.groupBy(month_start(utc_date("start_datetime")).alias("month")).agg(
         F.count("*").alias("source_ids"),
         F.expr("count_if(is_stored) AS already_stored"),

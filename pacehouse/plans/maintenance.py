@@ -10,9 +10,9 @@ from pacehouse.functions.calendar import month_start, seconds_between, utc_date
 from pacehouse.operators.dedup import greatest_per_key
 from pacehouse.operators.flatten import is_complete, latest_versions
 from pacehouse.operators.skew import lookup_join
-from pacehouse.operators.timeline import MAX, MIN, SUM, Timeline
+from pacehouse.operators.timeline import SUM, Timeline
 from pacehouse.schemas import ACTIVITY, ACTIVITY_COLUMNS, DATE, struct
-from pacehouse.scratch import materialize
+from pacehouse.scratch import measured
 from pacehouse.sources.sync_state import marks_of, save_marks
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.sources.webhooks import activity_calls
@@ -63,8 +63,7 @@ def webhook_delete_apply(spark: SparkSession, source_dir: str, warehouse_dir: st
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     table = warehouse.table("activities")
     calls = activity_calls(warehouse.read("webhook_events"), "delete")
-    # Once written, the deletions' true size is known, and a small set spares the table a shuffle.
-    deleted = materialize(calls.selectExpr("object_id AS id", "athlete_id").distinct())
+    deleted = measured(calls.selectExpr("object_id AS id", "athlete_id").distinct())
     remaining = lookup_join(table.read(), deleted, ["id", "athlete_id"], "left_anti")
     return table.replace(remaining.select(*ACTIVITY_COLUMNS))
 
@@ -93,11 +92,11 @@ def activity_version_history(spark: SparkSession, source_dir: str, warehouse_dir
     records = warehouse.read("raw_activities").where("id IS NOT NULL")
     fetches = records.groupBy("id", "fetched_at").agg(F.max(F.struct(*TRACKED_FIELDS)).alias("tracked"))
     versions = (
-        Timeline.of(fetches, ["id"], "fetched_at")
-        .running("previous", MAX, F.struct("fetched_at", "tracked"), inclusive=False)
-        .where("NOT tracked <=> previous.tracked")
+        Timeline.of(fetches, ["id"], "fetched_at", skewed_like=records)
+        .neighbour("previous", F.col("tracked"))
+        .where("NOT tracked <=> previous")
         .running("version", SUM, F.lit(1))
-        .running("valid_to", MIN, F.col("fetched_at"), inclusive=False, backwards=True)
+        .neighbour("valid_to", F.col("fetched_at"), following=True)
     )
     history = versions.rows.selectExpr(
         "id", "int(version) AS version", "fetched_at AS valid_from", "valid_to", "tracked.*"

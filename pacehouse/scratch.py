@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from pacehouse.filesystem import NewFolder
+from pacehouse.sizes import is_small
 
 _SCOPE: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,6 +42,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Materialize a lookup that is drawn from large input but is probably small itself.
+
+    Spark would otherwise shuffle the other side of the join before it learns that it could have broadcast this.
+    """
+    return lookup if is_small(lookup) else materialize(lookup)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard what the block materializes when it ends, so that long-running streams leave nothing behind."""

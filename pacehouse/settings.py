@@ -23,8 +23,8 @@ HOT_KEY_SAMPLE = Setting("spark.pacehouse.skew.sampleFraction", 0.01)
 # A batch with at most this many distinct ids is broadcast, which spares the stored table a shuffle.
 BROADCAST_IDS = Setting("spark.pacehouse.load.broadcastIds", 5_000_000)
 
-# Graphs are contracted by joins until no more than this many edges (16 bytes each) are left.
-RESIDUAL_EDGES = Setting("spark.pacehouse.graph.residualEdges", 200_000)
+# The edges of a graph are contracted in slices of about this many, which take some 100 MB of memory each.
+EDGES_PER_TASK = Setting("spark.pacehouse.graph.edgesPerTask", 500_000)
 
 # A keyed table is compacted once it consists of this many commits.
 COMPACT_AFTER = Setting("spark.pacehouse.table.compactAfter", 32)

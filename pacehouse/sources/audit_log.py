@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.functions.json_values import json_filled, json_string, may_mention, with_json_object
+from pacehouse.functions.json_values import JsonField, with_json_fields
 
 # How the audit log announces a completed load: the event's attributes, and the place and name in its body.
 EVENT_TYPE = "google.cloud.audit.log.v1.written"
@@ -12,33 +12,36 @@ METHOD_NAME = "jobservice.jobcompleted"
 COMPLETION_PATH = "data.protoPayload.serviceData.jobCompletedEvent"
 LOAD_COMPLETED = "load_job_completed"
 
+_FIELDS = {
+    "event_name": JsonField(f"{COMPLETION_PATH}.eventName", "string"),
+    "job_id": JsonField(f"{COMPLETION_PATH}.job.jobId", "string"),
+    "table_id": JsonField(f"{COMPLETION_PATH}.job.tableId", "string"),
+    "error": JsonField(f"{COMPLETION_PATH}.job.error", "variant"),
+}
+
 
 def classify_events(events: DataFrame, service_name: str = SERVICE_NAME) -> DataFrame:
     """Each event's id and time, whether it ``is_load``, and if so its ``job_id``, ``table_id`` and ``failed``.
 
-    Only bodies that could announce a load are parsed.
+    Only the bodies of completed jobs are parsed.
     """
-    parsed = with_json_object(events, F.when(_may_be_load(service_name), F.col("body")), "entry")
-    return parsed.select(
+    bodies = events.withColumn("body", F.when(_is_completed_job(service_name), F.col("body")))
+    return with_json_fields(bodies, "body", _FIELDS).selectExpr(
         "event_id",
         "logged_at",
-        json_string("entry", f"{COMPLETION_PATH}.eventName").eqNullSafe(LOAD_COMPLETED).alias("is_load"),
-        json_string("entry", f"{COMPLETION_PATH}.job.jobId").alias("job_id"),
-        json_string("entry", f"{COMPLETION_PATH}.job.tableId").alias("table_id"),
-        json_filled("entry", f"{COMPLETION_PATH}.job.error").alias("failed"),
+        f"event_name <=> '{LOAD_COMPLETED}' AS is_load",
+        "job_id",
+        "table_id",
+        "error IS NOT NULL AND NOT is_variant_null(error) AS failed",
     )
 
 
 def completed_loads(events: DataFrame, service_name: str = SERVICE_NAME) -> DataFrame:
     """The events that announce a completed load, failed or not and of any table. Redeliveries stay."""
-    candidates = events.where(_may_be_load(service_name))
-    return classify_events(candidates, service_name).where("is_load").drop("is_load")
+    completed_jobs = events.where(_is_completed_job(service_name))
+    return classify_events(completed_jobs, service_name).where("is_load").drop("is_load")
 
 
-def _may_be_load(service_name: str) -> Column:
-    return (
-        (F.col("event_type") == EVENT_TYPE)
-        & (F.col("service_name") == service_name)
-        & (F.col("method_name") == METHOD_NAME)
-        & may_mention(F.col("body"), LOAD_COMPLETED)
-    )
+def _is_completed_job(service_name: str) -> Column:
+    is_completion = F.expr(f"event_type = '{EVENT_TYPE}' AND method_name = '{METHOD_NAME}'")
+    return is_completion & (F.col("service_name") == service_name)

@@ -1,18 +1,19 @@
 """Source records from lines of JSON, checked field by field against the declared schema."""
 
-from collections.abc import Iterator
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pacehouse.functions import json_values as js
 from pacehouse.functions.calendar import parse_instant
+from pacehouse.functions.json_values import JsonField, with_json_fields
 from pacehouse.operators.flatten import is_complete
 from pacehouse.schemas import SOURCE_RECORD
 
+# Spark would also take a bare date or a number for a timestamp, so the start is read as text first.
+_FIELDS = {
+    **{f.name: JsonField(f.name, f.dataType.simpleString()) for f in SOURCE_RECORD if f.name != "start_date"},
+    "start_text": JsonField("start_date", "string"),
+}
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the source fields read from the column ``line``, and a ``status``.
@@ -20,35 +21,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``malformed`` unless the line is a JSON object whose known fields are null or of their
     declared type, else ``incomplete`` if a required field is missing, else ``ok``.
     """
-    parsed = js.with_json_object(lines, F.col("line"), "_json")
-    typed = parsed.select("*", F.inline(F.array(_members("", SOURCE_RECORD))))
-    # A value that is present in the text but null once typed had the wrong type.
-    mistyped = [F.col(path).isNull() & js.json_filled("_json", path) for path in _paths("", SOURCE_RECORD)]
-    malformed = reduce(or_, mistyped, F.col("_json").isNull())
+    records = with_json_fields(lines, "line", _FIELDS).withColumn("start_date", parse_instant(F.col("start_text")))
+    malformed = F.expr("NOT well_typed OR (start_date IS NULL AND start_text IS NOT NULL)")
     status = F.when(malformed, "malformed").when(is_complete(), "ok").otherwise("incomplete")
-    return typed.withColumn("status", status).drop("_json")
-
-
-def _members(prefix: str, schema: T.StructType) -> Column:
-    return F.struct(*[_typed(prefix + field.name, field.dataType).alias(field.name) for field in schema])
-
-
-def _typed(path: str, kind: T.DataType) -> Column:
-    match kind:
-        case T.StructType():
-            return F.when(js.json_kind("_json", path).startswith("OBJECT"), _members(f"{path}.", kind))
-        case T.IntegralType():
-            return js.json_integer("_json", path, kind.simpleString())
-        case T.DoubleType():
-            return js.json_number("_json", path)
-        case T.TimestampType():
-            return parse_instant(js.json_string("_json", path))
-        case _:
-            return js.json_string("_json", path)
-
-
-def _paths(prefix: str, schema: T.StructType) -> Iterator[str]:
-    for field in schema:
-        yield prefix + field.name
-        if isinstance(field.dataType, T.StructType):
-            yield from _paths(f"{prefix}{field.name}.", field.dataType)
+    return records.select(*lines.columns, *SOURCE_RECORD.names, status.alias("status"))

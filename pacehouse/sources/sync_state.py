@@ -1,25 +1,18 @@
 """Each athlete's sync state: a JSON document whose ``last_activity_dt`` is their high-water mark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.functions.calendar import iso_text, parse_instant
-from pacehouse.functions.json_values import json_string, once, with_json_object
+from pacehouse.functions.json_values import JsonField, once, with_json_fields
 from pacehouse.sources.tables import KeyedTable
 
 MARK_KEY = "last_activity_dt"
 
 
-def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents kept as ``<folder>/<athlete_id>/state.json``, in the layout of the state table."""
-    files = spark.read.text(f"{folder}/*/state.json", wholetext=True)
-    athlete = F.regexp_extract("_metadata.file_path", r"/([^/]+)/state\.json$", 1).cast("bigint")
-    return files.select(athlete.alias("athlete_id"), F.col("value").alias("document"))
-
-
 def marks_of(states: DataFrame) -> DataFrame:
     """``athlete_id`` and ``mark``. The mark is null unless the document is valid and names a real instant."""
-    return _parsed(states).select("athlete_id", "mark")
+    return _with_mark(states).select("athlete_id", "mark")
 
 
 def readable_marks(states: DataFrame) -> DataFrame:
@@ -30,16 +23,16 @@ def readable_marks(states: DataFrame) -> DataFrame:
 def save_marks(states: KeyedTable, marks: DataFrame, forward_only: bool) -> None:
     """Write each athlete's ``new_mark`` into their document, keeping its other keys.
 
-    A missing or broken document is started afresh. Documents of other athletes are not touched.
+    A missing or broken document is started afresh. Athletes without a new mark are not touched.
     """
-    current = _parsed(marks.join(states.read(), "athlete_id", "left"))
+    current = _with_mark(marks.where("new_mark IS NOT NULL").join(states.read(), "athlete_id", "left"))
     mark = F.greatest("mark", "new_mark") if forward_only else F.col("new_mark")
-    entry = F.create_map(F.lit(MARK_KEY), iso_text(mark).cast("variant"))
-    others = F.map_filter(F.col("state").cast("map<string, variant>"), lambda key, _: key != MARK_KEY)
-    document = F.to_json(F.coalesce(F.map_concat(others, entry), entry))
-    states.upsert(current.select("athlete_id", document.alias("document")))
+    entries = "CAST(try_parse_json(if(well_formed, document, NULL)) AS map<string, variant>)"
+    others = f"coalesce(map_filter({entries}, (key, value) -> key != '{MARK_KEY}'), map())"
+    document = f"to_json(map_concat({others}, map('{MARK_KEY}', CAST(mark_text AS variant)))) AS document"
+    states.upsert(current.withColumn("mark_text", iso_text(mark)).selectExpr("athlete_id", document))
 
 
-def _parsed(states: DataFrame) -> DataFrame:
-    parsed = with_json_object(states, F.col("document"), "state")
-    return parsed.withColumn("mark", once(parse_instant(json_string("state", MARK_KEY))))
+def _with_mark(states: DataFrame) -> DataFrame:
+    parsed = with_json_fields(states, "document", {"mark_text": JsonField(MARK_KEY, "string")})
+    return parsed.withColumn("mark", once(parse_instant(F.col("mark_text"))))

@@ -101,9 +101,9 @@ class Table:
         If a write with this ``tag`` is committed already, that one stands and is returned, unless ``redo``
         asks for the new rows to take its place.
         """
-        earlier = [commit for commit in self.history() if commit.tag == tag != UNTAGGED]
+        earlier = self._written_with(tag)
         if earlier and not redo:
-            written = self._scan([earlier[-1].path], rows.schema)
+            written = self._scan([earlier], rows.schema)
             return Appended(written, written.count())
         folder = self._write(rows, APPEND, tag)
         written = self._scan([folder.path], rows.schema)
@@ -119,14 +119,18 @@ class Table:
         folder = self._write(rows, FULL, tag, partition_by)
         if self.seed:
             Location(self.spark, f"{folder.path}/_absorbed").create("\n".join(self._seed_files()))
-        self._commit(folder)
-        return self._scan([folder.path], rows.schema)
+        return self._scan([self._commit(folder)], rows.schema)
 
     def superseded(self) -> list[str]:
         """Folders and seed files that are no longer read, for a retention policy to delete."""
         live = self.live_commits()
         return [commit.path for commit in self.history() if commit not in live] + sorted(self._absorbed(live))
 
+    def _written_with(self, tag: Tag) -> str | None:
+        """The folder of the latest append with this tag."""
+        paths = [commit.path for commit in self.history() if commit.kind == APPEND and commit.tag == tag != UNTAGGED]
+        return paths[-1] if paths else None
+
     def _write(self, rows: DataFrame, kind: str, tag: Tag, partition_by: Sequence[str] = ()) -> NewFolder:
         given = dict(rows.dtypes)
         wrong = [f.simpleString() for f in self.schema or () if given.get(f.name) != f.dataType.simpleString()]
@@ -136,8 +140,9 @@ class Table:
         rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
         return folder
 
-    def _commit(self, folder: NewFolder) -> None:
+    def _commit(self, folder: NewFolder) -> str:
         Location(self.spark, f"{self.path}/_commits/{folder.name}").create()
+        return folder.path
 
     def _read_with_seed(self, commits: Sequence[Commit]) -> DataFrame:
         if not self.seed:
@@ -201,8 +206,9 @@ class KeyedTable(Table):
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             changes = changes.unionByName(remove.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        written = self.append(changes.withColumn("_version", F.lit(self.version + 1).cast("bigint")), tag)
-        return written.rows.where("NOT _removed").select(*rows.columns)
+        changes = changes.selectExpr("*", f"{self.version + 1}L AS _version")
+        written = self._written_with(tag) or self._commit(self._write(changes, APPEND, tag))
+        return self._scan([written], changes.schema).where("NOT _removed").drop("_removed", "_version")
 
     def accumulate(self, increments: DataFrame, tag: Tag, derived: Sequence[Column] = ()) -> DataFrame:
         """Add one row of ``increments`` per key to the stored sums, once per ``tag``.

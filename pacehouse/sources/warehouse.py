@@ -52,6 +52,9 @@ class Warehouse:
         Files need not be sorted in any way. If ``order_matters``, each micro-batch therefore takes all files
         that have arrived, so that the job can put their rows in order itself.
         """
+        seed = self._seed(name)
+        if seed and not Location(self.spark, seed).exists():
+            raise FileNotFoundError(f"Input {seed} does not exist")
         reader = self.spark.readStream.schema(INPUTS[name])
         files_per_batch = settings.FILES_PER_BATCH.get(self.spark)
         if files_per_batch and not order_matters:

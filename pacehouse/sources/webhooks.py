@@ -3,43 +3,44 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.functions.json_values import json_integer, json_string, may_mention, with_json_object
+from pacehouse.functions.json_values import JsonField, with_json_fields
 
 ASPECTS = ("create", "update", "delete")
 
+_FIELDS = {
+    "object_type": JsonField("object_type", "string"),
+    "aspect_type": JsonField("aspect_type", "string"),
+    "object_id": JsonField("object_id", "bigint"),
+    "event_time": JsonField("event_time", "bigint"),
+    "new_title": JsonField("updates.title", "string"),
+    "new_type": JsonField("updates.type", "string"),
+    "authorized": JsonField("updates.authorized", "string"),
+}
+
 # The years 1 to 9999 in epoch seconds. An event time outside them is not a time.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+_EVENT_TIME = "timestamp_seconds(if(event_time BETWEEN -62135596800 AND 253402300799, event_time, NULL))"
 
 
 def parse_calls(messages: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the payload's fields, each null unless it has the expected JSON type."""
-    seconds = json_integer("call", "event_time")
-    fields = {
-        "well_formed": F.col("call").isNotNull(),
-        "object_type": json_string("call", "object_type"),
-        "aspect_type": json_string("call", "aspect_type"),
-        "object_id": json_integer("call", "object_id"),
-        "event_time": F.timestamp_seconds(F.when(seconds.between(*_EPOCH_RANGE), seconds)),
-        "new_title": json_string("call", "updates.title"),
-        "new_type": json_string("call", "updates.type"),
-        "authorized": json_string("call", "updates.authorized"),
-    }
-    return with_json_object(messages, F.try_validate_utf8(_text()), "call").withColumns(fields).drop("call")
+    calls = with_json_fields(messages, "try_validate_utf8(string(payload))", _FIELDS)
+    return calls.withColumn("event_time", F.expr(_EVENT_TIME)).drop("well_typed")
 
 
 def activity_calls(messages: DataFrame, aspect: str | None = None) -> DataFrame:
     """The parsed calls about an identified activity: those of one aspect, or of any known aspect."""
-    calls = parse_calls(messages.where(may_mention(_text(), aspect or "activity")))
+    calls = parse_calls(messages.where(_may_mention(aspect)) if aspect else messages)
     wanted = F.col("aspect_type").isin(*([aspect] if aspect else ASPECTS))
-    return calls.where(wanted).where("object_type = 'activity' AND object_id IS NOT NULL")
+    return calls.where(wanted & F.expr("object_type = 'activity' AND object_id IS NOT NULL"))
 
 
 def revocations(messages: DataFrame) -> DataFrame:
     """Each athlete who has withdrawn access, with ``revoked_at``, the time of their first such call."""
-    calls = parse_calls(messages.where(may_mention(_text(), "authorized")))
+    calls = parse_calls(messages.where(_may_mention("authorized")))
     revoking = calls.where("object_type = 'athlete' AND authorized = 'false'")
     return revoking.groupBy("athlete_id").agg(F.min("published_at").alias("revoked_at"))
 
 
-def _text() -> Column:
-    return F.col("payload").cast("string")
+def _may_mention(word: str) -> Column:
+    """A cheap test before parsing: false only if no string in the payload can equal ``word``, escaped or not."""
+    return F.expr(rf"contains(string(payload), '{word}') OR contains(string(payload), r'\u')")

@@ -7,11 +7,11 @@ from pacehouse.operators.dedup import without_stored
 from pacehouse.operators.flatten import flatten, is_complete
 from pacehouse.operators.high_water import marks_before_batches
 from pacehouse.operators.skew import lookup_join
-from pacehouse.plans.extract import extract, stage_rows
+from pacehouse.plans.extract import extract, stage_rows, staging_files
 from pacehouse.plans.load import load_pending
 from pacehouse.plans.transform import rebuild_summary_mart, refresh_summary_mart, summary_mart
 from pacehouse.schemas import LONG, TIMESTAMP, struct
-from pacehouse.scratch import materialize
+from pacehouse.scratch import materialize, measured
 from pacehouse.sources.sync_state import readable_marks
 from pacehouse.sources.tables import KeyedTable, Tag
 from pacehouse.sources.warehouse import Warehouse
@@ -95,7 +95,8 @@ def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_di
         new = without_stored(records, warehouse.read("activities"))
         with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=records)
         judged = materialize(_judge(materialize(with_state, spark)))
-        stage_rows(warehouse.table("staged_activities"), judged.where("accepted"), tag)
+        accepted = judged.where("accepted")
+        stage_rows(warehouse.table("staged_activities"), accepted, measured(staging_files(accepted)), tag)
         progress.upsert(_states_after(judged), tag)
 
     arriving = warehouse.stream("raw_activities", order_matters=True).where(is_complete())

@@ -7,7 +7,6 @@ from pacehouse.functions.calendar import add_seconds, hour_start, seconds_betwee
 from pacehouse.operators.skew import lookup_join
 from pacehouse.operators.timeline import join_next, label_sessions
 from pacehouse.schemas import INPUTS, LONG, STRING, TIMESTAMP, struct
-from pacehouse.scratch import materialize
 from pacehouse.sources.tables import Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.sources.webhooks import ASPECTS, activity_calls, parse_calls
@@ -22,7 +21,6 @@ FETCH_SECONDS_AFTER = 3600
 
 _HOURLY_COUNTS = struct(hour_start=TIMESTAMP, kind=STRING, messages=LONG, payload_bytes=LONG)
 _BURSTS = struct(athlete_id=LONG, first_published_at=TIMESTAMP, last_published_at=TIMESTAMP, messages=LONG)
-_FETCHES = struct(athlete_id=LONG, object_id=LONG, fetched_at=TIMESTAMP)
 _MATCHES = struct(message_id=LONG, athlete_id=LONG, object_id=LONG, published_at=TIMESTAMP, fetched_at=TIMESTAMP)
 
 
@@ -146,27 +144,28 @@ def stream_event_fetch_match(spark: SparkSession, source_dir: str, warehouse_dir
     """Match each create call with the first fetch of its activity within the hour; null means there was none.
 
     A stream-stream outer join would hold back unmatched calls until a watermark passes, and drop late rows.
-    Here both sides are kept in tables, and a call is matched anew whenever either side has news about it.
+    Here both sides are kept in a table, and a call is matched anew whenever either side has news about it.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    fetches = warehouse.table("activity_fetches", _FETCHES)
     matches = warehouse.keyed_table("create_call_matches", _MATCHES, ["message_id"])
+    # Both streams' rows in one layout: a call has no fetched_at, and a fetch no message_id or published_at.
+    sightings = warehouse.table("calls_and_fetches", _MATCHES)
     activity = ["athlete_id", "object_id"]
 
     def match_calls(batch: DataFrame, tag: Tag) -> None:
-        news = materialize(batch.distinct(), warehouse.spark)
-        new_fetches = fetches.append(news.where("message_id IS NULL").select(*_FETCHES.names), tag).rows
-        affected = lookup_join(matches.read(), new_fetches.select(*activity).distinct(), activity, "left_semi")
-        calls = news.where("message_id IS NOT NULL").unionByName(affected).drop("fetched_at").distinct()
-        relevant = lookup_join(fetches.read(), news.select(*activity).distinct(), activity, "left_semi")
+        earlier = sightings.read()
+        news = sightings.append(batch, tag).rows
+        related = news.unionByName(lookup_join(earlier, news.select(*activity).distinct(), activity, "left_semi"))
+        calls = related.where("message_id IS NOT NULL").drop("fetched_at").distinct()
+        fetches = related.where("message_id IS NULL").select(*activity, "fetched_at")
 
         earliest = add_seconds("published_at", F.lit(-FETCH_SECONDS_BEFORE))
         in_time = F.col("fetched_at") <= add_seconds("published_at", F.lit(FETCH_SECONDS_AFTER))
-        paired = join_next(calls, relevant, activity, earliest, "fetched_at")
-        matches.upsert(paired.withColumn("fetched_at", F.when(in_time, F.col("fetched_at"))))
+        paired = join_next(calls, fetches, activity, earliest, "fetched_at", skewed_like=related)
+        matches.upsert(paired.withColumn("fetched_at", F.when(in_time, F.col("fetched_at"))), tag)
 
-    creates = activity_calls(warehouse.stream("webhook_events"), "create").select("message_id", *activity, "published_at")
-    records = warehouse.stream("raw_activities").where("id IS NOT NULL")
-    both = creates.unionByName(records.selectExpr("athlete_id", "id AS object_id", "fetched_at"), allowMissingColumns=True)
+    creates = activity_calls(warehouse.stream("webhook_events"), "create")
+    records = warehouse.stream("raw_activities").where("id IS NOT NULL").withColumnRenamed("id", "object_id")
+    both = creates.unionByName(records, allowMissingColumns=True).select(*_MATCHES.names)
     runner.for_each_batch(warehouse, "create_call_matches", both, match_calls)
     return matches.read().withColumn("wait_seconds", seconds_between("published_at", "fetched_at"))

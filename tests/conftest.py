@@ -49,7 +49,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         settings.HOT_KEY_ROWS.key: 5,
         settings.HOT_KEY_SAMPLE.key: 1.0,
-        settings.RESIDUAL_EDGES.key: 10,
+        settings.EDGES_PER_TASK.key: 10,
         settings.FILES_PER_BATCH.key: 2,
     }
     with configured(spark, limits):
