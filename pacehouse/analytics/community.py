@@ -10,7 +10,7 @@ from pacehouse.operators.components import connected_components
 from pacehouse.operators.contacts import count_contacts
 from pacehouse.operators.rollup import weekly_distance
 from pacehouse.operators.skew import lookup_join
-from pacehouse.scratch import materialize
+from pacehouse.scratch import materialize, measured
 from pacehouse.sources.warehouse import Warehouse
 
 LEADERBOARD_PLACES = 10
@@ -23,7 +23,9 @@ MEETING_SECONDS = 600
 def weekly_leaderboard(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten athletes with the most distance in each week, ties included, and their share of the week's total."""
     activities = Warehouse(spark, source_dir, warehouse_dir).read("activities")
-    entrants = weekly_distance(activities.where("start_datetime IS NOT NULL"), "athlete_id").where("decametres > 0")
+    weeks = weekly_distance(activities.where("start_datetime IS NOT NULL"), "athlete_id")
+    # Naming both measures keeps the two uses of the entrants alike, so that they share one scan and shuffle.
+    entrants = weeks.where("decametres > 0 AND runs > 0")
     # Spark applies the limit on the rank before the shuffle too, so a week's task only gets contenders.
     place = F.rank().over(Window.partitionBy("week").orderBy(F.desc("decametres")))
     leaders = entrants.withColumn("place", place).where(F.col("place") <= LEADERBOARD_PLACES)
@@ -87,13 +89,12 @@ def training_partner_groups(spark: SparkSession, source_dir: str, warehouse_dir:
 
 
 def _shared_meetings(activities: DataFrame) -> DataFrame:
-    """Who attended each meeting of two or more, with its ``size`` and its ``host``, the least athlete."""
+    """Each ``member`` of each ``meeting`` of two or more, with its ``host``, the least athlete."""
     slot = F.floor(F.unix_seconds("start_datetime") / MEETING_SECONDS).alias("slot")
     meeting = ["cell_lat", "cell_lon", "slot"]
     starts = activities.where(is_usable("start") & F.col("start_datetime").isNotNull()).select(
         *grid_cell("start", MEETING_CELLS_PER_DEGREE), slot, F.col("athlete_id").alias("member")
     )
-    visits = starts.distinct()
-    shared = visits.groupBy(*meeting).agg(F.count("*").alias("size"), F.min("member").alias("host"))
-    attendance = lookup_join(visits, shared.where("size > 1"), meeting, skewed_like=starts)
-    return attendance.select(F.concat_ws(":", *meeting).alias("meeting"), "member", "size", "host")
+    extremes = starts.groupBy(*meeting).agg(F.min("member").alias("host"), F.max("member").alias("guest"))
+    attendance = lookup_join(starts, measured(extremes.where("host < guest").drop("guest")), meeting)
+    return attendance.select(F.concat_ws(":", *meeting).alias("meeting"), "member", "host").distinct()

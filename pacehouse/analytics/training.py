@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pacehouse.functions.calendar import MICROS_PER_SECOND, seconds_between, utc_date
 from pacehouse.functions.units import kilometres
 from pacehouse.operators.rollup import daily_distance, weekly_distance
-from pacehouse.operators.skew import lookup_join
 from pacehouse.operators.timeline import MAX, Timeline, label_sessions
 from pacehouse.sources.warehouse import Warehouse
 
@@ -78,21 +77,17 @@ def activity_streaks(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Each athlete's streaks of consecutive active days. The earliest of their longest is marked."""
     activities = _dated_activities(spark, source_dir, warehouse_dir)
     rows = activities.select("athlete_id", "id", utc_date("start_datetime").alias("day"))
-    # Along a streak the day and its rank rise together, so their difference identifies the streak.
-    rank = F.row_number().over(Window.partitionBy("athlete_id").orderBy("day"))
-    days = rows.select("athlete_id", "day").distinct().withColumn("streak", F.unix_date("day") - rank)
     streaks = (
-        lookup_join(rows, days, ["athlete_id", "day"])
-        .groupBy("athlete_id", "streak")
+        label_sessions(rows, ["athlete_id"], "day", F.date_add("day", 1))
+        .groupBy("athlete_id", F.col("session_start").alias("first_day"))
         .agg(
-            F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.expr("datediff(max(day), min(day)) + 1 AS days"),
             F.count_distinct("id").alias("distinct_ids"),
         )
     )
     longest_first = Window.partitionBy("athlete_id").orderBy(F.desc("days"), "first_day")
-    return streaks.drop("streak").withColumn("is_longest", F.row_number().over(longest_first) == 1)
+    return streaks.withColumn("is_longest", F.row_number().over(longest_first) == 1)
 
 
 def personal_best_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

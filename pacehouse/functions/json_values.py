@@ -25,6 +25,10 @@ class JsonField(NamedTuple):
     path: str
     sql_type: str
 
+    @property
+    def is_string(self) -> bool:
+        return self.sql_type == "string"
+
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, JsonField]) -> DataFrame:
     """Add a column for each of the ``fields`` of the JSON that the SQL expression ``text`` gives.
@@ -36,16 +40,17 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, JsonField]
     framed = F.expr(f"""concat('{{"docs":[', {text}, '],"end":true}}')""")
     frame = F.from_json(framed, f"docs array<{_struct_type(fields.values())}>, end boolean, fault string", _OPTIONS)
     is_whole = f"_frame.end AND size(_frame.docs) = 1 AND (_frame.fault IS NULL OR try_parse_json({text}) IS NOT NULL)"
+    document = f"struct(if({is_whole}, get(_frame.docs, 0), NULL) AS _doc, _frame.fault IS NULL AS _is_clean)"
 
     values = {name: _strict_value(text, field) for name, field in fields.items()}
-    uncoerced = [f"_doc.{field.path} <=> {values[name]}" for name, field in fields.items() if field.sql_type == "string"]
+    uncoerced = [f"_doc.{field.path} <=> {values[name]}" for name, field in fields.items() if field.is_string]
     return (
-        rows.withColumn("_frame", once(frame))
-        .selectExpr("*", f"if({is_whole}, get(_frame.docs, 0), NULL) AS _doc")
+        rows.withColumn("_frame", frame)
+        .selectExpr("*", f"inline(array({document}))")
         .selectExpr(
-            "* EXCEPT (_frame, _doc)",
+            "* EXCEPT (_frame, _doc, _is_clean)",
             "_doc IS NOT NULL AS well_formed",
-            " AND ".join(["_doc IS NOT NULL", "_frame.fault IS NULL", *uncoerced]) + " AS well_typed",
+            " AND ".join(["_doc IS NOT NULL", "_is_clean", *uncoerced]) + " AS well_typed",
             *(f"{value} AS {name}" for name, value in values.items()),
         )
     )
@@ -67,7 +72,7 @@ def _struct_type(fields: Iterable[JsonField], depth: int = 0) -> str:
 
 def _strict_value(text: str, field: JsonField) -> str:
     value = f"_doc.{field.path}"
-    if field.sql_type != "string":
+    if not field.is_string:
         return value
     true_type = f"schema_of_variant(try_variant_get(try_parse_json({text}), '$.{field.path}'))"
-    return f"CASE WHEN {value} RLIKE r'{_MAYBE_COERCED}' THEN if({true_type} = 'STRING', {value}, NULL) ELSE {value} END"
+    return f"if({value} RLIKE r'{_MAYBE_COERCED}', if({true_type} = 'STRING', {value}, NULL), {value})"

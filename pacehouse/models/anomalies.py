@@ -5,11 +5,13 @@ these baselines values are clipped to the population's usual range, so that one
 and blended with the population, so that athletes with few activities still get a fair score.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.operators.skew import lookup_join
-from pacehouse.scratch import materialize
+from pacehouse.scratch import materialize, measured
 from pacehouse.sources.warehouse import Warehouse
 
 # Signals are logarithms, so that twice and half the usual value are equally unusual.
@@ -19,7 +21,7 @@ SIGNALS = {
     "duration": "ln(time)",
     "speed_spike": "ln(maximum_speed) - ln(average_speed)",
     "time_mismatch": "ln(time) + ln(average_speed) - ln(distance)",
-    "steepness": "if(distance > 0, log1p(1000 * elevation_gain / distance), NULL)",
+    "steepness": "ln(elevation_gain + distance / 1000) - ln(distance)",
 }
 
 # From this many standard deviations on, an activity is flagged.
@@ -27,56 +29,60 @@ ANOMALY_SCORE = 5.0
 
 # The population weighs as much in an athlete's baseline as this many of their own activities.
 _PRIOR_ROWS = 5
-# The usual range, the median, and the quantiles that lie one standard deviation from it.
-_QUANTILES = (0.02, 0.16, 0.5, 0.84, 0.98)
 # Differences of a few percent are never remarkable, however regular the athlete.
 _LEAST_SPREAD = 0.1
 
 
+class _Range(NamedTuple):
+    """A signal's usual range, its median, and the values one standard deviation below and above that."""
+
+    low: float = 0.0
+    below: float = 0.0
+    median: float = 0.0
+    above: float = 0.0
+    high: float = 0.0
+
+
+_QUANTILES = _Range(0.02, 0.16, 0.5, 0.84, 0.98)
+
+
 def activity_anomaly_scores(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score each athlete's activities by their most unusual signal, in standard deviations.
 
     Returns one row per athlete and id with the ``score``, the ``signal`` behind it, and ``is_anomaly``.
-    Score and signal are null for an activity without any usable measure. Repeated rows count once.
+    Score and signal are null for an activity without any usable measure. An id with several rows counts once,
+    with its greatest value of each signal.
     """
     activities = Warehouse(spark, source_dir, warehouse_dir).read("activities")
-    signals = [f"{value} AS {name}" for name, value in SIGNALS.items()]
-    rows = materialize(activities.selectExpr("athlete_id", "id", *signals).distinct())
-    population = dict(zip(SIGNALS, rows.approxQuantile(list(SIGNALS), _QUANTILES, 0.002)))
-    population = {name: quantiles or [0.0] * len(_QUANTILES) for name, quantiles in population.items()}
+    signals = [F.expr(f"max({value}) AS {name}") for name, value in SIGNALS.items()]
+    rows = materialize(activities.groupBy("athlete_id", "id").agg(*signals))
+    quantiles = rows.approxQuantile(list(SIGNALS), list(_QUANTILES), 0.002)
+    population = {name: _Range(*values) for name, values in zip(SIGNALS, quantiles)}
 
-    offsets = rows.withColumns({f"{name}_offset": _offset(name, population[name]) for name in SIGNALS})
+    offsets = rows.selectExpr("*", *(f"{_offset(name, population[name])} AS {name}_offset" for name in SIGNALS))
     moments = [
         F.expr(f"struct(count({x}) AS n, sum({x}) AS total, sum({x} * {x}) AS squares) AS {x}s")
         for x in (f"{name}_offset" for name in SIGNALS)
     ]
-    compared = lookup_join(offsets, offsets.groupBy("athlete_id").agg(*moments), ["athlete_id"])
-    scores = compared.groupBy("athlete_id", "id").agg(
-        *[F.max(_deviation(name, population[name])).alias(name) for name in SIGNALS]
-    )
-    worst = ", ".join(f"struct({name} AS score, '{name}' AS signal)" for name in SIGNALS)
-    return scores.withColumn("worst", F.expr(f"greatest({worst})")).selectExpr(
-        "athlete_id",
-        "id",
-        "worst.score",
-        "nvl2(worst.score, worst.signal, NULL) AS signal",
-        f"coalesce(worst.score >= {ANOMALY_SCORE}, false) AS is_anomaly",
+    deviations = ", ".join(f"struct({_deviation(name, population[name])} AS score, '{name}' AS signal)" for name in SIGNALS)
+    return (
+        lookup_join(offsets, measured(offsets.groupBy("athlete_id").agg(*moments)), ["athlete_id"])
+        .selectExpr("athlete_id", "id", f"inline(array(greatest({deviations})))")
+        .withColumn("signal", F.expr("nvl2(score, signal, NULL)"))
+        .withColumn("is_anomaly", F.expr(f"coalesce(score >= {ANOMALY_SCORE}, false)"))
     )
 
 
-def _offset(signal: str, quantiles: list[float]) -> Column:
+def _offset(signal: str, usual: _Range) -> str:
     """The signal's distance from the population's median, clipped to the usual range."""
-    low, _, median, _, high = quantiles
-    value = F.col(signal)
-    return F.when(value < low, low).when(value > high, high).otherwise(value) - median
+    return f"nvl2({signal}, least(greatest({signal}, {usual.low}D), {usual.high}D), NULL) - {usual.median}D"
 
 
-def _deviation(signal: str, quantiles: list[float]) -> Column:
+def _deviation(signal: str, usual: _Range) -> str:
     """By how many standard deviations the signal misses the baseline of the athlete's other activities."""
-    _, below, median, above, _ = quantiles
     own, moments = f"{signal}_offset", f"{signal}_offsets"
-    weight = F.expr(f"{moments}.n - 1 + {_PRIOR_ROWS}")
-    mean = F.expr(f"{moments}.total - {own}") / weight
-    squares = F.expr(f"{moments}.squares - {own} * {own}") + _PRIOR_ROWS * ((above - below) / 2) ** 2
-    spread = F.sqrt(F.greatest(squares / weight - mean * mean, F.lit(_LEAST_SPREAD**2)))
-    return F.abs(F.col(signal) - median - mean) / spread
+    weight = f"({moments}.n - 1 + {_PRIOR_ROWS})"
+    mean = f"({moments}.total - {own}) / {weight}"
+    squares = f"{moments}.squares - {own} * {own} + {_PRIOR_ROWS * ((usual.above - usual.below) / 2) ** 2}D"
+    variance = f"greatest(({squares}) / {weight} - pow({mean}, 2), {_LEAST_SPREAD**2}D)"
+    return f"abs({signal} - {usual.median}D - {mean}) / sqrt({variance})"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.functions.calendar import SECONDS_PER_DAY, seconds_between
 from pacehouse.operators.skew import lookup_join
-from pacehouse.scratch import materialize
+from pacehouse.scratch import materialize, measured
 from pacehouse.sources.warehouse import Warehouse
 
 SEGMENTS = 4
@@ -25,7 +25,7 @@ def athlete_speed_trend(spark: SparkSession, source_dir: str, warehouse_dir: str
     # Counting days from each athlete's own first start keeps the fit precise for starts seconds apart.
     origins = rows.groupBy("athlete_id").agg(F.min("start_datetime").alias("first_start"), F.expr(varies))
     return (
-        lookup_join(rows, origins.where("varies"), ["athlete_id"])
+        lookup_join(rows, measured(origins.where("varies")), ["athlete_id"])
         .withColumn("days", seconds_between("first_start", "start_datetime") / SECONDS_PER_DAY)
         .groupBy("athlete_id")
         .agg(

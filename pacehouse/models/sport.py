@@ -2,7 +2,8 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +13,22 @@ from pacehouse.operators.dedup import greatest_per_key
 from pacehouse.operators.flatten import flatten, sport_label
 from pacehouse.sources.warehouse import Warehouse
 
-FEATURES = {
-    "distance": "distance",
-    "seconds": "time",
-    "average_speed": "average_speed",
-    "maximum_speed": "maximum_speed",
-    "cadence": "average_cadence",
-    "climb": "elevation_gain",
-    "elevation_span": "elevation_high - elevation_low",
-    "steepness": "try_divide(elevation_gain, distance)",
-    "stride": "try_divide(average_speed, average_cadence)",
-}
+FEATURES = (
+    "distance",
+    "time",
+    "average_speed",
+    "maximum_speed",
+    "average_cadence",
+    "elevation_gain",
+    "elevation_high - elevation_low",
+    "try_divide(elevation_gain, distance)",
+    "try_divide(average_speed, average_cadence)",
+)
 
 # Stands for a missing value. It lies below all plausible ones, so a tree can branch on absence itself.
 _ABSENT = -1
 # Keeps absurd readings, and ratios of them, finite.
-_LARGEST = 1e9
+_LARGEST = 1_000_000_000
 
 
 def sport_type_classifier(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -52,15 +53,14 @@ def sport_type_classifier(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def train_sport_model(labelled: DataFrame) -> PipelineModel | None:
     """Fit a model to activities with a ``sport`` column; None if there are none."""
-    examples = _features(labelled, "sport")
-    indexer = StringIndexer(inputCol="sport", outputCol="label").fit(examples)
+    indexer = StringIndexer(inputCol="sport", outputCol="label").fit(labelled)
     if not indexer.labels:
         return None
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    learner = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=1)
-    tree = learner.fit(assembler.transform(indexer.transform(examples)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_sport", labels=indexer.labels)
-    return PipelineModel([assembler, tree, namer])
+    learner = DecisionTreeClassifier(
+        maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=1, rawPredictionCol="", probabilityCol=""
+    )
+    tree = learner.fit(_with_features(indexer.transform(labelled)))
+    return PipelineModel([tree, IndexToString(inputCol="prediction", outputCol="predicted_sport", labels=indexer.labels)])
 
 
 def load_sport_model(warehouse: Warehouse) -> PipelineModel:
@@ -70,14 +70,14 @@ def load_sport_model(warehouse: Warehouse) -> PipelineModel:
 
 def predict_sports(model: PipelineModel, activities: DataFrame) -> DataFrame:
     """One ``predicted_sport`` per id, from whichever of its rows has the most features."""
-    known = F.expr(" + ".join(f"int({name} != {_ABSENT})" for name in FEATURES))
-    fullest = greatest_per_key(_features(activities, "id").withColumn("known", known), ["id"], ["known"])
-    return model.transform(fullest).select("id", "predicted_sport")
+    known = " + ".join(f"int({feature} IS NOT NULL)" for feature in FEATURES)
+    predictions = model.transform(_with_features(activities)).selectExpr("id", f"{known} AS known", "predicted_sport")
+    return greatest_per_key(predictions, ["id"], ["known"]).drop("known")
 
 
-def _features(activities: DataFrame, keep: str) -> DataFrame:
-    columns = [f"double(least(greatest({value}, {_ABSENT}), {_LARGEST})) AS {name}" for name, value in FEATURES.items()]
-    return activities.selectExpr(keep, *columns)
+def _with_features(activities: DataFrame) -> DataFrame:
+    values = ", ".join(f"double(least(greatest({feature}, {_ABSENT}), {_LARGEST}))" for feature in FEATURES)
+    return activities.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
 def _accuracy(predictions: DataFrame, records: DataFrame) -> DataFrame:

@@ -93,9 +93,8 @@ def mart_refresh_lag(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """For each arriving staging file, the next audit event that triggers a mart rebuild, and the wait for it."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     notices = warehouse.read("file_events").where(is_valid_notice()).select("event_id", "arrived_at").distinct()
-    triggers = completed_loads(warehouse.read("audit_events")).selectExpr(
-        "logged_at AS triggered_at", "event_id AS trigger_event_id"
-    )
+    loads = completed_loads(warehouse.read("audit_events"))
+    triggers = loads.groupBy(F.col("logged_at").alias("triggered_at")).agg(F.min("event_id").alias("trigger_event_id"))
     return join_next(notices, triggers, [], F.col("arrived_at"), "triggered_at").select(
         "event_id",
         "arrived_at",

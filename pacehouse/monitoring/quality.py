@@ -8,6 +8,7 @@ from pacehouse.functions.units import kilometres
 from pacehouse.operators.rollup import PERIOD, daily_distance, in_periods
 from pacehouse.operators.skew import lookup_join
 from pacehouse.schemas import ACTIVITY_COLUMNS, FLAT_RECORD
+from pacehouse.scratch import measured
 from pacehouse.sources.legacy_parquet import describe_files
 from pacehouse.sources.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def activity_quality_checks(spark: SparkSession, source_dir: str, warehouse_dir:
     """Test the activity table against ``RULES``, store the failing rows, and count the violations per rule."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     activities = warehouse.read("activities")
-    repeated = activities.groupBy("id").agg(F.count("*").alias("id_rows")).where("id_rows > 1")
+    repeated = measured(activities.groupBy("id").agg(F.count("*").alias("id_rows")).where("id_rows > 1"))
     verdicts = ", ".join(f"if({condition}, '{rule}', '')" for rule, condition in RULES.items())
     failing = (
         lookup_join(activities, repeated, ["id"], "left")

@@ -1,74 +1,49 @@
 """The exact number of people that each member has met, even when meetings are huge.
 
 That number is the size of the union of the member's meetings. Listing who met whom would be quadratic in the
-size of a meeting, so as much as possible is counted wholesale:
-
-* The few largest meetings, the crowds, get one bit each. How many people any combination of them covers
-  follows from a histogram of the members' bit patterns.
-* For a member outside all crowds, their largest meeting counts by its size.
-* Members with the same meetings form a circle, which is worked out once.
-
-Only a circle's remaining, smaller meetings are looked up, to find the circles not yet counted.
+size of a meeting. Instead, members are numbered so that those who share their largest meetings are adjacent.
+A meeting then becomes a few ranges of numbers: one for the largest, at most two for the next, and one for a
+group that always meets together. What is left is to measure the union of each member's ranges.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacehouse.operators.skew import lookup_join
+from pacehouse.operators.timeline import MAX, SUM, Timeline, label_sessions
 from pacehouse.scratch import materialize
 
-_MOST_CROWDS = 10
+# How many of a member's meetings decide their number. This affects the number of ranges, not the result.
+_SORT_DEPTH = 8
 
 
-def count_contacts(attendance: DataFrame, crowd_size: int = 100) -> DataFrame:
-    """``member`` and ``contacts``, from distinct rows of ``member``, ``meeting`` and the meeting's ``size``."""
-    large = attendance.where(F.col("size") >= crowd_size).select("meeting", "size").distinct()
-    crowds = [row.meeting for row in large.orderBy(F.desc("size"), "meeting").take(_MOST_CROWDS)]
-    crowd_bit = F.lit(0)
-    for index, meeting in enumerate(crowds):
-        crowd_bit = F.when(F.col("meeting") == meeting, 1 << index).otherwise(crowd_bit)
-
-    members = materialize(
-        attendance.groupBy("member").agg(
-            # A 128-bit fingerprint stands for the set of meetings, which could be too large to collect.
-            F.expr("struct(bit_xor(xxhash64(0, meeting)), bit_xor(xxhash64(1, meeting))) AS circle"),
-            F.bit_or(crowd_bit).alias("crowds"),
-            F.max(F.struct("size", "meeting")).alias("largest"),
-        )
-    )
-    circles = members.groupBy("circle", "crowds", "largest").agg(
-        F.min("member").alias("member"), F.count("*").alias("headcount")
+def count_contacts(attendance: DataFrame) -> DataFrame:
+    """``member`` and ``contacts``, from distinct rows of ``member`` and ``meeting``."""
+    reached = lookup_join(attendance, meeting_ranges(attendance), ["meeting"]).select("member", "first", "last")
+    line = Timeline.of(reached, ["member"], "first", skewed_like=attendance)
+    not_yet_counted = "greatest(last - greatest(counted_up_to, first - 1), 0)"
+    return (
+        line.running("counted_up_to", MAX, F.col("last"), inclusive=False)
+        .rows.groupBy("member")
+        .agg(F.expr(f"sum({not_yet_counted}) - 1 AS contacts"))
     )
-    seats = lookup_join(attendance.where(crowd_bit == 0), circles, ["member"])
-
-    wholesale = F.col("largest.size")
-    if crowds:
-        wholesale = F.when(F.col("crowds") > 0, _crowd_reach(members, len(crowds))).otherwise(wholesale)
-    counted = lookup_join(members, _met_elsewhere(seats, attendance), ["circle"], "left")
-    return counted.select("member", (wholesale + F.coalesce("elsewhere", F.lit(0)) - 1).alias("contacts"))
 
 
-def _crowd_reach(members: DataFrame, crowd_count: int) -> Column:
-    """The number of people in any of the member's crowds. The histogram has at most 2**10 rows."""
-    patterns = np.arange(1 << crowd_count)
-    headcounts = np.zeros_like(patterns)
-    for pattern, headcount in members.groupBy("crowds").count().collect():
-        headcounts[pattern] = headcount
-    reach = (patterns[:, None] & patterns != 0) @ headcounts
-    return F.expr(f"array({', '.join(f'{people}L' for people in reach)})[crowds]")
+def meeting_ranges(attendance: DataFrame) -> DataFrame:
+    """Each ``meeting`` as ranges from a ``first`` to a ``last`` member number."""
+    seats = materialize(lookup_join(attendance, _member_numbers(attendance), ["member"]).select("meeting", "number"))
+    adjacent = label_sessions(seats, ["meeting"], "number", F.col("number") + 1)
+    return adjacent.groupBy("meeting", F.col("session_start").alias("first")).agg(F.max("number").alias("last"))
 
 
-def _met_elsewhere(seats: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Per circle, the people it has met who are neither in its crowds nor in its largest meeting."""
-    smaller = seats.where("meeting != largest.meeting").select("meeting", "circle", "crowds", "largest")
-    others = seats.selectExpr("meeting", "member AS other", "crowds AS other_crowds", "headcount")
-    return (
-        lookup_join(smaller, others, ["meeting"], skewed_like=attendance)
-        .where("crowds & other_crowds = 0")
-        .select("circle", "largest.meeting", "other", "headcount")
-        .distinct()
-        .join(others.select("meeting", "other"), ["meeting", "other"], "left_anti")
-        .groupBy("circle")
-        .agg(F.sum("headcount").alias("elsewhere"))
+def _member_numbers(attendance: DataFrame) -> DataFrame:
+    sized = lookup_join(attendance, attendance.groupBy("meeting").agg(F.count("*").alias("size")), ["meeting"])
+    largest_first = Window.partitionBy("member").orderBy(F.desc("size"), "meeting")
+    members = (
+        sized.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= _SORT_DEPTH)
+        .groupBy("member")
+        .agg(F.expr("sort_array(collect_list(struct(-size AS smallness, meeting))) AS largest"))
     )
+    line = Timeline.of(members, [], "largest", "member").running("number", SUM, F.lit(1))
+    return line.rows.select("member", "number")

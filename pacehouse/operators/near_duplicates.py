@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.calendar import MICROS_PER_SECOND
 from pacehouse.operators.skew import lookup_join
 from pacehouse.operators.timeline import least_ahead
-from pacehouse.scratch import materialize
+from pacehouse.scratch import materialize, measured
 
 _CELL = ("athlete_id", "slot", "band")
 
@@ -55,7 +55,7 @@ def _with_company(recordings: DataFrame) -> DataFrame:
         .where("shared")
         .selectExpr("athlete_id", "explode(array(first_slot, first_slot + 1)) AS slot")
     )
-    return lookup_join(recordings, shared_slots, ["athlete_id", "slot"], "left_semi")
+    return lookup_join(recordings, measured(shared_slots), ["athlete_id", "slot"], "left_semi")
 
 
 def _links_within_cells(recordings: DataFrame) -> DataFrame:

@@ -1,28 +1,20 @@
 """Erasure of the athletes who have withdrawn access to their data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.operators.skew import lookup_join
-from pacehouse.schemas import LONG, STRING, TIMESTAMP, struct
+from pacehouse.schemas import INPUTS
 from pacehouse.scratch import materialize
 from pacehouse.sources.tables import Table
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.sources.webhooks import revocations
 
-ATHLETE_TABLES = (
-    "raw_activities",
-    "activities",
-    "staged_activities",
-    "sync_states",
-    "webhook_events",
-    "landed_lines",
-    "legacy_files",
-)
-
-_LOG = struct(athlete_id=LONG, table_name=STRING, table_version=LONG, rows_removed=LONG, revoked_at=TIMESTAMP)
+ATHLETE_TABLES = tuple(name for name, schema in INPUTS.items() if "athlete_id" in schema.names)
 
 
 def athlete_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -31,19 +23,25 @@ def athlete_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     The report is written first, because the erasure also removes the revoking messages: a rerun after a stop
     learns from it whom to erase. Counts are kept per table version, so no row is counted twice.
 
-    The old files are no longer read, but they are not deleted. ``Table.superseded`` lists them.
+    The old files are no longer read, but they are not deleted; ``Table.superseded`` lists them. Derived
+    tables lose the athletes when they are next rebuilt.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    tables = {name: warehouse.table(name) for name in ATHLETE_TABLES}
-    log = warehouse.keyed_table("erasure_log", _LOG, ["athlete_id", "table_name", "table_version"])
-    known = revocations(tables["webhook_events"].read()).union(log.read().select("athlete_id", "revoked_at"))
+    tables = {name: warehouse.table(name) for name in warehouse.table_names() if name in ATHLETE_TABLES}
+    log = warehouse.keyed_table("erasure_log")
+    known = revocations(warehouse.read("webhook_events")).union(log.read().select("athlete_id", "revoked_at"))
     revoked = materialize(known.groupBy("athlete_id").agg(F.min("revoked_at").alias("revoked_at")))
-
     log.upsert(_rows_to_remove(tables, revoked))
-    for table in tables.values():
+
+    def rewrite(table: Table) -> None:
         remaining = lookup_join(table.read(), revoked.select("athlete_id"), ["athlete_id"], "left_anti")
         table.replace(remaining.select(*table.schema.names))
 
+    # Side by side, the small tables do not leave the cluster idle.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(rewrite), table) for table in tables.values()]:
+            done.result()
+
     totals = [F.sum("rows_removed").alias("rows_removed"), F.min("revoked_at").alias("revoked_at")]
     return log.read().groupBy("athlete_id", "table_name").agg(*totals)
 
@@ -54,4 +52,4 @@ def _rows_to_remove(tables: dict[str, Table], revoked: DataFrame) -> DataFrame:
     versions = ", ".join(f"'{name}', {table.version}L" for name, table in tables.items())
     entries = revoked.selectExpr("*", f"explode(map({versions})) AS (table_name, table_version)")
     counted = entries.join(counts, ["athlete_id", "table_name"], "left")
-    return counted.withColumn("rows_removed", F.coalesce("count", F.lit(0))).select(*_LOG.names)
+    return counted.selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS rows_removed")

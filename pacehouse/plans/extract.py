@@ -71,7 +71,7 @@ def extract_with_lookback(
     latest version. Returns the staged rows; ``recovered`` flags those that start at or before the mark.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    states, staging = warehouse.sync_states(), warehouse.table("staged_activities")
+    states, staging = warehouse.keyed_table("sync_states"), warehouse.table("staged_activities")
     tag = Tag("lookback", states.version)
     window = materialize(fetch_after(warehouse.read("raw_activities"), readable_marks(states.read()), hours))
     quarantine_incomplete(warehouse, window)
@@ -103,7 +103,7 @@ def extract(
     Marks are saved after the rows. The staging write is tagged with the version of the marks it started
     from, so a rerun after a stop between the two replaces that write instead of adding to it.
     """
-    states, staging = warehouse.sync_states(), warehouse.table("staged_activities")
+    states, staging = warehouse.keyed_table("sync_states"), warehouse.table("staged_activities")
     tag = Tag(writer, states.version)
     marks = readable_marks(states.read())
     if athletes is not None:
@@ -184,4 +184,4 @@ def _batch_outcomes(batches: DataFrame) -> DataFrame:
 
 def _advance_marks(warehouse: Warehouse, files: DataFrame, forward_only: bool) -> None:
     marks = files.select("athlete_id", whole_second("last_end").alias("new_mark"))
-    save_marks(warehouse.sync_states(), marks, forward_only)
+    save_marks(warehouse.keyed_table("sync_states"), marks, forward_only)

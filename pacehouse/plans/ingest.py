@@ -46,9 +46,8 @@ def landed_json_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str
 def webhook_event_parse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one typed event per webhook message, and quarantine malformed payloads byte for byte."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    parsed = parse_calls(spread(warehouse.read("webhook_events"))).drop("authorized")
-    # Dropping the payloads that are no longer needed keeps them out of the shuffle that removes redeliveries.
-    events = materialize(parsed.withColumn("payload", F.expr("if(well_formed, NULL, payload)")).distinct())
+    calls = parse_calls(warehouse.read("webhook_events").distinct()).drop("authorized")
+    events = materialize(calls.withColumn("payload", F.expr("if(well_formed, NULL, payload)")))
     malformed = events.where("NOT well_formed").select(*INPUTS["webhook_events"].names)
     warehouse.table("quarantined_payloads").replace(malformed)
     return warehouse.table("typed_webhook_events").replace(events.drop("payload"))

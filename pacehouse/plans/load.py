@@ -6,12 +6,18 @@ leaves either all of its rows or none.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacehouse.errors import stage
 from pacehouse.functions.calendar import month_start, utc_date
-from pacehouse.operators.dedup import first_arrivals, flag_stored, greatest_per_key, without_stored
+from pacehouse.operators.dedup import (
+    already_stored,
+    first_arrivals,
+    greatest_per_key,
+    stored_ids,
+    without_stored,
+)
 from pacehouse.operators.flatten import flatten, is_complete
 from pacehouse.plans.ingest import quarantine_incomplete
 from pacehouse.schemas import ACTIVITY_COLUMNS
@@ -39,12 +45,12 @@ def load_unique_ids(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     staged = warehouse.read("staged_activities")
-    new = without_stored(staged, warehouse.read("activities"))
-    per_file = greatest_per_key(new, ["id", "file_name"], [], copies=F.count("*"))
-    per_id = per_file.groupBy("id").agg(
-        F.min_by(F.struct(*staged.columns), "file_name").alias("row"), F.sum("copies").alias("staged_copies")
-    )
-    return append_activities(warehouse, per_id.select("row.*", "staged_copies")).rows
+    copies = staged.groupBy("id").agg(F.count("*").alias("staged_copies"))
+    new_ids = copies.join(stored_ids(warehouse.read("activities"), staged), "id", "left_anti")
+    # Spark applies the limit on the row number before the shuffle too, so no task gets all copies of an id.
+    best_first = Window.partitionBy("id").orderBy("file_name", *map(F.desc, ACTIVITY_COLUMNS))
+    best = staged.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")
+    return append_activities(warehouse, best.join(new_ids, "id")).rows
 
 
 def drifted_file_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,11 +59,7 @@ def drifted_file_load(spark: SparkSession, source_dir: str, warehouse_dir: str |
     A file that is unreadable or has a null id is rejected whole and listed in ``rejected_files``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    decoded = materialize(decode_files(warehouse.read("legacy_files")))
-    rejected = decoded.where("rejection IS NOT NULL").selectExpr("file_id", "athlete_id", "rejection AS reason")
-    warehouse.table("rejected_files").replace(rejected)
-    accepted = decoded.where("rejection IS NULL").drop("rejection")
-    return append_activities(warehouse, first_arrivals(accepted, warehouse.read("activities"), "file_id")).rows
+    return load_legacy_files(warehouse, warehouse.read("legacy_files")).rows
 
 
 def history_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -72,11 +74,12 @@ def history_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     versions = flatten(records.where(is_complete()), "fetched_at")
     latest = greatest_per_key(versions, ["id"], ["fetched_at", "start_datetime", "distance"])
-    history = materialize(flag_stored(latest, warehouse.read("activities"), skewed_like=records))
+    known = warehouse.read("activities").select("id").distinct().withColumn("is_stored", F.lit(True))
+    history = materialize(latest.join(known, "id", "left").fillna({"is_stored": False}))
     append_activities(warehouse, history.where("NOT is_stored").select(*ACTIVITY_COLUMNS))
 
     ends = warehouse.read("activities").groupBy("athlete_id").agg(F.max("end_datetime").alias("new_mark"))
-    save_marks(warehouse.sync_states(), ends, forward_only=False)
+    save_marks(warehouse.keyed_table("sync_states"), ends, forward_only=False)
     return history.groupBy(month_start(utc_date("start_datetime")).alias("month")).agg(
         F.count("*").alias("source_ids"),
         F.expr("count_if(is_stored) AS already_stored"),
@@ -92,13 +95,24 @@ def load_files(warehouse: Warehouse, staged: DataFrame) -> Appended:
     return append_activities(warehouse, new.select(*ACTIVITY_COLUMNS))
 
 
+@stage("load")
+def load_legacy_files(warehouse: Warehouse, files: DataFrame) -> Appended:
+    """Decode whole Parquet files and append them as if one after another, in ascending ``file_id`` order."""
+    decoded = materialize(decode_files(files))
+    reasons = decoded.where("rejection IS NOT NULL").selectExpr("file_id", "rejection AS reason")
+    warehouse.table("rejected_files").replace(files.drop("content").join(reasons, "file_id"))
+    accepted = decoded.where("rejection IS NULL").drop("rejection")
+    return append_activities(warehouse, first_arrivals(accepted, warehouse.read("activities"), "file_id"))
+
+
 @stage("load")
 def load_pending(warehouse: Warehouse, writer: str, stored: DataFrame | None = None) -> None:
     """Append what extracts have staged since ``writer`` last loaded, checking ids against ``stored`` again."""
     staging, activities = warehouse.table("staged_activities"), warehouse.table("activities")
-    pending = staging.commits_after(activities.last_step(writer) or 0)
+    pending = staging.live_commits(after_version=activities.last_step(writer) or 0)
     if pending:
-        new = without_stored(staging.read_commits(pending), activities.read() if stored is None else stored)
+        staged = staging.read_commits(pending)
+        new = without_stored(staged, already_stored(staged, activities.read() if stored is None else stored))
         append_activities(warehouse, new.select(*ACTIVITY_COLUMNS), Tag(writer, pending[-1].version))
 
 

@@ -39,7 +39,8 @@ def activity_upsert_latest(spark: SparkSession, source_dir: str, warehouse_dir:
     )
     merged = latest_versions(records).join(extremes, "id", "left").select(*ACTIVITY_COLUMNS, action.alias("action"))
     source_ids = records.where(is_complete()).select("id").distinct()
-    kept = lookup_join(stored, source_ids, ["id"], "left_anti").withColumn("action", F.lit("kept"))
+    table_only_ids = measured(stored.select("id").distinct().join(source_ids, "id", "left_anti"))
+    kept = lookup_join(stored, table_only_ids, ["id"], "left_semi").withColumn("action", F.lit("kept"))
     return table.replace(merged.unionByName(kept))
 
 
@@ -110,7 +111,7 @@ def state_mark_repair(spark: SparkSession, source_dir: str, warehouse_dir: str |
     A mark that is ahead of the table shuts out records for good, and a lost one stops the extract.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    states = warehouse.sync_states()
+    states = warehouse.keyed_table("sync_states")
     saved = marks_of(states.read()).withColumnRenamed("mark", "state_mark")
     latest = warehouse.read("activities").groupBy("athlete_id").agg(F.max("end_datetime").alias("table_mark"))
     status = """CASE WHEN state_mark IS NULL THEN 'no_state'

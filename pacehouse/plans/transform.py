@@ -13,24 +13,13 @@ from pacehouse.operators.flatten import sport_label
 from pacehouse.operators.rollup import MEASURES, PERIOD
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.load import load_files
-from pacehouse.schemas import DATE, DOUBLE, LONG, STRING, struct
+from pacehouse.schemas import DATE, STRING, SUMMARY_MEASURES, struct
 from pacehouse.sources.tables import FULL, KeyedTable, Table, Tag
 from pacehouse.sources.warehouse import Warehouse
 
 STAGING_VIEW = "activity_staging"
 
-SUMMARY = struct(
-    period=DATE,
-    granularity=STRING,
-    total_distance_km=DOUBLE,
-    total_elevation_gain_km=DOUBLE,
-    total_runs=LONG,
-    average_pace_mins_per_km=DOUBLE,
-)
-
-_ATHLETE_SUMMARY = struct(struct(athlete_id=LONG), SUMMARY)
-# The per-athlete mart also keeps the sums behind its rounded columns, so that increments can be added.
-_ATHLETE_MART = struct(_ATHLETE_SUMMARY, decametres=DOUBLE, climb_decimetres=DOUBLE, centiminutes=DOUBLE, runs=LONG)
+SUMMARY = struct(struct(period=DATE, granularity=STRING), SUMMARY_MEASURES)
 
 # A mart's commits are tagged with the version of the activity table that they reflect.
 _BUILT_FROM = "activities"
@@ -75,8 +64,8 @@ def athlete_summary_mart(spark: SparkSession, source_dir: str, warehouse_dir: st
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     activities = warehouse.table("activities")
     mart = _athlete_totals(activities.read(), appended=False).select("*", *rollup.summary_columns())
-    stored = _athlete_mart(warehouse).replace(mart, Tag(_BUILT_FROM, activities.version))
-    return stored.select(*_ATHLETE_SUMMARY.names)
+    stored = warehouse.keyed_table("athlete_summary_mart").replace(mart, Tag(_BUILT_FROM, activities.version))
+    return stored.select("athlete_id", *SUMMARY.names)
 
 
 def mart_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -85,11 +74,11 @@ def mart_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir
     The mart then equals a full rebuild. Returns the rows of the latest update, with their ``runs_added``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    mart, published = _athlete_mart(warehouse), rollup.summary_columns()
+    mart, published = warehouse.keyed_table("athlete_summary_mart"), rollup.summary_columns()
     catch_up(mart, warehouse.table("activities"), _athlete_totals, published)
     load_files(warehouse, warehouse.read("staged_activities"))
     touched = catch_up(mart, warehouse.table("activities"), _athlete_totals, published)
-    return touched.select(*_ATHLETE_SUMMARY.names, "runs_added")
+    return touched.select("athlete_id", *SUMMARY.names, "runs_added")
 
 
 def sport_summary_mart(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -147,7 +136,7 @@ def catch_up(
     the last call, unless the sums are yet to be built or the activity table has been rewritten.
     """
     built_from = totals.last_step(_BUILT_FROM)
-    commits = activities.commits_after(built_from or 0)
+    commits = activities.live_commits(after_version=built_from or 0)
     tag = Tag(_BUILT_FROM, activities.version)
     if built_from is None or any(commit.kind == FULL for commit in commits):
         return totals.replace(add_up(activities.read(), False).select("*", *derived), tag)
@@ -160,10 +149,6 @@ def _define_staging_view(activities: DataFrame) -> DataFrame:
     return view
 
 
-def _athlete_mart(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("athlete_summary_mart", _ATHLETE_MART, ["athlete_id", *PERIOD])
-
-
 def _athlete_totals(activities: DataFrame, appended: bool) -> DataFrame:
     totals = rollup.period_totals(rollup.row_measures(activities, "athlete_id"), "athlete_id")
     return totals.withColumn("runs_added", F.col("runs")) if appended else totals

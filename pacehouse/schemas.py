@@ -1,9 +1,12 @@
-"""Declared schemas of the input tables. No input is ever read with an inferred schema."""
+"""Declared schemas of the input tables and of the tables that are updated by key.
+
+No input is ever read with an inferred schema.
+"""
 
 from pyspark.sql import types as T
 
 LONG, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
-STRING, BINARY, BOOLEAN = T.StringType(), T.BinaryType(), T.BooleanType()
+STRING, BINARY = T.StringType(), T.BinaryType()
 TIMESTAMP, DATE = T.TimestampType(), T.DateType()
 
 
@@ -73,3 +76,47 @@ INPUTS = {
     "landed_lines": struct(line_id=LONG, athlete_id=LONG, file_name=STRING, line=STRING),
     "legacy_files": struct(file_id=LONG, athlete_id=LONG, file_name=STRING, content=BINARY),
 }
+
+SUMMARY_MEASURES = struct(
+    total_distance_km=DOUBLE, total_elevation_gain_km=DOUBLE, total_runs=LONG, average_pace_mins_per_km=DOUBLE
+)
+
+# The key columns and the other columns of each table that is updated by key.
+KEYED = {
+    "sync_states": (struct(athlete_id=LONG), struct(document=STRING)),
+    # The sums behind the published measures are kept too, so that increments can be added.
+    "athlete_summary_mart": (
+        struct(athlete_id=LONG, period=DATE, granularity=STRING),
+        struct(SUMMARY_MEASURES, decametres=DOUBLE, climb_decimetres=DOUBLE, centiminutes=DOUBLE, runs=LONG),
+    ),
+    "athlete_weekly_totals": (
+        struct(athlete_id=LONG, week=DATE),
+        struct(runs=LONG, decametres=DOUBLE, runs_added=LONG),
+    ),
+    "erasure_log": (
+        struct(athlete_id=LONG, table_name=STRING, table_version=LONG),
+        struct(rows_removed=LONG, revoked_at=TIMESTAMP),
+    ),
+    "high_water_marks": (
+        struct(athlete_id=LONG),
+        struct(rows_accepted=LONG, rows_behind=LONG, mark=TIMESTAMP, open_batch=TIMESTAMP, mark_before_open=TIMESTAMP),
+    ),
+    "webhook_calls": (
+        struct(athlete_id=LONG, payload_sha256=STRING),
+        struct(message_id=LONG, published_at=TIMESTAMP, deliveries=LONG, last_published_at=TIMESTAMP),
+    ),
+    "webhook_hourly_counts": (struct(hour_start=TIMESTAMP, kind=STRING), struct(messages=LONG, payload_bytes=LONG)),
+    # A burst that has been merged into an earlier one stays behind with no messages.
+    "trigger_bursts": (
+        struct(athlete_id=LONG, first_published_at=TIMESTAMP),
+        struct(last_published_at=TIMESTAMP, messages=LONG),
+    ),
+    "activity_lifecycles": (
+        struct(athlete_id=LONG, object_id=LONG),
+        struct(status=STRING, created_at=TIMESTAMP, deleted_at=TIMESTAMP, last_event_at=TIMESTAMP, title=STRING),
+    ),
+    "create_call_matches": (
+        struct(message_id=LONG),
+        struct(athlete_id=LONG, object_id=LONG, published_at=TIMESTAMP, fetched_at=TIMESTAMP),
+    ),
+}

@@ -38,7 +38,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         folder.discard_on_exit()
     else:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    # Dictionaries double the time to write, and do not pay off in files that are read once or twice.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

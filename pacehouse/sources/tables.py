@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pacehouse import settings
 from pacehouse.filesystem import Location, NewFolder
 from pacehouse.operators.dedup import greatest_per_key
-from pacehouse.schemas import BOOLEAN, LONG, struct
+from pacehouse.schemas import LONG, struct
 
 APPEND, FULL = "append", "full"
 
@@ -53,9 +53,7 @@ class Table:
     declared ``schema`` stay in that commit's files as a record of the write; readers do not see them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, seed: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, seed: str | None = None):
         self.spark, self.path, self.schema, self.seed = spark, path, schema, seed
 
     def history(self) -> list[Commit]:
@@ -66,17 +64,14 @@ class Table:
             commits.append(Commit(int(version), kind, Tag(writer, int(step)), f"{self.path}/{name}"))
         return sorted(commits)
 
-    def live_commits(self) -> list[Commit]:
+    def live_commits(self, after_version: int = 0) -> list[Commit]:
         """The commits that make up the table now: none before a full one, and only the last with each tag."""
-        live: dict[Tag | int, Commit] = {}
+        live: dict[Tag | str, Commit] = {}
         for commit in self.history():
             if commit.kind == FULL:
                 live.clear()
-            live[commit.version if commit.tag == UNTAGGED else commit.tag] = commit
-        return sorted(live.values())
-
-    def commits_after(self, version: int) -> list[Commit]:
-        return [commit for commit in self.live_commits() if commit.version > version]
+            live[commit.path if commit.kind == FULL or commit.tag == UNTAGGED else commit.tag] = commit
+        return sorted(commit for commit in live.values() if commit.version > after_version)
 
     @property
     def version(self) -> int:
@@ -84,24 +79,34 @@ class Table:
 
     def last_step(self, writer: str) -> int | None:
         """The furthest step that ``writer`` has committed here."""
-        steps = [commit.tag.step for commit in self.history() if commit.tag.writer == writer]
-        return max(steps, default=None)
+        return max((commit.tag.step for commit in self.history() if commit.tag.writer == writer), default=None)
 
-    def read(self, without_writer: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned DataFrame."""
-        commits = [commit for commit in self.live_commits() if commit.tag.writer != without_writer]
-        return self._read_with_seed(commits)
+        return self.read_with_seed(self.live_commits())
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan([commit.path for commit in commits], self.schema)
 
+    def read_with_seed(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of ``commits`` and of the seed files, except those that a full commit was computed from."""
+        if not self.seed:
+            return self.read_commits(commits)
+        if not commits:
+            return self._seed_rows
+        absorbed = self._absorbed(commits)
+        if not absorbed:
+            return self._seed_rows.unionByName(self.read_commits(commits))
+        arrived_since = [path for path in self._seed_files() if path not in absorbed]
+        return self._scan(arrived_since + [commit.path for commit in commits], self.schema)
+
     def append(self, rows: DataFrame, tag: Tag = UNTAGGED, redo: bool = False) -> Appended:
         """Add ``rows``; without any, the table stays untouched.
 
-        If a write with this ``tag`` is committed already, that one stands and is returned, unless ``redo``
+        If an append with this ``tag`` is committed already, that one stands and is returned, unless ``redo``
         asks for the new rows to take its place.
         """
-        earlier = self._written_with(tag)
+        earlier = self._appended_with(tag)
         if earlier and not redo:
             written = self._scan([earlier], rows.schema)
             return Appended(written, written.count())
@@ -122,12 +127,13 @@ class Table:
         return self._scan([self._commit(folder)], rows.schema)
 
     def superseded(self) -> list[str]:
-        """Folders and seed files that are no longer read, for a retention policy to delete."""
+        """What is no longer read, for a retention policy to delete: old and unfinished writes, and seed files."""
         live = self.live_commits()
-        return [commit.path for commit in self.history() if commit not in live] + sorted(self._absorbed(live))
+        folders = {f"{self.path}/{name}" for name in Location(self.spark, self.path).child_names()}
+        in_use = {f"{self.path}/_commits", *(commit.path for commit in live)}
+        return sorted(folders - in_use) + sorted(self._absorbed(live))
 
-    def _written_with(self, tag: Tag) -> str | None:
-        """The folder of the latest append with this tag."""
+    def _appended_with(self, tag: Tag) -> str | None:
         paths = [commit.path for commit in self.history() if commit.kind == APPEND and commit.tag == tag != UNTAGGED]
         return paths[-1] if paths else None
 
@@ -144,28 +150,16 @@ class Table:
         Location(self.spark, f"{self.path}/_commits/{folder.name}").create()
         return folder.path
 
-    def _read_with_seed(self, commits: Sequence[Commit]) -> DataFrame:
-        if not self.seed:
-            return self.read_commits(commits)
-        if not commits:
-            return self._seed_rows
-        absorbed = self._absorbed(commits)
-        if not absorbed:
-            return self._seed_rows.unionByName(self.read_commits(commits))
-        arrived_since = [path for path in self._seed_files() if path not in absorbed]
-        return self._scan(arrived_since + [commit.path for commit in commits], self.schema)
-
     @cached_property
     def _seed_rows(self) -> DataFrame:
         # Listed once per Table, so that a replacement absorbs exactly the seed files it was computed from.
-        return self._scan([self.seed], self.schema).select(*self.schema.names)
+        return self._scan([self.seed], self.schema)
 
     def _seed_files(self) -> list[str]:
         return [unquote(uri) for uri in self._seed_rows.inputFiles()]
 
     def _absorbed(self, commits: Sequence[Commit]) -> set[str]:
-        """The seed files whose place the latest full commit has taken."""
-        if not commits or commits[0].kind != FULL:
+        if not self.seed or not commits or commits[0].kind != FULL:
             return set()
         listing = Location(self.spark, f"{commits[0].path}/_absorbed")
         return set(listing.read_text().splitlines()) if listing.exists() else set()
@@ -175,40 +169,37 @@ class Table:
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        # Unlike an empty local collection, this is known to be empty, so joins with it are optimized away.
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
         return self.spark.range(0).where("false").selectExpr(*nulls)
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows; reading picks the newest."""
+    """A table with one row per key. An upsert appends only the changed rows; reading picks the newest."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], seed: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], seed: str | None):
         super().__init__(spark, path, schema, seed)
         self.keys = tuple(keys)
 
-    def read(self, without_writer: str | None = None) -> DataFrame:
-        commits = [commit for commit in self.live_commits() if commit.tag.writer != without_writer]
-        base = self._read_with_seed([commit for commit in commits if commit.kind == FULL])
+    def read(self) -> DataFrame:
+        commits = self.live_commits()
+        base = self.read_with_seed([commit for commit in commits if commit.kind == FULL])
         upserts = [commit.path for commit in commits if commit.kind == APPEND]
         if not upserts:
             return base
-        changes = self._scan(upserts, struct(self.schema, _version=LONG, _removed=BOOLEAN))
+        changes = self._scan(upserts, struct(self.schema, _version=LONG))
         untouched = base.alias("old").join(changes.alias("new"), self._same_key(), "left_anti")
         newest = changes if len(upserts) == 1 else greatest_per_key(changes, self.keys, ["_version"])
-        return untouched.unionByName(newest.where("NOT _removed").select(*self.schema.names))
-
-    def upsert(self, rows: DataFrame, tag: Tag = UNTAGGED, remove: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` and drop the other keys in ``remove``. Returns ``rows`` as stored."""
-        if len(self.live_commits()) >= settings.COMPACT_AFTER.get(self.spark):
-            self.replace(self.read())
-        changes = rows.withColumn("_removed", F.lit(False))
-        if remove is not None:
-            changes = changes.unionByName(remove.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        changes = changes.selectExpr("*", f"{self.version + 1}L AS _version")
-        written = self._written_with(tag) or self._commit(self._write(changes, APPEND, tag))
-        return self._scan([written], changes.schema).where("NOT _removed").drop("_removed", "_version")
+        return untouched.unionByName(newest.drop("_version"))
+
+    def upsert(self, rows: DataFrame, tag: Tag = UNTAGGED) -> DataFrame:
+        """Insert or replace ``rows``, once per ``tag``, and return them as stored."""
+        written = self._appended_with(tag)
+        if not written:
+            if len(self.live_commits()) >= settings.COMPACT_AFTER.get(self.spark):
+                self.replace(self.read())
+            written = self._commit(self._write(rows.selectExpr("*", f"{self.version + 1}L AS _version"), APPEND, tag))
+        return self._scan([written], rows.schema)
 
     def accumulate(self, increments: DataFrame, tag: Tag, derived: Sequence[Column] = ()) -> DataFrame:
         """Add one row of ``increments`` per key to the stored sums, once per ``tag``.
@@ -217,9 +208,7 @@ class KeyedTable(Table):
         """
         measures = [name for name in self.schema.names if name not in self.keys]
         columns = [
-            f"coalesce(new.{name} + old.{name}, new.{name}, old.{name}) AS {name}"
-            if name in measures
-            else f"new.{name}"
+            f"coalesce(new.{name} + old.{name}, new.{name}, old.{name}) AS {name}" if name in measures else f"new.{name}"
             for name in increments.columns
         ]
         touched = self.read().alias("old").join(increments.alias("new"), self._same_key(), "left_semi")

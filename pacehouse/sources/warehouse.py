@@ -1,6 +1,5 @@
 """The tables of one installation, by name."""
 
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from pacehouse import settings
 from pacehouse.filesystem import Location
-from pacehouse.schemas import INPUTS
+from pacehouse.schemas import INPUTS, KEYED, struct
 from pacehouse.scratch import shared_folder
 from pacehouse.sources.tables import KeyedTable, Table
 
@@ -34,27 +33,39 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
-        """An input table, or a derived one. The latter needs ``schema`` to be read before its first write."""
-        if name == "sync_states":
-            return self.sync_states()
-        return Table(self.spark, self.path(name), INPUTS.get(name, schema), self._seed(name))
+    def table(self, name: str, schema: StructType | None = None, may_be_new: bool = False) -> Table:
+        """An input table, or a derived one. The latter needs ``schema`` to be read before its first write.
 
-    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys, self._seed(name))
-
-    def sync_states(self) -> KeyedTable:
-        return self.keyed_table("sync_states", INPUTS["sync_states"], ["athlete_id"])
+        A missing input is an error, unless the pipeline fills it itself or it ``may_be_new``.
+        """
+        if name in KEYED:
+            return self.keyed_table(name)
+        return Table(self.spark, self.path(name), INPUTS.get(name, schema), self._seed(name, may_be_new))
+
+    def keyed_table(self, name: str) -> KeyedTable:
+        key, values = KEYED[name]
+        return KeyedTable(self.spark, self.path(name), struct(key, values), key.names, self._seed(name))
+
+    def table_names(self) -> list[str]:
+        """The inputs that exist and the tables that have been written."""
+        inputs = {name for name in INPUTS if self._exists(self._input_path(name))}
+        return sorted(inputs | set(filter(self._is_written, Location(self.spark, self.root).child_names())))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL, with a temporary view for each table that the statement names."""
+        for name in self.table_names():
+            if name in statement.lower():
+                self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
 
     def stream(self, name: str, order_matters: bool = False) -> DataFrame:
-        """An input as a stream of its arriving files.
+        """An input as a stream of the files that arrive in the source folder.
 
         Files need not be sorted in any way. If ``order_matters``, each micro-batch therefore takes all files
         that have arrived, so that the job can put their rows in order itself.
         """
-        seed = self._seed(name)
-        if seed and not Location(self.spark, seed).exists():
-            raise FileNotFoundError(f"Input {seed} does not exist")
+        if not self._exists(self._input_path(name)):
+            raise FileNotFoundError(f"Input {self._input_path(name)} does not exist")
         reader = self.spark.readStream.schema(INPUTS[name])
         files_per_batch = settings.FILES_PER_BATCH.get(self.spark)
         if files_per_batch and not order_matters:
@@ -65,8 +76,20 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _seed(self, name: str) -> str | None:
-        path = f"{self.source_dir}/{name}.parquet"
-        if name not in INPUTS or (name in _MAY_START_EMPTY and not Location(self.spark, path).exists()):
+    def _input_path(self, name: str) -> str:
+        return f"{self.source_dir}/{name}.parquet"
+
+    def _seed(self, name: str, may_be_new: bool = False) -> str | None:
+        if name not in INPUTS:
             return None
-        return path
+        if self._exists(self._input_path(name)):
+            return self._input_path(name)
+        if may_be_new or name in _MAY_START_EMPTY or self._is_written(name):
+            return None
+        raise FileNotFoundError(f"Input {self._input_path(name)} does not exist")
+
+    def _is_written(self, name: str) -> bool:
+        return Table(self.spark, self.path(name)).version > 0
+
+    def _exists(self, path: str) -> bool:
+        return Location(self.spark, path).exists()

@@ -10,26 +10,12 @@ from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.extract import extract, stage_rows, staging_files
 from pacehouse.plans.load import load_pending
 from pacehouse.plans.transform import rebuild_summary_mart, refresh_summary_mart, summary_mart
-from pacehouse.schemas import LONG, TIMESTAMP, struct
 from pacehouse.scratch import materialize, measured
 from pacehouse.sources.sync_state import readable_marks
 from pacehouse.sources.tables import KeyedTable, Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.streaming import runner
 
-_CALL_COUNTS = struct(athlete_id=LONG, messages=LONG)
-
-# Besides the mark, an athlete's state names their latest batch and the mark before it, since further records
-# of that batch may arrive in the next micro-batch.
-_HIGH_WATER = struct(
-    athlete_id=LONG,
-    rows_accepted=LONG,
-    rows_behind=LONG,
-    mark=TIMESTAMP,
-    open_batch=TIMESTAMP,
-    mark_before_open=TIMESTAMP,
-)
-
 
 def event_driven_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run an athlete's extract whenever a webhook call arrives for them, whatever the call says.
@@ -37,25 +23,23 @@ def event_driven_extract(spark: SparkSession, source_dir: str, warehouse_dir: st
     Returns, per athlete with a call, their distinct messages, the rows staged for them and their mark.
     """
     warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "event_driven_extract"
-    call_counts = warehouse.keyed_table("extract_calls", _CALL_COUNTS, ["athlete_id"])
+    messages = warehouse.stream("webhook_events").select("message_id", "athlete_id")
+    triggers, staging = warehouse.table("extract_triggers", messages.schema), warehouse.table("staged_activities")
+    old_marks = readable_marks(warehouse.read("sync_states"))
 
-    def extract_callers(new_messages: DataFrame, tag: Tag) -> None:
-        extract(warehouse, new_messages, writer=name, forward_only=True)
-        call_counts.accumulate(new_messages.groupBy("athlete_id").agg(F.count("*").alias("messages")), tag)
+    def extract_callers(batch: DataFrame, tag: Tag) -> None:
+        extract(warehouse, triggers.append(batch, tag).rows, writer=name, forward_only=True)
 
-    old_marks = readable_marks(warehouse.read("sync_states"))
-    messages = warehouse.stream("webhook_events").select("message_id", "athlete_id")
-    runner.for_each_first_delivery(warehouse, name, messages, extract_callers)
+    runner.for_each_batch(warehouse, name, messages, extract_callers)
 
-    staging = warehouse.table("staged_activities")
+    callers = triggers.read().groupBy("athlete_id").agg(F.count_distinct("message_id").alias("messages"))
     staged = (
         staging.read_commits([commit for commit in staging.live_commits() if commit.tag.writer == name])
         .groupBy("athlete_id")
         .agg(F.count("*").alias("staged"), F.max("end_datetime").alias("last_end"))
     )
     return (
-        call_counts.read()
-        .join(staged, "athlete_id", "left")
+        callers.join(staged, "athlete_id", "left")
         .join(old_marks, "athlete_id", "left")
         .selectExpr("athlete_id", "messages", "coalesce(staged, 0) AS rows_staged", "coalesce(last_end, mark) AS mark")
     )
@@ -70,7 +54,8 @@ def event_driven_elt(spark: SparkSession, source_dir: str, warehouse_dir: str |
     warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "event_driven_elt"
 
     def run_pipeline(callers: DataFrame, _: Tag) -> None:
-        stored = warehouse.table("activities").read(without_writer=name)
+        table = warehouse.table("activities")
+        stored = table.read_with_seed([commit for commit in table.live_commits() if commit.tag.writer != name])
         extract(warehouse, materialize(callers.distinct(), spark), stored, writer=name, forward_only=True)
         load_pending(warehouse, name, stored)
         refresh_summary_mart(warehouse)
@@ -87,14 +72,15 @@ def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_di
     and is behind otherwise. Returns both counts and the final mark for every athlete with a readable mark.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    progress = warehouse.keyed_table("high_water_marks", _HIGH_WATER, ["athlete_id"])
+    progress = warehouse.keyed_table("high_water_marks")
 
-    def stage_accepted(records: DataFrame, tag: Tag) -> None:
+    def stage_accepted(batch: DataFrame, tag: Tag) -> None:
         if progress.last_step(tag.writer) == tag.step:
             return
+        records = materialize(batch, spark)
         new = without_stored(records, warehouse.read("activities"))
         with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=records)
-        judged = materialize(_judge(materialize(with_state, spark)))
+        judged = materialize(_judge(materialize(with_state)))
         accepted = judged.where("accepted")
         stage_rows(warehouse.table("staged_activities"), accepted, measured(staging_files(accepted)), tag)
         progress.upsert(_states_after(judged), tag)
@@ -108,12 +94,16 @@ def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_di
 def _current_states(warehouse: Warehouse, progress: KeyedTable) -> DataFrame:
     """The stream's own state per athlete; those it has not met yet start from their sync state."""
     met = progress.read()
-    unmet = readable_marks(warehouse.read("sync_states")).join(met, "athlete_id", "left_anti")
+    unmet = readable_marks(warehouse.read("sync_states").join(met, "athlete_id", "left_anti"))
     return met.unionByName(unmet, allowMissingColumns=True).fillna(0, ["rows_accepted", "rows_behind"])
 
 
 def _judge(records: DataFrame) -> DataFrame:
-    """Add ``mark_before`` and ``accepted`` to records that carry their athlete's state."""
+    """Add ``mark_before`` and ``accepted`` to records that carry their athlete's state.
+
+    The athlete's latest batch stays open, since more of its records may come with the next micro-batch. Those
+    are held against the mark from before that batch.
+    """
     gate = """CASE WHEN end_datetime IS NULL THEN NULL
                    WHEN NOT fetched_at <=> open_batch THEN least(start_datetime, end_datetime)
                    WHEN start_datetime > mark_before_open THEN end_datetime END"""

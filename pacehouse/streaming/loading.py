@@ -13,15 +13,14 @@ from pacehouse.operators.rollup import weekly_distance
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.load import append_activities, load_files
 from pacehouse.plans.transform import catch_up, rebuild_summary_mart, refresh_summary_mart, summary_mart
-from pacehouse.schemas import ACTIVITY_COLUMNS, DATE, DOUBLE, LONG, STRING, struct
-from pacehouse.scratch import materialize
+from pacehouse.schemas import ACTIVITY_COLUMNS, LONG, STRING, struct
+from pacehouse.scratch import materialize, measured
 from pacehouse.sources.file_notices import is_valid_notice
 from pacehouse.sources.tables import Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.streaming import runner
 
 _NOTICE_OUTCOMES = struct(event_id=LONG, name=STRING, status=STRING, rows_read=LONG, rows_appended=LONG)
-_WEEKLY_TOTALS = struct(athlete_id=LONG, week=DATE, runs=LONG, decametres=DOUBLE, runs_added=LONG)
 
 
 def file_arrival_load_stream(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -39,7 +38,7 @@ def file_arrival_load_stream(spark: SparkSession, source_dir: str, warehouse_dir
             .groupBy(F.col("name").alias("file_name"))
             .agg(F.min(F.struct("arrived_at", "event_id")).alias("notice"))
         )
-        announced = lookup_join(warehouse.read("staged_activities"), first_notices, ["file_name"])
+        announced = measured(lookup_join(warehouse.read("staged_activities"), first_notices, ["file_name"]))
         new = first_arrivals(announced, warehouse.read("activities"), "notice")
         # The append records which notice brought each row, so a repeated batch reports the same counts.
         appended = append_activities(warehouse, new.select(*ACTIVITY_COLUMNS, "notice.event_id"), tag)
@@ -51,7 +50,7 @@ def file_arrival_load_stream(spark: SparkSession, source_dir: str, warehouse_dir
 
 
 def stream_load_and_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append arriving staging files to the activity table, refresh the summary mart after each append, and return it.
+    """Load arriving staging files, refresh the summary mart after each append, and return the mart.
 
     The mart is also rebuilt at the start, which covers a stop between an append and its refresh.
     """
@@ -73,7 +72,7 @@ def stream_athlete_weekly_totals(spark: SparkSession, source_dir: str, warehouse
     The totals are built from the whole table only once. Returns the weeks that have gained rows since.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    totals = warehouse.keyed_table("athlete_weekly_totals", _WEEKLY_TOTALS, ["athlete_id", "week"])
+    totals = warehouse.keyed_table("athlete_weekly_totals")
 
     def load_and_add(files: DataFrame, _: Tag) -> None:
         load_files(warehouse, files)

@@ -81,8 +81,8 @@ def for_each_first_delivery(warehouse: Warehouse, name: str, stream: DataFrame,
     for_each_batch(warehouse, name, first_deliveries, handle_new, "update")
 
 
-def keep_current(warehouse: Warehouse, name: str, aggregate: DataFrame, keys: list[str]) -> KeyedTable:
+def keep_current(warehouse: Warehouse, name: str, aggregate: DataFrame) -> KeyedTable:
     """Upsert the changed rows of a streaming aggregation into the table ``name``, and return that table."""
-    table = warehouse.keyed_table(name, aggregate.schema, keys)
+    table = warehouse.keyed_table(name)
     for_each_batch(warehouse, name, aggregate, lambda changed, _: table.upsert(changed), "update")
     return table

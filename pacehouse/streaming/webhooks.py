@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.calendar import add_seconds, hour_start, seconds_between
 from pacehouse.operators.skew import lookup_join
 from pacehouse.operators.timeline import join_next, label_sessions
-from pacehouse.schemas import INPUTS, LONG, STRING, TIMESTAMP, struct
+from pacehouse.schemas import INPUTS
 from pacehouse.sources.tables import Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.sources.webhooks import ASPECTS, activity_calls, parse_calls
@@ -19,10 +19,6 @@ BURST_GAP_SECONDS = 600
 FETCH_SECONDS_BEFORE = 60
 FETCH_SECONDS_AFTER = 3600
 
-_HOURLY_COUNTS = struct(hour_start=TIMESTAMP, kind=STRING, messages=LONG, payload_bytes=LONG)
-_BURSTS = struct(athlete_id=LONG, first_published_at=TIMESTAMP, last_published_at=TIMESTAMP, messages=LONG)
-_MATCHES = struct(message_id=LONG, athlete_id=LONG, object_id=LONG, published_at=TIMESTAMP, fetched_at=TIMESTAMP)
-
 
 def webhook_intake_stream(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append every call, unparsed, to ``webhook_log``, and return the log with each payload's size and digest.
@@ -57,13 +53,13 @@ def stream_webhook_dedup(spark: SparkSession, source_dir: str, warehouse_dir: st
             F.max("published_at").alias("last_published_at"),
         )
     )
-    return runner.keep_current(warehouse, "webhook_calls", calls, ["athlete_id", "payload_sha256"]).read()
+    return runner.keep_current(warehouse, "webhook_calls", calls).read()
 
 
 def stream_webhook_hourly_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Messages and bytes per UTC hour and kind: ``create``, ``update``, ``delete``, ``other`` or ``malformed``."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    counts = warehouse.keyed_table("webhook_hourly_counts", _HOURLY_COUNTS, ["hour_start", "kind"])
+    counts = warehouse.keyed_table("webhook_hourly_counts")
     aspect = F.col("aspect_type")
     messages = parse_calls(warehouse.stream("webhook_events")).select(
         "message_id",
@@ -87,25 +83,34 @@ def stream_trigger_bursts(spark: SparkSession, source_dir: str, warehouse_dir: s
     instead, so that a call of any lateness can extend one, or bridge two.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    bursts = warehouse.keyed_table("trigger_bursts", _BURSTS, ["athlete_id", "first_published_at"])
+    bursts = warehouse.keyed_table("trigger_bursts")
 
     def merge_into_bursts(new_messages: DataFrame, tag: Tag) -> None:
         stored = bursts.read().join(new_messages.select("athlete_id").distinct(), "athlete_id", "left_semi")
         singles = new_messages.selectExpr("athlete_id", "published_at", "published_at", "1L", "true")
         pieces = stored.withColumn("is_new", F.lit(False)).union(singles)
         reach = add_seconds("last_published_at", F.lit(BURST_GAP_SECONDS))
-        labelled = label_sessions(pieces, ["athlete_id"], "first_published_at", reach)
-        merged = labelled.groupBy("athlete_id", F.col("session_start").alias("first_published_at")).agg(
-            F.max("last_published_at").alias("last_published_at"),
-            F.sum("messages").alias("messages"),
-            F.bool_or("is_new").alias("changed"),
+        # Every piece adds to the burst it now belongs to. A stored burst that lost its key is emptied as well.
+        shares = """stack(2, session_start,      last_published_at, messages, is_new,
+                             first_published_at, NULL,              0L,       NOT is_new AND is_swallowed)
+                    AS (first_published_at, last_published_at, messages, is_change)"""
+        merged = (
+            label_sessions(pieces, ["athlete_id"], "first_published_at", reach)
+            .withColumn("is_swallowed", F.expr("first_published_at != session_start"))
+            .selectExpr("athlete_id", shares)
+            .where("messages > 0 OR is_change")
+            .groupBy(*bursts.keys)
+            .agg(
+                F.max("last_published_at").alias("last_published_at"),
+                F.sum("messages").alias("messages"),
+                F.bool_or("is_change").alias("is_change"),
+            )
         )
-        swallowed = labelled.where("NOT is_new AND first_published_at != session_start").select(*bursts.keys)
-        bursts.upsert(merged.where("changed").drop("changed"), tag, remove=swallowed)
+        bursts.upsert(merged.where("is_change").drop("is_change"), tag)
 
     messages = warehouse.stream("webhook_events").drop("payload")
     runner.for_each_first_delivery(warehouse, "trigger_bursts", messages, merge_into_bursts)
-    return bursts.read()
+    return bursts.read().where("messages > 0")
 
 
 def stream_activity_lifecycle(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -130,14 +135,14 @@ def stream_activity_lifecycle(spark: SparkSession, source_dir: str, warehouse_di
         .selectExpr(
             "athlete_id",
             "object_id",
-            "CASE WHEN deleted_at IS NOT NULL THEN 'deleted' WHEN was_updated THEN 'updated' ELSE 'created' END AS status",
+            "nvl2(deleted_at, 'deleted', if(was_updated, 'updated', 'created')) AS status",
             "created_at",
             "deleted_at",
             "last_event_at",
             "retitling.new_title AS title",
         )
     )
-    return runner.keep_current(warehouse, "activity_lifecycles", lifecycles, ["athlete_id", "object_id"]).read()
+    return runner.keep_current(warehouse, "activity_lifecycles", lifecycles).read()
 
 
 def stream_event_fetch_match(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -147,9 +152,9 @@ def stream_event_fetch_match(spark: SparkSession, source_dir: str, warehouse_dir
     Here both sides are kept in a table, and a call is matched anew whenever either side has news about it.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    matches = warehouse.keyed_table("create_call_matches", _MATCHES, ["message_id"])
+    matches = warehouse.keyed_table("create_call_matches")
     # Both streams' rows in one layout: a call has no fetched_at, and a fetch no message_id or published_at.
-    sightings = warehouse.table("calls_and_fetches", _MATCHES)
+    sightings = warehouse.table("calls_and_fetches", matches.schema)
     activity = ["athlete_id", "object_id"]
 
     def match_calls(batch: DataFrame, tag: Tag) -> None:
@@ -166,6 +171,6 @@ def stream_event_fetch_match(spark: SparkSession, source_dir: str, warehouse_dir
 
     creates = activity_calls(warehouse.stream("webhook_events"), "create")
     records = warehouse.stream("raw_activities").where("id IS NOT NULL").withColumnRenamed("id", "object_id")
-    both = creates.unionByName(records, allowMissingColumns=True).select(*_MATCHES.names)
+    both = creates.unionByName(records, allowMissingColumns=True).select(*matches.schema.names)
     runner.for_each_batch(warehouse, "create_call_matches", both, match_calls)
     return matches.read().withColumn("wait_seconds", seconds_between("published_at", "fetched_at"))
