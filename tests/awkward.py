@@ -12,7 +12,7 @@ from random import Random
 
 import pyarrow as pa
 
-from tests.support import add_file, at, audit_event, parquet_bytes
+from tests.support import add_file, at, audit_event, json_line, parquet_bytes
 
 _DAYS = ("2022-12-31", "2023-02-27", "2023-11-04", "2023-12-30", "2024-01-06", "2024-02-28", "2024-03-09")
 _SECONDS = (0, 0, 0.5, 30, 60, 60.000001, 120, 600, 1200, 1200.5, 1800, 3600, 3660, 86399.999999)
@@ -83,7 +83,7 @@ class _Draw(Random):
             end_latlng=self.maybe(dict(zip(("lat", "lon"), self.choice(_POINTS)))),
             average_cadence=self.maybe(80.0),
             start_date=self.maybe(self.instant(), nulls=0.02),
-            name=self.maybe("Run", "run", "Café", "Café", '"\n', "￮", "\U0001f3c3"),
+            name=self.maybe("Run", "run", "Caf\u00e9", "Cafe\u0301", '"\n', "\uffee", "\U0001f3c3"),
             sport_type=self.maybe("Run", " RUN ", "Ride", "\tWalk", "", "  "),
             fetched_at=self.instant(),
         )
@@ -151,7 +151,7 @@ class _Draw(Random):
         if self.random() < 0.4:
             wrong = (None, "7", 7, 7.5, 2**40, True, [], {}, {"lat": "1"}, "2023-02-30T10:00:00Z", "2023-02-03T10:00:00")
             fields[self.choice(list(fields))] = self.choice(wrong)
-        text = self.damaged(json.dumps(fields, default=datetime.isoformat))
+        text = self.damaged(json_line(fields))
         return dict(line_id=line_id, athlete_id=self.skewed(40), file_name="day.jsonl", line=text)
 
     def legacy_file(self, file_id: int) -> dict:

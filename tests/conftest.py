@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -37,6 +39,11 @@ def awkward_tables(tmp_path_factory) -> Path:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(params=["usual", "awkward"])
+def any_tables(request, data_dir, awkward_tables) -> Path:
+    return data_dir / "sf0.1" if request.param == "usual" else awkward_tables
+
+
 @pytest.fixture
 def site(spark, tmp_path) -> Installation:
     return Installation(spark, tmp_path)

@@ -4,7 +4,7 @@ import io
 import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -55,6 +55,10 @@ def audit_event(event_id: int, logged: str, name: str = "load_job_completed", **
     )
 
 
+def json_line(fields: dict) -> str:
+    return json.dumps(fields, default=datetime.isoformat)
+
+
 def parquet_bytes(**columns) -> bytes:
     buffer = io.BytesIO()
     pq.write_table(pa.table(columns), buffer)
@@ -113,6 +117,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def query(source_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUTS:
