@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacehouse.operators.components import connected_components
+from pacehouse.operators.dedup import greatest_per_key
 from pacehouse.operators.near_duplicates import recording_links
+from pacehouse.operators.rollup import summarise
 from pacehouse.sources.warehouse import Warehouse
 
 # How far two recordings of one outing may differ in their start, and in their distance as a share.
@@ -16,6 +18,22 @@ def double_recording_clusters(spark: SparkSession, source_dir: str, warehouse_di
 
     Returns the ids in clusters of two or more; a cluster is named after its least id.
     """
-    activities = Warehouse(spark, source_dir, warehouse_dir).read("activities")
+    return recording_clusters(Warehouse(spark, source_dir, warehouse_dir).read("activities"))
+
+
+def outing_summary_mart(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the weekly and monthly summary with each outing counted once, however often it was recorded.
+
+    A cluster of double recordings counts by its least id, and an id with several rows by its longest.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    activities = warehouse.read("activities")
+    surplus = recording_clusters(activities).where("id != cluster_id")
+    measures = activities.select("id", "distance", "time", "elevation_gain", "start_datetime")
+    outings = greatest_per_key(measures, ["id"], ["distance"]).join(surplus, "id", "left_anti")
+    return warehouse.table("outing_summary_mart").replace(summarise(outings))
+
+
+def recording_clusters(activities: DataFrame) -> DataFrame:
     clusters = connected_components(recording_links(activities, START_SECONDS, DISTANCE_TOLERANCE))
     return clusters.selectExpr("node AS id", "component AS cluster_id", "size AS cluster_size")

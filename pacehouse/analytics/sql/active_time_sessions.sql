@@ -9,7 +9,7 @@ WITH intervals AS (
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (start_datetime > covered_until) OVER (PARTITION BY athlete_id ORDER BY start_datetime) AS number
+        count(*) FILTER (start_datetime > covered_until) OVER (PARTITION BY athlete_id ORDER BY start_datetime) AS gaps
     FROM intervals
 )
 SELECT
@@ -21,4 +21,4 @@ SELECT
     (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS active_seconds,
     sum(epoch_us(end_datetime) - epoch_us(start_datetime)) / 1e6 AS recorded_seconds
 FROM numbered
-GROUP BY athlete_id, number
+GROUP BY athlete_id, gaps

@@ -64,10 +64,10 @@ def activity_anomaly_scores(spark: SparkSession, source_dir: str, warehouse_dir:
         F.expr(f"struct(count({x}) AS n, sum({x}) AS total, sum({x} * {x}) AS squares) AS {x}s")
         for x in (f"{name}_offset" for name in SIGNALS)
     ]
-    deviations = ", ".join(f"struct({_deviation(name, population[name])} AS score, '{name}' AS signal)" for name in SIGNALS)
+    deviations = [f"struct({_deviation(name, population[name])} AS score, '{name}' AS signal)" for name in SIGNALS]
     return (
         lookup_join(offsets, measured(offsets.groupBy("athlete_id").agg(*moments)), ["athlete_id"])
-        .selectExpr("athlete_id", "id", f"inline(array(greatest({deviations})))")
+        .selectExpr("athlete_id", "id", f"inline(array(greatest({', '.join(deviations)})))")
         .withColumn("signal", F.expr("nvl2(score, signal, NULL)"))
         .withColumn("is_anomaly", F.expr(f"coalesce(score >= {ANOMALY_SCORE}, false)"))
     )

@@ -60,7 +60,8 @@ def train_sport_model(labelled: DataFrame) -> PipelineModel | None:
         maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=1, rawPredictionCol="", probabilityCol=""
     )
     tree = learner.fit(_with_features(indexer.transform(labelled)))
-    return PipelineModel([tree, IndexToString(inputCol="prediction", outputCol="predicted_sport", labels=indexer.labels)])
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_sport", labels=indexer.labels)
+    return PipelineModel([tree, namer])
 
 
 def load_sport_model(warehouse: Warehouse) -> PipelineModel:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.calendar import SECONDS_PER_DAY, add_seconds, seconds_between, utc_date
-from pacehouse.operators.dedup import flag_stored
+from pacehouse.operators.dedup import flag_matches, stored_ids
 from pacehouse.operators.timeline import SUM, Timeline, join_next
 from pacehouse.sources.audit_log import classify_events, completed_loads
 from pacehouse.sources.file_notices import is_valid_notice
@@ -22,8 +22,9 @@ def staging_file_audit(spark: SparkSession, source_dir: str, warehouse_dir: str
     load it. A notice that points nowhere shows as a ``missing_file``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    staged = warehouse.read("staged_activities")
     files = (
-        flag_stored(warehouse.read("staged_activities"), warehouse.read("activities"))
+        flag_matches(staged, stored_ids(warehouse.read("activities"), staged), "is_stored")
         .groupBy("file_name")
         .agg(F.count("*").alias("file_rows"), F.expr("count_if(NOT is_stored) AS unloaded_rows"))
     )

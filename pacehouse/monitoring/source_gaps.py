@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.calendar import seconds_between
-from pacehouse.operators.dedup import flag_stored, greatest_per_key, without_stored
+from pacehouse.operators.dedup import flag_matches, greatest_per_key, stored_ids, without_stored
 from pacehouse.operators.flatten import REQUIRED_FIELDS, flatten, is_complete
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.extract import fetch_after
@@ -14,13 +14,17 @@ from pacehouse.sources.warehouse import Warehouse
 # The activity columns that the marts depend on.
 RECONCILED = ("distance", "time", "elevation_gain", "start_datetime")
 
+# The lookbacks worth comparing, in hours: an hour, a day, a week, a month, a quarter and a year.
+LOOKBACK_CHOICES = (1, 24, 168, 720, 2160, 8760)
+
 
 def blocked_batch_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each athlete whose extract fails: the first record and field at fault, and the good rows held back."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     records = warehouse.read("raw_activities")
     batches = fetch_after(records, readable_marks(warehouse.read("sync_states")))
-    rows = flag_stored(batches, warehouse.read("activities"), records).withColumn("is_bad", ~is_complete())
+    known = stored_ids(warehouse.read("activities"), batches)
+    rows = flag_matches(batches, known, "is_stored", skewed_like=records).withColumn("is_bad", ~is_complete())
 
     faults = [
         F.when(F.col(name).isNull(), F.struct(F.lit(rank).alias("rank"), F.lit(name).alias("field")))
@@ -45,11 +49,7 @@ def late_records_missed(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Activities that the mark has passed but that are neither staged nor stored, so no plain extract gets them."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     records = warehouse.read("raw_activities").where("id IS NOT NULL")
-    passed = (
-        lookup_join(records, readable_marks(warehouse.read("sync_states")), ["athlete_id"])
-        .where("start_date <= mark")
-        .select("athlete_id", "id", "start_date", "fetched_at", "mark")
-    )
+    passed = _passed_by_mark(warehouse, records)
     known = warehouse.read("activities").select("id").union(warehouse.read("staged_activities").select("id"))
     return (
         without_stored(passed, known, skewed_like=records)
@@ -62,6 +62,28 @@ def late_records_missed(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
 
 
+def lookback_window_tradeoff(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """For lookbacks from an hour to a year, the rows an extract would read again and the ids it would recover.
+
+    An id is recoverable if it is not stored and has a complete record that starts at or before the mark.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    passed = _passed_by_mark(warehouse, warehouse.read("raw_activities"))
+    passed = passed.withColumn("hours", seconds_between("start_date", "mark") / 3600)
+    nearest = passed.where(is_complete()).groupBy("id").agg(F.min("hours").alias("hours"))
+    recoverable = nearest.join(stored_ids(warehouse.read("activities"), passed), "id", "left_anti")
+
+    ages = passed.selectExpr("hours", "false AS is_id").union(recoverable.selectExpr("hours", "true"))
+    windows = ", ".join(
+        f"""struct({hours} AS lookback_hours,
+                   count_if(NOT is_id AND hours < {hours}) AS rows_reread,
+                   count_if(is_id AND hours < {hours}) AS ids_recovered,
+                   count_if(is_id AND hours >= {hours}) AS ids_still_missed)"""
+        for hours in LOOKBACK_CHOICES
+    )
+    return ages.agg(F.expr(f"array({windows}) AS windows")).select(F.inline("windows"))
+
+
 def source_table_reconciliation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare every id's stored rows with its latest source record on the values that the marts use.
 
@@ -95,3 +117,8 @@ def source_table_reconciliation(spark: SparkSession, source_dir: str, warehouse_
             "if(status = 'different', mismatches, NULL) AS differing",
         )
     )
+
+
+def _passed_by_mark(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    marks = readable_marks(warehouse.read("sync_states"))
+    return lookup_join(records, marks, ["athlete_id"]).where("start_date <= mark")

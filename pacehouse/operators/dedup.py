@@ -49,14 +49,15 @@ def stored_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return with_ids_of(stored, batch).select("id").distinct()
 
 
-def already_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """A stand-in for ``stored`` when checking a batch of wide rows that are mostly new.
+def already_stored(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Like ``stored_ids``, for a batch of wide rows that are mostly new.
 
-    The ids that both have are found from the id columns alone. If they are few, the rows need no shuffle.
+    The ids that both have are first found from the id columns alone. If they are few, the rows need no shuffle.
     """
+    known = stored_ids(stored, batch)
     if is_small(batch) and is_small(stored):
-        return stored
-    return materialize(batch.select("id").distinct().join(stored_ids(stored, batch), "id", "left_semi"))
+        return known
+    return materialize(batch.select("id").distinct().join(known, "id", "left_semi"))
 
 
 def without_stored(batch: DataFrame, stored: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
@@ -65,10 +66,10 @@ def without_stored(batch: DataFrame, stored: DataFrame, skewed_like: DataFrame |
     return new.select(*batch.columns)
 
 
-def flag_stored(batch: DataFrame, stored: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Add ``is_stored``: whether the row's id is stored."""
-    known = stored_ids(stored, batch).withColumn("is_stored", F.lit(True))
-    return lookup_join(batch, known, ["id"], "left", skewed_like).fillna({"is_stored": False})
+def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Add the column ``flag``: whether the row matches one of the distinct ``keys`` in all of their columns."""
+    flagged = lookup_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", skewed_like)
+    return flagged.fillna({flag: False})
 
 
 def first_arrivals(batch: DataFrame, stored: DataFrame, file_order: str) -> DataFrame:

@@ -51,7 +51,9 @@ def marks_before_batches(records: DataFrame) -> DataFrame:
         marks = _replay(steps.where(is_whole)).union(_replay_blocks(steps.where(~is_whole)))
     else:
         marks = _replay(steps.withColumn(BLOCK, F.lit(UNSPLIT)))
-    return marks.selectExpr("athlete_id", "timestamp_micros(batch) AS fetched_at", "timestamp_micros(mark) AS mark_before")
+    return marks.selectExpr(
+        "athlete_id", "timestamp_micros(batch) AS fetched_at", "timestamp_micros(mark) AS mark_before"
+    )
 
 
 def _replay_blocks(steps: DataFrame) -> DataFrame:

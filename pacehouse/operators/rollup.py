@@ -68,9 +68,7 @@ def in_periods(rows: DataFrame, granularities: Sequence[str] = WEEKS_AND_MONTHS)
     return rows.select("*", F.inline(F.array(*periods)))
 
 
-def period_totals(
-    measures: DataFrame, *keys: str, granularities: Sequence[str] = WEEKS_AND_MONTHS
-) -> DataFrame:
+def period_totals(measures: DataFrame, *keys: str, granularities: Sequence[str] = WEEKS_AND_MONTHS) -> DataFrame:
     """Sum the ``MEASURES`` by ``keys`` and period, for all granularities in one scan and one shuffle."""
     return in_periods(measures, granularities).groupBy(*keys, *PERIOD).agg(*sums(*MEASURES))
 
@@ -85,16 +83,18 @@ def summary_columns() -> list[Column]:
     ]
 
 
-def summarise(
-    activities: DataFrame, *keys: str, granularities: Sequence[str] = WEEKS_AND_MONTHS
-) -> DataFrame:
-    """The summary by period, split by any ``keys`` that have few values.
+def summary_sums(activities: DataFrame, *keys: str, granularities: Sequence[str] = WEEKS_AND_MONTHS) -> DataFrame:
+    """The summed ``MEASURES`` of activities by period, split by any ``keys`` that have few values.
 
     Rows are reduced to days first, so the calendar arithmetic runs once per day instead of once per row.
     """
     daily = row_measures(activities, *keys).groupBy(*keys, "day").agg(*sums(*MEASURES))
-    totals = period_totals(daily, *keys, granularities=granularities)
-    return totals.select(*keys, *PERIOD, *summary_columns())
+    return period_totals(daily, *keys, granularities=granularities)
+
+
+def summarise(activities: DataFrame, *keys: str, granularities: Sequence[str] = WEEKS_AND_MONTHS) -> DataFrame:
+    """The same in published form."""
+    return summary_sums(activities, *keys, granularities=granularities).select(*keys, *PERIOD, *summary_columns())
 
 
 def _distance_totals(activities: DataFrame, *groups: Column | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.errors import stage
 from pacehouse.functions.calendar import add_seconds, file_stamp, iso_text, whole_second
-from pacehouse.operators.dedup import already_stored, flag_stored, stored_ids, with_ids_of
+from pacehouse.operators.dedup import already_stored, flag_matches, stored_ids, with_ids_of
 from pacehouse.operators.flatten import flatten, is_complete, latest_versions
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.ingest import quarantine_incomplete
@@ -78,7 +78,7 @@ def extract_with_lookback(
 
     latest = latest_versions(window, F.expr("start_date <= mark AS recovered"))
     unstored = latest.join(stored_ids(warehouse.read("activities"), window), "id", "left_anti")
-    new = materialize(_flag_staged(unstored, staging, tag, skewed_like=window).where("NOT is_staged"))
+    new = materialize(_flag_staged(unstored, staging, tag, window).where("NOT is_staged"))
     files = measured(staging_files(new))
     staged = stage_rows(staging, new, files, tag, "recovered")
     if staged.row_count:
@@ -113,8 +113,8 @@ def extract(
 
     records = fetch_after(warehouse.read("raw_activities"), marks)
     fetched = materialize(flatten(records, is_complete().alias("is_complete")))
-    flagged = _flag_staged(flag_stored(fetched, already_stored(fetched, stored)), staging, tag, skewed_like=fetched)
-    batches = flagged.selectExpr("*", "NOT is_stored AND NOT is_staged AS is_new")
+    flagged = flag_matches(fetched, already_stored(stored, fetched), "is_stored")
+    batches = _flag_staged(flagged, staging, tag, fetched).selectExpr("*", "NOT is_stored AND NOT is_staged AS is_new")
 
     outcomes = materialize(_batch_outcomes(batches))
     files = outcomes.where("outcome = 'staged'").selectExpr("athlete_id", "last_end", "last_end AS named_after")
@@ -155,17 +155,17 @@ def stage_rows(staging: Table, rows: DataFrame, files: DataFrame, tag: Tag, *ext
     return staged
 
 
-def _flag_staged(rows: DataFrame, staging: Table, tag: Tag, skewed_like: DataFrame) -> DataFrame:
+def _flag_staged(rows: DataFrame, staging: Table, tag: Tag, fetched: DataFrame) -> DataFrame:
     """Add ``is_staged``: whether an earlier run in this warehouse has staged the id for the same athlete.
 
     The mark alone cannot tell, because a record without a positive duration can start after the latest end.
+    ``fetched`` is the stored form of the records that ``rows`` derive from.
     """
     earlier_runs = [commit for commit in staging.live_commits() if commit.tag != tag]
     if not earlier_runs:
         return rows.withColumn("is_staged", F.lit(False))
-    earlier = with_ids_of(staging.read_commits(earlier_runs), skewed_like)
-    staged = earlier.selectExpr("athlete_id", "id", "true AS is_staged").distinct()
-    return lookup_join(rows, staged, ["athlete_id", "id"], "left", skewed_like).fillna({"is_staged": False})
+    staged = with_ids_of(staging.read_commits(earlier_runs), fetched).select("athlete_id", "id").distinct()
+    return flag_matches(rows, measured(staged), "is_staged", skewed_like=fetched)
 
 
 def _batch_outcomes(batches: DataFrame) -> DataFrame:

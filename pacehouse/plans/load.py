@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 
 from pacehouse.errors import stage
 from pacehouse.functions.calendar import month_start, utc_date
-from pacehouse.operators.dedup import (
-    already_stored,
-    first_arrivals,
-    greatest_per_key,
-    stored_ids,
-    without_stored,
-)
+from pacehouse.operators.dedup import already_stored, first_arrivals, greatest_per_key, stored_ids
 from pacehouse.operators.flatten import flatten, is_complete
+from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.ingest import quarantine_incomplete
 from pacehouse.schemas import ACTIVITY_COLUMNS
 from pacehouse.scratch import materialize
@@ -112,7 +107,8 @@ def load_pending(warehouse: Warehouse, writer: str, stored: DataFrame | None = N
     pending = staging.live_commits(after_version=activities.last_step(writer) or 0)
     if pending:
         staged = staging.read_commits(pending)
-        new = without_stored(staged, already_stored(staged, activities.read() if stored is None else stored))
+        known = already_stored(activities.read() if stored is None else stored, staged)
+        new = lookup_join(staged, known, ["id"], "left_anti")
         append_activities(warehouse, new.select(*ACTIVITY_COLUMNS), Tag(writer, pending[-1].version))
 
 

@@ -13,13 +13,13 @@ from pacehouse.operators.flatten import sport_label
 from pacehouse.operators.rollup import MEASURES, PERIOD
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.load import load_files
-from pacehouse.schemas import DATE, STRING, SUMMARY_MEASURES, struct
-from pacehouse.sources.tables import FULL, KeyedTable, Table, Tag
+from pacehouse.schemas import PERIOD_KEY, SUMMARY, SUMMARY_SUMS, struct
+from pacehouse.sources.tables import FULL, Commit, KeyedTable, Table, Tag
 from pacehouse.sources.warehouse import Warehouse
 
 STAGING_VIEW = "activity_staging"
 
-SUMMARY = struct(struct(period=DATE, granularity=STRING), SUMMARY_MEASURES)
+_PERIOD_SUMS = struct(PERIOD_KEY, SUMMARY_SUMS)
 
 # A mart's commits are tagged with the version of the activity table that they reflect.
 _BUILT_FROM = "activities"
@@ -105,22 +105,24 @@ def calendar_rollup_mart(spark: SparkSession, source_dir: str, warehouse_dir: st
     return totals.select(*PERIOD, *rollup.summary_columns(), "active_athletes")
 
 
-def summary_mart(warehouse: Warehouse) -> Table:
-    return warehouse.table("summary_mart", SUMMARY)
-
-
 @stage("transform")
 def rebuild_summary_mart(warehouse: Warehouse) -> DataFrame:
-    """Replace the summary mart. The old one stays readable until the new one is complete."""
+    """Replace the summary mart from the whole activity table. The old one stays readable until that is done."""
     activities = warehouse.table("activities")
-    tag = Tag(_BUILT_FROM, activities.version)
-    return summary_mart(warehouse).replace(rollup.summarise(_define_staging_view(activities.read())), tag)
+    version = activities.version
+    return _replace_summary_mart(warehouse, rollup.summary_sums(_define_staging_view(activities.read())), version)
 
 
+@stage("transform")
 def refresh_summary_mart(warehouse: Warehouse) -> None:
-    """Rebuild the summary mart unless it reflects the latest commit to the activity table."""
-    if summary_mart(warehouse).last_step(_BUILT_FROM) != warehouse.table("activities").version:
+    """Replace the summary mart if the activity table has changed, reading only the appended rows if possible."""
+    activities, old_sums = warehouse.table("activities"), warehouse.table("summary_mart", _PERIOD_SUMS)
+    appends = _appends_since_build(old_sums, activities)
+    if appends is None:
         rebuild_summary_mart(warehouse)
+    elif appends:
+        parts = old_sums.read().unionByName(rollup.summary_sums(activities.read_commits(appends)))
+        _replace_summary_mart(warehouse, parts.groupBy(*PERIOD).agg(*rollup.sums(*MEASURES)), appends[-1].version)
 
 
 @stage("transform")
@@ -135,12 +137,25 @@ def catch_up(
     ``add_up(rows, appended)`` sums activity rows by the table's keys. It gets only the rows appended since
     the last call, unless the sums are yet to be built or the activity table has been rewritten.
     """
-    built_from = totals.last_step(_BUILT_FROM)
-    commits = activities.live_commits(after_version=built_from or 0)
-    tag = Tag(_BUILT_FROM, activities.version)
-    if built_from is None or any(commit.kind == FULL for commit in commits):
+    appends, tag = _appends_since_build(totals, activities), Tag(_BUILT_FROM, activities.version)
+    if appends is None:
         return totals.replace(add_up(activities.read(), False).select("*", *derived), tag)
-    return totals.accumulate(add_up(activities.read_commits(commits), True), tag, derived)
+    return totals.accumulate(add_up(activities.read_commits(appends), True), tag, derived)
+
+
+def _appends_since_build(totals: Table, activities: Table) -> list[Commit] | None:
+    """The appends that ``totals`` lacks; None if it was never built or the activity table has been rewritten."""
+    built_from = totals.last_step(_BUILT_FROM)
+    if built_from is None:
+        return None
+    commits = activities.live_commits(after_version=built_from)
+    return None if any(commit.kind == FULL for commit in commits) else commits
+
+
+def _replace_summary_mart(warehouse: Warehouse, sums: DataFrame, activities_version: int) -> DataFrame:
+    """The files keep the ``sums`` beside the published columns, for the next refresh to add to."""
+    mart = sums.select(*PERIOD, *rollup.summary_columns(), *MEASURES)
+    return warehouse.table("summary_mart").replace(mart, Tag(_BUILT_FROM, activities_version)).drop(*MEASURES)
 
 
 def _define_staging_view(activities: DataFrame) -> DataFrame:

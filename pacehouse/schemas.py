@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables and of the tables that are updated by key.
+"""Declared schemas of the input tables, the summary mart and the tables that are updated by key.
 
 No input is ever read with an inferred schema.
 """
@@ -77,18 +77,20 @@ INPUTS = {
     "legacy_files": struct(file_id=LONG, athlete_id=LONG, file_name=STRING, content=BINARY),
 }
 
+PERIOD_KEY = struct(period=DATE, granularity=STRING)
 SUMMARY_MEASURES = struct(
     total_distance_km=DOUBLE, total_elevation_gain_km=DOUBLE, total_runs=LONG, average_pace_mins_per_km=DOUBLE
 )
+SUMMARY = struct(PERIOD_KEY, SUMMARY_MEASURES)
+# The exact sums behind those measures, to which increments can be added.
+SUMMARY_SUMS = struct(decametres=DOUBLE, climb_decimetres=DOUBLE, centiminutes=DOUBLE, runs=LONG)
+
+DECLARED = INPUTS | {"summary_mart": SUMMARY}
 
 # The key columns and the other columns of each table that is updated by key.
 KEYED = {
     "sync_states": (struct(athlete_id=LONG), struct(document=STRING)),
-    # The sums behind the published measures are kept too, so that increments can be added.
-    "athlete_summary_mart": (
-        struct(athlete_id=LONG, period=DATE, granularity=STRING),
-        struct(SUMMARY_MEASURES, decametres=DOUBLE, climb_decimetres=DOUBLE, centiminutes=DOUBLE, runs=LONG),
-    ),
+    "athlete_summary_mart": (struct(struct(athlete_id=LONG), PERIOD_KEY), struct(SUMMARY_MEASURES, SUMMARY_SUMS)),
     "athlete_weekly_totals": (
         struct(athlete_id=LONG, week=DATE),
         struct(runs=LONG, decametres=DOUBLE, runs_added=LONG),

@@ -206,11 +206,12 @@ class KeyedTable(Table):
 
         Columns that are not sums are ``derived`` from the new sums. Returns the changed rows.
         """
-        measures = [name for name in self.schema.names if name not in self.keys]
-        columns = [
-            f"coalesce(new.{name} + old.{name}, new.{name}, old.{name}) AS {name}" if name in measures else f"new.{name}"
-            for name in increments.columns
-        ]
+        sums = {
+            name: f"coalesce(new.{name} + old.{name}, new.{name}, old.{name}) AS {name}"
+            for name in self.schema.names
+            if name not in self.keys
+        }
+        columns = [sums.get(name, f"new.{name}") for name in increments.columns]
         touched = self.read().alias("old").join(increments.alias("new"), self._same_key(), "left_semi")
         joined = increments.alias("new").join(touched.alias("old"), self._same_key(), "left")
         return self.upsert(joined.selectExpr(*columns).select("*", *derived), tag)

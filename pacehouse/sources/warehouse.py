@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from pacehouse import settings
 from pacehouse.filesystem import Location
-from pacehouse.schemas import INPUTS, KEYED, struct
+from pacehouse.schemas import DECLARED, INPUTS, KEYED, struct
 from pacehouse.scratch import shared_folder
 from pacehouse.sources.tables import KeyedTable, Table
 
@@ -40,7 +40,7 @@ class Warehouse:
         """
         if name in KEYED:
             return self.keyed_table(name)
-        return Table(self.spark, self.path(name), INPUTS.get(name, schema), self._seed(name, may_be_new))
+        return Table(self.spark, self.path(name), schema or DECLARED.get(name), self._seed(name, may_be_new))
 
     def keyed_table(self, name: str) -> KeyedTable:
         key, values = KEYED[name]

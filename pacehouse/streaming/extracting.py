@@ -9,13 +9,16 @@ from pacehouse.operators.high_water import marks_before_batches
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.extract import extract, stage_rows, staging_files
 from pacehouse.plans.load import load_pending
-from pacehouse.plans.transform import rebuild_summary_mart, refresh_summary_mart, summary_mart
+from pacehouse.plans.transform import rebuild_summary_mart, refresh_summary_mart
 from pacehouse.scratch import materialize, measured
 from pacehouse.sources.sync_state import readable_marks
 from pacehouse.sources.tables import KeyedTable, Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.streaming import runner
 
+# Records that agree in these columns are accepted or shut out together.
+_JUDGED_BY = ("athlete_id", "id", "fetched_at", "start_datetime")
+
 
 def event_driven_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run an athlete's extract whenever a webhook call arrives for them, whatever the call says.
@@ -62,7 +65,7 @@ def event_driven_elt(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     rebuild_summary_mart(warehouse)
     runner.for_each_batch(warehouse, name, warehouse.stream("webhook_events").select("athlete_id"), run_pipeline)
-    return summary_mart(warehouse).read()
+    return warehouse.read("summary_mart")
 
 
 def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -77,12 +80,14 @@ def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_di
     def stage_accepted(batch: DataFrame, tag: Tag) -> None:
         if progress.last_step(tag.writer) == tag.step:
             return
-        records = materialize(batch, spark)
-        new = without_stored(records, warehouse.read("activities"))
-        with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=records)
+        # Ids and times suffice to judge the records; their other columns are only read to stage them.
+        times = materialize(batch.select(*_JUDGED_BY, "end_datetime"), spark)
+        new = without_stored(times, warehouse.read("activities"))
+        with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=times)
         judged = materialize(_judge(materialize(with_state)))
         accepted = judged.where("accepted")
-        stage_rows(warehouse.table("staged_activities"), accepted, measured(staging_files(accepted)), tag)
+        rows = lookup_join(batch, accepted.select(*_JUDGED_BY).distinct(), _JUDGED_BY, "left_semi", skewed_like=times)
+        stage_rows(warehouse.table("staged_activities"), rows, measured(staging_files(accepted)), tag)
         progress.upsert(_states_after(judged), tag)
 
     arriving = warehouse.stream("raw_activities", order_matters=True).where(is_complete())

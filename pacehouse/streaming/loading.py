@@ -12,7 +12,7 @@ from pacehouse.operators.dedup import first_arrivals
 from pacehouse.operators.rollup import weekly_distance
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.load import append_activities, load_files
-from pacehouse.plans.transform import catch_up, rebuild_summary_mart, refresh_summary_mart, summary_mart
+from pacehouse.plans.transform import catch_up, rebuild_summary_mart, refresh_summary_mart
 from pacehouse.schemas import ACTIVITY_COLUMNS, LONG, STRING, struct
 from pacehouse.scratch import materialize, measured
 from pacehouse.sources.file_notices import is_valid_notice
@@ -63,7 +63,7 @@ def stream_load_and_refresh(spark: SparkSession, source_dir: str, warehouse_dir:
     rebuild_summary_mart(warehouse)
     stream = warehouse.stream("staged_activities", order_matters=True)
     runner.for_each_batch(warehouse, "load_and_refresh", stream, load_and_refresh)
-    return summary_mart(warehouse).read()
+    return warehouse.read("summary_mart")
 
 
 def stream_athlete_weekly_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacehouse.plans.transform import rebuild_summary_mart, summary_mart
+from pacehouse.plans.transform import rebuild_summary_mart
 from pacehouse.sources.audit_log import completed_loads
 from pacehouse.sources.tables import Tag
 from pacehouse.sources.warehouse import Warehouse
@@ -30,4 +30,4 @@ def load_triggered_mart_refresh(spark: SparkSession, source_dir: str, warehouse_
             rebuild_summary_mart(warehouse)
 
     runner.for_each_batch(warehouse, "mart_refresh", completed_loads(warehouse.stream("audit_events")), rebuild_if_any)
-    return summary_mart(warehouse).read()
+    return warehouse.read("summary_mart")

@@ -149,7 +149,7 @@ class _Draw(Random):
     def line(self, line_id: int) -> dict:
         fields = self.record()
         if self.random() < 0.4:
-            wrong = (None, "7", 7, 7.5, 2**40, True, [], {}, {"lat": "1"}, "2023-02-30T10:00:00Z", "2023-02-03T10:00:00")
+            wrong = (None, "7", 7, 7.5, 2**40, True, [], {}, {"lat": "1"}, "2023-02-30T10:00:00Z", "2023-02-03T10:00")
             fields[self.choice(list(fields))] = self.choice(wrong)
         text = self.damaged(json_line(fields))
         return dict(line_id=line_id, athlete_id=self.skewed(40), file_name="day.jsonl", line=text)

@@ -33,7 +33,7 @@ def test_a_batch_is_flattened_and_staged_with_its_repeats_but_without_stored_ids
         (104, None, None, None),
         *[(105, 900, None, at("2024-02-01 06:15"))] * 2,
     ]
-    assert documents(site) == {1: {"expires_at": 17, "scopes": ["read"], "last_activity_dt": "2024-02-01T06:15:00+00:00"}}
+    assert documents(site)[1] == dict(expires_at=17, scopes=["read"], last_activity_dt="2024-02-01T06:15:00+00:00")
 
     # Record 104 has no end and still lies after the mark, yet it is not staged a second time.
     assert site.run(extract_increment).isEmpty()

@@ -1,6 +1,7 @@
 import io
 from collections import Counter
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,10 @@ def staged(id: int, file_name: str, distance: float) -> dict:
     return activity(id, "2024-01-01", distance=distance, file_name=file_name)
 
 
+def in_microseconds(cell):
+    return cell.floor("us") if isinstance(cell, pd.Timestamp) else cell
+
+
 def readable_legacy_files(source_dir):
     for file in query(source_dir, "SELECT * FROM legacy_files ORDER BY file_id").to_pylist():
         try:
@@ -27,10 +32,8 @@ def readable_legacy_files(source_dir):
 
 @pytest.fixture
 def overlapping_files(site):
-    site.receive(
-        activities=[activity(1, "2024-01-01", distance=1.0)],
-        staged_activities=[staged(1, "a", 2), staged(2, "b", 3), staged(2, "a", 4), staged(2, "a", 5), staged(3, "b", 6)],
-    )
+    files = [staged(1, "a", 2), staged(2, "b", 3), staged(2, "a", 4), staged(2, "a", 5), staged(3, "b", 6)]
+    site.receive(activities=[activity(1, "2024-01-01", distance=1.0)], staged_activities=files)
 
 
 def test_an_id_comes_from_its_first_file_and_a_second_load_writes_nothing(site, overlapping_files):
@@ -98,7 +101,7 @@ def test_drifted_files_load_as_if_one_by_one(spark, any_tables):
         rows = table.to_pylist()
         if all(row.get("id") is not None for row in rows):
             for row in (row for row in rows if row["id"] not in known):
-                cells = [cell.floor("us") if hasattr(cell, "floor") else cell for cell in map(row.get, FLAT_RECORD.names)]
+                cells = (in_microseconds(row.get(name)) for name in FLAT_RECORD.names)
                 expected[*cells, file["athlete_id"], file["file_id"]] += 1
             known.update(row["id"] for row in rows)
     assert expected and Counter(values(drifted_file_load(spark, str(any_tables)))) == expected

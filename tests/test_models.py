@@ -57,7 +57,8 @@ def test_estimated_durations_beat_distance_over_speed(spark, data_dir):
 
 def test_every_moving_activity_gets_a_finite_duration(spark, awkward_tables):
     estimates = elapsed_time_estimate(spark, str(awkward_tables)).toArrow()
-    moving = "SELECT id, distance, average_speed, start_datetime, time FROM activities WHERE distance > 0 AND average_speed > 0"
+    moving = """SELECT id, distance, average_speed, start_datetime, time
+                FROM activities WHERE distance > 0 AND average_speed > 0"""
     assert_same_table(estimates.drop_columns("estimated_time"), query(awkward_tables, moving))
     assert all(0 < seconds < np.inf for seconds in estimates["estimated_time"].to_pylist())
 
@@ -92,7 +93,8 @@ def test_forecasts_cover_recently_active_athletes_and_beat_repeating_last_week(s
     result = weekly_distance_forecast(spark, str(source_dir)).toArrow()
     weeks = """
         WITH days AS (SELECT *, timezone('UTC', start_datetime)::DATE AS day FROM activities WHERE distance > 0),
-        active AS (SELECT athlete_id, day - dayofweek(day)::INT AS week, sum(distance / 1000) AS km FROM days GROUP BY ALL),
+        active AS (
+            SELECT athlete_id, day - dayofweek(day)::INT AS week, sum(distance / 1000) AS km FROM days GROUP BY ALL),
         due AS (SELECT DISTINCT athlete_id, week + unnest([7, 14, 21, 28]) AS week FROM active)
         SELECT athlete_id, week, coalesce(km, 0) AS actual_km, coalesce(before, 0) AS previous_km
         FROM due LEFT JOIN active USING (athlete_id, week)

@@ -82,8 +82,8 @@ def test_marks_replayed_in_blocks_equal_a_loop_over_batches(spark, as_if_large):
         "timestamp_seconds(end) AS end_datetime",
         "timestamp_seconds(100) AS mark",
     )
-    marks = marks_before_batches(table).selectExpr("athlete_id", "unix_seconds(fetched_at)", "unix_seconds(mark_before)")
-    assert values(marks) == expected
+    marks = marks_before_batches(table)
+    assert values(marks.selectExpr("athlete_id", "unix_seconds(fetched_at)", "unix_seconds(mark_before)")) == expected
 
 
 def test_components_span_a_long_chain_and_a_star(spark):

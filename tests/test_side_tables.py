@@ -21,7 +21,7 @@ def test_incomplete_records_are_quarantined_whole(site):
 def test_bad_lines_are_quarantined_with_their_text(site):
     # The cut-off line is made up for the test.
     lines = [json_line(record(1, "2024-01-01")), '{"id": 2}', '{"id": 3']
-    site.receive(landed_lines=[dict(line_id=n, athlete_id=1, file_name="day", line=line) for n, line in enumerate(lines)])
+    site.receive(landed_lines=[dict(line_id=n, athlete_id=1, file_name="day", line=lines[n]) for n in range(3)])
     site.run(landed_json_ingest)
     assert site.stored("landed_records", "id", "end_datetime") == [(1, at("2024-01-01 00:30"))]
     assert site.stored("quarantined_lines", "line", "file_name", "status") == [
@@ -50,7 +50,9 @@ def test_edits_and_deletions_change_the_stored_table(site):
     site.receive(
         activities=[activity(1, "2024-01-01"), activity(2, "2024-01-02"), activity(3, "2024-01-03", athlete_id=2)],
         raw_activities=[record(1, "2024-01-01", distance=7.0)],
-        webhook_events=[call(n, "2024-02-01", object_type="activity", aspect_type="delete", object_id=n) for n in (2, 3)],
+        webhook_events=[
+            call(id, "2024-02-01", object_type="activity", aspect_type="delete", object_id=id) for id in (2, 3)
+        ],
     )
     assert values(site.run(activity_upsert_latest), "id", "action") == [(1, "updated"), (2, "kept"), (3, "kept")]
     site.run(webhook_delete_apply)
