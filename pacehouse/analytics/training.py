@@ -5,7 +5,7 @@ by the calendar however many rows the athlete has. Analyses that need single row
 Repeated rows count, as they do in the marts, unless a job says otherwise.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacehouse.functions.calendar import MICROS_PER_SECOND, seconds_between, utc_date
@@ -128,33 +128,37 @@ def fitness_fatigue_curve(spark: SparkSession, source_dir: str, warehouse_dir: s
     days = activities.groupBy("athlete_id", utc_date("start_datetime").alias("day")).agg(
         F.expr("sum(double(time)) / 60 AS minutes")
     )
-    days = days.repartition("athlete_id")
-    for name, span in LOAD_DAYS.items():
-        days = _with_decayed_sum(days, name, F.col("minutes") / span, retention=1 - 1 / span)
-    loads = [(F.col(name) * F.pow(1 - 1 / span, "idle_days")).alias(name) for name, span in LOAD_DAYS.items()]
-    minutes = F.expr("if(idle_days = 0, minutes, 0) AS minutes")
-    return _with_idle_periods(days, "day", days=1).select("athlete_id", "day", minutes, *loads)
+    faded = [f"{name} * {_retention(name, 'idle_days')} AS {name}" for name in LOAD_DAYS]
+    series = _with_idle_periods(_with_loads(days.repartition("athlete_id")), "day", days=1)
+    return series.selectExpr("athlete_id", "day", "if(idle_days = 0, minutes, 0) AS minutes", *faded)
 
 
-def _with_decayed_sum(days: DataFrame, name: str, value: Column, retention: float) -> DataFrame:
-    """Add the athlete's sum of ``value`` so far, each term shrunk by ``retention`` per day of its age.
+def _with_loads(days: DataFrame) -> DataFrame:
+    """Add the ``LOAD_DAYS`` averages to each athlete's active days.
 
-    Within an era this is a plain running sum of values scaled back to the era's first day. What is left of
-    each earlier era, of which there is one every few years, is added from its closing value.
+    Within an era an average is a plain running sum of minutes scaled back to the era's first day. What is left
+    of each earlier era, of which there is one every few years, is added from its closing value.
     """
-    history = Window.partitionBy("athlete_id").orderBy("day")
-    dated = days.withColumn("_age", F.pmod(F.unix_date("day"), F.lit(_ERA_DAYS)))
-    era = Window.partitionBy("athlete_id", F.date_sub("day", "_age")).orderBy("day")
-    scale = F.pow(retention, "_age")
-    own_era = dated.withColumns(
-        {name: F.sum(value / scale).over(era) * scale, "_closes": F.lead("day").over(era).isNull()}
-    )
-    closing = F.when(F.col("_closes"), F.struct("day", F.col(name).alias("level")))
-    closings = F.collect_list(closing).over(history.rowsBetween(Window.unboundedPreceding, -1))
-    total = F.aggregate(
-        "_closings", name, lambda level, old: level + old.level * F.pow(retention, F.datediff("day", old.day))
+    era = Window.partitionBy("athlete_id", "era").orderBy("day")
+    earlier = Window.partitionBy("athlete_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    in_own_era, in_all_eras = {}, {}
+    for name, span in LOAD_DAYS.items():
+        scale = F.expr(_retention(name, "datediff(day, era)"))
+        in_own_era[name] = F.sum(F.col("minutes") / span / scale).over(era) * scale
+        left_over = f"old.{name} * {_retention(name, 'datediff(day, old.day)')}"
+        in_all_eras[name] = F.expr(f"aggregate(closings, {name}, (total, old) -> total + {left_over})")
+    return (
+        days.withColumn("era", F.expr(f"date_sub(day, pmod(unix_date(day), {_ERA_DAYS}))"))
+        .withColumns(in_own_era | {"closes_era": F.lead("day").over(era).isNull()})
+        .withColumn("closings", F.collect_list(F.when(F.col("closes_era"), F.struct("day", *LOAD_DAYS))).over(earlier))
+        .withColumns(in_all_eras)
+        .select(*days.columns, *LOAD_DAYS)
     )
-    return own_era.withColumn("_closings", closings).withColumn(name, total).drop("_age", "_closes", "_closings")
+
+
+def _retention(load: str, days: str) -> str:
+    """The share of a load that is left after some ``days``, in SQL."""
+    return f"pow(1 - 1 / {LOAD_DAYS[load]}, {days})"
 
 
 def _with_idle_periods(active: DataFrame, period: str, days: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ FEATURES = (
     "try_divide(average_speed, average_cadence)",
 )
 
+# Labels are free text. The model tells this many of the commonest apart, which bounds its size.
+MOST_SPORTS = 100
+
 # Stands for a missing value. It lies below all plausible ones, so a tree can branch on absence itself.
 _ABSENT = -1
 # Keeps absurd readings, and ratios of them, finite.
@@ -53,14 +56,16 @@ def sport_type_classifier(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def train_sport_model(labelled: DataFrame) -> PipelineModel | None:
     """Fit a model to activities with a ``sport`` column; None if there are none."""
-    indexer = StringIndexer(inputCol="sport", outputCol="label").fit(labelled)
-    if not indexer.labels:
+    commonest_first = labelled.groupBy("sport").count().orderBy(F.desc("count"), "sport")
+    sports = [row.sport for row in commonest_first.take(MOST_SPORTS)]
+    if not sports:
         return None
+    examples = StringIndexerModel.from_labels(sports, "sport", "label", handleInvalid="skip").transform(labelled)
     learner = DecisionTreeClassifier(
         maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=1, rawPredictionCol="", probabilityCol=""
     )
-    tree = learner.fit(_with_features(indexer.transform(labelled)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_sport", labels=indexer.labels)
+    tree = learner.fit(_with_features(examples))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_sport", labels=sports)
     return PipelineModel([tree, namer])
 
 

@@ -59,8 +59,7 @@ def marks_before_batches(records: DataFrame) -> DataFrame:
 def _replay_blocks(steps: DataFrame) -> DataFrame:
     shortcuts = steps.select(*_STEP_COLUMNS).groupBy("athlete_id", BLOCK).applyInPandas(_shortcuts, _STEP)
     entry_marks = _replay(shortcuts).select("athlete_id", F.col("batch").cast("int").alias(BLOCK), "mark")
-    # There is one entry mark per block, and blocks are bounded by the number of shuffle partitions.
-    marks = _replay(steps.drop("mark").join(F.broadcast(entry_marks), ["athlete_id", BLOCK]))
+    marks = _replay(steps.drop("mark").join(entry_marks, ["athlete_id", BLOCK]))
     # A batch may span several blocks. Marks only rise, so the least is the one before all of its steps.
     return marks.groupBy("athlete_id", "batch").agg(F.min("mark").alias("mark"))
 

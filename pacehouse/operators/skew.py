@@ -5,6 +5,7 @@ common pattern of joining rows to an aggregate. Here hot keys are found first an
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,12 @@ from pacehouse.sizes import input_bytes, is_small, will_broadcast
 # The usual size of a Parquet row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
-# At most this many hot keys per shuffle partition are split. Any other key then fills under a quarter of one.
-_HOT_KEYS_PER_PARTITION = 4
+
+class HotKeys(NamedTuple):
+    """A predicate that holds for the rows of hot keys, and about how many such rows there are."""
+
+    test: Column
+    row_count: float
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -29,8 +34,8 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on ``keys`` that holds for the keys with very many rows, or None if there are none.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that have many rows and would each fill a shuffle partition, or None if there are none.
 
     Frequencies are estimated from a sample. That only decides how rows are routed: every row is processed,
     and results are the same whichever keys are picked.
@@ -38,20 +43,23 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    fraction = settings.HOT_KEY_SAMPLE.get(spark)
+    fraction, width = settings.HOT_KEY_SAMPLE.get(spark), shuffle_width(spark)
     fingerprint = f"xxhash64({', '.join(keys)})"
-    hottest = (
-        rows.select(*keys)
+    # The roll-up adds the size of the whole sample, under a null fingerprint.
+    counts = dict(
+        rows.selectExpr(f"{fingerprint} AS fingerprint")
         .sample(fraction, seed=0)
-        .groupBy(F.expr(fingerprint).alias("fingerprint"))
+        .rollup("fingerprint")
         .count()
-        .where(F.col("count") >= settings.HOT_KEY_ROWS.get(spark) * fraction)
         .orderBy(F.desc("count"))
-        .take(_HOT_KEYS_PER_PARTITION * shuffle_width(spark))
+        .take(width + 1)
     )
-    if not hottest:
+    average_partition = counts.pop(None, 0) / width
+    least = max(settings.HOT_KEY_ROWS.get(spark) * fraction, settings.HOT_KEY_LOAD.get(spark) * average_partition)
+    hot = {key: count for key, count in counts.items() if count >= least}
+    if not hot:
         return None
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{key.fingerprint}L' for key in hottest)})")
+    return HotKeys(F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})"), sum(hot.values()) / fraction)
 
 
 def lookup_join(
@@ -68,12 +76,12 @@ def lookup_join(
     to compute, name the table it derives from as ``skewed_like``, and hot keys are looked for there.
     """
     source = rows if skewed_like is None else skewed_like
-    is_hot = None if is_small(source) or will_broadcast(lookup) else hot_key_test(source, keys)
-    if is_hot is None:
+    hot = None if is_small(source) or will_broadcast(lookup) else find_hot_keys(source, keys)
+    if not hot:
         return rows.join(lookup, list(keys), how)
     width = shuffle_width(rows.sparkSession)
     # The partition number separates even identical rows and, unlike a random salt, is the same on a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % width).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
+    salt = F.when(hot.test, F.spark_partition_id() % width).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.test, width - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")

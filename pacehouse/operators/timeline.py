@@ -7,17 +7,21 @@ one row per block. Without hot keys this is just the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacehouse.operators.skew import hot_key_test, shuffle_width
+from pacehouse.operators.skew import HotKeys, find_hot_keys, shuffle_width
 from pacehouse.scratch import materialize
 
 BLOCK = "_block"
 UNSPLIT = -1
 
+# A hot key's blocks stay near or below this size even if the session has too few shuffle partitions.
+_MOST_BLOCK_ROWS = 2_000_000
+
 
 class Fold(NamedTuple):
     """An aggregate, and how two partial results of it combine when either may be null."""
@@ -38,17 +42,16 @@ def cut_into_blocks(
 
     Even identical rows may be cut apart. Without ``keys`` all rows form one group, which is always cut.
     """
-    is_hot = hot_key_test(rows if skewed_like is None else skewed_like, keys) if keys else F.lit(True)
-    if is_hot is None:
+    source = rows if skewed_like is None else skewed_like
+    hot = find_hot_keys(source, keys) if keys else HotKeys(F.lit(True), row_count=0)
+    if not hot:
         return rows
-    ranges = (
-        rows.where(is_hot)
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_origin")
-    )
+    range_count = max(shuffle_width(rows.sparkSession), ceil(hot.row_count / _MOST_BLOCK_ROWS))
+    hot_rows = rows.where(hot.test).withColumn("_origin", F.spark_partition_id())
+    ranges = hot_rows.repartitionByRange(range_count, *keys, *order, "_origin")
     # Spark draws the ranges anew for every evaluation, so the block numbers are fixed by writing them.
     blocks = materialize(ranges.drop("_origin").withColumn(BLOCK, F.spark_partition_id()))
-    return rows.where(~is_hot).withColumn(BLOCK, F.lit(UNSPLIT)).union(blocks)
+    return rows.where(~hot.test).withColumn(BLOCK, F.lit(UNSPLIT)).union(blocks)
 
 
 @dataclass(frozen=True)
@@ -106,8 +109,7 @@ class Timeline:
         rows = self.blocked.withColumn(name, in_block)
         if BLOCK in self._block:
             totals = self.blocked.where(F.col(BLOCK) != UNSPLIT).groupBy(*self._block).agg(block_total.alias("_total"))
-            # Ranges and hot keys are both bounded by the number of shuffle partitions, and so is this summary.
-            carried = F.broadcast(totals.select(*self._block, from_other_blocks.alias("_carried")))
+            carried = totals.select(*self._block, from_other_blocks.alias("_carried"))
             whole = combine(F.col(name), F.col("_carried"))
             rows = rows.join(carried, self._block, "left").withColumn(name, whole).select(*rows.columns)
         return replace(self, blocked=rows)

@@ -23,8 +23,8 @@ def athlete_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     The report is written first, because the erasure also removes the revoking messages: a rerun after a stop
     learns from it whom to erase. Counts are kept per table version, so no row is counted twice.
 
-    The old files are no longer read, but they are not deleted; ``Table.superseded`` lists them. Derived
-    tables lose the athletes when they are next rebuilt.
+    The old files are no longer read, but they are not deleted; ``Table.superseded`` lists them. Marts lose
+    the athletes at their next rebuild. Quarantines and the tables and checkpoints of streams are not touched.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     tables = {name: warehouse.table(name) for name in warehouse.table_names() if name in ATHLETE_TABLES}

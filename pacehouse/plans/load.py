@@ -19,7 +19,7 @@ from pacehouse.schemas import ACTIVITY_COLUMNS
 from pacehouse.scratch import materialize
 from pacehouse.sources.legacy_parquet import decode_files
 from pacehouse.sources.sync_state import save_marks
-from pacehouse.sources.tables import UNTAGGED, Appended, Tag
+from pacehouse.sources.tables import FULL, UNTAGGED, Appended, Tag
 from pacehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,10 +84,10 @@ def history_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 
 @stage("load")
-def load_files(warehouse: Warehouse, staged: DataFrame) -> Appended:
+def load_files(warehouse: Warehouse, staged: DataFrame, tag: Tag = UNTAGGED) -> Appended:
     """Append whole staging files as if one after another, in ascending ``file_name`` order."""
     new = first_arrivals(staged, warehouse.read("activities"), "file_name")
-    return append_activities(warehouse, new.select(*ACTIVITY_COLUMNS))
+    return append_activities(warehouse, new.select(*ACTIVITY_COLUMNS), tag)
 
 
 @stage("load")
@@ -105,7 +105,10 @@ def load_pending(warehouse: Warehouse, writer: str, stored: DataFrame | None = N
     """Append what extracts have staged since ``writer`` last loaded, checking ids against ``stored`` again."""
     staging, activities = warehouse.table("staged_activities"), warehouse.table("activities")
     pending = staging.live_commits(after_version=activities.last_step(writer) or 0)
-    if pending:
+    if any(commit.kind == FULL for commit in pending):
+        # A rewrite has merged the extracts' files with all others, so files may overlap.
+        load_files(warehouse, staging.read_commits(pending), Tag(writer, pending[-1].version))
+    elif pending:
         staged = staging.read_commits(pending)
         known = already_stored(activities.read() if stored is None else stored, staged)
         new = lookup_join(staged, known, ["id"], "left_anti")

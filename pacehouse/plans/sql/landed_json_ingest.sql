@@ -10,7 +10,7 @@ WITH objects AS (
         ]),
         ('OBJECT', ['start_latlng', 'end_latlng']),
         ('VARCHAR', ['start_date', 'name', 'sport_type'])
-), judged AS (
+), checked AS (
     SELECT
         line_id, athlete_id,
         CASE
@@ -52,4 +52,4 @@ SELECT
     (doc ->> 'start_date')::TIMESTAMPTZ AS start_datetime,
     start_datetime + to_seconds(time) AS end_datetime,
     athlete_id
-FROM (SELECT * REPLACE (if(status = 'ok', doc, NULL) AS doc) FROM judged)
+FROM (SELECT * REPLACE (if(status = 'ok', doc, NULL) AS doc) FROM checked)

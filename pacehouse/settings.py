@@ -14,8 +14,10 @@ class Setting:
         return type(self.default)(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with about this many rows is spread over several tasks in joins and running aggregates.
+# In joins and windows a key is spread over several tasks if it has at least this many rows,
+# and at least this multiple of the rows in an average shuffle partition.
 HOT_KEY_ROWS = Setting("spark.pacehouse.skew.hotKeyRows", 10_000)
+HOT_KEY_LOAD = Setting("spark.pacehouse.skew.hotKeyLoad", 1.0)
 
 # The share of rows inspected to find such keys.
 HOT_KEY_SAMPLE = Setting("spark.pacehouse.skew.sampleFraction", 0.01)

@@ -6,7 +6,7 @@ appears in ``_commits``. Committed folders are never changed or deleted. A table
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -89,16 +89,10 @@ class Table:
         return self._scan([commit.path for commit in commits], self.schema)
 
     def read_with_seed(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of ``commits`` and of the seed files, except those that a full commit was computed from."""
-        if not self.seed:
-            return self.read_commits(commits)
-        if not commits:
-            return self._seed_rows
-        absorbed = self._absorbed(commits)
-        if not absorbed:
-            return self._seed_rows.unionByName(self.read_commits(commits))
-        arrived_since = [path for path in self._seed_files() if path not in absorbed]
-        return self._scan(arrived_since + [commit.path for commit in commits], self.schema)
+        parts = self._live_seed(commits)
+        if commits or not parts:
+            parts.append(self.read_commits(commits))
+        return reduce(DataFrame.unionByName, parts)
 
     def append(self, rows: DataFrame, tag: Tag = UNTAGGED, redo: bool = False) -> Appended:
         """Add ``rows``; without any, the table stays untouched.
@@ -158,6 +152,14 @@ class Table:
     def _seed_files(self) -> list[str]:
         return [unquote(uri) for uri in self._seed_rows.inputFiles()]
 
+    def _live_seed(self, commits: Sequence[Commit]) -> list[DataFrame]:
+        """The seed's rows, if any are left besides the files that a full commit was computed from."""
+        absorbed = self._absorbed(commits)
+        if not absorbed:
+            return [self._seed_rows] if self.seed else []
+        arrived_since = [path for path in self._seed_files() if path not in absorbed]
+        return [self._scan(arrived_since, self.schema)] if arrived_since else []
+
     def _absorbed(self, commits: Sequence[Commit]) -> set[str]:
         if not self.seed or not commits or commits[0].kind != FULL:
             return set()
@@ -183,14 +185,14 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         commits = self.live_commits()
-        base = self.read_with_seed([commit for commit in commits if commit.kind == FULL])
-        upserts = [commit.path for commit in commits if commit.kind == APPEND]
-        if not upserts:
-            return base
-        changes = self._scan(upserts, struct(self.schema, _version=LONG))
-        untouched = base.alias("old").join(changes.alias("new"), self._same_key(), "left_anti")
-        newest = changes if len(upserts) == 1 else greatest_per_key(changes, self.keys, ["_version"])
-        return untouched.unionByName(newest.drop("_version"))
+        # The seed and the oldest commit are usually by far the largest parts, so they are only filtered.
+        layers = self._live_seed(commits)
+        if commits or not layers:
+            layers.append(self.read_commits(commits[:1]))
+        if commits[1:]:
+            changes = self._scan([commit.path for commit in commits[1:]], struct(self.schema, _version=LONG))
+            layers.append(greatest_per_key(changes, self.keys, ["_version"]).drop("_version"))
+        return reduce(self._overlay, layers)
 
     def upsert(self, rows: DataFrame, tag: Tag = UNTAGGED) -> DataFrame:
         """Insert or replace ``rows``, once per ``tag``, and return them as stored."""
@@ -216,5 +218,8 @@ class KeyedTable(Table):
         joined = increments.alias("new").join(touched.alias("old"), self._same_key(), "left")
         return self.upsert(joined.selectExpr(*columns).select("*", *derived), tag)
 
+    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.alias("old").join(new.alias("new"), self._same_key(), "left_anti").unionByName(new)
+
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))

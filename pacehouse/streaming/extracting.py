@@ -17,7 +17,7 @@ from pacehouse.sources.warehouse import Warehouse
 from pacehouse.streaming import runner
 
 # Records that agree in these columns are accepted or shut out together.
-_JUDGED_BY = ("athlete_id", "id", "fetched_at", "start_datetime")
+_DECIDED_BY = ("athlete_id", "id", "fetched_at", "start_datetime")
 
 
 def event_driven_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -80,15 +80,15 @@ def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_di
     def stage_accepted(batch: DataFrame, tag: Tag) -> None:
         if progress.last_step(tag.writer) == tag.step:
             return
-        # Ids and times suffice to judge the records; their other columns are only read to stage them.
-        times = materialize(batch.select(*_JUDGED_BY, "end_datetime"), spark)
+        # Ids and times suffice to decide on the records; their other columns are only read to stage them.
+        times = materialize(batch.select(*_DECIDED_BY, "end_datetime"), spark)
         new = without_stored(times, warehouse.read("activities"))
         with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=times)
-        judged = materialize(_judge(materialize(with_state)))
-        accepted = judged.where("accepted")
-        rows = lookup_join(batch, accepted.select(*_JUDGED_BY).distinct(), _JUDGED_BY, "left_semi", skewed_like=times)
+        decided = materialize(_decide(materialize(with_state)))
+        accepted = decided.where("accepted")
+        rows = lookup_join(batch, accepted.select(*_DECIDED_BY).distinct(), _DECIDED_BY, "left_semi", skewed_like=times)
         stage_rows(warehouse.table("staged_activities"), rows, measured(staging_files(accepted)), tag)
-        progress.upsert(_states_after(judged), tag)
+        progress.upsert(_states_after(decided), tag)
 
     arriving = warehouse.stream("raw_activities", order_matters=True).where(is_complete())
     runner.for_each_batch(warehouse, "high_water_extract", flatten(arriving, "fetched_at"), stage_accepted)
@@ -103,7 +103,7 @@ def _current_states(warehouse: Warehouse, progress: KeyedTable) -> DataFrame:
     return met.unionByName(unmet, allowMissingColumns=True).fillna(0, ["rows_accepted", "rows_behind"])
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _decide(records: DataFrame) -> DataFrame:
     """Add ``mark_before`` and ``accepted`` to records that carry their athlete's state.
 
     The athlete's latest batch stays open, since more of its records may come with the next micro-batch. Those
@@ -120,8 +120,8 @@ def _judge(records: DataFrame) -> DataFrame:
     )
 
 
-def _states_after(judged: DataFrame) -> DataFrame:
-    return judged.groupBy("athlete_id").agg(
+def _states_after(decided: DataFrame) -> DataFrame:
+    return decided.groupBy("athlete_id").agg(
         F.expr("max(rows_accepted) + count_if(accepted) AS rows_accepted"),
         F.expr("max(rows_behind) + count_if(NOT accepted) AS rows_behind"),
         F.expr("greatest(max(mark), max(end_datetime) FILTER (WHERE accepted)) AS mark"),

@@ -5,9 +5,11 @@ kept for good, on disk in RocksDB or in warehouse tables. After a stop Spark rep
 micro-batch, so every handler is either idempotent or tags its writes with the batch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,6 +28,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
@@ -35,15 +38,8 @@ def run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = writer.queryName(name).option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
 
-    # A stream copies the session's configuration as it starts, so the session can be restored right away.
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
+    with _state_defaults(spark):
         query = writer.trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -86,3 +82,17 @@ def keep_current(warehouse: Warehouse, name: str, aggregate: DataFrame) -> Keyed
     table = warehouse.keyed_table(name)
     for_each_batch(warehouse, name, aggregate, lambda changed, _: table.upsert(changed), "update")
     return table
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's configuration as it starts, so the session can be restored right away."""
+    with _STARTING:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -24,6 +24,7 @@ def webhook_intake_stream(spark: SparkSession, source_dir: str, warehouse_dir: s
     """Append every call, unparsed, to ``webhook_log``, and return the log with each payload's size and digest.
 
     Spark's file sink records a batch only once its files are written, so a restart neither loses nor adds rows.
+    Unlike the warehouse's tables, the log is therefore read with ``spark.read.parquet``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     log_path = warehouse.path("webhook_log")
@@ -86,9 +87,11 @@ def stream_trigger_bursts(spark: SparkSession, source_dir: str, warehouse_dir: s
     bursts = warehouse.keyed_table("trigger_bursts")
 
     def merge_into_bursts(new_messages: DataFrame, tag: Tag) -> None:
-        stored = bursts.read().join(new_messages.select("athlete_id").distinct(), "athlete_id", "left_semi")
+        earliest = add_seconds(F.min("published_at"), F.lit(-BURST_GAP_SECONDS)).alias("earliest")
+        callers = new_messages.groupBy("athlete_id").agg(earliest)
+        stored = lookup_join(bursts.read(), callers, ["athlete_id"]).where("last_published_at >= earliest")
         singles = new_messages.selectExpr("athlete_id", "published_at", "published_at", "1L", "true")
-        pieces = stored.withColumn("is_new", F.lit(False)).union(singles)
+        pieces = stored.selectExpr(*bursts.schema.names, "false AS is_new").union(singles)
         reach = add_seconds("last_published_at", F.lit(BURST_GAP_SECONDS))
         # Every piece adds to the burst it now belongs to. A stored burst that lost its key is emptied as well.
         shares = """stack(2, session_start,      last_published_at, messages, is_new,

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ from pacehouse.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import Installation, configured
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,9 +58,28 @@ def as_if_large(spark):
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         settings.HOT_KEY_ROWS.key: 5,
+        settings.HOT_KEY_LOAD.key: 0,
         settings.HOT_KEY_SAMPLE.key: 1.0,
         settings.EDGES_PER_TASK.key: 10,
         settings.FILES_PER_BATCH.key: 2,
     }
     with configured(spark, limits):
         yield
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Check all selected cases of a parametrized test at once, since one small job leaves most cores idle.
+
+    The first case passes every case's parameters to ``check``. Each case then passes or fails on its own.
+    """
+
+    def run(check) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

@@ -70,7 +70,9 @@ def add_file(source_dir: Path, table: str, rows: Iterable[dict]) -> None:
     folder = source_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUTS[table]))
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    # A running stream ignores the hidden name, and so never sees half a file.
+    pq.write_table(content, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
 class Installation:

@@ -103,3 +103,10 @@ def test_a_failure_names_its_stage(site):
     site.receive(sync_states=[state(1, "2024-01-01")])
     with pytest.raises(StageError, match="^extract stage failed"):
         site.run(elt_end_to_end)
+
+
+def test_files_that_a_rewrite_has_merged_are_still_loaded_one_by_one(site):
+    site.receive(staged_activities=[activity(1, "2024-01-02", file_name=name) for name in ("a", "b")])
+    staging = site.warehouse.table("staged_activities")
+    staging.replace(staging.read())
+    assert values(site.run(elt_end_to_end), "total_runs") == [1, 1]

@@ -9,6 +9,7 @@ from pacehouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_spec, configured
 
 STOPPED = "stopped for the test"
+MOST_STOPS = 30
 
 
 @pytest.fixture
@@ -23,18 +24,20 @@ def run_with_stops(spark, awkward_tables, tmp_path, monkeypatch):
         return commit(table, folder)
 
     def run(name):
-        while True:
-            writes_before = len(tried)
+        for stops in range(MOST_STOPS):
             try:
-                return JOBS[name](spark, str(awkward_tables), str(tmp_path))
+                result = JOBS[name](spark, str(awkward_tables), str(tmp_path / name))
             except Exception as error:
-                if STOPPED not in str(error) or len(tried) == writes_before:
+                if STOPPED not in str(error):
                     raise
+            else:
+                assert stops > 0
+                return result
+        pytest.fail(f"{name} makes no progress")
 
     monkeypatch.setattr(Table, "_commit", commit_at_second_try)
     with configured(spark, {settings.FILES_PER_BATCH.key: 2}):
         yield run
-    assert tried
 
 
 @pytest.mark.parametrize(
@@ -58,8 +61,8 @@ def run_with_stops(spark, awkward_tables, tmp_path, monkeypatch):
         "stream_event_fetch_match",
     ],
 )
-def test_the_result_is_unchanged(run_with_stops, awkward_tables, name):
-    assert_matches_spec(run_with_stops(name), name, awkward_tables)
+def test_the_result_is_unchanged(run_with_stops, awkward_tables, side_by_side, name):
+    side_by_side(lambda name: assert_matches_spec(run_with_stops(name), name, awkward_tables))
 
 
 @pytest.mark.parametrize(
@@ -68,5 +71,5 @@ def test_the_result_is_unchanged(run_with_stops, awkward_tables, name):
 def test_no_row_is_staged_twice(spark, run_with_stops, awkward_tables, tmp_path, name, staged_column):
     report = run_with_stops(name)
     assert_matches_spec(report, name, awkward_tables)
-    staging = Warehouse(spark, str(awkward_tables), str(tmp_path)).table("staged_activities")
+    staging = Warehouse(spark, str(awkward_tables), str(tmp_path / name)).table("staged_activities")
     assert staging.read_commits(staging.live_commits()).count() == report.groupBy().sum(staged_column).first()[0]

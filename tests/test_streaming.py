@@ -1,13 +1,29 @@
 """Streams that get their input in instalments, with a restart after each, end with the result for the whole."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from pacehouse import settings
 from pacehouse.jobs import JOBS
 from pacehouse.schemas import INPUTS
 from pacehouse.streaming.extracting import stream_high_water_extract
-from pacehouse.streaming.triggers import load_triggered_mart_refresh
+from pacehouse.streaming.triggers import load_event_gate, load_triggered_mart_refresh
 from pacehouse.streaming.webhooks import stream_event_fetch_match, stream_trigger_bursts
-from tests.support import activity, assert_matches_spec, at, audit_event, call, query, record, state, values
+from tests.support import (
+    Installation,
+    activity,
+    assert_matches_spec,
+    at,
+    audit_event,
+    call,
+    configured,
+    query,
+    record,
+    state,
+    values,
+)
 
 
 def in_any_order(rows):
@@ -42,14 +58,34 @@ def whole_files_with_a_replay(rows):
         ("stream_athlete_weekly_totals", "staged_activities", whole_files_with_a_replay),
     ],
 )
-def test_instalments_add_up_to_the_whole(site, awkward_tables, name, streamed, split):
-    tables = {table: query(awkward_tables, f"SELECT * FROM {table}").to_pylist() for table in INPUTS}
-    instalments = split(tables.pop(streamed))
-    site.receive(**tables)
-    for rows in instalments:
-        site.receive(**{streamed: rows})
-        result = site.run(JOBS[name])
-    assert_matches_spec(result, name, awkward_tables)
+def test_instalments_add_up_to_the_whole(spark, tmp_path, awkward_tables, side_by_side, name, streamed, split):
+    def check(name, streamed, split):
+        tables = {table: query(awkward_tables, f"SELECT * FROM {table}").to_pylist() for table in INPUTS}
+        instalments = split(tables.pop(streamed))
+        site = Installation(spark, tmp_path / name)
+        site.receive(**tables)
+        for rows in instalments:
+            site.receive(**{streamed: rows})
+            result = site.run(JOBS[name])
+        assert_matches_spec(result, name, awkward_tables)
+
+    side_by_side(check)
+
+
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, site):
+    site.receive(audit_events=[audit_event(1, "2024-01-05")])
+    with configured(spark, {settings.POLL_SECONDS.key: 1}), ThreadPoolExecutor(1) as pool:
+        job = pool.submit(site.run, load_event_gate)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            site.receive(audit_events=[audit_event(1, "2024-01-05"), audit_event(2, "2024-01-06")])
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert values(job.result(), "event_id") == [1, 2]
 
 
 def test_a_late_call_joins_two_bursts(site):
