@@ -2,8 +2,7 @@
 
 Left to itself, ``from_json`` ignores whatever follows the first value, salvages parts of broken documents and
 turns any value into a string. The pipeline must tell a cut-off payload from a whole one, and the number 7 from
-the string "7". The few documents that leave a doubt are therefore parsed again as variants, which is exact but
-several times slower.
+the string "7". The few documents that leave a doubt are therefore parsed a second time, to settle just that.
 """
 
 from collections.abc import Iterable, Mapping
@@ -34,19 +33,21 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, JsonField]
     """Add a column for each of the ``fields`` of the JSON that the SQL expression ``text`` gives.
 
     A value that is absent or of another type is null. Also adds ``well_formed``, whether the text is exactly
-    one JSON object, and ``well_typed``, whether besides that no value had another type.
+    one JSON object, and ``well_typed``, whether besides that no value had another type. Of a key that
+    is repeated within an object, any one value may be taken.
     """
     # The end of this frame is only reached if nothing but white space surrounds the document.
     framed = F.expr(f"""concat('{{"docs":[', {text}, '],"end":true}}')""")
     frame = F.from_json(framed, f"docs array<{_struct_type(fields.values())}>, end boolean, fault string", _OPTIONS)
-    is_whole = f"_frame.end AND size(_frame.docs) = 1 AND (_frame.fault IS NULL OR try_parse_json({text}) IS NOT NULL)"
-    document = f"struct(if({is_whole}, get(_frame.docs, 0), NULL) AS _doc, _frame.fault IS NULL AS _is_clean)"
+    # A fault is a mistyped value or a syntax error. Only the latter keeps the keys from being listed.
+    has_sound_syntax = f"_frame.fault IS NULL OR json_object_keys({text}) IS NOT NULL"
+    document = f"if(_frame.end AND size(_frame.docs) = 1 AND ({has_sound_syntax}), get(_frame.docs, 0), NULL)"
 
     values = {name: _strict_value(text, field) for name, field in fields.items()}
     uncoerced = [f"_doc.{field.path} <=> {values[name]}" for name, field in fields.items() if field.is_string]
     return (
         rows.withColumn("_frame", frame)
-        .selectExpr("*", f"inline(array({document}))")
+        .selectExpr("*", f"inline(array(struct({document} AS _doc, _frame.fault IS NULL AS _is_clean)))")
         .selectExpr(
             "* EXCEPT (_frame, _doc, _is_clean)",
             "_doc IS NOT NULL AS well_formed",
@@ -57,7 +58,7 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, JsonField]
 
 
 def once(value: Column) -> Column:
-    """Evaluate a costly column once per row. Without this, Spark copies it into each filter that uses it."""
+    """Evaluate a costly column once per row. Without a generator, Spark copies it into each filter that uses it."""
     return F.explode(F.array(value))
 
 
@@ -75,4 +76,5 @@ def _strict_value(text: str, field: JsonField) -> str:
     if not field.is_string:
         return value
     true_type = f"schema_of_variant(try_variant_get(try_parse_json({text}), '$.{field.path}'))"
-    return f"if({value} RLIKE r'{_MAYBE_COERCED}', if({true_type} = 'STRING', {value}, NULL), {value})"
+    # Nested, because the optimizer may rearrange an AND so that the second parse runs for every row.
+    return f"if({value} RLIKE r'{_MAYBE_COERCED}', if({true_type} != 'STRING', NULL, {value}), {value})"

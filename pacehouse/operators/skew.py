@@ -16,6 +16,9 @@ from pacehouse.sizes import input_bytes, is_small, will_broadcast
 # The usual size of a Parquet row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
+# Copies compress so well that even a small file can hide a hot key. Below this size none is looked for.
+_TRIVIAL_BYTES = 1 << 20
+
 
 class HotKeys(NamedTuple):
     """A predicate that holds for the rows of hot keys, and about how many such rows there are."""
@@ -40,7 +43,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     Frequencies are estimated from a sample. That only decides how rows are routed: every row is processed,
     and results are the same whichever keys are picked.
     """
-    if is_small(rows):
+    if is_small(rows) and input_bytes(rows) <= _TRIVIAL_BYTES:
         return None
     spark = rows.sparkSession
     fraction, width = settings.HOT_KEY_SAMPLE.get(spark), shuffle_width(spark)
@@ -48,7 +51,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     # The roll-up adds the size of the whole sample, under a null fingerprint.
     counts = dict(
         rows.selectExpr(f"{fingerprint} AS fingerprint")
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=1)
         .rollup("fingerprint")
         .count()
         .orderBy(F.desc("count"))
@@ -62,6 +65,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})"), sum(hot.values()) / fraction)
 
 
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle large input once by ``keys``, so that a finer grouping and a step by those keys can share that.
+
+    If a key is hot, the rows are left alone and the finer grouping gets to combine them first.
+    """
+    return rows if is_small(rows) or find_hot_keys(rows, keys) else rows.repartition(*keys)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

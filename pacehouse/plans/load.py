@@ -101,18 +101,22 @@ def load_legacy_files(warehouse: Warehouse, files: DataFrame) -> Appended:
 
 
 @stage("load")
-def load_pending(warehouse: Warehouse, writer: str, stored: DataFrame | None = None) -> None:
-    """Append what extracts have staged since ``writer`` last loaded, checking ids against ``stored`` again."""
+def load_pending(warehouse: Warehouse, writer: str, stored: DataFrame | None = None) -> int:
+    """Append what extracts have staged since ``writer`` last loaded, and return the number of rows.
+
+    Ids are checked again, against ``stored`` or by default the whole activity table.
+    """
     staging, activities = warehouse.table("staged_activities"), warehouse.table("activities")
     pending = staging.live_commits(after_version=activities.last_step(writer) or 0)
-    if any(commit.kind == FULL for commit in pending):
+    if not pending:
+        return 0
+    staged, tag = staging.read_commits(pending), Tag(writer, pending[-1].version)
+    if pending[0].kind == FULL:
         # A rewrite has merged the extracts' files with all others, so files may overlap.
-        load_files(warehouse, staging.read_commits(pending), Tag(writer, pending[-1].version))
-    elif pending:
-        staged = staging.read_commits(pending)
-        known = already_stored(activities.read() if stored is None else stored, staged)
-        new = lookup_join(staged, known, ["id"], "left_anti")
-        append_activities(warehouse, new.select(*ACTIVITY_COLUMNS), Tag(writer, pending[-1].version))
+        return load_files(warehouse, staged, tag).row_count
+    known = already_stored(activities.read() if stored is None else stored, staged)
+    new = lookup_join(staged, known, ["id"], "left_anti")
+    return append_activities(warehouse, new.select(*ACTIVITY_COLUMNS), tag).row_count
 
 
 @stage("load")

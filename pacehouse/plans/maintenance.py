@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.calendar import month_start, seconds_between, utc_date
 from pacehouse.operators.dedup import greatest_per_key
 from pacehouse.operators.flatten import is_complete, latest_versions
-from pacehouse.operators.skew import lookup_join
+from pacehouse.operators.skew import cluster_by, lookup_join
 from pacehouse.operators.timeline import SUM, Timeline
 from pacehouse.schemas import ACTIVITY, ACTIVITY_COLUMNS, DATE, struct
 from pacehouse.scratch import measured
@@ -51,7 +51,7 @@ def activity_table_dedupe(spark: SparkSession, source_dir: str, warehouse_dir: s
     """
     table = Warehouse(spark, source_dir, warehouse_dir).table("activities")
     filled = F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in ACTIVITY_COLUMNS))
-    versions = table.read().groupBy(*ACTIVITY_COLUMNS).count().withColumn("filled", filled)
+    versions = cluster_by(table.read(), ["id"]).groupBy(*ACTIVITY_COLUMNS).count().withColumn("filled", filled)
     best = greatest_per_key(versions, ["id"], ["filled"], copies=F.sum("count"), versions=F.count("*"))
     return table.replace(best.select(*ACTIVITY_COLUMNS, "copies", "versions"))
 
@@ -91,7 +91,8 @@ def activity_version_history(spark: SparkSession, source_dir: str, warehouse_dir
     """Store and return each activity's versions, valid from the fetch that showed a change until the next."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     records = warehouse.read("raw_activities").where("id IS NOT NULL")
-    fetches = records.groupBy("id", "fetched_at").agg(F.max(F.struct(*TRACKED_FIELDS)).alias("tracked"))
+    greatest = F.max(F.struct(*TRACKED_FIELDS)).alias("tracked")
+    fetches = cluster_by(records, ["id"]).groupBy("id", "fetched_at").agg(greatest)
     versions = (
         Timeline.of(fetches, ["id"], "fetched_at", skewed_like=records)
         .neighbour("previous", F.col("tracked"))

@@ -64,7 +64,7 @@ class Warehouse:
         Files need not be sorted in any way. If ``order_matters``, each micro-batch therefore takes all files
         that have arrived, so that the job can put their rows in order itself.
         """
-        if not self._exists(self._input_path(name)):
+        if name not in _MAY_START_EMPTY and not self._exists(self._input_path(name)):
             raise FileNotFoundError(f"Input {self._input_path(name)} does not exist")
         reader = self.spark.readStream.schema(INPUTS[name])
         files_per_batch = settings.FILES_PER_BATCH.get(self.spark)

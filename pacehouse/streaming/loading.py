@@ -2,6 +2,9 @@
 
 Everything that has arrived is loaded in its proper order, however it is spread over physical files. The table
 is append-only, so a file that turns up after a later one was loaded cannot take back the ids they share.
+
+Files arrive in the source folder. What extracts have staged in the warehouse itself is loaded on notice like
+any other file, and by the other two streams whenever they start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,7 @@ from pacehouse.functions.units import kilometres
 from pacehouse.operators.dedup import first_arrivals
 from pacehouse.operators.rollup import weekly_distance
 from pacehouse.operators.skew import lookup_join
-from pacehouse.plans.load import append_activities, load_files
+from pacehouse.plans.load import append_activities, load_files, load_pending
 from pacehouse.plans.transform import catch_up, rebuild_summary_mart, refresh_summary_mart
 from pacehouse.schemas import ACTIVITY_COLUMNS, LONG, STRING, struct
 from pacehouse.scratch import materialize, measured
@@ -60,6 +63,7 @@ def stream_load_and_refresh(spark: SparkSession, source_dir: str, warehouse_dir:
         load_files(warehouse, files)
         refresh_summary_mart(warehouse)
 
+    load_pending(warehouse, "load_and_refresh")
     rebuild_summary_mart(warehouse)
     stream = warehouse.stream("staged_activities", order_matters=True)
     runner.for_each_batch(warehouse, "load_and_refresh", stream, load_and_refresh)
@@ -74,11 +78,16 @@ def stream_athlete_weekly_totals(spark: SparkSession, source_dir: str, warehouse
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     totals = warehouse.keyed_table("athlete_weekly_totals")
 
+    def add_appends() -> None:
+        catch_up(totals, warehouse.table("activities"), _weekly_totals)
+
     def load_and_add(files: DataFrame, _: Tag) -> None:
         load_files(warehouse, files)
-        catch_up(totals, warehouse.table("activities"), _weekly_totals)
+        add_appends()
 
-    catch_up(totals, warehouse.table("activities"), _weekly_totals)
+    add_appends()
+    if load_pending(warehouse, "athlete_weekly_totals"):
+        add_appends()
     stream = warehouse.stream("staged_activities", order_matters=True)
     runner.for_each_batch(warehouse, "athlete_weekly_totals", stream, load_and_add)
     total_km = kilometres(F.col("decametres")).alias("total_km")

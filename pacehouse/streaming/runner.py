@@ -87,10 +87,14 @@ def keep_current(warehouse: Warehouse, name: str, aggregate: DataFrame) -> Keyed
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's configuration as it starts, so the session can be restored right away."""
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each shuffle partition gets a state store, and one machine has no use for two hundred of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

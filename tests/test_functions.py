@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
@@ -93,3 +94,30 @@ def test_json_values_count_only_in_a_whole_object_and_with_the_right_type(spark)
     fields = {"n": JsonField("n", "bigint"), "s": JsonField("o.s", "string")}
     parsed = with_json_fields(spark.createDataFrame([(text,) for text in cases], "text string"), "text", fields)
     assert {row.text: (row.well_formed, row.well_typed, row.n, row.s) for row in parsed.collect()} == cases
+
+
+def test_json_with_random_damage_is_read_like_pythons_own_parser_reads_it(spark):
+    draw = Random(7)
+
+    def damaged() -> str:
+        # Made up for the test: up to three characters of a sound document are inserted, replaced or removed.
+        text = '{"x": [1.5, {"n": "a"}], "n": -120, "o": {"y": true, "s": "10"}, "z": null}'
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text) + 1)
+            text = text[:place] + draw.choice(["", *'{}[]",:\\ \n-.01en']) + text[place + draw.randrange(2) :]
+        return text
+
+    def read(text: str, key_order: int) -> tuple:
+        try:
+            document = json.loads(text, object_pairs_hook=lambda pairs: dict(pairs[::key_order]))
+            number, inner = document.get("n"), document.get("o")
+        except (ValueError, AttributeError):
+            return False, None, None
+        word = inner.get("s") if isinstance(inner, dict) else None
+        return True, number if type(number) is int else None, word if isinstance(word, str) else None
+
+    # JSON leaves open whether the first or the last of repeated keys counts.
+    expected = {text: (read(text, 1), read(text, -1)) for text in (damaged() for _ in range(20_000))}
+    fields = {"n": JsonField("n", "bigint"), "s": JsonField("o.s", "string")}
+    parsed = with_json_fields(spark.createDataFrame([(text,) for text in expected], "text string"), "text", fields)
+    assert [row for row in parsed.collect() if (row.well_formed, row.n, row.s) not in expected[row.text]] == []

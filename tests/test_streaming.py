@@ -7,8 +7,10 @@ import pytest
 
 from pacehouse import settings
 from pacehouse.jobs import JOBS
+from pacehouse.plans.extract import extract_increment
 from pacehouse.schemas import INPUTS
 from pacehouse.streaming.extracting import stream_high_water_extract
+from pacehouse.streaming.loading import stream_athlete_weekly_totals, stream_load_and_refresh
 from pacehouse.streaming.triggers import load_event_gate, load_triggered_mart_refresh
 from pacehouse.streaming.webhooks import stream_event_fetch_match, stream_trigger_bursts
 from tests.support import (
@@ -88,6 +90,17 @@ def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, site):
     assert values(job.result(), "event_id") == [1, 2]
 
 
+@pytest.mark.parametrize("job", [stream_load_and_refresh, stream_athlete_weekly_totals])
+def test_a_loading_stream_also_takes_what_an_extract_has_staged(site, job):
+    site.receive(
+        sync_states=[state(1, "2024-01-01")],
+        raw_activities=[record(1, "2024-01-02"), record(2, "2024-01-02")],
+        staged_activities=[activity(id, "2024-01-03", file_name="a") for id in (2, 3)],
+    )
+    site.run(extract_increment)
+    assert set(values(site.run(job), "total_runs")) == {3}
+
+
 def test_a_late_call_joins_two_bursts(site):
     site.receive(webhook_events=[call(1, "2024-01-01 10:00"), call(2, "2024-01-01 10:20"), call(3, "2024-09-01")])
     assert values(site.run(stream_trigger_bursts), "messages") == [1, 1, 1]
