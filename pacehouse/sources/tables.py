@@ -128,8 +128,8 @@ class Table:
         return sorted(folders - in_use) + sorted(self._absorbed(live))
 
     def _appended_with(self, tag: Tag) -> str | None:
-        paths = [commit.path for commit in self.history() if commit.kind == APPEND and commit.tag == tag != UNTAGGED]
-        return paths[-1] if paths else None
+        appends = (commit for commit in self.live_commits() if commit.kind == APPEND)
+        return next((commit.path for commit in appends if commit.tag == tag != UNTAGGED), None)
 
     def _write(self, rows: DataFrame, kind: str, tag: Tag, partition_by: Sequence[str] = ()) -> NewFolder:
         given = dict(rows.dtypes)

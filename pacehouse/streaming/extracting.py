@@ -16,9 +16,6 @@ from pacehouse.sources.tables import KeyedTable, Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.streaming import runner
 
-# Records that agree in these columns are accepted or shut out together.
-_DECIDED_BY = ("athlete_id", "id", "fetched_at", "start_datetime")
-
 
 def event_driven_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run an athlete's extract whenever a webhook call arrives for them, whatever the call says.
@@ -80,14 +77,11 @@ def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_di
     def stage_accepted(batch: DataFrame, tag: Tag) -> None:
         if progress.last_step(tag.writer) == tag.step:
             return
-        # Ids and times suffice to decide on the records; their other columns are only read to stage them.
-        times = materialize(batch.select(*_DECIDED_BY, "end_datetime"), spark)
-        new = without_stored(times, warehouse.read("activities"))
-        with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=times)
-        decided = materialize(_decide(materialize(with_state)))
+        new = without_stored(batch, warehouse.read("activities"))
+        with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=batch)
+        decided = materialize(_decide(materialize(with_state, spark)))
         accepted = decided.where("accepted")
-        rows = lookup_join(batch, accepted.select(*_DECIDED_BY).distinct(), _DECIDED_BY, "left_semi", skewed_like=times)
-        stage_rows(warehouse.table("staged_activities"), rows, measured(staging_files(accepted)), tag)
+        stage_rows(warehouse.table("staged_activities"), accepted, measured(staging_files(accepted)), tag)
         progress.upsert(_states_after(decided), tag)
 
     arriving = warehouse.stream("raw_activities", order_matters=True).where(is_complete())

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 
 import pytest
@@ -72,3 +73,13 @@ def test_incremental_refreshes_equal_a_full_rebuild_also_after_a_rewrite_of_the_
     refreshed = site.stored("athlete_summary_mart")
     site.run(athlete_summary_mart)
     assert refreshed == site.stored("athlete_summary_mart")
+
+
+def test_a_refresh_needs_no_superseded_folder(site):
+    site.receive(staged_activities=[activity(1, "2024-01-06", file_name="a")])
+    site.run(mart_incremental_refresh)
+    site.run(athlete_summary_mart)
+    for folder in site.warehouse.table("athlete_summary_mart").superseded():
+        shutil.rmtree(folder)
+    assert site.run(mart_incremental_refresh).isEmpty()
+    assert site.stored("athlete_summary_mart", "total_runs") == [1, 1]
