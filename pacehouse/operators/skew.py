@@ -73,6 +73,13 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if is_small(rows) or find_hot_keys(rows, keys) else rows.repartition(*keys)
 
 
+def in_even_ranges(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataFrame:
+    """Range-partition by ``order``, into one range per shuffle partition or more. Even identical rows are split."""
+    ranges = max(at_least, shuffle_width(rows.sparkSession))
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(ranges, *order, "_origin").drop("_origin")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

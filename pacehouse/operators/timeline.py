@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacehouse.operators.skew import HotKeys, find_hot_keys, shuffle_width
+from pacehouse.operators.skew import HotKeys, find_hot_keys, in_even_ranges
 from pacehouse.scratch import materialize
 
 BLOCK = "_block"
@@ -46,11 +46,9 @@ def cut_into_blocks(
     hot = find_hot_keys(source, keys) if keys else HotKeys(F.lit(True), row_count=0)
     if not hot:
         return rows
-    range_count = max(shuffle_width(rows.sparkSession), ceil(hot.row_count / _MOST_BLOCK_ROWS))
-    hot_rows = rows.where(hot.test).withColumn("_origin", F.spark_partition_id())
-    ranges = hot_rows.repartitionByRange(range_count, *keys, *order, "_origin")
+    ranges = in_even_ranges(rows.where(hot.test), [*keys, *order], at_least=ceil(hot.row_count / _MOST_BLOCK_ROWS))
     # Spark draws the ranges anew for every evaluation, so the block numbers are fixed by writing them.
-    blocks = materialize(ranges.drop("_origin").withColumn(BLOCK, F.spark_partition_id()))
+    blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
     return rows.where(~hot.test).withColumn(BLOCK, F.lit(UNSPLIT)).union(blocks)
 
 

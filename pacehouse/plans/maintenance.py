@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pacehouse.functions.calendar import month_start, seconds_between, utc_date
 from pacehouse.operators.dedup import greatest_per_key
 from pacehouse.operators.flatten import is_complete, latest_versions
-from pacehouse.operators.skew import cluster_by, lookup_join
+from pacehouse.operators.skew import cluster_by, find_hot_keys, in_even_ranges, lookup_join
 from pacehouse.operators.timeline import SUM, Timeline
 from pacehouse.schemas import ACTIVITY, ACTIVITY_COLUMNS, DATE, struct
 from pacehouse.scratch import measured
@@ -74,8 +74,12 @@ def activity_table_by_month(spark: SparkSession, source_dir: str, warehouse_dir:
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     rows = warehouse.read("activities").withColumn("month", month_start(utc_date("start_datetime")))
     by_month = warehouse.table("activities_by_month", struct(ACTIVITY, month=DATE))
-    # Rebalancing gives few files for a quiet month and still splits a busy one over many tasks.
-    stored = by_month.replace(rows.hint("rebalance", "month"), partition_by=["month"])
+    # If a month is too large for one task, its files each cover a span of time, which lets reads skip even more.
+    if find_hot_keys(rows, ["month"]):
+        rows = in_even_ranges(rows, ["start_datetime", "id"])
+    else:
+        rows = rows.hint("rebalance", "month")
+    stored = by_month.replace(rows, partition_by=["month"])
     return stored.groupBy("month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("distinct_ids"),

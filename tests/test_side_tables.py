@@ -70,6 +70,12 @@ def test_the_monthly_layout_has_one_folder_per_month_and_is_replaced_by_a_rerun(
     assert "PartitionFilters: [isnotnull(month" in plan_of(table.read().where("month = '2024-02-01'"))
 
 
+def test_a_hot_month_is_written_by_several_tasks(site, as_if_large):
+    site.receive(activities=[activity(id, "2024-01-15") for id in range(100)])
+    assert values(site.run(activity_table_by_month), "row_count") == [100]
+    assert len(site.warehouse.read("activities_by_month").inputFiles()) == 4
+
+
 def test_erasure_leaves_exactly_the_rows_of_the_other_athletes(spark, awkward_tables, tmp_path):
     report = athlete_erasure(spark, str(awkward_tables), str(tmp_path))
     erased = sorted(set(values(report, "athlete_id")))
