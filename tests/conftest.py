@@ -15,7 +15,7 @@ _OUTCOME = pytest.StashKey[Future]()
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.

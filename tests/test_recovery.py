@@ -1,12 +1,16 @@
-"""Jobs that are stopped just before each of their commits, and rerun, end as if nothing had happened."""
+"""Jobs that are stopped before each of their commits, or whose tasks die, end as if nothing had happened."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from pacehouse import settings
 from pacehouse.jobs import JOBS
+from pacehouse.operators.skew import lookup_join
+from pacehouse.operators.timeline import SUM, Timeline
 from pacehouse.sources.tables import Table
 from pacehouse.sources.warehouse import Warehouse
-from tests.support import assert_matches_spec, configured
+from tests.support import assert_matches_spec, configured, values
 
 STOPPED = "stopped for the test"
 MOST_STOPS = 30
@@ -73,3 +77,20 @@ def test_no_row_is_staged_twice(spark, run_with_stops, awkward_tables, tmp_path,
     assert_matches_spec(report, name, awkward_tables)
     staging = Warehouse(spark, str(awkward_tables), str(tmp_path / name)).table("staged_activities")
     assert staging.read_commits(staging.live_commits()).count() == report.groupBy().sum(staged_column).first()[0]
+
+
+def test_tasks_that_die_after_emitting_rows_neither_lose_nor_repeat_any(spark, as_if_large, tmp_path):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError(STOPPED)
+
+    def fragile(rows):
+        return rows.mapInArrow(die_at_first_attempt, rows.schema)
+
+    copies = fragile(spark.range(0, 2000, numPartitions=4).selectExpr("7L AS id", "0 AS position"))
+    joined = fragile(lookup_join(copies, spark.range(10), ["id"]))
+    numbered = Timeline.of(joined, ["id"], "position").running("before", SUM, F.lit(1), inclusive=False)
+    table = Table(spark, str(tmp_path))
+    table.append(fragile(numbered.rows))
+    assert values(table.read(), "before") == [None, *range(1, 2000)]
