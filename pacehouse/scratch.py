@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,7 @@ from pacehouse.filesystem import NewFolder
 from pacehouse.sizes import is_small
 
 _SCOPE: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,15 +33,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The files last until the enclosing ``scratch_scope`` ends, or else until the application exits.
     """
     spark = spark or rows.sparkSession
-    folder = NewFolder(spark, shared_folder(spark), "scratch")
-    scope = _SCOPE.get()
-    if scope is None:
-        folder.discard_on_exit()
-    else:
-        scope.append(folder)
-    # Dictionaries double the time to write, and do not pay off in files that are read once or twice.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _written(rows, _scratch_folder(spark), spark, "snappy")
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a bulky ``step``, and free the disk that it needed on the way.
+
+    What the step itself materializes is discarded, and Spark drops the files of its shuffles at once instead of
+    at some later garbage collection. A chain of steps then needs the room of the largest one, not of all.
+    """
+    folder, before = _scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return _written(step(), folder, spark, "zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -62,3 +70,21 @@ def scratch_scope() -> Iterator[None]:
         _SCOPE.reset(token)
         for folder in folders:
             folder.discard()
+
+
+def _scratch_folder(spark: SparkSession) -> NewFolder:
+    folder = NewFolder(spark, shared_folder(spark), "scratch")
+    scope = _SCOPE.get()
+    if scope is None:
+        folder.discard_on_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: NewFolder, spark: SparkSession, codec: str) -> DataFrame:
+    # Dictionaries double the time to write, and do not pay off in files that are read once or twice.
+    # Small row groups keep the buffers of writers and readers small, and let several tasks share a file.
+    options = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20, "compression": codec}
+    rows.write.options(**options).parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
