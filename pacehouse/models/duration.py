@@ -1,8 +1,8 @@
 """Estimating an activity's elapsed time, for the rows without one that make the marts' pace too fast.
 
 Distance over average speed is the time in motion, which leaves out the stops. The model is the median factor
-by which the elapsed time exceeds it, for each class of speed and distance that has enough examples, and over
-all rows for the other classes. Medians are not misled by devices that were left running for days.
+by which the elapsed time exceeds it, for each class of speed and distance. The fewer examples a class has, the
+closer its factor is drawn to that of all rows. Medians are not misled by devices that were left running for days.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pacehouse.models.evaluation import in_training_period, report
 from pacehouse.sources.warehouse import Warehouse
 
-LEAST_CLASS_ROWS = 500
+# In each class, the overall factor weighs as much as this many examples.
+PRIOR_EXAMPLES = 100
 
 # Classes double in width. They are clamped, so that the model never has more than 9 * 21 + 1 rows.
 _CLASSES = {
@@ -42,8 +43,8 @@ def elapsed_time_estimate(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 
 def train_duration_model(activities: DataFrame) -> DataFrame:
-    """The ``stop_factor`` of each well-known class, and the overall one in a row with null classes."""
-    factors = (
+    """The ``stop_factor`` and ``examples`` of each class, and the overall ones in a row with null classes."""
+    return (
         activities.where(f"{_MOVING} AND time > 0")
         .withColumns({name: F.expr(value) for name, value in _CLASSES.items()})
         .groupingSets([list(_CLASSES), []], *_CLASSES)
@@ -52,13 +53,14 @@ def train_duration_model(activities: DataFrame) -> DataFrame:
             F.count("*").alias("examples"),
         )
     )
-    return factors.where(f"speed_class IS NULL OR examples >= {LEAST_CLASS_ROWS}")
 
 
 def estimate_durations(model: DataFrame, activities: DataFrame) -> DataFrame:
     """The activities with a positive distance and speed, with their ``estimated_time`` in seconds."""
-    overall = model.where("speed_class IS NULL").agg(F.max("stop_factor")).scalar()
-    estimate = _positive_finite(_moving_time() * F.coalesce("stop_factor", overall, F.lit(1.0)))
+    overall = model.where("speed_class IS NULL").agg(F.coalesce(F.max("stop_factor"), F.lit(1.0))).scalar()
+    trust = F.col("examples") / (F.col("examples") + PRIOR_EXAMPLES)
+    adjustment = F.coalesce(F.pow(F.col("stop_factor") / overall, trust), F.lit(1.0))
+    estimate = _positive_finite(_moving_time() * overall * adjustment)
     classified = activities.where(_MOVING).withColumns({name: F.expr(value) for name, value in _CLASSES.items()})
     return classified.join(F.broadcast(model), list(_CLASSES), "left").select(
         *activities.columns, estimate.alias("estimated_time")

@@ -4,8 +4,7 @@ One linear model, shared by all athletes, predicts ln(1 + km) from the athlete's
 level. It is fitted to the weeks before the first forecast, and every feature looks only at earlier weeks.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +22,8 @@ ACTIVE_WEEKS = 4
 LEVEL_WEEKS = (1, 4, 13, 52)
 _LEVELS = tuple(f"level_{weeks}" for weeks in LEVEL_WEEKS)
 
-# With fewer training weeks than this, the forecast is simply the four-week level.
-LEAST_TRAINING_ROWS = 100
+# The ridge penalty, which draws the forecast towards the four-week level. Its effect fades as history grows.
+RIDGE_PENALTY = 10.0
 
 # Keeps the exponential of a prediction finite.
 _LARGEST_LOG = 700.0
@@ -85,10 +84,9 @@ def _weekly_features(activities: DataFrame) -> DataFrame:
 
 
 def _fit(history: DataFrame) -> Column:
-    """The predicted ln(1 + km) as an expression over the level columns."""
-    if history.count() < LEAST_TRAINING_ROWS:
-        return F.col("level_4")
-    examples = history.select("label", array_to_vector(F.array(*_LEVELS)).alias("features"))
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    terms = [F.col(name) * float(weight) for name, weight in zip(_LEVELS, model.coefficients.toArray())]
-    return sum(terms, F.lit(model.intercept))
+    """The predicted ln(1 + km): the four-week level, corrected by a ridge regression on what that leaves over."""
+    terms = ["1.0D", *_LEVELS]
+    products = [f"coalesce(sum({one} * {other}), 0)" for one in terms for other in (*terms, "(label - level_4)")]
+    sums = np.array(history.selectExpr(*products).first()).reshape(len(terms), -1)
+    weights = np.linalg.solve(sums[:, :-1] + RIDGE_PENALTY * np.eye(len(terms)), sums[:, -1])
+    return sum((F.expr(term) * weight for term, weight in zip(terms, weights.tolist())), F.col("level_4"))

@@ -11,6 +11,7 @@ from pacehouse.filesystem import NewFolder
 from pacehouse.models.evaluation import in_training_period, report
 from pacehouse.operators.dedup import greatest_per_key
 from pacehouse.operators.flatten import flatten, sport_label
+from pacehouse.scratch import materialize
 from pacehouse.sources.warehouse import Warehouse
 
 FEATURES = (
@@ -25,8 +26,8 @@ FEATURES = (
     "try_divide(average_speed, average_cadence)",
 )
 
-# Labels are free text. The model tells this many of the commonest apart, which bounds its size.
-MOST_SPORTS = 100
+# About this many labelled rows are drawn at random for training. That bounds the model, as labels are free text.
+MAX_EXAMPLES = 5_000_000
 
 # Stands for a missing value. It lies below all plausible ones, so a tree can branch on absence itself.
 _ABSENT = -1
@@ -34,7 +35,9 @@ _ABSENT = -1
 _LARGEST = 1_000_000_000
 
 
-def sport_type_classifier(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sport_type_classifier(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Train and save a decision tree on the older labelled source records, and label every stored id.
 
     ``sport_classifier_metrics`` holds the accuracy on ids that the model has not seen, and the model's path.
@@ -42,7 +45,8 @@ def sport_type_classifier(spark: SparkSession, source_dir: str, warehouse_dir: s
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     records = flatten(warehouse.read("raw_activities"), sport_label().alias("sport"))
     activities = warehouse.read("activities")
-    model = train_sport_model(records.where(F.col("sport").isNotNull() & in_training_period("start_datetime")))
+    labelled = records.where(F.col("sport").isNotNull() & in_training_period("start_datetime"))
+    model = train_sport_model(labelled, max_examples)
     if model is None:
         return activities.selectExpr("id", "string(NULL) AS predicted_sport").distinct()
 
@@ -54,13 +58,13 @@ def sport_type_classifier(spark: SparkSession, source_dir: str, warehouse_dir: s
     return predictions
 
 
-def train_sport_model(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a model to activities with a ``sport`` column; None if there are none."""
-    commonest_first = labelled.groupBy("sport").count().orderBy(F.desc("count"), "sport")
-    sports = [row.sport for row in commonest_first.take(MOST_SPORTS)]
+def train_sport_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> PipelineModel | None:
+    """Fit a model to about ``max_examples`` of the activities, for every ``sport`` among them; None without any."""
+    drawn = materialize(labelled.sample(fraction=min(1.0, max_examples / max(labelled.count(), 1)), seed=1))
+    sports = [row.sport for row in drawn.groupBy("sport").count().orderBy(F.desc("count"), "sport").collect()]
     if not sports:
         return None
-    examples = StringIndexerModel.from_labels(sports, "sport", "label", handleInvalid="skip").transform(labelled)
+    examples = StringIndexerModel.from_labels(sports, "sport", "label").transform(drawn)
     learner = DecisionTreeClassifier(
         maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=1, rawPredictionCol="", probabilityCol=""
     )

@@ -45,6 +45,31 @@ def test_the_sport_classifier_with_no_label_and_with_a_single_one(site):
     assert values(site.run(sport_type_classifier)) == [(1, "run"), (2, "run")]
 
 
+def test_the_rarest_of_over_a_hundred_sports_can_be_predicted(site):
+    common = [record(n, "2023-01-01", sport_type=f"sport {n % 100}") for n in range(500)]
+    sailing = [record(n, "2023-01-01", sport_type="Sail", distance=90_000.0) for n in range(500, 504)]
+    site.receive(raw_activities=common + sailing, activities=[activity(1, None, distance=95_000.0)])
+    assert values(site.run(sport_type_classifier)) == [(1, "sail")]
+
+
+def test_a_class_moves_from_the_overall_duration_factor_to_its_own_as_it_grows(site):
+    def outings(count, distance, factor):
+        return [activity(0, "2023-01-01", distance=distance, average_speed=1.0, time=int(factor * distance))] * count
+
+    site.receive(activities=outings(1000, 100.0, 1) + outings(25, 1000.0, 32) + outings(150, 10_000.0, 32))
+    factors = site.run(elapsed_time_estimate).selectExpr("estimated_time / distance AS factor").distinct()
+    assert values(factors, "factor") == pytest.approx([1, 2, 8])
+
+
+def test_a_forecast_leaves_the_four_week_level_gradually_as_history_grows(site):
+    site.receive(activities=[activity(0, "2024-01-02", 0), activity(0, "2024-01-08", 0)])
+    forecasts = []
+    for quitters in (range(0), range(1, 2), range(2, 20), range(20, 200)):
+        site.receive(activities=[activity(n, "2023-06-01", n) for n in quitters])
+        forecasts += values(site.run(weekly_distance_forecast), "forecast_km")
+    assert forecasts[0] == pytest.approx(5) and forecasts[0] > forecasts[1] > forecasts[2] > forecasts[3] >= 0
+
+
 def test_estimated_durations_beat_distance_over_speed(spark, data_dir):
     rows = elapsed_time_estimate(spark, str(data_dir / "sf0.1")).toArrow().to_pandas()
     tested = rows[(rows["time"] > 0) & (rows["start_datetime"] >= at("2024-01-01"))]
