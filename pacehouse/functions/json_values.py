@@ -12,7 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+
+# What goes before and after a text to put it inside an array, or inside an object. A crafted text can break out of
+# either frame, but not of both: the first bracket that it closes too many is a syntax error in one of them.
+_IN_ARRAY = ('{"docs":[', '],"end":true}')
+_IN_OBJECT = ('{"doc":', ',"end":true}')
 
 # Matches every text that a value other than a string may have been turned into.
 _MAYBE_COERCED = r'^([\[{"]|(true|false|-?\d[\d.eE+-]*)$)'
@@ -36,17 +41,16 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, JsonField]
     one JSON object, and ``well_typed``, whether besides that no value had another type. Of a key that
     is repeated within an object, any one value may be taken.
     """
-    # The end of this frame is only reached if nothing but white space surrounds the document.
-    framed = F.expr(f"""concat('{{"docs":[', {text}, '],"end":true}}')""")
-    frame = F.from_json(framed, f"docs array<{_struct_type(fields.values())}>, end boolean, fault string", _OPTIONS)
-    # A fault is a mistyped value or a syntax error. Only the latter keeps the keys from being listed.
-    has_sound_syntax = f"_frame.fault IS NULL OR json_object_keys({text}) IS NOT NULL"
-    document = f"if(_frame.end AND size(_frame.docs) = 1 AND ({has_sound_syntax}), get(_frame.docs, 0), NULL)"
+    frame = _framed(text, _IN_ARRAY, f"docs array<{_struct_type(fields.values())}>, end boolean, fault string")
+    # A fault is a mistyped value or a syntax error. A parse that reads no value meets only the latter.
+    is_one_value = " AND ".join(f"{_framed(text, ends, 'end boolean')}.end" for ends in (_IN_OBJECT, _IN_ARRAY))
+    has_sound_syntax = f"if(_frame.fault IS NULL AND NOT contains({text}, ']'), true, {is_one_value})"
+    document = f"if(_frame.end AND size(_frame.docs) = 1 AND {has_sound_syntax}, get(_frame.docs, 0), NULL)"
 
     values = {name: _strict_value(text, field) for name, field in fields.items()}
     uncoerced = [f"_doc.{field.path} <=> {values[name]}" for name, field in fields.items() if field.is_string]
     return (
-        rows.withColumn("_frame", frame)
+        rows.selectExpr("*", f"{frame} AS _frame")
         .selectExpr("*", f"inline(array(struct({document} AS _doc, _frame.fault IS NULL AS _is_clean)))")
         .selectExpr(
             "* EXCEPT (_frame, _doc, _is_clean)",
@@ -62,6 +66,10 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _framed(text: str, ends: tuple[str, str], layout: str) -> str:
+    return f"from_json(concat('{ends[0]}', {text}, '{ends[1]}'), '{layout}', {_OPTIONS})"
+
+
 def _struct_type(fields: Iterable[JsonField], depth: int = 0) -> str:
     members = []
     for key, group in groupby(sorted(fields), lambda field: field.path.split(".")[depth]):
@@ -75,6 +83,8 @@ def _strict_value(text: str, field: JsonField) -> str:
     value = f"_doc.{field.path}"
     if not field.is_string:
         return value
-    true_type = f"schema_of_variant(try_variant_get(try_parse_json({text}), '$.{field.path}'))"
+    # Only the value itself is read as a variant, since a variant of the whole document refuses repeated keys.
+    typed = f"from_json({text}, '{_struct_type([JsonField(field.path, 'variant')])}').{field.path}"
+    is_string = f"schema_of_variant({typed}) = 'STRING'"
     # Nested, because the optimizer may rearrange an AND so that the second parse runs for every row.
-    return f"if({value} RLIKE r'{_MAYBE_COERCED}', if({true_type} != 'STRING', NULL, {value}), {value})"
+    return f"if({value} RLIKE r'{_MAYBE_COERCED}', if({is_string}, {value}, NULL), {value})"

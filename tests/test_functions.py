@@ -80,6 +80,7 @@ def test_json_values_count_only_in_a_whole_object_and_with_the_right_type(spark)
     # The broken documents are made up for the test.
     broken = [None, "", "null", "7", '[{"n":1}]', '{"n":1', '{"n":1}}', '{"n":1} x', '{"n":1},{"n":2}', "{'n':1}"]
     broken += ['{"n":1,}', '{"n":NaN}', '{"o":{"s":"a\n,"x":1},"n":1}', '{"n":1,"o":{"s":"a"}']
+    broken += ['{"n":1}],"x":[1', '{"n":1}],"end":true} junk', '],"docs":[{"n":1}', '{"n":1},"x":2', '{"o":{"s":\'a\'}}']
     cases = dict.fromkeys(broken, (False, False, None, None)) | {
         ' {"n": 1, "o": {"s": "\\u00e9"}, "x": []}\n': (True, True, 1, "é"),
         '{"N": 1, "o": null}': (True, True, None, None),
@@ -90,6 +91,10 @@ def test_json_values_count_only_in_a_whole_object_and_with_the_right_type(spark)
         '{"n": 1, "o": {"s": false}}': (True, False, 1, None),
         '{"n": 1, "o": {"s": -7e3}}': (True, False, 1, None),
         '{"o": [{"s": "a"}], "n": 1}': (True, False, 1, None),
+        '{"x": [[{"y": "}]"}]], "n": 1}': (True, True, 1, None),
+        '{"k": 1, "k": 2, "o": {"s": true}}': (True, False, None, None),
+        '{"k": 1, "k": 2, "o": {"s": "true"}}': (True, True, None, "true"),
+        '{"o": {"s": {"k": 1, "k": 2}}}': (True, False, None, None),
     }
     fields = {"n": JsonField("n", "bigint"), "s": JsonField("o.s", "string")}
     parsed = with_json_fields(spark.createDataFrame([(text,) for text in cases], "text string"), "text", fields)
@@ -100,8 +105,14 @@ def test_json_with_random_damage_is_read_like_pythons_own_parser_reads_it(spark)
     draw = Random(7)
 
     def damaged() -> str:
-        # Made up for the test: up to three characters of a sound document are inserted, replaced or removed.
+        # Made up for the test: a sound document, some with repeated keys or a wrong type, gets runs of JSON tokens
+        # on either side, or has up to three characters inserted, replaced or removed.
         text = '{"x": [1.5, {"n": "a"}], "n": -120, "o": {"y": true, "s": "10"}, "z": null}'
+        text = text.replace('"z"', draw.choice(['"z"', '"x"'])).replace('"10"', draw.choice(['"10"', '"10"', "10"]))
+        if draw.random() < 1 / 3:
+            tokens = [*"{}[],1", '"x":', '],"x":[', '],"docs":[', '],"end":true}', ',"end":true}']
+            before, after = ("".join(draw.choices(tokens, k=draw.randrange(most))) for most in (2, 4))
+            return before + text + after
         for _ in range(draw.randint(1, 3)):
             place = draw.randrange(len(text) + 1)
             text = text[:place] + draw.choice(["", *'{}[]",:\\ \n-.01en']) + text[place + draw.randrange(2) :]
@@ -117,7 +128,7 @@ def test_json_with_random_damage_is_read_like_pythons_own_parser_reads_it(spark)
         return True, number if type(number) is int else None, word if isinstance(word, str) else None
 
     # JSON leaves open whether the first or the last of repeated keys counts.
-    expected = {text: (read(text, 1), read(text, -1)) for text in (damaged() for _ in range(20_000))}
+    expected = {text: (read(text, 1), read(text, -1)) for text in (damaged() for _ in range(30_000))}
     fields = {"n": JsonField("n", "bigint"), "s": JsonField("o.s", "string")}
     parsed = with_json_fields(spark.createDataFrame([(text,) for text in expected], "text string"), "text", fields)
     assert [row for row in parsed.collect() if (row.well_formed, row.n, row.s) not in expected[row.text]] == []
