@@ -50,9 +50,8 @@ def late_records_missed(spark: SparkSession, source_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     records = warehouse.read("raw_activities").where("id IS NOT NULL")
     passed = _passed_by_mark(warehouse, records)
-    known = warehouse.read("activities").select("id").union(warehouse.read("staged_activities").select("id"))
     return (
-        without_stored(passed, known, skewed_like=records)
+        without_stored(passed, _staged_or_stored(warehouse), skewed_like=records)
         .groupBy("athlete_id", "id")
         .agg(
             F.min("start_date").alias("start_date"),
@@ -65,13 +64,13 @@ def late_records_missed(spark: SparkSession, source_dir: str, warehouse_dir: str
 def lookback_window_tradeoff(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For lookbacks from an hour to a year, the rows an extract would read again and the ids it would recover.
 
-    An id is recoverable if it is not stored and has a complete record that starts at or before the mark.
+    An id is recoverable if it is neither staged nor stored, and a complete record of it starts by the mark.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     passed = _passed_by_mark(warehouse, warehouse.read("raw_activities"))
     passed = passed.withColumn("hours", seconds_between("start_date", "mark") / 3600)
     nearest = passed.where(is_complete()).groupBy("id").agg(F.min("hours").alias("hours"))
-    recoverable = nearest.join(stored_ids(warehouse.read("activities"), passed), "id", "left_anti")
+    recoverable = nearest.join(stored_ids(_staged_or_stored(warehouse), passed), "id", "left_anti")
 
     ages = passed.selectExpr("hours", "false AS is_id").union(recoverable.selectExpr("hours", "true"))
     windows = ", ".join(
@@ -119,6 +118,10 @@ def source_table_reconciliation(spark: SparkSession, source_dir: str, warehouse_
     )
 
 
+def _staged_or_stored(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read("activities").select("id").union(warehouse.read("staged_activities").select("id"))
+
+
 def _passed_by_mark(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     marks = readable_marks(warehouse.read("sync_states"))
     return lookup_join(records, marks, ["athlete_id"]).where("start_date <= mark")

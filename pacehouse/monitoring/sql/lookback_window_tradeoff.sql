@@ -1,5 +1,8 @@
 WITH windows AS (SELECT unnest([1, 24, 168, 720, 2160, 8760]) AS lookback_hours), passed AS (
-    SELECT *, missing_fields IS NULL AND id NOT IN (SELECT id FROM activities) AS is_recoverable
+    SELECT
+        *,
+        missing_fields IS NULL AND id NOT IN (SELECT id FROM activities UNION SELECT id FROM staged_activities)
+            AS is_recoverable
     FROM {{flat_records}} JOIN {{readable_marks}} USING (athlete_id)
     WHERE start_datetime <= mark
 )
