@@ -3,7 +3,11 @@
 That number is the size of the union of the member's meetings. Listing who met whom would be quadratic in the
 size of a meeting. Instead, members are numbered so that those who share their largest meetings are adjacent.
 A meeting then becomes a few ranges of numbers: one for the largest, at most two for the next, and one for a
-group that always meets together. What is left is to measure the union of each member's ranges.
+group that always meets together. Where many large meetings overlap, their ranges are short, and those within one
+chunk of 1,024 numbers are packed into a bitmap. What is left is to measure the union of each member's pieces.
+
+A meeting has at most one piece per chunk. So in the worst case, many huge meetings of unrelated members, the work
+still grows with the square of their size, but is a thousandth of listing the pairs.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,17 +20,46 @@ from pacehouse.scratch import materialize
 # How many of a member's meetings decide their number. This affects the number of ranges, not the result.
 _SORT_DEPTH = 8
 
+_WORDS = tuple(f"word_{number}" for number in range(16))
+_CHUNK = 64 * len(_WORDS)
+
 
 def count_contacts(attendance: DataFrame) -> DataFrame:
     """``member`` and ``contacts``, from distinct rows of ``member`` and ``meeting``."""
-    reached = lookup_join(attendance, meeting_ranges(attendance), ["meeting"]).select("member", "first", "last")
-    line = Timeline.of(reached, ["member"], "first", skewed_like=attendance)
+    absent = " + ".join(f"bit_count(~bit_or({word}))" for word in _WORDS)
+    united = pieces_met(attendance).groupBy("member", "first", "last").agg(F.expr(f"{absent} AS absent"))
+    # A run of full chunks comes before a bitmap of its first chunk, which then adds nothing.
+    line = Timeline.of(united, ["member"], "first", "absent", skewed_like=attendance)
     not_yet_counted = "greatest(last - greatest(counted_up_to, first - 1), 0)"
     return (
         line.running("counted_up_to", MAX, F.col("last"), inclusive=False)
         .rows.groupBy("member")
-        .agg(F.expr(f"sum({not_yet_counted}) - 1 AS contacts"))
+        .agg(F.expr(f"sum({not_yet_counted} * ({_CHUNK} - absent)) - 1 AS contacts"))
+    )
+
+
+def pieces_met(attendance: DataFrame) -> DataFrame:
+    """Each ``member`` with the pieces of their meetings: the chunks ``first`` to ``last``, and the bitmap of each."""
+    head, tail = f"first div {_CHUNK}", f"last div {_CHUNK}"
+    parts = f"stack(3, {head}, {head}, {head} + 1, {tail} - 1, {tail}, {tail}) AS (first_chunk, last_chunk)"
+
+    def bits_below(number: str, word: int) -> str:
+        count = f"least(greatest({number} - first_chunk * {_CHUNK} - {64 * word}, 0), 64)"
+        return f"if({count} = 64, -1L, ~shiftleft(-1L, int({count})))"
+
+    words = [
+        F.expr(f"bit_or({bits_below('last + 1', word)} ^ {bits_below('first', word)}) AS {name}")
+        for word, name in enumerate(_WORDS)
+    ]
+    pieces = (
+        meeting_ranges(attendance)
+        .selectExpr("*", parts)
+        .where("first_chunk <= last_chunk")
+        .groupBy("meeting", "first_chunk", "last_chunk")
+        .agg(*words)
+        .withColumnsRenamed({"first_chunk": "first", "last_chunk": "last"})
     )
+    return lookup_join(attendance, pieces, ["meeting"]).drop("meeting")
 
 
 def meeting_ranges(attendance: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse import settings
+from pacehouse.operators.pruning import near
 from pacehouse.operators.skew import lookup_join
 from pacehouse.scratch import materialize
 from pacehouse.sizes import input_bytes, is_small
@@ -30,16 +31,14 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """At least those rows of ``stored`` whose id occurs in ``batch``.
 
-    For a small increment to a large table, the batch's ids are counted and broadcast, so the table is scanned
-    but never shuffled. Otherwise the narrowing is left to the shuffled join that follows.
+    For a small increment to a large table, only the parts near the batch's ids are scanned. Those ids are counted
+    and broadcast, so the table is never shuffled. Otherwise the narrowing is left to the shuffled join that follows.
     """
     if is_small(stored) or input_bytes(batch) * _INCREMENT_RATIO > input_bytes(stored):
         return stored
     wanted = materialize(batch.select("id").distinct())
-    count, least, greatest = wanted.selectExpr("count(*)", "min(id)", "max(id)").first()
-    # Ids grow with time, so their range lets the scan skip most of the table's files.
-    in_range = stored.where(F.col("id").between(least, greatest))
-    if count > settings.BROADCAST_IDS.get(batch.sparkSession):
+    in_range = near(stored, wanted, "id")
+    if wanted.count() > settings.BROADCAST_IDS.get(batch.sparkSession):
         return in_range
     return in_range.join(F.broadcast(wanted), "id", "left_semi")
 

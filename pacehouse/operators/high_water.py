@@ -1,12 +1,13 @@
 """Following each athlete's high-water mark through a sequence of fetched batches.
 
 A record moves the mark to its end if both its start and its end lie beyond the mark; the earlier of the two
-is the record's *gate*. Each step thus depends on the one before, which no window function can express. The
-steps are replayed by a scan over sorted partitions that keeps nothing but the current mark.
+is the record's *gate*. Each step thus depends on the one before, which no window function can express. But the
+mark never lies before an earlier gate, so the step that moves it next is simply the first with a later gate.
+Pointer doubling follows these links, for all steps at once.
 
 A hot athlete's steps are cut into blocks, which are replayed side by side. For that, each block is first
-condensed into *shortcuts*: steps that take any mark straight to where the whole block would take it.
-Replaying the shortcuts gives the mark with which each block begins.
+condensed into *shortcuts*: steps that take any mark straight to where the whole block would take it. The same
+doubling, now as joins over the shortcuts, gives the mark with which each block begins.
 """
 
 import sys
@@ -18,7 +19,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.operators.timeline import BLOCK, UNSPLIT, cut_into_blocks
+from pacehouse.operators.skew import lookup_join
+from pacehouse.operators.timeline import BLOCK, UNSPLIT, cut_into_blocks, least_ahead
+from pacehouse.scratch import materialize
 
 # Ship this module's functions with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # In epoch microseconds, a gate that no mark lies before.
 _NEVER = -(2**62)
 
-_STEP = f"athlete_id bigint, {BLOCK} int, batch bigint, turn bigint, gate bigint, target bigint, mark bigint"
 _STEP_COLUMNS = ("athlete_id", BLOCK, "batch", "turn", "gate", "target", "mark")
 
 
@@ -57,13 +59,33 @@ def marks_before_batches(records: DataFrame) -> DataFrame:
 
 
 def _replay_blocks(steps: DataFrame) -> DataFrame:
-    shortcuts = steps.select(*_STEP_COLUMNS).groupBy("athlete_id", BLOCK).applyInPandas(_shortcuts, _STEP)
-    entry_marks = _replay(shortcuts).select("athlete_id", F.col("batch").cast("int").alias(BLOCK), "mark")
-    marks = _replay(steps.drop("mark").join(entry_marks, ["athlete_id", BLOCK]))
+    marks = _replay(steps.drop("mark").join(_entry_marks(steps), ["athlete_id", BLOCK]))
     # A batch may span several blocks. Marks only rise, so the least is the one before all of its steps.
     return marks.groupBy("athlete_id", "batch").agg(F.min("mark").alias("mark"))
 
 
+def _entry_marks(steps: DataFrame) -> DataFrame:
+    """The ``mark`` with which each block of each athlete begins."""
+    layout, at_mark = f"athlete_id bigint, {BLOCK} int, gate bigint, target bigint", ["athlete_id", "mark"]
+    shortcuts = materialize(steps.groupBy("athlete_id", BLOCK).applyInPandas(_shortcuts, layout))
+    reached = materialize(steps.select(*at_mark).distinct())
+    marks = reached.union(shortcuts.select("athlete_id", "target")).distinct().withColumn("gate", F.col("mark") + 1)
+    taken = shortcuts.selectExpr("athlete_id", "gate", f"struct({BLOCK}, gate, target) AS move")
+    moves = materialize(least_ahead(marks, taken, ["athlete_id"], "gate", "move", skewed_like=shortcuts))
+
+    jumps = moves.where("move IS NOT NULL").select(*at_mark, "move.target")
+    while not jumps.isEmpty():
+        reached = materialize(reached.union(reached.join(jumps, at_mark).drop("mark")))
+        landed = jumps.selectExpr("athlete_id", "target AS mark", "mark AS origin")
+        jumps = materialize(lookup_join(landed, jumps, at_mark).selectExpr("athlete_id", "origin AS mark", "target"))
+
+    # A mark holds up to the block that moves it, and the last one for good.
+    held = reached.join(moves, at_mark).selectExpr(*at_mark, f"coalesce(move.{BLOCK}, {2**31 - 1}) AS until")
+    blocks = shortcuts.selectExpr("athlete_id", f"{BLOCK} AS until").distinct()
+    entries = least_ahead(blocks, held, ["athlete_id"], "until", "mark", skewed_like=reached)
+    return entries.withColumnRenamed("until", BLOCK)
+
+
 def _shortcuts(block: pd.DataFrame) -> pd.DataFrame:
     steps = block.sort_values(["batch", "turn"])
     # After any step the mark is at or beyond its gate, so only gates later than all before them matter.
@@ -75,7 +97,7 @@ def _shortcuts(block: pd.DataFrame) -> pd.DataFrame:
     while not np.array_equal(last, last[last]):
         last = last[last]
     exits = targets[last]
-    shortcuts = steps.assign(batch=steps[BLOCK], turn=gates, target=exits).assign(**{BLOCK: UNSPLIT})
+    shortcuts = steps[["athlete_id", BLOCK, "gate"]].assign(target=exits)
     return shortcuts[np.append(exits[:-1] != exits[1:], True)]
 
 
@@ -85,15 +107,33 @@ def _replay(steps: DataFrame) -> DataFrame:
 
 
 def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current_block = current_batch = mark = None
+    """Replay a sorted partition frame by frame. Each frame begins with a copy of the last step before it."""
+    carried = []
     for frame in frames:
-        batch_marks = []
-        for athlete, block, batch, _, gate, target, entry_mark in frame.to_numpy(np.int64).tolist():
-            if (athlete, block) != current_block:
-                current_block, current_batch, mark = (athlete, block), None, entry_mark
-            if batch != current_batch:
-                current_batch = batch
-                batch_marks.append((athlete, batch, mark))
-            if gate > mark:
-                mark = target
-        yield pd.DataFrame(batch_marks, columns=["athlete_id", "batch", "mark"], dtype=np.int64)
+        steps = pd.concat([*carried, frame], ignore_index=True)
+        changes = np.diff(steps[["athlete_id", BLOCK, "batch"]].to_numpy(), axis=0) != 0
+        opens_block, opens_batch = (np.append(True, changes[:, :keys].any(axis=1)) for keys in (2, 3))
+        steps["mark"] = _marks_before(*(steps[name].to_numpy() for name in ("gate", "target", "mark")), opens_block)
+        yield steps.loc[opens_batch, ["athlete_id", "batch", "mark"]][len(carried) :]
+        carried = [steps[-1:]]
+
+
+def _marks_before(gates: np.ndarray, targets: np.ndarray, marks: np.ndarray, opens_block: np.ndarray) -> np.ndarray:
+    # Instants become ranks, and every block gets a range of its own above the last, so one search serves them all.
+    instants, ranks = np.unique(np.concatenate([gates, targets, marks]), return_inverse=True)
+    gates, targets, marks = ranks.reshape(3, -1) + np.cumsum(opens_block) * len(instants)
+    latest_gates = np.maximum.accumulate(gates)
+    block_ends = np.append(np.flatnonzero(opens_block), len(gates))[np.cumsum(opens_block)]
+
+    def next_move(after: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(latest_gates, after, side="right")
+        return np.where(found < block_ends, found, len(gates))
+
+    moves = np.zeros(len(gates) + 1, bool)
+    moves[-1] = moves[next_move(marks)[opens_block]] = True
+    jumps = np.append(next_move(targets), len(gates))
+    while not moves[jumps[moves]].all():
+        moves[jumps[moves]] = True
+        jumps = jumps[jumps]
+    moved_to = np.roll(np.where(moves[:-1], targets, 0), 1)
+    return instants[np.maximum.accumulate(np.where(opens_block, marks, moved_to)) % len(instants)]

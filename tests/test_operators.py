@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from pacehouse import settings
 from pacehouse.operators.components import connected_components
-from pacehouse.operators.contacts import count_contacts, meeting_ranges
+from pacehouse.operators.contacts import count_contacts, meeting_ranges, pieces_met
 from pacehouse.operators.dedup import without_stored
 from pacehouse.operators.flatten import require_complete
 from pacehouse.operators.high_water import marks_before_batches
 from pacehouse.operators.near_duplicates import recording_links
+from pacehouse.operators.pruning import LEAST_VALUES, near
 from pacehouse.operators.skew import lookup_join
 from pacehouse.operators.timeline import BLOCK, MIN, SUM, Timeline, cut_into_blocks
 from pacehouse.scratch import materialize
@@ -61,7 +62,8 @@ def test_a_timeline_in_blocks_equals_a_scan_in_order(spark, as_if_large):
     ]
 
 
-def test_marks_replayed_in_blocks_equal_a_loop_over_batches(spark, as_if_large):
+@pytest.mark.parametrize("frame_rows", [7, 10_000])
+def test_marks_replayed_in_blocks_equal_a_loop_over_batches(spark, as_if_large, frame_rows):
     draw = Random(2)
     records = []
     for _ in range(2000):
@@ -82,8 +84,10 @@ def test_marks_replayed_in_blocks_equal_a_loop_over_batches(spark, as_if_large):
         "timestamp_seconds(end) AS end_datetime",
         "timestamp_seconds(100) AS mark",
     )
-    marks = marks_before_batches(table)
-    assert values(marks.selectExpr("athlete_id", "unix_seconds(fetched_at)", "unix_seconds(mark_before)")) == expected
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": frame_rows}):
+        marks = marks_before_batches(table)
+        found = values(marks.selectExpr("athlete_id", "unix_seconds(fetched_at)", "unix_seconds(mark_before)"))
+    assert found == expected
 
 
 def test_components_span_a_long_chain_and_a_star(spark):
@@ -114,6 +118,30 @@ def test_huge_overlapping_meetings_become_a_few_ranges(spark):
     assert meeting_ranges(attendance.where("member % meeting = 0")).count() <= 1 + 2 + 4
 
 
+def test_many_large_meetings_are_counted_exactly_from_few_joined_rows(spark):
+    draw = Random(5)
+    meetings = [set(draw.sample(range(4000), draw.choice([400, 2500]))) for _ in range(30)] + [set(range(3990, 9000))]
+    rows = [(member, meeting) for meeting, members in enumerate(meetings) for member in members]
+    attendance = materialize(spark.createDataFrame(rows, "member int, meeting int"))
+    bitsets, met = [sum(1 << member for member in members) for members in meetings], {}
+    for member, meeting in rows:
+        met[member] = met.get(member, 0) | bitsets[meeting]
+    assert values(count_contacts(attendance)) == sorted((member, bits.bit_count() - 1) for member, bits in met.items())
+    assert pieces_met(attendance).count() < 300_000
+
+
+@pytest.mark.parametrize("key", ["id", "lpad(id, 6, '0')", "date_from_unix_date(int(id))"])
+@pytest.mark.parametrize("recent", [0, 40, LEAST_VALUES + 40])
+def test_a_scan_is_narrowed_to_the_ranges_of_a_batch_with_stragglers(spark, as_if_large, key, recent):
+    def keys(condition):
+        return spark.range(100_000).where(condition).selectExpr(f"if(id = 0, NULL, {key}) AS key")
+
+    batch = keys(f"id IN (0, 17, 50000) OR id BETWEEN 90000 AND {90000 + recent}")
+    narrowed = near(materialize(keys("true")), batch, "key")
+    assert set(values(batch)) <= set(values(narrowed)) and narrowed.count() <= 2 * batch.count()
+    assert "PushedFilters: [Or(" in plan_of(narrowed)
+
+
 def test_recordings_that_all_match_get_a_linear_number_of_links(spark):
     recordings = spark.range(5000).selectExpr(
         "id", "1L AS athlete_id", "timestamp_millis(30000 + 10 * id) AS start_datetime", "5000 + id / 50 AS distance"
