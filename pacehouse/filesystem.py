@@ -9,7 +9,8 @@ class Location:
     """A path on whichever file system its scheme names (local, HDFS or an object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -24,15 +25,21 @@ class Location:
         """Names of the folder's entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # Fetched as one string, since every call into the JVM is slow.
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
-    def create(self, text: str = "") -> None:
-        """Write a new small file. Fails if the file exists."""
-        stream = self._fs.create(self._path, False)
+    def create(self, text: str) -> None:
+        """Write a new small file, which appears whole or not at all. Fails if the file exists."""
+        draft = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self._path.getParent(), f".{uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self.uri)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -22,6 +22,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The instant a whole number of seconds after 1970; null if no timestamp can hold it."""
+    return F.timestamp_micros(F.try_multiply(seconds, F.lit(MICROS_PER_SECOND)))
+
+
 def add_seconds(instant: Column | str, seconds: Column) -> Column:
     """The instant a whole number of seconds later; null if either is null or the sum overflows."""
     micros = F.try_multiply(seconds.cast("bigint"), F.lit(MICROS_PER_SECOND))

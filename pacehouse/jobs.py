@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from pacehouse.analytics import community, places, recordings, sketches, training
 from pacehouse.models import anomalies, athletes, duration, forecast, sport
-from pacehouse.monitoring import delivery, quality, source_gaps
-from pacehouse.plans import elt, erasure, extract, ingest, load, maintenance, transform
-from pacehouse.streaming import extracting, loading, triggers, webhooks
+from pacehouse.monitoring import delivery, quality, restatements, source_gaps
+from pacehouse.plans import deletion, elt, erasure, extract, ingest, load, maintenance, transform
+from pacehouse.streaming import chain, extracting, loading, triggers, webhooks
 
 _MODULES = (
-    *(transform, ingest, extract, load, elt, maintenance, erasure),
-    *(webhooks, extracting, loading, triggers),
-    *(quality, source_gaps, delivery),
+    *(transform, ingest, extract, load, elt, maintenance, deletion, erasure),
+    *(webhooks, extracting, loading, triggers, chain),
+    *(quality, source_gaps, delivery, restatements),
     *(training, community, places, recordings, sketches),
     *(athletes, anomalies, duration, forecast, sport),
 )

@@ -15,14 +15,14 @@ def adopt_accounts(warehouse: Warehouse, folder: str) -> None:
     join ``raw_activities``, and malformed lines go to ``unadopted_lines``. A ``state.json`` becomes the
     athlete's sync state unless they have one, and does so last, when the rows behind its mark are safe.
     """
-    spark = warehouse.spark
-    load_legacy_files(warehouse, read_parquet_files(spark, folder))
+    spark, allowed = warehouse.spark, warehouse.without_barred
+    load_legacy_files(warehouse, allowed(read_parquet_files(spark, folder)))
 
-    lines = materialize(parse_lines(read_line_files(spark, folder)))
+    lines = materialize(parse_lines(allowed(read_line_files(spark, folder))))
     malformed = lines.where("status = 'malformed'").select("athlete_id", "file_name", "line")
     warehouse.table("unadopted_lines").replace(malformed)
     source = warehouse.table("raw_activities", may_be_new=True)
     source.append(lines.where("status != 'malformed'").select(*source.schema.names).exceptAll(source.read()))
 
     states = warehouse.keyed_table("sync_states")
-    states.upsert(read_state_files(spark, folder).join(states.read(), "athlete_id", "left_anti"))
+    states.upsert(allowed(read_state_files(spark, folder)).join(states.read(), "athlete_id", "left_anti"))

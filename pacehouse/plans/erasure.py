@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.operators.skew import lookup_join
-from pacehouse.schemas import INPUTS
+from pacehouse.schemas import INPUTS, STAGED_WITH_VERSION
 from pacehouse.scratch import materialize
 from pacehouse.sources.tables import Table
 from pacehouse.sources.warehouse import Warehouse
@@ -16,34 +16,50 @@ from pacehouse.sources.webhooks import revocations
 
 ATHLETE_TABLES = tuple(name for name, schema in INPUTS.items() if "athlete_id" in schema.names)
 
+# These tables say whom to keep out and prove that it was done, so they must go on naming the athletes.
+_RECORDS_OF_ERASURE = ("revoked_athletes", "erasure_log")
+
 
 def athlete_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rewrite every input table without the athletes who revoked access, and report the rows removed.
+    """Erase the athletes who revoked access from every table that names them, and report the input rows removed.
 
-    The report is written first, because the erasure also removes the revoking messages: a rerun after a stop
-    learns from it whom to erase. Counts are kept per table version, so no row is counted twice.
+    The athletes are barred first, which outlasts their revoking messages and keeps later loads and streams from
+    bringing them back. The report comes next. Its counts are kept per table version, so a rerun after a stop
+    counts no row twice. Then each input, copy, quarantine and mart that holds one of their rows is rewritten.
 
-    The old files are no longer read, but they are not deleted; ``Table.superseded`` lists them. Marts lose
-    the athletes at their next rebuild. Quarantines and the tables and checkpoints of streams are not touched.
+    The old files are no longer read, but they are not deleted; ``Table.superseded`` lists them. Totals over all
+    athletes change at their next rebuild. The state in a stream's checkpoint is not touched.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    tables = {name: warehouse.table(name) for name in warehouse.table_names() if name in ATHLETE_TABLES}
+    revoked = warehouse.bar("revoked_athletes", revocations(warehouse.read("webhook_events")))
+    tables = _tables_with_athletes(warehouse)
+    counts = materialize(_rows_to_remove(tables, revoked))
     log = warehouse.keyed_table("erasure_log")
-    known = revocations(warehouse.read("webhook_events")).union(log.read().select("athlete_id", "revoked_at"))
-    revoked = materialize(known.groupBy("athlete_id").agg(F.min("revoked_at").alias("revoked_at")))
-    log.upsert(_rows_to_remove(tables, revoked))
+    log.upsert(counts)
 
     def rewrite(table: Table) -> None:
-        remaining = lookup_join(table.read(), revoked.select("athlete_id"), ["athlete_id"], "left_anti")
-        table.replace(remaining.select(*table.schema.names))
+        rows = table.read()
+        remaining = lookup_join(rows, revoked.select("athlete_id"), ["athlete_id"], "left_anti").select(*rows.columns)
+        # Staged rows remember when they were staged, or a load would take the whole rewrite for new work.
+        table.replace(remaining.fillna({"staged_in": 0}) if "staged_in" in rows.columns else remaining)
 
+    affected = [tables[name] for name, in counts.where("rows_removed > 0").select("table_name").distinct().collect()]
     # Side by side, the small tables do not leave the cluster idle.
     with ThreadPoolExecutor(len(tables)) as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(rewrite), table) for table in tables.values()]:
+        for done in [pool.submit(inheritable_thread_target(spark)(rewrite), table) for table in affected]:
             done.result()
 
     totals = [F.sum("rows_removed").alias("rows_removed"), F.min("revoked_at").alias("revoked_at")]
-    return log.read().groupBy("athlete_id", "table_name").agg(*totals)
+    return log.read().where(F.col("table_name").isin(*ATHLETE_TABLES)).groupBy("athlete_id", "table_name").agg(*totals)
+
+
+def _tables_with_athletes(warehouse: Warehouse) -> dict[str, Table]:
+    tables = {
+        name: warehouse.table(name, STAGED_WITH_VERSION if name == "staged_activities" else None)
+        for name in warehouse.table_names()
+        if name not in _RECORDS_OF_ERASURE
+    }
+    return {name: table for name, table in tables.items() if "athlete_id" in table.read().columns}
 
 
 def _rows_to_remove(tables: dict[str, Table], revoked: DataFrame) -> DataFrame:

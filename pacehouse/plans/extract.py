@@ -1,20 +1,25 @@
 """Extract: stage each athlete's source records that start after their high-water mark."""
 
 import logging
+from functools import reduce
+from itertools import groupby
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.errors import stage
-from pacehouse.functions.calendar import add_seconds, file_stamp, iso_text, whole_second
+from pacehouse.functions.calendar import SECONDS_PER_DAY, add_seconds, file_stamp, iso_text, whole_second
 from pacehouse.operators.dedup import already_stored, flag_matches, stored_ids, with_ids_of
 from pacehouse.operators.flatten import flatten, is_complete, latest_versions
+from pacehouse.operators.pruning import LEAST_VALUES
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.ingest import quarantine_incomplete
 from pacehouse.schemas import ACTIVITY_COLUMNS
 from pacehouse.scratch import materialize, measured
 from pacehouse.sizes import is_small
+from pacehouse.sources.file_notices import notices_for
 from pacehouse.sources.sync_state import readable_marks, save_marks
 from pacehouse.sources.tables import Appended, Table, Tag
 from pacehouse.sources.warehouse import Warehouse
@@ -93,12 +98,13 @@ def extract(
     stored: DataFrame | None = None,
     writer: str = "extract",
     forward_only: bool = False,
+    announce: bool = False,
 ) -> ExtractRun:
     """One extract for the given ``athletes`` (by default all), against the ids in ``stored``.
 
     An athlete's batch is all or nothing: it stages its new rows only if every record is complete and a new
     row has an end, which becomes the mark. Other athletes are unaffected. With ``forward_only`` a faulty end
-    before the old mark does not move the mark back.
+    before the old mark does not move the mark back. With ``announce`` each file gets a notice, for a load to act on.
 
     Marks are saved after the rows. The staging write is tagged with the version of the marks it started
     from, so a rerun after a stop between the two replaces that write instead of adding to it.
@@ -120,6 +126,8 @@ def extract(
     files = outcomes.where("outcome = 'staged'").selectExpr("athlete_id", "last_end", "last_end AS named_after")
     staged = stage_rows(staging, batches.where("is_new"), files, tag)
     if staged.row_count:
+        if announce:
+            announce_files(warehouse, staged.rows, tag)
         _advance_marks(warehouse, files, forward_only)
     return ExtractRun(marks, staged.rows, outcomes)
 
@@ -129,9 +137,7 @@ def fetch_after(records: DataFrame, marks: DataFrame, lookback_hours: int = 0) -
     bounds = marks.withColumn("_after", add_seconds("mark", F.lit(-3600 * lookback_hours)))
     if not is_small(records):
         bounds = materialize(bounds)
-        # Unlike the join condition, the earliest bound reaches the Parquet scan and lets it skip older data.
-        earliest = bounds.selectExpr("unix_micros(min(_after))").first()[0]
-        records = records.where(F.col("start_date") > F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        records = records.where(_may_be_wanted(bounds))
     return lookup_join(records, bounds, ["athlete_id"]).where("start_date > _after").drop("_after")
 
 
@@ -150,9 +156,33 @@ def stage_rows(staging: Table, rows: DataFrame, files: DataFrame, tag: Tag, *ext
     """
     file_name = F.concat("athlete_id", F.lit("/activity_"), file_stamp("named_after"), F.lit(".parquet"))
     named = lookup_join(rows, files.select("athlete_id", file_name.alias("file_name")), ["athlete_id"])
-    staged = staging.append(named.select(*ACTIVITY_COLUMNS, "file_name", *extra), tag, redo=True)
+    version = F.expr(f"{staging.version + 1}L AS staged_in")
+    staged = staging.append(named.select(*ACTIVITY_COLUMNS, "file_name", *extra, version), tag, redo=True)
     log.info("Staged %d rows", staged.row_count)
-    return staged
+    return Appended(staged.rows.drop("staged_in"), staged.row_count)
+
+
+def announce_files(warehouse: Warehouse, staged: DataFrame, tag: Tag) -> None:
+    """Log a notice in ``file_events`` for each file among the rows that were just ``staged``."""
+    warehouse.table("file_events").append(notices_for(staged, warehouse.path("staged_activities")), tag, redo=True)
+
+
+def _may_be_wanted(bounds: DataFrame) -> Column:
+    """A filter that, unlike the join condition, reaches the Parquet scan and lets it skip older records.
+
+    One dormant athlete would drag a single bound back by years. So the athletes with the earliest bounds are named,
+    in groups of about the same age, and only the others share a bound.
+    """
+    earliest = bounds.selectExpr("unix_seconds(_after) AS second", "athlete_id").orderBy("second").take(LEAST_VALUES)
+
+    def later_than(second: int) -> Column:
+        return F.col("start_date") > F.timestamp_seconds(F.lit(second))
+
+    tests = [later_than(earliest[-1].second) if earliest else F.lit(False)]
+    for _, group in groupby(earliest, lambda row: ((earliest[-1].second - row.second) // SECONDS_PER_DAY).bit_length()):
+        seconds, athletes = zip(*group)
+        tests.append(later_than(seconds[0]) & F.expr(f"athlete_id IN ({', '.join(f'{n}L' for n in athletes)})"))
+    return reduce(or_, tests)
 
 
 def _flag_staged(rows: DataFrame, staging: Table, tag: Tag, fetched: DataFrame) -> DataFrame:

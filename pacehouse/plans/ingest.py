@@ -46,7 +46,7 @@ def landed_json_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str
 def webhook_event_parse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one typed event per webhook message, and quarantine malformed payloads byte for byte."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    calls = parse_calls(warehouse.read("webhook_events").distinct()).drop("authorized")
+    calls = parse_calls(warehouse.read("webhook_events").distinct()).drop("authorized", "event_seconds")
     events = materialize(calls.withColumn("payload", F.expr("if(well_formed, NULL, payload)")))
     malformed = events.where("NOT well_formed").select(*INPUTS["webhook_events"].names)
     warehouse.table("quarantined_payloads").replace(malformed)

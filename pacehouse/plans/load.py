@@ -15,7 +15,7 @@ from pacehouse.operators.dedup import already_stored, first_arrivals, greatest_p
 from pacehouse.operators.flatten import flatten, is_complete
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.ingest import quarantine_incomplete
-from pacehouse.schemas import ACTIVITY_COLUMNS
+from pacehouse.schemas import ACTIVITY_COLUMNS, STAGED_WITH_VERSION
 from pacehouse.scratch import materialize
 from pacehouse.sources.legacy_parquet import decode_files
 from pacehouse.sources.sync_state import save_marks
@@ -96,7 +96,7 @@ def load_legacy_files(warehouse: Warehouse, files: DataFrame) -> Appended:
     decoded = materialize(decode_files(files))
     reasons = decoded.where("rejection IS NOT NULL").selectExpr("file_id", "rejection AS reason")
     warehouse.table("rejected_files").replace(files.drop("content").join(reasons, "file_id"))
-    accepted = decoded.where("rejection IS NULL").drop("rejection")
+    accepted = warehouse.without_barred(decoded.where("rejection IS NULL").drop("rejection"))
     return append_activities(warehouse, first_arrivals(accepted, warehouse.read("activities"), "file_id"))
 
 
@@ -106,14 +106,15 @@ def load_pending(warehouse: Warehouse, writer: str, stored: DataFrame | None = N
 
     Ids are checked again, against ``stored`` or by default the whole activity table.
     """
-    staging, activities = warehouse.table("staged_activities"), warehouse.table("activities")
-    pending = staging.live_commits(after_version=activities.last_step(writer) or 0)
+    staging, activities = warehouse.table("staged_activities", STAGED_WITH_VERSION), warehouse.table("activities")
+    loaded_version = activities.last_step(writer) or 0
+    pending = staging.live_commits(after_version=loaded_version)
     if not pending:
         return 0
-    staged, tag = staging.read_commits(pending), Tag(writer, pending[-1].version)
+    staged, tag = warehouse.without_barred(staging.read_commits(pending)), Tag(writer, pending[-1].version)
     if pending[0].kind == FULL:
-        # A rewrite has merged the extracts' files with all others, so files may overlap.
-        return load_files(warehouse, staged, tag).row_count
+        # A rewrite has merged the extracts' files with all others, so files may overlap or be loaded already.
+        return load_files(warehouse, staged.where(f"staged_in IS NULL OR staged_in > {loaded_version}"), tag).row_count
     known = already_stored(activities.read() if stored is None else stored, staged)
     new = lookup_join(staged, known, ["id"], "left_anti")
     return append_activities(warehouse, new.select(*ACTIVITY_COLUMNS), tag).row_count

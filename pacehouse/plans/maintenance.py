@@ -11,11 +11,10 @@ from pacehouse.operators.dedup import greatest_per_key
 from pacehouse.operators.flatten import is_complete, latest_versions
 from pacehouse.operators.skew import cluster_by, find_hot_keys, in_even_ranges, lookup_join
 from pacehouse.operators.timeline import SUM, Timeline
-from pacehouse.schemas import ACTIVITY, ACTIVITY_COLUMNS, DATE, struct
+from pacehouse.schemas import ACTIVITY_COLUMNS
 from pacehouse.scratch import measured
 from pacehouse.sources.sync_state import marks_of, save_marks
 from pacehouse.sources.warehouse import Warehouse
-from pacehouse.sources.webhooks import activity_calls
 
 # The source fields whose change makes a new version of an activity.
 TRACKED_FIELDS = ("distance", "elapsed_time", "total_elevation_gain", "name", "sport_type")
@@ -56,30 +55,16 @@ def activity_table_dedupe(spark: SparkSession, source_dir: str, warehouse_dir: s
     return table.replace(best.select(*ACTIVITY_COLUMNS, "copies", "versions"))
 
 
-def webhook_delete_apply(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Remove the activities that athletes have deleted at the source, and return the remaining table.
-
-    A deletion only applies to rows of the athlete whose receiver was called.
-    """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    table = warehouse.table("activities")
-    calls = activity_calls(warehouse.read("webhook_events"), "delete")
-    deleted = measured(calls.selectExpr("object_id AS id", "athlete_id").distinct())
-    remaining = lookup_join(table.read(), deleted, ["id", "athlete_id"], "left_anti")
-    return table.replace(remaining.select(*ACTIVITY_COLUMNS))
-
-
 def activity_table_by_month(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the activity table in one folder per month of start, and return a manifest of the folders."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     rows = warehouse.read("activities").withColumn("month", month_start(utc_date("start_datetime")))
-    by_month = warehouse.table("activities_by_month", struct(ACTIVITY, month=DATE))
     # If a month is too large for one task, its files each cover a span of time, which lets reads skip even more.
     if find_hot_keys(rows, ["month"]):
         rows = in_even_ranges(rows, ["start_datetime", "id"])
     else:
         rows = rows.hint("rebalance", "month")
-    stored = by_month.replace(rows, partition_by=["month"])
+    stored = warehouse.table("activities_by_month").replace(rows)
     return stored.groupBy("month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("distinct_ids"),

@@ -1 +1 @@
-SELECT DISTINCT * EXCLUDE (payload, authorized) FROM {{parsed_calls}}
+SELECT DISTINCT * EXCLUDE (payload, authorized, event_seconds) FROM {{parsed_calls}}

@@ -6,7 +6,7 @@ No input is ever read with an inferred schema.
 from pyspark.sql import types as T
 
 LONG, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
-STRING, BINARY = T.StringType(), T.BinaryType()
+STRING, BINARY, BOOLEAN = T.StringType(), T.BinaryType(), T.BooleanType()
 TIMESTAMP, DATE = T.TimestampType(), T.DateType()
 
 
@@ -85,7 +85,47 @@ SUMMARY = struct(PERIOD_KEY, SUMMARY_MEASURES)
 # The exact sums behind those measures, to which increments can be added.
 SUMMARY_SUMS = struct(decametres=DOUBLE, climb_decimetres=DOUBLE, centiminutes=DOUBLE, runs=LONG)
 
-DECLARED = INPUTS | {"summary_mart": SUMMARY}
+# The files of staged rows also hold the version of the staging table that added them.
+STAGED_WITH_VERSION = struct(INPUTS["staged_activities"], staged_in=LONG)
+
+DECLARED = INPUTS | {
+    "summary_mart": SUMMARY,
+    "activities_by_month": struct(ACTIVITY, month=DATE),
+    "webhook_log": INPUTS["webhook_events"],
+    "extract_triggers": struct(message_id=LONG, athlete_id=LONG),
+    "load_triggers": struct(event_id=LONG, logged_at=TIMESTAMP, job_id=STRING, table_id=STRING),
+    "revoked_athletes": struct(athlete_id=LONG, revoked_at=TIMESTAMP),
+    "deleted_activities": struct(athlete_id=LONG, id=LONG),
+    # A delivery came after its turn if it ranks below the latest one before it.
+    "delivered_files": struct(file_name=STRING, latest_before=STRING, is_late=BOOLEAN),
+    "notice_outcomes": struct(
+        event_id=LONG,
+        name=STRING,
+        status=STRING,
+        rows_read=LONG,
+        rows_appended=LONG,
+        arrived_at=TIMESTAMP,
+        latest_before=TIMESTAMP,
+        is_late=BOOLEAN,
+    ),
+}
+
+# The tables that bar rows from the warehouse, and the columns by which they name them.
+BARS = {"revoked_athletes": ["athlete_id"], "deleted_activities": ["athlete_id", "id"]}
+
+PARTITIONED_BY = {"activities_by_month": "month"}
+
+# Files are sorted by the column in which a micro-batch looks rows up, so that Parquet statistics can skip the rest.
+SORTED_BY = {
+    "activities": "id",
+    "staged_activities": "file_name",
+    "delivered_files": "file_name",
+    "notice_outcomes": "event_id",
+    "calls_and_fetches": "object_id",
+    "athlete_summary_mart": "period",
+    "athlete_weekly_totals": "week",
+    "trigger_bursts": "first_published_at",
+}
 
 # The key columns and the other columns of each table that is updated by key.
 KEYED = {

@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the Spark session so that ``--conf`` can set them. None changes a result."""
+"""Settings, read from the Spark session so that ``--conf`` can set them. All but the last only tune the work."""
 
 from dataclasses import dataclass
 
@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 @dataclass(frozen=True)
 class Setting:
     key: str
-    default: int | float
+    default: int | float | str
 
-    def get(self, spark: SparkSession) -> int | float:
+    def get(self, spark: SparkSession) -> int | float | str:
         return type(self.default)(spark.conf.get(self.key, str(self.default)))
 
 
@@ -34,5 +34,11 @@ COMPACT_AFTER = Setting("spark.pacehouse.table.compactAfter", 32)
 # Source files per micro-batch, for streams whose result is independent of order. 0 takes all that wait.
 FILES_PER_BATCH = Setting("spark.pacehouse.stream.filesPerBatch", 0)
 
+# 1 promises that source files arrive in the order of their rows, so that the limit above can apply to all streams.
+FILES_IN_ORDER = Setting("spark.pacehouse.stream.filesInOrder", 0)
+
 # Seconds between polls of a stream that keeps running. 0 processes what has arrived and returns.
 POLL_SECONDS = Setting("spark.pacehouse.stream.pollSeconds", 0)
+
+# The warehouse's name in the audit log. Loads log their completion under it, and only its events trigger anything.
+AUDIT_SERVICE = Setting("spark.pacehouse.audit.serviceName", "warehouse.example")

@@ -1,13 +1,13 @@
-"""Recognising completed load jobs in the warehouse's audit log."""
+"""Completed load jobs in the warehouse's audit log: recognising them, and writing them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacehouse import settings
 from pacehouse.functions.json_values import JsonField, with_json_fields
 
 # How the audit log announces a completed load: the event's attributes, and the place and name in its body.
 EVENT_TYPE = "google.cloud.audit.log.v1.written"
-SERVICE_NAME = "warehouse.example"
 METHOD_NAME = "jobservice.jobcompleted"
 COMPLETION_PATH = "data.protoPayload.serviceData.jobCompletedEvent"
 LOAD_COMPLETED = "load_job_completed"
@@ -20,12 +20,12 @@ _FIELDS = {
 }
 
 
-def classify_events(events: DataFrame, service_name: str = SERVICE_NAME) -> DataFrame:
+def classify_events(events: DataFrame) -> DataFrame:
     """Each event's id and time, whether it ``is_load``, and if so its ``job_id``, ``table_id`` and ``failed``.
 
     Only the bodies of completed jobs are parsed.
     """
-    bodies = events.withColumn("body", F.when(_is_completed_job(service_name), F.col("body")))
+    bodies = events.withColumn("body", F.when(_is_completed_job(events), F.col("body")))
     return with_json_fields(bodies, "body", _FIELDS).selectExpr(
         "event_id",
         "logged_at",
@@ -36,12 +36,31 @@ def classify_events(events: DataFrame, service_name: str = SERVICE_NAME) -> Data
     )
 
 
-def completed_loads(events: DataFrame, service_name: str = SERVICE_NAME) -> DataFrame:
+def completed_loads(events: DataFrame) -> DataFrame:
     """The events that announce a completed load, failed or not and of any table. Redeliveries stay."""
-    completed_jobs = events.where(_is_completed_job(service_name))
-    return classify_events(completed_jobs, service_name).where("is_load").drop("is_load")
+    completed_jobs = events.where(_is_completed_job(events))
+    return classify_events(completed_jobs).where("is_load").drop("is_load")
 
 
-def _is_completed_job(service_name: str) -> Column:
+def completion_events(loads: DataFrame) -> DataFrame:
+    """An audit event for each load of the file ``name``, on the notice ``event_id``, that had ``rows_appended``.
+
+    The job is named after the file. Event ids are negative, which keeps them apart from those of other writers.
+    """
+    job = F.expr("struct(name AS jobId, 'activities' AS tableId, rows_appended AS outputRows) AS job")
+    body = F.struct(F.lit(LOAD_COMPLETED).alias("eventName"), job)
+    for key in reversed(COMPLETION_PATH.split(".")):
+        body = F.struct(body.alias(key))
+    return loads.select(
+        F.xxhash64("event_id", "name").bitwiseOR(-(2**63)).alias("event_id"),
+        F.current_timestamp().alias("logged_at"),
+        F.lit(EVENT_TYPE).alias("event_type"),
+        F.lit(settings.AUDIT_SERVICE.get(loads.sparkSession)).alias("service_name"),
+        F.lit(METHOD_NAME).alias("method_name"),
+        F.to_json(body).alias("body"),
+    )
+
+
+def _is_completed_job(events: DataFrame) -> Column:
     is_completion = F.expr(f"event_type = '{EVENT_TYPE}' AND method_name = '{METHOD_NAME}'")
-    return is_completion & (F.col("service_name") == service_name)
+    return is_completion & (F.col("service_name") == settings.AUDIT_SERVICE.get(events.sparkSession))

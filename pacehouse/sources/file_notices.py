@@ -1,9 +1,24 @@
 """Notices that a file has arrived in the staging bucket."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def is_valid_notice() -> Column:
     """Whether the notice says where its file is. The file need not exist."""
     return F.col("bucket").isNotNull() & F.col("name").isNotNull()
+
+
+def notices_for(staged: DataFrame, bucket: str) -> DataFrame:
+    """One notice for each file of ``staged`` rows.
+
+    Its id derives from the file's name and ids, so a file that is staged again after a stop is announced by the
+    same event. Ids are negative, which keeps them apart from those of other writers.
+    """
+    files = staged.groupBy("file_name").agg(F.expr("struct(count(*), bit_xor(xxhash64(id))) AS content"))
+    return files.select(
+        F.xxhash64("file_name", "content").bitwiseOR(-(2**63)).alias("event_id"),
+        F.current_timestamp().alias("arrived_at"),
+        F.lit(bucket).alias("bucket"),
+        F.col("file_name").alias("name"),
+    )

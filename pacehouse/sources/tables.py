@@ -1,11 +1,11 @@
 """Parquet tables whose writes are all-or-nothing.
 
 Spark's own append can leave part of a batch behind, and its overwrite deletes the old data before the new
-exists. Here every write goes to a new sub-folder, and counts only once an empty marker of the same name
-appears in ``_commits``. Committed folders are never changed or deleted. A table has one writer at a time.
+exists. Here every write goes to a new sub-folder, and counts only once a marker of the same name
+appears under ``_commits``. Committed folders are never changed or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -17,10 +17,14 @@ from pyspark.sql.types import StructType
 from pacehouse import settings
 from pacehouse.filesystem import Location, NewFolder
 from pacehouse.operators.dedup import greatest_per_key
-from pacehouse.schemas import LONG, struct
+from pacehouse.operators.pruning import near
+from pacehouse.schemas import LONG, PARTITIONED_BY, SORTED_BY, struct
 
 APPEND, FULL = "append", "full"
 
+# Markers lie in folders of this many, so that the latest ones can be listed without all others.
+_MARKERS_PER_FOLDER = 100
+
 
 class Tag(NamedTuple):
     """Names a write, such as a stream and its batch number, so that a rerun can tell it has been done."""
@@ -55,31 +59,35 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, seed: str | None = None):
         self.spark, self.path, self.schema, self.seed = spark, path, schema, seed
+        self.name = path.rpartition("/")[2]
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
-        commits = []
-        for name in Location(self.spark, f"{self.path}/_commits").child_names():
-            version, kind, writer, step, _ = name.split(".")
-            commits.append(Commit(int(version), kind, Tag(writer, int(step)), f"{self.path}/{name}"))
-        return sorted(commits)
+        return sorted(self._newest_first())
 
     def live_commits(self, after_version: int = 0) -> list[Commit]:
         """The commits that make up the table now: none before a full one, and only the last with each tag."""
         live: dict[Tag | str, Commit] = {}
-        for commit in self.history():
+        for commit in self._newest_first():
+            if commit.version <= after_version:
+                break
+            live.setdefault(commit.path if commit.kind == FULL or commit.tag == UNTAGGED else commit.tag, commit)
             if commit.kind == FULL:
-                live.clear()
-            live[commit.path if commit.kind == FULL or commit.tag == UNTAGGED else commit.tag] = commit
-        return sorted(commit for commit in live.values() if commit.version > after_version)
+                break
+        return sorted(live.values())
 
     @property
     def version(self) -> int:
-        return max((commit.version for commit in self.history()), default=0)
+        return next((commit.version for commit in self._newest_first()), 0)
 
     def last_step(self, writer: str) -> int | None:
-        """The furthest step that ``writer`` has committed here."""
-        return max((commit.tag.step for commit in self.history() if commit.tag.writer == writer), default=None)
+        """The latest step that ``writer`` has committed here. A writer's steps never go back."""
+        return next((commit.tag.step for commit in self._newest_first() if commit.tag.writer == writer), None)
+
+    def commit_stream(self) -> DataFrame:
+        """A stream with the ``commit_version`` of each commit, past and future."""
+        markers = self.spark.readStream.text(f"{self.path}/_commits/*")
+        return markers.selectExpr("bigint(substring_index(value, '.', 1)) AS commit_version")
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned DataFrame."""
@@ -113,9 +121,9 @@ class Table:
         self._commit(folder)
         return Appended(written, row_count)
 
-    def replace(self, rows: DataFrame, tag: Tag = UNTAGGED, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: Tag = UNTAGGED) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may derive from the table itself."""
-        folder = self._write(rows, FULL, tag, partition_by)
+        folder = self._write(rows, FULL, tag)
         if self.seed:
             Location(self.spark, f"{folder.path}/_absorbed").create("\n".join(self._seed_files()))
         return self._scan([self._commit(folder)], rows.schema)
@@ -127,21 +135,34 @@ class Table:
         in_use = {f"{self.path}/_commits", *(commit.path for commit in live)}
         return sorted(folders - in_use) + sorted(self._absorbed(live))
 
+    def _newest_first(self) -> Iterator[Commit]:
+        for folder in sorted(Location(self.spark, f"{self.path}/_commits").child_names(), reverse=True):
+            for name in sorted(Location(self.spark, f"{self.path}/_commits/{folder}").child_names(), reverse=True):
+                if not name.startswith("."):
+                    version, kind, writer, step, _ = name.split(".")
+                    yield Commit(int(version), kind, Tag(writer, int(step)), f"{self.path}/{name}")
+
     def _appended_with(self, tag: Tag) -> str | None:
-        appends = (commit for commit in self.live_commits() if commit.kind == APPEND)
-        return next((commit.path for commit in appends if commit.tag == tag != UNTAGGED), None)
+        """The folder of the writer's latest append, if that has this very tag, even if a rewrite has followed."""
+        own = (commit for commit in self._newest_first() if commit.tag.writer == tag.writer)
+        latest = None if tag == UNTAGGED else next(own, None)
+        is_repeat = latest and latest.tag == tag and latest.kind == APPEND
+        return latest.path if is_repeat and Location(self.spark, latest.path).exists() else None
 
-    def _write(self, rows: DataFrame, kind: str, tag: Tag, partition_by: Sequence[str] = ()) -> NewFolder:
+    def _write(self, rows: DataFrame, kind: str, tag: Tag) -> NewFolder:
         given = dict(rows.dtypes)
         wrong = [f.simpleString() for f in self.schema or () if given.get(f.name) != f.dataType.simpleString()]
         if wrong:
             raise ValueError(f"Rows for {self.path} lack the columns {', '.join(wrong)}")
         folder = NewFolder(self.spark, self.path, f"{self.version + 1:08d}.{kind}.{tag.writer}.{tag.step}")
-        rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
+        if self.name in SORTED_BY:
+            rows = rows.sortWithinPartitions(SORTED_BY[self.name])
+        rows.write.parquet(folder.path, mode="append", partitionBy=PARTITIONED_BY.get(self.name))
         return folder
 
     def _commit(self, folder: NewFolder) -> str:
-        Location(self.spark, f"{self.path}/_commits/{folder.name}").create()
+        shelf = int(folder.name.partition(".")[0]) // _MARKERS_PER_FOLDER
+        Location(self.spark, f"{self.path}/_commits/{shelf:06d}/{folder.name}").create(folder.name)
         return folder.path
 
     @cached_property
@@ -214,7 +235,8 @@ class KeyedTable(Table):
             if name not in self.keys
         }
         columns = [sums.get(name, f"new.{name}") for name in increments.columns]
-        touched = self.read().alias("old").join(increments.alias("new"), self._same_key(), "left_semi")
+        stored = near(self.read(), increments, SORTED_BY[self.name]) if self.name in SORTED_BY else self.read()
+        touched = stored.alias("old").join(increments.alias("new"), self._same_key(), "left_semi")
         joined = increments.alias("new").join(touched.alias("old"), self._same_key(), "left")
         return self.upsert(joined.selectExpr(*columns).select("*", *derived), tag)
 

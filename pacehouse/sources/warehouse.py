@@ -1,5 +1,6 @@
 """The tables of one installation, by name."""
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from pacehouse import settings
 from pacehouse.filesystem import Location
-from pacehouse.schemas import DECLARED, INPUTS, KEYED, struct
+from pacehouse.operators.skew import lookup_join
+from pacehouse.schemas import BARS, DECLARED, INPUTS, KEYED, struct
 from pacehouse.scratch import shared_folder
 from pacehouse.sources.tables import KeyedTable, Table
 
 # Tables that the pipeline fills itself, so a new installation may start without them.
-_MAY_START_EMPTY = ("activities", "staged_activities", "sync_states")
+_MAY_START_EMPTY = ("activities", "staged_activities", "sync_states", "file_events", "audit_events")
 
 
 class Warehouse:
@@ -20,18 +22,38 @@ class Warehouse:
 
     An input is the Parquet file or folder ``<source_dir>/<name>.parquet``. Changes to it are stored under
     ``root`` and laid over it, so jobs that share a root see each other's work. Without a root, the job gets
-    a new one in the cluster's shared checkpoint folder, which amounts to a dry run.
+    a new one in the cluster's shared checkpoint folder, which amounts to a dry run. The tables named in
+    ``ignored_sources`` hold only what jobs write to them, whatever the source folder has.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, root: str | None = None, ignored_sources: Collection[str] = ()
+    ):
         if not Location(spark, source_dir).exists():
             raise FileNotFoundError(f"Source folder {source_dir} does not exist")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.root = (root or f"{shared_folder(spark)}/warehouse.{uuid4().hex}").rstrip("/")
+        self._ignored_sources = ignored_sources
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A table's rows. Those that are barred but still lie in an input, not yet erased, are left out."""
+        rows = self.table(name).read()
+        return self.without_barred(rows) if name in INPUTS and name != "activities" else rows
+
+    def bar(self, name: str, found: DataFrame) -> DataFrame:
+        """Add to one of the ``BARS`` those of the distinct rows ``found`` that it lacks, and return all it holds."""
+        table = self.table(name)
+        table.append(found.join(table.read(), BARS[name], "left_anti"))
+        return table.read()
+
+    def without_barred(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong neither to an athlete who has revoked access nor to a deleted activity."""
+        for name, keys in BARS.items():
+            if set(keys) <= set(rows.columns) and self._is_written(name):
+                join = DataFrame.join if rows.isStreaming else lookup_join
+                rows = join(rows, self.table(name).read().select(*keys), keys, "left_anti").select(*rows.columns)
+        return rows
 
     def table(self, name: str, schema: StructType | None = None, may_be_new: bool = False) -> Table:
         """An input table, or a derived one. The latter needs ``schema`` to be read before its first write.
@@ -48,7 +70,7 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The inputs that exist and the tables that have been written."""
-        inputs = {name for name in INPUTS if self._exists(self._input_path(name))}
+        inputs = {name for name in INPUTS if self._has_source(name)}
         return sorted(inputs | set(filter(self._is_written, Location(self.spark, self.root).child_names())))
 
     def sql(self, statement: str) -> DataFrame:
@@ -62,16 +84,24 @@ class Warehouse:
         """An input as a stream of the files that arrive in the source folder.
 
         Files need not be sorted in any way. If ``order_matters``, each micro-batch therefore takes all files
-        that have arrived, so that the job can put their rows in order itself.
+        that have arrived, so that the job can put their rows in order itself, unless ``FILES_IN_ORDER`` is set.
         """
-        if name not in _MAY_START_EMPTY and not self._exists(self._input_path(name)):
+        if name not in _MAY_START_EMPTY and not self._has_source(name):
             raise FileNotFoundError(f"Input {self._input_path(name)} does not exist")
         reader = self.spark.readStream.schema(INPUTS[name])
         files_per_batch = settings.FILES_PER_BATCH.get(self.spark)
-        if files_per_batch and not order_matters:
+        if files_per_batch and (not order_matters or settings.FILES_IN_ORDER.get(self.spark)):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the path of a single file, but accepts a glob that matches a file or a folder.
-        return reader.parquet(f"{self.source_dir}/{{{name}.parquet}}")
+        return self.without_barred(reader.parquet(f"{self.source_dir}/{{{name}.parquet}}"))
+
+    def arrivals(self, name: str, order_matters: bool = False) -> DataFrame:
+        """Like ``stream``, with one more row for each write of another job, null but for its ``commit_version``."""
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in INPUTS[name]]
+        commits = self.table(name).commit_stream().selectExpr(*nulls, "commit_version")
+        if name in self._ignored_sources:
+            return commits
+        return self.stream(name, order_matters).unionByName(commits, allowMissingColumns=True)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -82,7 +112,7 @@ class Warehouse:
     def _seed(self, name: str, may_be_new: bool = False) -> str | None:
         if name not in INPUTS:
             return None
-        if self._exists(self._input_path(name)):
+        if self._has_source(name):
             return self._input_path(name)
         if may_be_new or name in _MAY_START_EMPTY or self._is_written(name):
             return None
@@ -91,5 +121,5 @@ class Warehouse:
     def _is_written(self, name: str) -> bool:
         return Table(self.spark, self.path(name)).version > 0
 
-    def _exists(self, path: str) -> bool:
-        return Location(self.spark, path).exists()
+    def _has_source(self, name: str) -> bool:
+        return name not in self._ignored_sources and Location(self.spark, self._input_path(name)).exists()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacehouse.functions.calendar import from_epoch_seconds
 from pacehouse.functions.json_values import JsonField, with_json_fields
 
 ASPECTS = ("create", "update", "delete")
@@ -17,14 +18,15 @@ _FIELDS = {
     "authorized": JsonField("updates.authorized", "string"),
 }
 
-# The years 1 to 9999 in epoch seconds. An event time outside them is not a time.
-_EVENT_TIME = "timestamp_seconds(if(event_time BETWEEN -62135596800 AND 253402300799, event_time, NULL))"
-
 
 def parse_calls(messages: DataFrame) -> DataFrame:
-    """Add ``well_formed`` and the payload's fields, each null unless it has the expected JSON type."""
-    calls = with_json_fields(messages, "try_validate_utf8(string(payload))", _FIELDS)
-    return calls.withColumn("event_time", F.expr(_EVENT_TIME)).drop("well_typed")
+    """Add ``well_formed`` and the payload's fields, each null unless it has the expected JSON type.
+
+    ``event_seconds`` is the time as it was sent, and ``event_time`` the same as a timestamp, if one can hold it.
+    """
+    calls = with_json_fields(messages, "try_validate_utf8(string(payload))", _FIELDS).drop("well_typed")
+    sent = F.col("event_time")
+    return calls.withColumns({"event_time": from_epoch_seconds(sent), "event_seconds": sent})
 
 
 def activity_calls(messages: DataFrame, aspect: str | None = None) -> DataFrame:
@@ -34,6 +36,11 @@ def activity_calls(messages: DataFrame, aspect: str | None = None) -> DataFrame:
     return calls.where(wanted & F.expr("object_type = 'activity' AND object_id IS NOT NULL"))
 
 
+def deletions(messages: DataFrame) -> DataFrame:
+    """Each distinct ``athlete_id`` and activity ``id`` that the athlete has deleted at the source."""
+    return activity_calls(messages, "delete").selectExpr("athlete_id", "object_id AS id").distinct()
+
+
 def revocations(messages: DataFrame) -> DataFrame:
     """Each athlete who has withdrawn access, with ``revoked_at``, the time of their first such call."""
     calls = parse_calls(messages.where(_may_mention("authorized")))

@@ -7,7 +7,7 @@ from pacehouse.operators.dedup import without_stored
 from pacehouse.operators.flatten import flatten, is_complete
 from pacehouse.operators.high_water import marks_before_batches
 from pacehouse.operators.skew import lookup_join
-from pacehouse.plans.extract import extract, stage_rows, staging_files
+from pacehouse.plans.extract import announce_files, extract, stage_rows, staging_files
 from pacehouse.plans.load import load_pending
 from pacehouse.plans.transform import rebuild_summary_mart, refresh_summary_mart
 from pacehouse.scratch import materialize, measured
@@ -20,19 +20,16 @@ from pacehouse.streaming import runner
 def event_driven_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run an athlete's extract whenever a webhook call arrives for them, whatever the call says.
 
-    Returns, per athlete with a call, their distinct messages, the rows staged for them and their mark.
+    Each staged file is announced in ``file_events``. Returns, per athlete with a call, their distinct messages, the
+    rows staged for them and the latest end among those, or else their old mark. The mark that is saved is that
+    same instant, unless a faulty end lies before the old mark: a saved mark never moves back.
     """
     warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "event_driven_extract"
-    messages = warehouse.stream("webhook_events").select("message_id", "athlete_id")
-    triggers, staging = warehouse.table("extract_triggers", messages.schema), warehouse.table("staged_activities")
-    old_marks = readable_marks(warehouse.read("sync_states"))
+    staging, old_marks = warehouse.table("staged_activities"), readable_marks(warehouse.read("sync_states"))
+    extract_on_calls(warehouse, name)
 
-    def extract_callers(batch: DataFrame, tag: Tag) -> None:
-        extract(warehouse, triggers.append(batch, tag).rows, writer=name, forward_only=True)
-
-    runner.for_each_batch(warehouse, name, messages, extract_callers)
-
-    callers = triggers.read().groupBy("athlete_id").agg(F.count_distinct("message_id").alias("messages"))
+    triggers = warehouse.read("extract_triggers")
+    callers = triggers.groupBy("athlete_id").agg(F.count_distinct("message_id").alias("messages"))
     staged = (
         staging.read_commits([commit for commit in staging.live_commits() if commit.tag.writer == name])
         .groupBy("athlete_id")
@@ -45,6 +42,17 @@ def event_driven_extract(spark: SparkSession, source_dir: str, warehouse_dir: st
     )
 
 
+def extract_on_calls(warehouse: Warehouse, name: str) -> None:
+    """The stream ``name`` behind ``event_driven_extract``."""
+    triggers = warehouse.table("extract_triggers")
+
+    def extract_callers(batch: DataFrame, tag: Tag) -> None:
+        extract(warehouse, triggers.append(batch, tag).rows, writer=name, forward_only=True, announce=True)
+
+    messages = warehouse.stream("webhook_events").select(*triggers.schema.names)
+    runner.for_each_batch(warehouse, name, messages, extract_callers)
+
+
 def event_driven_elt(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole pipeline on events: a call triggers an extract, that a load, and that a rebuild of the mart.
 
@@ -79,9 +87,10 @@ def stream_high_water_extract(spark: SparkSession, source_dir: str, warehouse_di
             return
         new = without_stored(batch, warehouse.read("activities"))
         with_state = lookup_join(new, _current_states(warehouse, progress), ["athlete_id"], skewed_like=batch)
-        decided = materialize(_decide(materialize(with_state, spark)))
+        decided = _decide(materialize(with_state, spark))
         accepted = decided.where("accepted")
-        stage_rows(warehouse.table("staged_activities"), accepted, measured(staging_files(accepted)), tag)
+        staged = stage_rows(warehouse.table("staged_activities"), accepted, measured(staging_files(accepted)), tag)
+        announce_files(warehouse, staged.rows, tag)
         progress.upsert(_states_after(decided), tag)
 
     arriving = warehouse.stream("raw_activities", order_matters=True).where(is_complete())
@@ -106,7 +115,7 @@ def _decide(records: DataFrame) -> DataFrame:
     gate = """CASE WHEN end_datetime IS NULL THEN NULL
                    WHEN NOT fetched_at <=> open_batch THEN least(start_datetime, end_datetime)
                    WHEN start_datetime > mark_before_open THEN end_datetime END"""
-    marks = marks_before_batches(records.withColumn("gate", F.expr(gate)))
+    marks = materialize(marks_before_batches(records.withColumn("gate", F.expr(gate))))
     return (
         lookup_join(records, marks, ["athlete_id", "fetched_at"])
         .withColumn("mark_before", F.expr("if(fetched_at = open_batch, mark_before_open, mark_before)"))

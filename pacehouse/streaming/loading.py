@@ -1,55 +1,69 @@
 """Loading staging files as they arrive.
 
 Everything that has arrived is loaded in its proper order, however it is spread over physical files. The table
-is append-only, so a file that turns up after a later one was loaded cannot take back the ids they share.
+is append-only, so a file that turns up after a later one was loaded cannot take back the ids they share. It is
+loaded all the same, and marked ``is_late`` in the table ``delivered_files``, or a notice in ``notice_outcomes``.
 
-Files arrive in the source folder. What extracts have staged in the warehouse itself is loaded on notice like
-any other file, and by the other two streams whenever they start.
+Files and notices arrive in the source folder, or come from extracts that run on the same warehouse.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.functions.units import kilometres
 from pacehouse.operators.dedup import first_arrivals
+from pacehouse.operators.pruning import near
 from pacehouse.operators.rollup import weekly_distance
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.load import append_activities, load_files, load_pending
 from pacehouse.plans.transform import catch_up, rebuild_summary_mart, refresh_summary_mart
-from pacehouse.schemas import ACTIVITY_COLUMNS, LONG, STRING, struct
+from pacehouse.schemas import ACTIVITY_COLUMNS
 from pacehouse.scratch import materialize, measured
+from pacehouse.sources.audit_log import completion_events
 from pacehouse.sources.file_notices import is_valid_notice
-from pacehouse.sources.tables import Tag
+from pacehouse.sources.tables import Table, Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.streaming import runner
 
-_NOTICE_OUTCOMES = struct(event_id=LONG, name=STRING, status=STRING, rows_read=LONG, rows_appended=LONG)
+log = logging.getLogger(__name__)
 
 
 def file_arrival_load_stream(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load each staging file when its notice comes, in order of arrival, and report what every notice did.
 
-    A notice ends as ``appended``, ``nothing_new``, ``missing_file``, or ``rejected`` if it names no file.
+    A notice ends as ``appended``, ``nothing_new``, ``missing_file``, or ``rejected`` if it names no file. Each
+    one that appends rows logs a completed load in ``audit_events``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    outcomes = warehouse.table("notice_outcomes", _NOTICE_OUTCOMES)
+    load_on_notices(warehouse, "file_arrival_load")
+    return warehouse.read("notice_outcomes").select("event_id", "name", "status", "rows_read", "rows_appended")
+
+
+def load_on_notices(warehouse: Warehouse, name: str, order: str = "arrived_at") -> None:
+    """The stream ``name`` behind ``file_arrival_load_stream``. Notices that wait together take effect by ``order``."""
+    outcomes = warehouse.table("notice_outcomes")
 
     def load_announced(batch: DataFrame, tag: Tag) -> None:
-        notices = materialize(batch.distinct().join(outcomes.read(), "event_id", "left_anti"), spark)
+        unseen = batch.distinct().join(near(outcomes.read(), batch, "event_id"), "event_id", "left_anti")
+        notices = materialize(_with_lateness(unseen, "arrived_at", outcomes), warehouse.spark)
         first_notices = (
             notices.where(is_valid_notice())
             .groupBy(F.col("name").alias("file_name"))
-            .agg(F.min(F.struct("arrived_at", "event_id")).alias("notice"))
+            .agg(F.min(F.struct(order, "event_id")).alias("notice"))
         )
-        announced = measured(lookup_join(warehouse.read("staged_activities"), first_notices, ["file_name"]))
+        staged = near(warehouse.read("staged_activities"), first_notices, "file_name")
+        announced = measured(lookup_join(staged, first_notices, ["file_name"]))
         new = first_arrivals(announced, warehouse.read("activities"), "notice")
         # The append records which notice brought each row, so a repeated batch reports the same counts.
-        appended = append_activities(warehouse, new.select(*ACTIVITY_COLUMNS, "notice.event_id"), tag)
-        outcomes.append(_notice_outcomes(notices, announced, appended.rows), tag)
+        appended = append_activities(warehouse, new.select(*ACTIVITY_COLUMNS, "notice.event_id", "file_name"), tag)
+        loads = appended.rows.groupBy("event_id", "file_name").count().toDF("event_id", "name", "rows_appended")
+        if appended.row_count:
+            warehouse.table("audit_events").append(completion_events(loads), tag)
+        outcomes.append(_notice_outcomes(notices, announced, loads).select(*outcomes.schema.names), tag)
 
-    stream = warehouse.stream("file_events", order_matters=True)
-    runner.for_each_batch(warehouse, "file_arrival_load", stream, load_announced)
-    return outcomes.read()
+    runner.for_each_arrival(warehouse, name, "file_events", load_announced, order_matters=True)
 
 
 def stream_load_and_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,13 +73,12 @@ def stream_load_and_refresh(spark: SparkSession, source_dir: str, warehouse_dir:
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
-    def load_and_refresh(files: DataFrame, _: Tag) -> None:
-        load_files(warehouse, files)
+    def load_and_refresh(arrivals: DataFrame, tag: Tag) -> None:
+        _load_arrivals(warehouse, arrivals, tag)
         refresh_summary_mart(warehouse)
 
-    load_pending(warehouse, "load_and_refresh")
     rebuild_summary_mart(warehouse)
-    stream = warehouse.stream("staged_activities", order_matters=True)
+    stream = warehouse.arrivals("staged_activities", order_matters=True)
     runner.for_each_batch(warehouse, "load_and_refresh", stream, load_and_refresh)
     return warehouse.read("summary_mart")
 
@@ -81,27 +94,45 @@ def stream_athlete_weekly_totals(spark: SparkSession, source_dir: str, warehouse
     def add_appends() -> None:
         catch_up(totals, warehouse.table("activities"), _weekly_totals)
 
-    def load_and_add(files: DataFrame, _: Tag) -> None:
-        load_files(warehouse, files)
+    def load_and_add(arrivals: DataFrame, tag: Tag) -> None:
+        _load_arrivals(warehouse, arrivals, tag)
         add_appends()
 
     add_appends()
-    if load_pending(warehouse, "athlete_weekly_totals"):
-        add_appends()
-    stream = warehouse.stream("staged_activities", order_matters=True)
+    stream = warehouse.arrivals("staged_activities", order_matters=True)
     runner.for_each_batch(warehouse, "athlete_weekly_totals", stream, load_and_add)
     total_km = kilometres(F.col("decametres")).alias("total_km")
     gained = totals.read().where("runs_added > 0")
     return gained.select("athlete_id", "week", F.col("runs").alias("total_runs"), total_km, "runs_added")
 
 
+def _load_arrivals(warehouse: Warehouse, arrivals: DataFrame, tag: Tag) -> None:
+    """Load what extracts have staged, then the batch's files, and record those that are delivered for the first time."""
+    load_pending(warehouse, tag.writer)
+    files, delivered = arrivals.where("commit_version IS NULL"), warehouse.table("delivered_files")
+    load_files(warehouse, files)
+    names = files.select("file_name").distinct()
+    unseen = names.join(near(delivered.read(), names, "file_name"), "file_name", "left_anti")
+    may_be_late = delivered.version > 0
+    recorded = delivered.append(_with_lateness(unseen, "file_name", delivered), tag).rows
+    if may_be_late and (late := recorded.where("is_late").count()):
+        log.warning("%d files came after a later one was loaded; see the table delivered_files", late)
+
+
+def _with_lateness(deliveries: DataFrame, turn: str, record: Table) -> DataFrame:
+    """Add ``latest_before`` and ``is_late``. Each append to ``record`` carries the former on, so the last suffices."""
+    last_append = record.read_commits(record.live_commits(after_version=record.version - 1))
+    latest = last_append.agg(F.max(F.greatest(turn, "latest_before"))).scalar()
+    is_late = F.expr(f"coalesce({turn} < latest_before, false)")
+    return deliveries.withColumn("latest_before", latest).withColumn("is_late", is_late)
+
+
 def _weekly_totals(activities: DataFrame, appended: bool) -> DataFrame:
     return weekly_distance(activities, "athlete_id").withColumn("runs_added", F.expr("runs" if appended else "0L"))
 
 
-def _notice_outcomes(notices: DataFrame, announced: DataFrame, appended: DataFrame) -> DataFrame:
+def _notice_outcomes(notices: DataFrame, announced: DataFrame, loads: DataFrame) -> DataFrame:
     file_sizes = announced.groupBy("file_name").agg(F.count("*").alias("rows_read"))
-    appends = appended.groupBy("event_id").agg(F.count("*").alias("rows_appended"))
     pointing = notices.withColumn("file_name", F.when(is_valid_notice(), F.col("name")))
     status = """CASE WHEN file_name IS NULL THEN 'rejected'
                      WHEN rows_read = 0 THEN 'missing_file'
@@ -109,8 +140,7 @@ def _notice_outcomes(notices: DataFrame, announced: DataFrame, appended: DataFra
                      ELSE 'nothing_new' END"""
     return (
         lookup_join(pointing, file_sizes, ["file_name"], "left")
-        .join(appends, "event_id", "left")
+        .join(loads.drop("name"), "event_id", "left")
         .fillna(0, ["rows_read", "rows_appended"])
         .withColumn("status", F.expr(status))
-        .select(*_NOTICE_OUTCOMES.names)
     )

@@ -49,25 +49,43 @@ def run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
 def for_each_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
 ) -> None:
-    """Run the stream, passing each micro-batch and its tag to ``handle``."""
+    """Run the stream, passing each micro-batch and its tag to ``handle``. Rows barred since the start are left out."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            handle(batch, Tag(name, batch_id))
+            handle(warehouse.without_barred(batch), Tag(name, batch_id))
 
     run(warehouse, name, stream.writeStream.outputMode(mode).foreachBatch(process))
 
 
-def for_each_first_delivery(warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler) -> None:
-    """Like ``for_each_batch``, but each distinct row is passed on only once, in the batch that first has it.
+def for_each_arrival(
+    warehouse: Warehouse, name: str, table_name: str, handle: BatchHandler, order_matters: bool = False
+) -> None:
+    """Pass ``handle`` the new rows of an input, whether they arrive as source files or another job appends them."""
+    table = warehouse.table(table_name)
+
+    def with_appended_rows(batch: DataFrame, tag: Tag) -> None:
+        rows = batch.where("commit_version IS NULL").drop("commit_version")
+        versions = {row[0] for row in batch.select("commit_version").dropna().collect()}
+        if versions:
+            commits = [commit for commit in table.live_commits(min(versions) - 1) if commit.version in versions]
+            rows = table.read_commits(commits).unionByName(rows)
+        handle(rows, tag)
+
+    for_each_batch(warehouse, name, warehouse.arrivals(table_name, order_matters), with_appended_rows)
+
+
+def for_each_first_delivery(warehouse: Warehouse, name: str, stream: DataFrame, key: str, handle: BatchHandler) -> None:
+    """Like ``for_each_batch``, but the copies of a row, which share a ``key``, are passed on only once.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges copies beforehand;
     a row is new if all its deliveries carry the same batch time, which Spark keeps when it repeats a batch.
     """
+    values = [F.first(column).alias(column) for column in stream.columns if column != key]
     first_deliveries = (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .groupBy(key)
+        .agg(*values, F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
     )
 
     def handle_new(batch: DataFrame, tag: Tag) -> None:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacehouse.operators.pruning import near
 from pacehouse.plans.transform import rebuild_summary_mart
+from pacehouse.scratch import materialize
 from pacehouse.sources.audit_log import completed_loads
 from pacehouse.sources.tables import Tag
 from pacehouse.sources.warehouse import Warehouse
@@ -12,9 +14,13 @@ from pacehouse.streaming import runner
 def load_event_gate(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each completed load job, once, to ``load_triggers``, a feed for downstream work, and return it."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    loads = completed_loads(warehouse.stream("audit_events")).drop("failed")
-    triggers = warehouse.table("load_triggers", loads.schema)
-    runner.for_each_first_delivery(warehouse, "load_triggers", loads, triggers.append)
+    triggers = warehouse.table("load_triggers")
+
+    def append_new(events: DataFrame, tag: Tag) -> None:
+        loads = materialize(completed_loads(events).drop("failed").distinct(), spark)
+        triggers.append(loads.join(near(triggers.read(), loads, "event_id"), "event_id", "left_anti"), tag)
+
+    runner.for_each_arrival(warehouse, "load_triggers", "audit_events", append_new)
     return triggers.read()
 
 
@@ -24,10 +30,15 @@ def load_triggered_mart_refresh(spark: SparkSession, source_dir: str, warehouse_
     One rebuild serves all events of a micro-batch. They count as consumed only after it has succeeded.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    rebuild_on_completions(warehouse, "mart_refresh")
+    return warehouse.read("summary_mart")
 
-    def rebuild_if_any(loads: DataFrame, _: Tag) -> None:
-        if not loads.isEmpty():
+
+def rebuild_on_completions(warehouse: Warehouse, name: str) -> None:
+    """The stream ``name`` behind ``load_triggered_mart_refresh``."""
+
+    def rebuild_if_any(events: DataFrame, _: Tag) -> None:
+        if not completed_loads(events).isEmpty():
             rebuild_summary_mart(warehouse)
 
-    runner.for_each_batch(warehouse, "mart_refresh", completed_loads(warehouse.stream("audit_events")), rebuild_if_any)
-    return warehouse.read("summary_mart")
+    runner.for_each_arrival(warehouse, name, "audit_events", rebuild_if_any)

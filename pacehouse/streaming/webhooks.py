@@ -1,12 +1,12 @@
 """The stream of webhook calls: keeping it, cleaning it and summarising it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacehouse.functions.calendar import add_seconds, hour_start, seconds_between
+from pacehouse.functions.calendar import add_seconds, from_epoch_seconds, hour_start, seconds_between
+from pacehouse.operators.pruning import near
 from pacehouse.operators.skew import lookup_join
 from pacehouse.operators.timeline import join_next, label_sessions
-from pacehouse.schemas import INPUTS
 from pacehouse.sources.tables import Tag
 from pacehouse.sources.warehouse import Warehouse
 from pacehouse.sources.webhooks import ASPECTS, activity_calls, parse_calls
@@ -23,15 +23,12 @@ FETCH_SECONDS_AFTER = 3600
 def webhook_intake_stream(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append every call, unparsed, to ``webhook_log``, and return the log with each payload's size and digest.
 
-    Spark's file sink records a batch only once its files are written, so a restart neither loses nor adds rows.
-    Unlike the warehouse's tables, the log is therefore read with ``spark.read.parquet``.
+    Each micro-batch is one tagged append, so a restart neither loses nor adds rows.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    log_path = warehouse.path("webhook_log")
-    writer = warehouse.stream("webhook_events").writeStream.format("parquet").option("path", log_path)
-    runner.run(warehouse, "webhook_log", writer)
-    log = spark.read.schema(INPUTS["webhook_events"]).parquet(log_path)
-    return log.selectExpr(
+    log = warehouse.table("webhook_log")
+    runner.for_each_batch(warehouse, "webhook_log", warehouse.stream("webhook_events"), log.append)
+    return log.read().selectExpr(
         "message_id",
         "athlete_id",
         "published_at",
@@ -64,6 +61,7 @@ def stream_webhook_hourly_counts(spark: SparkSession, source_dir: str, warehouse
     aspect = F.col("aspect_type")
     messages = parse_calls(warehouse.stream("webhook_events")).select(
         "message_id",
+        "athlete_id",
         hour_start("published_at").alias("hour_start"),
         F.when(aspect.isin(*ASPECTS), aspect).when(F.col("well_formed"), "other").otherwise("malformed").alias("kind"),
         F.expr("coalesce(length(payload), 0) AS payload_bytes"),
@@ -73,7 +71,7 @@ def stream_webhook_hourly_counts(spark: SparkSession, source_dir: str, warehouse
         totals = [F.count("*").alias("messages"), F.sum("payload_bytes").alias("payload_bytes")]
         counts.accumulate(new_messages.groupBy(*counts.keys).agg(*totals), tag)
 
-    runner.for_each_first_delivery(warehouse, "webhook_hourly_counts", messages, add_to_counts)
+    runner.for_each_first_delivery(warehouse, "webhook_hourly_counts", messages, "message_id", add_to_counts)
     return counts.read()
 
 
@@ -86,10 +84,16 @@ def stream_trigger_bursts(spark: SparkSession, source_dir: str, warehouse_dir: s
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     bursts = warehouse.keyed_table("trigger_bursts")
 
+    def within_reach(first_second: Column, last_second: Column) -> Column:
+        not_over = F.col("last_published_at") >= F.timestamp_seconds(first_second - BURST_GAP_SECONDS)
+        return not_over & (F.col("first_published_at") <= F.timestamp_seconds(last_second + BURST_GAP_SECONDS + 1))
+
     def merge_into_bursts(new_messages: DataFrame, tag: Tag) -> None:
         earliest = add_seconds(F.min("published_at"), F.lit(-BURST_GAP_SECONDS)).alias("earliest")
         callers = new_messages.groupBy("athlete_id").agg(earliest)
-        stored = lookup_join(bursts.read(), callers, ["athlete_id"]).where("last_published_at >= earliest")
+        seconds = new_messages.selectExpr("unix_seconds(published_at) AS second")
+        nearby = near(bursts.read(), seconds, "second", within_reach)
+        stored = lookup_join(nearby, callers, ["athlete_id"]).where("last_published_at >= earliest")
         singles = new_messages.selectExpr("athlete_id", "published_at", "published_at", "1L", "true")
         pieces = stored.selectExpr(*bursts.schema.names, "false AS is_new").union(singles)
         reach = add_seconds("last_published_at", F.lit(BURST_GAP_SECONDS))
@@ -112,33 +116,38 @@ def stream_trigger_bursts(spark: SparkSession, source_dir: str, warehouse_dir: s
         bursts.upsert(merged.where("is_change").drop("is_change"), tag)
 
     messages = warehouse.stream("webhook_events").drop("payload")
-    runner.for_each_first_delivery(warehouse, "trigger_bursts", messages, merge_into_bursts)
+    runner.for_each_first_delivery(warehouse, "trigger_bursts", messages, "message_id", merge_into_bursts)
     return bursts.read().where("messages > 0")
 
 
 def stream_activity_lifecycle(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each activity's current status and title, from create, update and delete calls in any order.
 
-    Every value is a minimum or maximum over the activity's calls, so order and repeats cannot matter.
+    Every value is a minimum or maximum over the activity's calls, so order and repeats cannot matter. A call
+    counts even if no timestamp can hold its time, which is then shown as null.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    retitling = "max(struct(event_time, message_id, new_title)) FILTER (WHERE is_update AND new_title IS NOT NULL)"
+    retitling = "max(struct(event_seconds, message_id, new_title)) FILTER (WHERE is_update AND new_title IS NOT NULL)"
+    times = {
+        "created_at": "min(event_seconds) FILTER (WHERE aspect_type = 'create')",
+        "deleted_at": "min(event_seconds) FILTER (WHERE aspect_type = 'delete')",
+        "last_event_at": "max(event_seconds)",
+    }
     lifecycles = (
         activity_calls(warehouse.stream("webhook_events"))
-        .where("event_time IS NOT NULL")
+        .where("event_seconds IS NOT NULL")
         .selectExpr("*", "aspect_type = 'update' AS is_update")
         .groupBy("athlete_id", "object_id")
         .agg(
-            F.expr("min(event_time) FILTER (WHERE aspect_type = 'create') AS created_at"),
-            F.expr("min(event_time) FILTER (WHERE aspect_type = 'delete') AS deleted_at"),
-            F.max("event_time").alias("last_event_at"),
+            *(from_epoch_seconds(F.expr(seconds)).alias(name) for name, seconds in times.items()),
+            F.expr("bool_or(aspect_type = 'delete') AS was_deleted"),
             F.bool_or("is_update").alias("was_updated"),
             F.expr(retitling).alias("retitling"),
         )
         .selectExpr(
             "athlete_id",
             "object_id",
-            "nvl2(deleted_at, 'deleted', if(was_updated, 'updated', 'created')) AS status",
+            "if(was_deleted, 'deleted', if(was_updated, 'updated', 'created')) AS status",
             "created_at",
             "deleted_at",
             "last_event_at",

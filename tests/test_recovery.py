@@ -53,6 +53,9 @@ def run_with_stops(spark, awkward_tables, tmp_path, monkeypatch):
         "athlete_erasure",
         "event_driven_extract",
         "event_driven_elt",
+        "chained_stage_streams",
+        "webhook_delete_apply",
+        "webhook_intake_stream",
         "file_arrival_load_stream",
         "stream_load_and_refresh",
         "stream_athlete_weekly_totals",
@@ -79,6 +82,15 @@ def test_no_row_is_staged_twice(spark, run_with_stops, awkward_tables, tmp_path,
     assert staging.read_commits(staging.live_commits()).count() == report.groupBy().sum(staged_column).first()[0]
 
 
+def test_a_stopped_deletion_sync_ends_with_the_same_table_and_mart(spark, request, awkward_tables, tmp_path):
+    name = "lasting_deletion_sync"
+    JOBS[name](spark, str(awkward_tables), str(tmp_path / "unstopped"))
+    request.getfixturevalue("run_with_stops")(name)
+    unstopped, stopped = (Warehouse(spark, str(awkward_tables), str(tmp_path / root)) for root in ("unstopped", name))
+    for table in ("activities", "summary_mart"):
+        assert values(stopped.read(table)) == values(unstopped.read(table))
+
+
 def test_tasks_that_die_after_emitting_rows_neither_lose_nor_repeat_any(spark, as_if_large, tmp_path):
     def die_at_first_attempt(batches):
         yield from batches

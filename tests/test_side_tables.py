@@ -4,9 +4,10 @@ from datetime import date
 from pathlib import Path
 
 from pacehouse.monitoring.quality import activity_quality_checks
+from pacehouse.plans.deletion import webhook_delete_apply
 from pacehouse.plans.erasure import ATHLETE_TABLES, athlete_erasure
 from pacehouse.plans.ingest import flatten_with_quarantine, landed_json_ingest, webhook_event_parse
-from pacehouse.plans.maintenance import activity_table_by_month, activity_upsert_latest, webhook_delete_apply
+from pacehouse.plans.maintenance import activity_table_by_month, activity_upsert_latest
 from pacehouse.sources.warehouse import Warehouse
 from tests.support import activity, assert_same_table, at, call, json_line, plan_of, query, record, values
 

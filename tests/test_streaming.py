@@ -9,10 +9,11 @@ from pacehouse import settings
 from pacehouse.jobs import JOBS
 from pacehouse.plans.extract import extract_increment
 from pacehouse.schemas import INPUTS
-from pacehouse.streaming.extracting import stream_high_water_extract
-from pacehouse.streaming.loading import stream_athlete_weekly_totals, stream_load_and_refresh
+from pacehouse.streaming.chain import STAGES, chained_stage_streams
+from pacehouse.streaming.extracting import event_driven_elt, event_driven_extract, stream_high_water_extract
+from pacehouse.streaming.loading import file_arrival_load_stream, stream_athlete_weekly_totals, stream_load_and_refresh
 from pacehouse.streaming.triggers import load_event_gate, load_triggered_mart_refresh
-from pacehouse.streaming.webhooks import stream_event_fetch_match, stream_trigger_bursts
+from pacehouse.streaming.webhooks import stream_activity_lifecycle, stream_event_fetch_match, stream_trigger_bursts
 from tests.support import (
     Installation,
     activity,
@@ -144,3 +145,94 @@ def test_only_a_completed_load_rebuilds_the_mart(site):
     site.receive(activities=[activity(2, "2024-01-05")], audit_events=[audit_event(4, "2024-01-07", "query_done")])
     assert values(site.run(load_triggered_mart_refresh), "total_runs") == [1, 1]
     assert site.warehouse.table("summary_mart").version == 1
+
+
+def test_three_separate_streams_carry_a_call_through_to_the_mart(spark, site):
+    site.receive(sync_states=[state(1, "2024-01-01")])
+    with configured(spark, {settings.AUDIT_SERVICE.key: "store.example"}):
+        for id in (1, 2):
+            site.receive(raw_activities=[record(id, f"2024-01-1{id}")], webhook_events=[call(id, "2024-02-01")])
+            site.run(event_driven_extract)
+            assert values(site.run(file_arrival_load_stream), "status") == ["appended"] * id
+            assert values(site.run(load_triggered_mart_refresh), "total_runs") == [id, id]
+        site.receive(audit_events=[audit_event(1, "2024-01-05")])
+        assert values(site.run(load_event_gate), "table_id") == ["activities"] * 2
+    assert site.stored("audit_events", "service_name") == ["store.example", "store.example", "warehouse.example"]
+
+
+def test_running_stages_pick_up_each_others_events(spark, site):
+    site.receive(
+        sync_states=[state(1, "2024-01-01"), state(2, "2024-01-01")],
+        raw_activities=[record(7, "2024-01-02", athlete_id) for athlete_id in (1, 2)],
+    )
+    with configured(spark, {settings.POLL_SECONDS.key: 1}), ThreadPoolExecutor(1) as pool:
+        job = pool.submit(site.run, chained_stage_streams)
+        while len(spark.streams.active) < len(STAGES) and not job.done():
+            time.sleep(0.1)
+        streams = {stream.name: stream for stream in spark.streams.active}
+        try:
+            for athlete_id in (2, 1):
+                site.receive(webhook_events=[call(athlete_id, "2024-02-01", athlete_id)])
+                for name in STAGES:
+                    # The first wait may end with a poll that began before the file was there.
+                    streams[name].processAllAvailable()
+                    streams[name].processAllAvailable()
+        finally:
+            streams["chained_load"].stop()
+    assert values(job.result().drop("file_name")) == [(1, 1, 1, 0, 0, 1), (2, 1, 1, 1, 1, 1)]
+
+
+def test_only_an_athlete_with_a_call_reaches_the_mart(site):
+    site.receive(
+        sync_states=[state(1, "2024-01-01"), state(2, "2024-01-01")],
+        raw_activities=[record(1, "2024-01-02", distance=1000.0), record(2, "2024-01-02", athlete_id=2)],
+        webhook_events=[call(1, "2024-02-01")] * 2,
+    )
+    assert values(site.run(event_driven_elt), "total_distance_km") == [1, 1]
+
+
+def test_an_end_before_the_mark_is_reported_but_not_saved(site):
+    site.receive(
+        sync_states=[state(1, "2024-01-01 10:00")],
+        raw_activities=[record(1, "2024-01-01 11:00", elapsed_time=-7200)],
+        webhook_events=[call(1, "2024-02-01")],
+    )
+    assert values(site.run(event_driven_extract)) == [(1, 1, 1, at("2024-01-01 09:00"))]
+    assert "2024-01-01T10:00:00" in site.stored("sync_states", "document")[0]
+
+
+@pytest.mark.parametrize("job", [stream_load_and_refresh, stream_athlete_weekly_totals])
+def test_a_file_after_its_turn_is_loaded_without_the_shared_ids_and_reported(site, job, caplog):
+    def file(name, distance, *ids):
+        return [activity(id, "2024-01-03", distance=distance, file_name=name) for id in ids]
+
+    for files in (file("a", 1000.0, 1) + file("d", 9000.0, 2), file("b", 2000.0, 2, 3), file("a", 1000.0, 1)):
+        site.receive(staged_activities=files)
+        site.run(job)
+    site.receive(staged_activities=file("c", 3000.0, 3) + file("e", 4000.0, 4))
+    site.run(job)
+    assert site.stored("activities", "id", "distance") == [(1, 1000), (2, 9000), (3, 2000), (4, 4000)]
+    late = site.warehouse.read("delivered_files").where("is_late")
+    assert values(late, "file_name", "latest_before") == [("b", "d"), ("c", "d")]
+    assert caplog.text.count("1 files came after a later one") == 2
+
+
+def test_a_notice_after_its_turn_is_reported(site):
+    site.receive(staged_activities=[activity(1, "2024-01-03", file_name=name) for name in "ab"])
+    for event_id, name in ((2, "b"), (1, "a")):
+        site.receive(file_events=[dict(event_id=event_id, arrived_at=at(f"2024-01-0{event_id}"), bucket="s", name=name)])
+        report = site.run(file_arrival_load_stream)
+    assert values(report) == [(1, "a", "nothing_new", 1, 0), (2, "b", "appended", 1, 1)]
+    assert site.stored("notice_outcomes", "event_id", "is_late") == [(1, True), (2, False)]
+
+
+def test_a_delete_counts_whatever_the_size_of_its_time(site):
+    def notify(message_id, object_id, aspect, event_time):
+        fields = dict(object_type="activity", object_id=object_id, aspect_type=aspect, event_time=event_time)
+        return call(message_id, "2024-01-01", **fields)
+
+    in_milliseconds = 1_704_067_300_000
+    calls = [notify(1, 1, "create", 5), notify(2, 1, "delete", in_milliseconds), notify(3, 2, "delete", 2**62)]
+    site.receive(webhook_events=calls)
+    lifecycles = site.run(stream_activity_lifecycle).selectExpr("object_id", "status", "unix_seconds(deleted_at)")
+    assert values(lifecycles) == [(1, "deleted", in_milliseconds), (2, "deleted", None)]

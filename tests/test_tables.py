@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pacehouse import settings
+from pacehouse.filesystem import Location
 from pacehouse.schemas import LONG, struct
-from pacehouse.scratch import materialize, scratch_scope
+from pacehouse.scratch import materialize, materialize_step, scratch_scope
+from pacehouse.sources import tables
 from pacehouse.sources.tables import KeyedTable, Table, Tag
 from pacehouse.sources.warehouse import Warehouse
 from tests.support import activity, configured, values
@@ -44,6 +46,19 @@ def test_a_tagged_append_happens_once_unless_it_is_redone(spark, table):
     assert (table.last_step("stream"), table.last_step("other")) == (3, None)
 
 
+def test_a_write_lists_only_the_latest_commits(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_MARKERS_PER_FOLDER", 2)
+    for step in range(7):
+        table.append(spark.range(step, step + 1), Tag("stream", step))
+    assert values(table.read(), "id") == list(range(7))
+
+    listed, child_names = set(), Location.child_names
+    monkeypatch.setattr(Location, "child_names", lambda folder: listed.update(names := child_names(folder)) or names)
+    table.append(spark.range(1), Tag("stream", 7))
+    assert [commit.version for commit in table.live_commits(after_version=7)] == [8]
+    assert {int(name[:8]) for name in listed if "." in name} == {6, 7, 8}
+
+
 def test_an_empty_append_leaves_no_trace(spark, table):
     assert table.append(spark.range(0)).row_count == 0
     assert not list(Path(table.path).iterdir())
@@ -85,3 +100,14 @@ def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(s
         file = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_a_step_keeps_its_result_but_not_what_led_to_it(spark):
+    on_the_way = []
+
+    def step():
+        on_the_way.extend((rows := materialize(spark.range(3))).inputFiles())
+        return rows
+
+    assert values(materialize_step(spark, step), "id") == [0, 1, 2]
+    assert on_the_way and not any(Path(file.removeprefix("file:")).exists() for file in on_the_way)
