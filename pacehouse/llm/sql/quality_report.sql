@@ -1,7 +1,7 @@
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS line, doc_id, coalesce(text, '') AS whole,
         regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(whole, chr(10)), part -> regexp_matches(part, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split(whole, chr(10)), lambda part: regexp_matches(part, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT line, place, word = lag(word) OVER (PARTITION BY line ORDER BY place) AS echoes,
