@@ -107,7 +107,7 @@ def stream_athlete_weekly_totals(spark: SparkSession, source_dir: str, warehouse
 
 
 def _load_arrivals(warehouse: Warehouse, arrivals: DataFrame, tag: Tag) -> None:
-    """Load what extracts have staged, then the batch's files, and record those that are delivered for the first time."""
+    """Load what extracts have staged, then the batch's files, and record those delivered for the first time."""
     load_pending(warehouse, tag.writer)
     files, delivered = arrivals.where("commit_version IS NULL"), warehouse.table("delivered_files")
     load_files(warehouse, files)

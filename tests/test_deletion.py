@@ -90,8 +90,10 @@ def test_erasure_reaches_every_copy_that_jobs_have_made(site):
         landed_lines=[dict(line_id=1, athlete_id=7, file_name="day", line="{")],
         webhook_events=[call(3, "2024-01-01", 7) | {"payload": b"{"}],
     )
-    copying = "flatten_with_quarantine landed_json_ingest webhook_event_parse webhook_intake_stream stream_webhook_dedup"
-    for name in (*copying.split(), "event_driven_extract", "mart_incremental_refresh", "activity_table_by_month"):
+    for name in (
+        *("flatten_with_quarantine", "landed_json_ingest", "webhook_event_parse", "webhook_intake_stream"),
+        *("stream_webhook_dedup", "event_driven_extract", "mart_incremental_refresh", "activity_table_by_month"),
+    ):
         site.run(JOBS[name])
 
     def owners() -> dict[str, list[int]]:
@@ -126,11 +128,11 @@ def test_rewritten_staging_files_are_not_taken_for_new_work(site):
 @pytest.mark.parametrize("forgery", ['%s],"x":[1', '%s],"end":true} junk', '],"docs":[%s'])
 def test_text_that_only_contains_valid_json_has_no_effect(site, forgery):
     # The forged texts are made up for the test.
-    event = audit_event(1, "2024-01-05")
+    event, line = audit_event(1, "2024-01-05"), json_line(record(1, "2024-01-01"))
     site.receive(
         activities=[activity(id, "2024-01-05", owner) for id, owner in OWNERS.items()],
         webhook_events=[row | {"payload": forgery.encode() % row["payload"]} for row in (DELETION, REVOCATION)],
-        landed_lines=[dict(line_id=1, athlete_id=1, file_name="day", line=forgery % json_line(record(1, "2024-01-01")))],
+        landed_lines=[dict(line_id=1, athlete_id=1, file_name="day", line=forgery % line)],
         audit_events=[event | {"body": forgery % event["body"]}],
         sync_states=[dict(athlete_id=1, document=forgery % json.dumps({"last_activity_dt": "2024-01-01T00:00:00Z"}))],
     )

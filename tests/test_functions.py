@@ -80,7 +80,8 @@ def test_json_values_count_only_in_a_whole_object_and_with_the_right_type(spark)
     # The broken documents are made up for the test.
     broken = [None, "", "null", "7", '[{"n":1}]', '{"n":1', '{"n":1}}', '{"n":1} x', '{"n":1},{"n":2}', "{'n':1}"]
     broken += ['{"n":1,}', '{"n":NaN}', '{"o":{"s":"a\n,"x":1},"n":1}', '{"n":1,"o":{"s":"a"}']
-    broken += ['{"n":1}],"x":[1', '{"n":1}],"end":true} junk', '],"docs":[{"n":1}', '{"n":1},"x":2', '{"o":{"s":\'a\'}}']
+    broken += ['{"n":1}],"x":[1', '{"n":1}],"end":true} junk', '],"docs":[{"n":1}', '{"n":1},"x":2']
+    broken += ["""{"o":{"s":'a'}}"""]
     cases = dict.fromkeys(broken, (False, False, None, None)) | {
         ' {"n": 1, "o": {"s": "\\u00e9"}, "x": []}\n': (True, True, 1, "é"),
         '{"N": 1, "o": null}': (True, True, None, None),

@@ -163,7 +163,7 @@ def test_three_separate_streams_carry_a_call_through_to_the_mart(spark, site):
 def test_running_stages_pick_up_each_others_events(spark, site):
     site.receive(
         sync_states=[state(1, "2024-01-01"), state(2, "2024-01-01")],
-        raw_activities=[record(7, "2024-01-02", athlete_id) for athlete_id in (1, 2)],
+        raw_activities=[record(10 * athlete_id, "2024-01-02", athlete_id) for athlete_id in (1, 2)],
     )
     with configured(spark, {settings.POLL_SECONDS.key: 1}), ThreadPoolExecutor(1) as pool:
         job = pool.submit(site.run, chained_stage_streams)
@@ -179,7 +179,7 @@ def test_running_stages_pick_up_each_others_events(spark, site):
                     streams[name].processAllAvailable()
         finally:
             streams["chained_load"].stop()
-    assert values(job.result().drop("file_name")) == [(1, 1, 1, 0, 0, 1), (2, 1, 1, 1, 1, 1)]
+    assert values(job.result().drop("file_name")) == [(1, 1, 1, 1, 1, 2), (2, 1, 1, 1, 1, 2)]
 
 
 def test_only_an_athlete_with_a_call_reaches_the_mart(site):
@@ -219,8 +219,8 @@ def test_a_file_after_its_turn_is_loaded_without_the_shared_ids_and_reported(sit
 
 def test_a_notice_after_its_turn_is_reported(site):
     site.receive(staged_activities=[activity(1, "2024-01-03", file_name=name) for name in "ab"])
-    for event_id, name in ((2, "b"), (1, "a")):
-        site.receive(file_events=[dict(event_id=event_id, arrived_at=at(f"2024-01-0{event_id}"), bucket="s", name=name)])
+    for turn, name in ((2, "b"), (1, "a")):
+        site.receive(file_events=[dict(event_id=turn, arrived_at=at(f"2024-01-0{turn}"), bucket="s", name=name)])
         report = site.run(file_arrival_load_stream)
     assert values(report) == [(1, "a", "nothing_new", 1, 0), (2, "b", "appended", 1, 1)]
     assert site.stored("notice_outcomes", "event_id", "is_late") == [(1, True), (2, False)]

@@ -50,7 +50,8 @@ PASSED = dict(
 )
 
 # A call, its redelivery, the sender's retry an hour later, and a call without a body.
-CALLS = [*[call(1, "2024-01-01 10:59")] * 2, call(2, "2024-01-01 11:59"), call(3, "2024-01-01 11:00") | {"payload": None}]
+CALLS = [call(id, f"2024-01-01 {hour}:59") for id, hour in [(1, 10), (1, 10), (2, 11)]]
+CALLS.append(call(3, "2024-01-01 11:00") | {"payload": None})
 
 EXAMPLES = {
     "activity_staging_view": Example(dict(activities=OUTINGS[:1]), "activity_id distance time", [(6, 5000, 1800)]),
@@ -91,7 +92,7 @@ EXAMPLES = {
         [(6, at("2024-01-06")), (7, None), (7, None)],
     ),
     "activity_version_history": Example(
-        dict(raw_activities=[fetched(1, "2024-01-01", f"2024-02-0{n + 1}", name=name) for n, name in enumerate("aaba")]),
+        dict(raw_activities=[fetched(1, "2024-01-01", f"2024-02-0{n}", name=name) for n, name in enumerate("aaba", 1)]),
         "version name valid_to",
         [(1, "a", at("2024-02-03")), (2, "b", at("2024-02-04")), (3, "a", None)],
     ),
@@ -163,8 +164,9 @@ EXAMPLES = {
     ),
     "mart_refresh_lag": Example(
         dict(
-            file_events=[notice(n, f"2024-01-01 10:0{n}", name) for n, name in {1: "a", 2: None, 5: "a", 6: "a"}.items()],
-            audit_events=[audit_event(7, "2024-01-01 10:03", "query"), *(audit_event(n, "2024-01-01 10:05") for n in (9, 8))],
+            file_events=[notice(n, f"2024-01-01 10:0{n}", "a") for n in (1, 5, 6)] + [notice(2, "2024-01-01", None)],
+            audit_events=[audit_event(7, "2024-01-01 10:03", "query")]
+            + [audit_event(n, "2024-01-01 10:05") for n in (9, 8)],
         ),
         "event_id trigger_event_id lag_seconds",
         [(1, 8, 240), (5, 8, 0), (6, None, None)],
@@ -253,7 +255,9 @@ EXAMPLES = {
     "start_hotspot_regions": Example(
         dict(
             activities=[
-                starting(id, 1, cell / 256, cell / 256) for cell, ids in {1: 3, 2: 4, 3: 2, 4: 3}.items() for id in range(ids)
+                starting(id, 1, cell / 256, cell / 256)
+                for cell, ids in {1: 3, 2: 4, 3: 2, 4: 3}.items()
+                for id in range(ids)
             ]
         ),
         "cell_lat region_lat region_cells region_starts",
