@@ -45,7 +45,8 @@ def odd_rows() -> list[Row]:
         *(write.edited(original, edits) for edits in (0, 1, 1, 2, 12, 40)),
         *(f"{write.prose(100)} {passage} {write.prose(100)}" for _ in range(12)),
         *(passage, passage[:399], f"{passage}{passage}", original.upper()),
-        *(None, None, "", " ", "\n\t\x0b\x0c\r ", "One", "a b c", "A  b\nc", "nul\x00byte no\xa0break\u2003em \x1c\x85"),
+        *(None, None, "", " ", "\n\t\x0b\x0c\r ", "One", "a b c", "A  b\nc"),
+        "nul\x00byte no\xa0break\u2003em \x1c\x85",
         *("a" * 399, "b" * 400, "c" * 401, "é" * 900, "ha " * 700, periodic * 30, "字符🙂" * 300),
         *("it's <|endoftext|>  <|startoftext|>x", "same line\n\nsame line\n \n \nother\nsame line\r"),
         write.prose(40_000),

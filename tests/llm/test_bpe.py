@@ -79,7 +79,8 @@ def test_the_tree_always_merges_the_leftmost_pair_of_lowest_rank(count):
 def test_a_vocabulary_string_that_encodes_as_two_tokens_gets_no_shortcut():
     definition = json.loads(library_tokenizer(BYTE_LEVEL_FILE).to_str()) | {"added_tokens": []}
     single_bytes = {token: number for token, number in definition["model"]["vocab"].items() if number < 256}
-    definition["model"] |= {"vocab": single_bytes | {"bc": 256, "ab": 257, "abc": 258}, "merges": ["b c", "a b", "ab c"]}
+    vocabulary = single_bytes | {"bc": 256, "ab": 257, "abc": 258}
+    definition["model"] |= {"vocab": vocabulary, "merges": ["b c", "a b", "ab c"]}
     tokenizer = BpeTokenizer(definition)
     whole_tokens = tokenizer.whole_tokens()
     assert [token for token in whole_tokens.to_pylist() if len(token) > 1] == [b"bc", b"ab"]

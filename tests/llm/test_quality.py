@@ -72,6 +72,7 @@ def test_a_rejected_text_never_reaches_a_later_rule(documents):
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample_corpus(spark, data_dir):
-    docs, labels = (spark.read.parquet(str(data_dir / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
-    kept_share = dict(values(assess_quality(docs).join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))"))))
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    labelled = assess_quality(docs).join(labels, "doc_id")
+    kept_share = dict(values(labelled.groupBy("quality").agg(F.expr("avg(int(kept))"))))
     assert kept_share[0] < 0.05 and kept_share[1] > 0.95

@@ -63,7 +63,8 @@ def test_hits_equal_those_of_one_regular_expression_per_term(spark):
 
 def test_other_columns_and_repeated_rows_stay_and_a_tie_blocks(spark):
     row = (None, "http://a.example/", "p", "h", "f", "old")
-    pages = spark.createDataFrame([row] * 2, "id int, url string, page string, hits string, fitting string, Host string")
+    layout = "id int, url string, page string, hits string, fitting string, Host string"
+    pages = spark.createDataFrame([row] * 2, layout)
     result = judge_urls(pages, [SiteRule("allow", "example"), SiteRule("block", "example")], UrlVocabulary([], {}))
     assert values(result) == [(*row[:5], "a.example", "/", "example/", 0, 0, 0.0, "block")] * 2
     assert "Exchange" not in plan_of(result)
