@@ -1,9 +1,10 @@
 """A small causal self-attention language model in NumPy, cheap enough to learn from a whole corpus and score it.
 
-One attention head, whose weights fade with distance (Press, Smith and Lewis, 2022), feeds one hidden layer. That
-predicts the *class* of the next subword, and counts over the corpus give the subword's share of its class (Goodman,
-2001). Frequent subwords are classes of their own. So probabilities sum to one over the whole vocabulary, at the cost
-of a softmax over the classes only.
+It is a transformer of one attention-only layer with one head, whose weights fade with distance (Press, Smith and
+Lewis, 2022). The query and key projections are kept as their product (Elhage et al., 2021). The model predicts the
+*class* of the next subword, and counts over the corpus give the subword's share of its class (Goodman, 2001).
+Frequent subwords are classes of their own. So probabilities sum to one over the whole vocabulary, at the cost of a
+softmax over the classes only.
 """
 
 from collections.abc import Iterator
@@ -31,23 +32,26 @@ class ModelShape:
     context: int = 32
     stride: int = 24
     width: int = 16
-    hidden: int = 32
     classes: int = 64
     embeddings: int = 1024
 
     def __post_init__(self):
         if not 0 < self.stride <= self.context:
             raise ValueError("The stride must be positive and at most the context, or subwords would go unscored.")
+        if self.width % 2 or self.embeddings + self.classes > 1 << 16:
+            raise ValueError("The width must be even, and there can be at most 65,536 input vectors.")
 
 
 class Activations(NamedTuple):
+    """``attention`` and ``odds`` are not normalised, since it is cheaper to scale the narrow rows made from them."""
+
     embedded: np.ndarray
-    queries: np.ndarray
     keys: np.ndarray
-    values: np.ndarray
+    queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
+    attended: np.ndarray
     mixed: np.ndarray
-    hidden: np.ndarray
     odds: np.ndarray
 
 
@@ -59,93 +63,83 @@ class AttentionModel:
         mass = (counts + 0.5) / (counts + 0.5).sum()
         by_frequency = np.argsort(-mass, kind="stable")
         rank = np.argsort(by_frequency)
-        self.class_of = _classes_of_equal_mass(mass[by_frequency], shape.classes)[rank]
-        self.class_mass = np.bincount(self.class_of, mass)
-        self.log_share = np.log10(mass / self.class_mass[self.class_of])
-        self.input_of = np.where(rank < shape.embeddings, rank, shape.embeddings + self.class_of)
+        self.class_of = _classes_of_equal_mass(mass[by_frequency], shape.classes)[rank].astype(np.uint16)
+        self.class_mass = np.bincount(self.class_of, mass).astype(np.float32)
+        self.log_mass = np.log10(mass)
+        self.input_of = np.where(rank < shape.embeddings, rank, shape.embeddings + self.class_of).astype(np.uint16)
         distance = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         # The causal mask: later places weigh nothing, and earlier ones less the further back they lie.
         self.mask = np.tril(0.6 ** np.abs(distance)).astype(np.float32)
 
     def initial_weights(self) -> Weights:
         """Weights with which the model predicts the corpus frequencies, whatever the context."""
-        random, width, hidden = np.random.default_rng(0), self.shape.width, self.shape.hidden
-        classes = len(self.class_mass)
+        random, width, classes = np.random.default_rng(0), self.shape.width, len(self.class_mass)
         weights = {
             "embedding": random.normal(0, 0.5, (self.shape.embeddings + classes, width)),
-            "query": random.normal(0, 1 / width, (width, width)),
-            "key": random.normal(0, 1 / width, (width, width)),
+            "query": np.zeros((width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
-            "hidden": random.normal(0, width**-0.5, (width, hidden)),
-            "output": np.zeros((hidden, classes)),
-            "bias": np.log(self.class_mass),
+            "output": np.zeros((width, classes)),
         }
         return {name: values.astype(np.float32) for name, values in weights.items()}
 
     def log_probabilities(self, weights: Weights, texts: Ragged) -> Ragged:
         """The log10 probability of each subword, given those before it in the one window that scores it."""
         inputs, classes = self.input_of[np.roll(texts.values, 1)], self.class_of[texts.values]
-        scores = self.log_share[texts.values]
+        scores = self.log_mass[texts.values]
         for places, counted in self._windows(texts, self.shape.stride):
-            odds = self.forward(weights, inputs[places]).odds
-            chance = odds[np.arange(len(odds)), classes[places].ravel()] / _row_sums(odds)
-            scores[places[counted]] += np.log10(chance[counted.ravel()])
+            odds = self.forward(weights, inputs.take(places)).odds
+            gain = odds.take(_cells(odds, classes.take(places))) / (odds @ self.class_mass)
+            scores[places[counted]] += np.log10(gain[counted.ravel()])
         return Ragged(scores, texts.offsets)
 
     def training_batches(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The arguments of ``gradients`` for windows in random order that hold every subword once."""
         inputs, classes = self.input_of[np.roll(texts.values, 1)], self.class_of[texts.values]
         for places, counted in self._windows(texts, self.shape.context, np.random.default_rng(len(texts.values))):
-            yield inputs[places], classes[places], counted
+            yield inputs.take(places), classes.take(places), counted
 
     def forward(self, weights: Weights, inputs: np.ndarray) -> Activations:
-        """Run a batch of windows. ``odds`` has a row for each place, in proportion to the classes' probabilities."""
-        embedded = weights["embedding"].take(inputs.ravel(), axis=0)
-        queries, keys, values = (
-            (embedded @ weights[name]).reshape(*inputs.shape, -1) for name in ("query", "key", "value")
-        )
-        attention = _exp_in_place(queries @ _transposed(keys))
+        """Run a batch of windows. ``odds`` has a row for each place, with the factors on the classes' masses."""
+        windows = weights["embedding"].take(inputs, axis=0)
+        embedded, keys = windows.reshape(inputs.size, -1), _transposed(windows)
+        queries = (embedded @ (weights["query"] / self.shape.width)).reshape(windows.shape)
+        attention = _exp_in_place(queries @ keys)
         attention *= self.mask
-        attention /= _row_sums(attention)[..., None]
-        mixed = embedded + (attention @ values).reshape(embedded.shape)
-        hidden = np.maximum(mixed @ weights["hidden"], 0)
-        logits = hidden @ weights["output"]
-        logits += weights["bias"]
-        return Activations(embedded, queries, keys, values, attention, mixed, hidden, _exp_in_place(logits))
+        scale = 1 / _row_sums(attention).reshape(-1, 1)
+        attended = (attention @ windows).reshape(embedded.shape)
+        attended *= scale
+        mixed = attended @ weights["value"]
+        mixed += embedded
+        odds = _exp_in_place(mixed @ weights["output"])
+        return Activations(embedded, keys, queries, attention, scale, attended, mixed, odds)
 
     def gradients(self, weights: Weights, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> Weights:
         """The gradient of the mean cross-entropy of ``classes`` at the ``counted`` places."""
-        seen = self.forward(weights, inputs)
-        share = (counted.ravel() / counted.sum()).astype(seen.odds.dtype)
-        at_logits = seen.odds
-        at_logits *= (share / _row_sums(seen.odds))[:, None]
-        at_logits[np.arange(len(share)), classes.ravel()] -= share
-        at_hidden = at_logits @ _transposed(weights["output"])
-        at_hidden *= seen.hidden > 0
-        at_mixed = at_hidden @ _transposed(weights["hidden"])
-
-        at_attended = at_mixed.reshape(seen.values.shape)
-        at_scores = at_attended @ _transposed(seen.values)
-        at_scores -= _row_sums(at_mixed * (seen.mixed - seen.embedded)).reshape(*inputs.shape, 1)
+        seen, width = self.forward(weights, inputs), self.shape.width
+        # The classes' masses and each row's total are multiplied into the narrow operands instead of these wide rows.
+        at_logits, totals = seen.odds, seen.odds @ self.class_mass
+        at_logits.ravel()[_cells(at_logits, classes)] -= totals / self.class_mass.take(classes.ravel())
+        share = (counted.ravel() / (totals * int(counted.sum())))[:, None]
+        at_mixed = at_logits @ _transposed(weights["output"] * self.class_mass)
+        at_mixed *= share
+
+        at_attended = at_mixed @ _transposed(weights["value"])
+        at_attended *= seen.scale
+        at_windows = at_attended.reshape(seen.queries.shape)
+        at_scores = at_windows @ seen.keys
+        at_scores -= _row_sums(at_attended * seen.attended).reshape(*inputs.shape, 1)
         at_scores *= seen.attention
-        projected = {
-            "query": at_scores @ seen.keys,
-            "key": at_scores.mT @ seen.queries,
-            "value": seen.attention.mT @ at_attended,
-        }
-        gradients = {
-            "bias": np.ones_like(share) @ at_logits,
-            "output": seen.hidden.T @ at_logits,
-            "hidden": seen.mixed.T @ at_hidden,
+        at_queries = (at_scores @ seen.embedded.reshape(at_windows.shape)).reshape(at_mixed.shape)
+
+        at_embedded = at_queries @ _transposed(weights["query"] / width)
+        for as_input in (at_mixed, at_scores.mT @ seen.queries, seen.attention.mT @ at_windows):
+            at_embedded += as_input.reshape(at_embedded.shape)
+        return {
+            "embedding": _sums_by_row(at_embedded, inputs.ravel(), len(weights["embedding"])),
+            "query": seen.embedded.T @ at_queries / width,
+            "value": seen.attended.T @ at_mixed,
+            "output": (seen.mixed * share).T @ at_logits * self.class_mass,
         }
-        at_embedded = at_mixed
-        for name, at_projection in projected.items():
-            at_projection = at_projection.reshape(at_mixed.shape)
-            gradients[name] = seen.embedded.T @ at_projection
-            at_embedded += at_projection @ _transposed(weights[name])
-        rows = len(weights["embedding"])
-        columns = [np.bincount(inputs.ravel(), column, rows) for column in at_embedded.T]
-        return gradients | {"embedding": np.stack(columns, axis=1, dtype=at_embedded.dtype)}
 
     def _windows(
         self, texts: Ragged, stride: int, random: np.random.Generator | None = None
@@ -204,5 +198,19 @@ def _row_sums(rows: np.ndarray) -> np.ndarray:
     return (rows.reshape(-1, rows.shape[-1]) @ np.ones(rows.shape[-1], rows.dtype)).reshape(rows.shape[:-1])
 
 
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat index of one column in each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns.ravel()
+
+
+def _sums_by_row(vectors: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Add up the ``vectors`` that belong to each of ``count`` rows. Read as complex numbers, they add in pairs."""
+    pairs = vectors.view(np.result_type(vectors, np.complex64))
+    sums, rows = np.zeros((count, pairs.shape[1]), pairs.dtype), rows.astype(np.intp)
+    for column in range(pairs.shape[1]):
+        np.add.at(sums[:, column], rows, pairs[:, column])
+    return sums.view(vectors.dtype)
+
+
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrices.mT)
