@@ -1,18 +1,22 @@
 """Taking the texts out of a table of documents, and bringing findings about them back to it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.operators.skew import lookup_join
-from pacehouse.sizes import input_bytes
+from pacehouse.sizes import input_bytes, will_broadcast
 
 ROW_KEY = ("key_id", "key_hash")
 
 # With less input than this for each core, a table probably has too few row groups to occupy them all.
 _BYTES_PER_CORE = 4 << 20
 
+# A sieve sets four bits per key in a table of 64-bit words. At its largest, the table takes about 40 MB.
+_MOST_SIEVE_WORDS = 1 << 20
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -42,13 +46,32 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def attach(
     docs: DataFrame, findings: DataFrame, how: str = "left", key: Callable[[], dict[str, Column]] = row_key
 ) -> DataFrame:
-    """Join documents to at most one row of ``findings`` each, salting hot keys.
+    """Join documents to at most one row of ``findings`` each, as a left, semi or anti join that salts hot keys.
 
     The input's columns travel inside the struct ``document``, where their names cannot clash with any other.
     """
     keys = key()
     wrapped = docs.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in keys.items()))
-    return lookup_join(wrapped, findings, list(keys), how)
+    suspects, clean = sieve(wrapped, findings, list(keys))
+    joined = lookup_join(suspects, findings, list(keys), how)
+    return joined if how == "semi" else joined.unionByName(clean, allowMissingColumns=True)
+
+
+def sieve(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those that may match one of the ``findings`` and those that certainly do not.
+
+    Most texts have no finding, and a Bloom filter of bounded size spares them the shuffle of a join. No row is set
+    aside if the findings are so few that Spark will broadcast them, or so many that they would fill the filter.
+    """
+    if will_broadcast(findings) or (count := findings.count()) > _MOST_SIEVE_WORDS * _MOST_KEYS_PER_WORD:
+        return rows, rows.where("false")
+    word = F.pmod(F.xxhash64(*keys), F.lit(min(count // _KEYS_PER_WORD + 1, _MOST_SIEVE_WORDS)))
+    places = (f"int(shiftright(xxhash64(1, {', '.join(keys)}), {6 * probe}) & 63)" for probe in range(4))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = findings.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("word"), "left")
+    passes = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 
 def for_editing(attached: DataFrame) -> DataFrame:

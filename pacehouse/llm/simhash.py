@@ -47,11 +47,13 @@ def drop_near_duplicates(
     It is the row with the least id. Null ids come last, and a hash of the row decides between equal ids.
     """
     prints = _fingerprinted(docs, shingle_words)
-    leaders = _leaders(prints, max_distance, task_leaves).where("first = leader")
-    chosen = lookup_join(prints, leaders.select("leader.*").select(*ROW_KEY), ROW_KEY, "semi")
-    chosen = materialize(chosen.groupBy(*ROW_KEY).count())
-    kept = attach(docs, chosen.where("count = 1"), "semi").select("document")
-    repeated = chosen.where("count > 1")
+    leaders = _leaders(prints, max_distance, task_leaves)
+    leads = F.expr("bool_or(key_id = leader.key_id AND key_hash = leader.key_hash) AS leads")
+    per_key = lookup_join(prints, leaders, ["fingerprint"]).groupBy(*ROW_KEY).agg(leads, F.count("*").alias("rows"))
+    surplus = materialize(per_key.where("NOT leads OR rows > 1"))
+    kept = attach(docs, surplus, "anti").select("document")
+    # A leader that is there several times, with the same id and text, has gone with the rest. One row comes back.
+    repeated = surplus.where("leads")
     if not repeated.isEmpty():
         one = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
         kept = kept.union(attach(docs, repeated, "semi").groupBy(*ROW_KEY).agg(one).select("document"))
@@ -65,7 +67,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, max_distance: int, task_leaves: int) -> DataFrame:
-    """For each distinct fingerprint: its own ``first`` document, and the ``leader`` of its whole component."""
+    """For each distinct fingerprint: the id and key of the document that is the ``leader`` of its component."""
 
     def step() -> DataFrame:
         precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY)
@@ -75,7 +77,7 @@ def _leaders(prints: DataFrame, max_distance: int, task_leaves: int) -> DataFram
         linked = materialize(connected_components(links).selectExpr("node AS fingerprint", "component"))
         best = linked.join(firsts, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
         led = firsts.join(lookup_join(linked, best, ["component"]), "fingerprint", "left")
-        return led.select("fingerprint", "first", F.coalesce("leader", "first").alias("leader"))
+        return led.select("fingerprint", F.coalesce("leader", "first").alias("leader"))
 
     return materialize_step(prints.sparkSession, step)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.llm.arrays import Ragged, slices, window_starts
 from pacehouse.llm.blocks import Columns, map_blocks, whole_groups
-from pacehouse.llm.corpus import attach, edited_documents, for_editing, text_key, texts_of
+from pacehouse.llm.corpus import attach, edited_documents, for_editing, sieve, text_key, texts_of
 from pacehouse.llm.phrases import SUFFIXES, PhraseParser
 from pacehouse.llm.ranking import rank_ties
 from pacehouse.llm.spans import SPANS, cover, covered_spans, gather_spans, join_windows
@@ -143,8 +143,9 @@ def _repeated_windows(texts: DataFrame, wanted: DataFrame, window: int) -> DataF
     Where a task saw only a share of a trigger's fringes, it passes on each distinct window once to a last sort.
     """
     cut_out = f"struct(f.first, f.route, f.divided, substring(content, f.first + 1, f.lead + {window}) AS bytes)"
+    suspects, _ = sieve(texts, wanted, ["text_key"])
     fringes = (
-        texts.groupBy("text_key")
+        suspects.groupBy("text_key")
         .agg(F.first(F.col("text").cast("binary")).alias("content"))
         .join(wanted, "text_key")
         .selectExpr("text_key", f"inline(transform(fringes, f -> {cut_out}))")
