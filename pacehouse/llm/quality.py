@@ -6,7 +6,7 @@ Words are separated by ASCII white space. The rules suit any language that write
 
 import time
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import reduce, wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,21 +21,35 @@ REPEAT_WINDOW = 5
 _LEAST_SECONDS = 0.005
 
 
+def _reported(measure: Callable[["Text"], Column]) -> Callable[["Text"], Column]:
+    """Marks one of the ``MEASURES``, which is looked up if a report has computed it already."""
+
+    @wraps(measure)
+    def known_or_computed(text: "Text") -> Column:
+        return measure(text) if text.known is None else text.known[measure.__name__]
+
+    return known_or_computed
+
+
 class Text(NamedTuple):
     """A text and its words, with the measures that rules are made of. Each is computed only where it is used."""
 
     whole: Column
     words: Column
+    known: Column | None = None
 
+    @_reported
     def n_words(self) -> Column:
         return F.size(self.words).cast("long")
 
+    @_reported
     def word_chars(self) -> Column:
         return F.length(F.concat_ws("", self.words)).cast("long")
 
     def n_matches(self, pattern: str) -> Column:
         return F.regexp_count(self.whole, F.lit(pattern)).cast("long")
 
+    @_reported
     def n_symbols(self) -> Column:
         return self.n_matches(r"[#*$%&|<>]")
 
@@ -43,6 +57,7 @@ class Text(NamedTuple):
         """The lines that hold a word."""
         return F.filter(F.split(self.whole, "\n"), lambda line: line.rlike(r"\S"))
 
+    @_reported
     def n_dup_lines(self) -> Column:
         """The lines that equal an earlier one."""
         return _let(self.lines(), _surplus).cast("long")
@@ -51,6 +66,7 @@ class Text(NamedTuple):
         """The words that equal the word before."""
         return F.size(F.filter(self.words, lambda word, place: word == F.get(self.words, place - 1))).cast("long")
 
+    @_reported
     def n_repeat_words(self) -> Column:
         """The words within windows of ``REPEAT_WINDOW`` words that occur more than once."""
 
@@ -119,10 +135,10 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows:
     order = [estimate.rule for estimate in estimate_rules(docs, rules, sample_rows)]
 
     def report(text: Text) -> Column:
-        measures = [measure(text).alias(measure.__name__) for measure in MEASURES]
-        return F.array(F.struct(*measures, _passes(text, order).alias("kept")))
+        measures = F.struct(*(measure(text).alias(measure.__name__) for measure in MEASURES))
+        return _let(measures, lambda known: known.withField("kept", _passes(text._replace(known=known), order)))
 
-    return spread_if_tiny(docs.select("doc_id", "text")).select("doc_id", F.inline_outer(_on_text(report)))
+    return spread_if_tiny(docs.select("doc_id", "text")).select("doc_id", F.inline_outer(F.array(_on_text(report))))
 
 
 def estimate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> list[RuleEstimate]:
