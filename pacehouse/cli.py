@@ -38,6 +38,12 @@ def _adopt(options: argparse.Namespace) -> None:
     adopt_accounts(_open(options), options.folder)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    warehouse = _open(options)
+    for name in options.tables:
+        warehouse.compact(name)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     warehouse = _open(options)
     for name in warehouse.table_names():
@@ -89,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("folder", help="holds one sub-folder per athlete id")
     adopt.set_defaults(command=_adopt)
 
+    compact = commands.add_parser("compact", parents=[places], help="merge the many small appends of tables")
+    compact.add_argument("tables", nargs="+", metavar="TABLE")
+    compact.set_defaults(command=_compact)
+
     superseded = commands.add_parser("superseded", parents=[places], help="list the paths that are no longer read")
     superseded.set_defaults(command=_superseded)
     return parser

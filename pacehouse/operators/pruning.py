@@ -35,6 +35,9 @@ def near(
     ranges = _covering_ranges([value for value in least if value is not None])
     if len(least) == LEAST_VALUES:
         ranges[-1] = (ranges[-1][0], values.agg(F.max(column)).first()[0])
+    elif all(isinstance(value, str) for value in least):
+        # Names seldom follow the order of the files, but a list of them is also held against Parquet's dictionaries.
+        stored = stored.where(F.col(column).isin(least))
     tests += [(touches or F.col(column).between)(F.lit(low), F.lit(high)) for low, high in ranges]
     return stored.where(reduce(or_, tests))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.operators.skew import lookup_join
-from pacehouse.schemas import INPUTS, STAGED_WITH_VERSION
+from pacehouse.schemas import INPUTS
 from pacehouse.scratch import materialize
 from pacehouse.sources.tables import Table
 from pacehouse.sources.warehouse import Warehouse
@@ -37,16 +37,13 @@ def athlete_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     log = warehouse.keyed_table("erasure_log")
     log.upsert(counts)
 
-    def rewrite(table: Table) -> None:
-        rows = table.read()
-        remaining = lookup_join(rows, revoked.select("athlete_id"), ["athlete_id"], "left_anti").select(*rows.columns)
-        # Staged rows remember when they were staged, or a load would take the whole rewrite for new work.
-        table.replace(remaining.fillna({"staged_in": 0}) if "staged_in" in rows.columns else remaining)
+    def erase(name: str) -> None:
+        warehouse.rewrite(name, lambda rows: lookup_join(rows, revoked, ["athlete_id"], "left_anti"))
 
-    affected = [tables[name] for name, in counts.where("rows_removed > 0").select("table_name").distinct().collect()]
+    affected = [name for name, in counts.where("rows_removed > 0").select("table_name").distinct().collect()]
     # Side by side, the small tables do not leave the cluster idle.
     with ThreadPoolExecutor(len(tables)) as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(rewrite), table) for table in affected]:
+        for done in [pool.submit(inheritable_thread_target(spark)(erase), name) for name in affected]:
             done.result()
 
     totals = [F.sum("rows_removed").alias("rows_removed"), F.min("revoked_at").alias("revoked_at")]
@@ -54,11 +51,7 @@ def athlete_erasure(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 
 def _tables_with_athletes(warehouse: Warehouse) -> dict[str, Table]:
-    tables = {
-        name: warehouse.table(name, STAGED_WITH_VERSION if name == "staged_activities" else None)
-        for name in warehouse.table_names()
-        if name not in _RECORDS_OF_ERASURE
-    }
+    tables = {name: warehouse.table(name) for name in warehouse.table_names() if name not in _RECORDS_OF_ERASURE}
     return {name: table for name, table in tables.items() if "athlete_id" in table.read().columns}
 
 

@@ -13,7 +13,7 @@ from pacehouse.errors import stage
 from pacehouse.functions.calendar import SECONDS_PER_DAY, add_seconds, file_stamp, iso_text, whole_second
 from pacehouse.operators.dedup import already_stored, flag_matches, stored_ids, with_ids_of
 from pacehouse.operators.flatten import flatten, is_complete, latest_versions
-from pacehouse.operators.pruning import LEAST_VALUES
+from pacehouse.operators.pruning import LEAST_VALUES, near
 from pacehouse.operators.skew import lookup_join
 from pacehouse.plans.ingest import quarantine_incomplete
 from pacehouse.schemas import ACTIVITY_COLUMNS
@@ -111,9 +111,11 @@ def extract(
     """
     states, staging = warehouse.keyed_table("sync_states"), warehouse.table("staged_activities")
     tag = Tag(writer, states.version)
-    marks = readable_marks(states.read())
+    documents = states.read()
     if athletes is not None:
-        marks = marks.join(athletes.select("athlete_id").distinct(), "athlete_id", "left_semi")
+        chosen = athletes.select("athlete_id").distinct()
+        documents = near(documents, chosen, "athlete_id").join(chosen, "athlete_id", "left_semi")
+    marks = readable_marks(documents)
     if stored is None:
         stored = warehouse.read("activities")
 

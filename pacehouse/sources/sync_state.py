@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.functions.calendar import iso_text, parse_instant
 from pacehouse.functions.json_values import JsonField, once, with_json_fields
+from pacehouse.operators.pruning import near
 from pacehouse.sources.tables import KeyedTable
 
 MARK_KEY = "last_activity_dt"
@@ -25,7 +26,8 @@ def save_marks(states: KeyedTable, marks: DataFrame, forward_only: bool) -> None
 
     A missing or broken document is started afresh. Athletes without a new mark are not touched.
     """
-    current = _with_mark(marks.where("new_mark IS NOT NULL").join(states.read(), "athlete_id", "left"))
+    stored = near(states.read(), marks, "athlete_id")
+    current = _with_mark(marks.where("new_mark IS NOT NULL").join(stored, "athlete_id", "left"))
     mark = F.greatest("mark", "new_mark") if forward_only else F.col("new_mark")
     entries = "CAST(try_parse_json(if(well_formed, document, NULL)) AS map<string, variant>)"
     others = f"coalesce(map_filter({entries}, (key, value) -> key != '{MARK_KEY}'), map())"

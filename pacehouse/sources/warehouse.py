@@ -1,15 +1,14 @@
 """The tables of one installation, by name."""
 
-from collections.abc import Collection
-from uuid import uuid4
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pacehouse import settings
-from pacehouse.filesystem import Location
-from pacehouse.operators.skew import lookup_join
-from pacehouse.schemas import BARS, DECLARED, INPUTS, KEYED, struct
+from pacehouse.filesystem import Location, NewFolder
+from pacehouse.operators.skew import in_even_ranges, lookup_join
+from pacehouse.schemas import BARS, DECLARED, INPUTS, KEYED, SORTED_BY, STAGED_WITH_VERSION, struct
 from pacehouse.scratch import shared_folder
 from pacehouse.sources.tables import KeyedTable, Table
 
@@ -22,8 +21,8 @@ class Warehouse:
 
     An input is the Parquet file or folder ``<source_dir>/<name>.parquet``. Changes to it are stored under
     ``root`` and laid over it, so jobs that share a root see each other's work. Without a root, the job gets
-    a new one in the cluster's shared checkpoint folder, which amounts to a dry run. The tables named in
-    ``ignored_sources`` hold only what jobs write to them, whatever the source folder has.
+    a new one in the cluster's shared checkpoint folder until the application exits, which amounts to a dry run.
+    The tables named in ``ignored_sources`` hold only what jobs write to them, whatever the source folder has.
     """
 
     def __init__(
@@ -33,7 +32,7 @@ class Warehouse:
             raise FileNotFoundError(f"Source folder {source_dir} does not exist")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self.root = (root or f"{shared_folder(spark)}/warehouse.{uuid4().hex}").rstrip("/")
+        self.root = (root or _temporary_root(spark)).rstrip("/")
         self._ignored_sources = ignored_sources
 
     def read(self, name: str) -> DataFrame:
@@ -55,6 +54,18 @@ class Warehouse:
                 rows = join(rows, self.table(name).read().select(*keys), keys, "left_anti").select(*rows.columns)
         return rows
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by what ``change`` makes of its rows."""
+        table = self.table(name, STAGED_WITH_VERSION if name == "staged_activities" else None)
+        # Staged rows remember when they were staged, or a load would take the whole rewrite for new work.
+        rows = table.read().fillna({"staged_in": 0}) if name == "staged_activities" else table.read()
+        table.replace(change(rows).select(*rows.columns))
+
+    def compact(self, name: str) -> None:
+        """Merge the folders that a table's appends have left into one, whose files each hold a range of its rows."""
+        order = SORTED_BY.get(name)
+        self.rewrite(name, lambda rows: in_even_ranges(rows, [order]) if order else rows.hint("rebalance"))
+
     def table(self, name: str, schema: StructType | None = None, may_be_new: bool = False) -> Table:
         """An input table, or a derived one. The latter needs ``schema`` to be read before its first write.
 
@@ -123,3 +134,9 @@ class Warehouse:
 
     def _has_source(self, name: str) -> bool:
         return name not in self._ignored_sources and Location(self.spark, self._input_path(name)).exists()
+
+
+def _temporary_root(spark: SparkSession) -> str:
+    folder = NewFolder(spark, shared_folder(spark), "warehouse")
+    folder.discard_on_exit()
+    return folder.path

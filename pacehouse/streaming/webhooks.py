@@ -91,7 +91,7 @@ def stream_trigger_bursts(spark: SparkSession, source_dir: str, warehouse_dir: s
     def merge_into_bursts(new_messages: DataFrame, tag: Tag) -> None:
         earliest = add_seconds(F.min("published_at"), F.lit(-BURST_GAP_SECONDS)).alias("earliest")
         callers = new_messages.groupBy("athlete_id").agg(earliest)
-        seconds = new_messages.selectExpr("unix_seconds(published_at) AS second")
+        seconds = new_messages.selectExpr("unix_seconds(published_at) AS second").dropna()
         nearby = near(bursts.read(), seconds, "second", within_reach)
         stored = lookup_join(nearby, callers, ["athlete_id"]).where("last_published_at >= earliest")
         singles = new_messages.selectExpr("athlete_id", "published_at", "published_at", "1L", "true")
@@ -170,8 +170,9 @@ def stream_event_fetch_match(spark: SparkSession, source_dir: str, warehouse_dir
     activity = ["athlete_id", "object_id"]
 
     def match_calls(batch: DataFrame, tag: Tag) -> None:
-        earlier = sightings.read()
+        history = sightings.read()
         news = sightings.append(batch, tag).rows
+        earlier = near(history, news, "object_id")
         related = news.unionByName(lookup_join(earlier, news.select(*activity).distinct(), activity, "left_semi"))
         calls = related.where("message_id IS NOT NULL").drop("fetched_at").distinct()
         fetches = related.where("message_id IS NULL").select(*activity, "fetched_at")

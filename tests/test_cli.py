@@ -48,3 +48,9 @@ def test_from_an_accounts_loose_files_to_a_query_on_the_mart(command, tmp_path):
     command("sql", totals, "--output", tmp_path / "totals")
     assert pq.read_table(tmp_path / "totals").to_pylist() == [{"km": 6.0, "records": 2, "athlete_with_bad_line": 7}]
     assert "unadopted_lines/00000001" in command("superseded")
+
+    command("compact", "activities", "staged_activities", "raw_activities")
+    assert "/activities/00000002.append" in command("superseded")
+    command("run", "elt_end_to_end")
+    command("sql", totals, "--output", tmp_path / "again")
+    assert pq.read_table(tmp_path / "again") == pq.read_table(tmp_path / "totals")
