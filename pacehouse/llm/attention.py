@@ -3,11 +3,11 @@
 It is a transformer of one attention-only layer with one head, whose weights fade with distance (Press, Smith and
 Lewis, 2022). The query and key projections are kept as their product (Elhage et al., 2021). The model predicts the
 *class* of the next subword, and counts over the corpus give the subword's share of its class (Goodman, 2001).
-Frequent subwords are classes of their own. So probabilities sum to one over the whole vocabulary, at the cost of a
-softmax over the classes only.
+A class holds subwords that follow similar ones. So probabilities sum to one over the whole vocabulary, at the cost
+of a softmax over the classes only.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,16 +17,23 @@ from pacehouse.llm.arrays import Ragged, unroll
 
 Weights = dict[str, np.ndarray]
 
+# Counts over all training texts the keys, from 0 up to a given size, that a function makes of their subwords.
+Tally = Callable[[Callable[[np.ndarray], np.ndarray], int], np.ndarray]
+
 # Clipping logits to this size keeps ``exp`` finite, and is faster than subtracting each row's maximum.
 _LARGEST_LOGIT = 20.0
 _TOKENS_PER_BATCH = 2048
 
+# Subwords are classed by how often they follow each of this many frequent ones, the last standing for all others.
+_PREDECESSORS = 256
+_CLUSTERING_PASSES = 15
+
 
 @dataclass(frozen=True)
 class ModelShape:
     """Scoring windows hold ``context`` subwords and advance by ``stride``.
 
-    The ``embeddings`` most frequent subwords have an input vector of their own; the others share their class's.
+    The ``embeddings`` most frequent subwords have an input vector of their own; the others share one.
     """
 
     context: int = 32
@@ -38,7 +45,7 @@ class ModelShape:
     def __post_init__(self):
         if not 0 < self.stride <= self.context:
             raise ValueError("The stride must be positive and at most the context, or subwords would go unscored.")
-        if self.width % 2 or self.embeddings + self.classes > 1 << 16:
+        if self.width % 2 or self.embeddings >= 1 << 16:
             raise ValueError("The width must be even, and there can be at most 65,536 input vectors.")
 
 
@@ -58,15 +65,20 @@ class Activations(NamedTuple):
 class AttentionModel:
     """What stays fixed during training. Texts are rows of subword ids, each ending in the same end id."""
 
-    def __init__(self, counts: np.ndarray, shape: ModelShape):
-        self.shape = shape
+    def __init__(self, tally: Tally, vocabulary_size: int, shape: ModelShape):
+        counts = tally(lambda subwords: subwords, vocabulary_size)
         mass = (counts + 0.5) / (counts + 0.5).sum()
-        by_frequency = np.argsort(-mass, kind="stable")
-        rank = np.argsort(by_frequency)
-        self.class_of = _classes_of_equal_mass(mass[by_frequency], shape.classes)[rank].astype(np.uint16)
+        input_of = np.minimum(np.argsort(np.argsort(-mass, kind="stable")), shape.embeddings)
+
+        def pair_cells(subwords: np.ndarray) -> np.ndarray:
+            inputs = input_of.take(subwords)
+            return inputs * _PREDECESSORS + np.minimum(np.roll(inputs, 1), _PREDECESSORS - 1)
+
+        pairs = tally(pair_cells, (input_of.max() + 1) * _PREDECESSORS).reshape(-1, _PREDECESSORS)
+        self.shape, self.input_of = shape, input_of.astype(np.uint16)
+        self.class_of = _classes(pairs, shape.classes)[input_of].astype(np.uint16)
         self.class_mass = np.bincount(self.class_of, mass).astype(np.float32)
         self.log_mass = np.log10(mass)
-        self.input_of = np.where(rank < shape.embeddings, rank, shape.embeddings + self.class_of).astype(np.uint16)
         distance = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         # The causal mask: later places weigh nothing, and earlier ones less the further back they lie.
         self.mask = np.tril(0.6 ** np.abs(distance)).astype(np.float32)
@@ -75,7 +87,7 @@ class AttentionModel:
         """Weights with which the model predicts the corpus frequencies, whatever the context."""
         random, width, classes = np.random.default_rng(0), self.shape.width, len(self.class_mass)
         weights = {
-            "embedding": random.normal(0, 0.5, (self.shape.embeddings + classes, width)),
+            "embedding": random.normal(0, 0.5, (self.shape.embeddings + 1, width)),
             "query": np.zeros((width, width)),
             "value": random.normal(0, width**-0.5, (width, width)),
             "output": np.zeros((width, classes)),
@@ -178,14 +190,14 @@ class Adam:
             self.weights[name] -= rate * mean / np.sqrt(square)
 
 
-def _classes_of_equal_mass(descending: np.ndarray, classes: int) -> np.ndarray:
-    """Give each class in turn an equal part of the mass that is left, and at least one subword."""
-    before = np.concatenate([[0], np.cumsum(descending)])
-    labels, first = np.zeros(len(descending), np.int64), 0
-    for label in range(min(classes, len(descending))):
-        labels[first:] = label
-        goal = before[first] + (before[-1] - before[first]) / (classes - label)
-        first = min(max(first + 1, int(np.searchsorted(before, goal)) - 1), len(descending))
+def _classes(pairs: np.ndarray, classes: int) -> np.ndarray:
+    """Cluster rows of counts by k-means on relative entropy. Each of the first rows founds a class and stays in it."""
+    founders = np.arange(min(classes, len(pairs)))
+    centres = pairs[founders] + 0.1
+    for _ in range(_CLUSTERING_PASSES):
+        labels = (pairs @ np.log(centres / centres.sum(axis=1, keepdims=True)).T).argmax(axis=1)
+        labels[founders] = founders
+        centres = (labels == founders[:, None]) @ pairs + 0.1
     return labels
 
 

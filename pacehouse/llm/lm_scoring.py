@@ -5,7 +5,7 @@ There are two scores. The baseline is a smoothed unigram model of words. The oth
 the same weights on its own documents, and the results are averaged (McDonald, Hall and Mann, 2010).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import log10
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pacehouse.llm.arrays import Ragged, Words
 from pacehouse.llm.attention import Adam, AttentionModel, ModelShape, Weights
-from pacehouse.llm.blocks import LARGE_BLOCK, Columns, blocks, map_blocks
+from pacehouse.llm.blocks import LARGE_BLOCK, SMALL_BLOCK, Columns, blocks, map_blocks
 from pacehouse.llm.corpus import texts_of
 from pacehouse.llm.tokenizer import BpeTokenizer
 from pacehouse.operators.skew import lookup_join
@@ -84,7 +84,7 @@ def _scores(texts: DataFrame, tokenizer: BpeTokenizer, shape: ModelShape, common
         size=LARGE_BLOCK,
     )
     encoded = materialize_step(texts.sparkSession, lambda: encoding.withColumn("row", F.monotonically_increasing_id()))
-    model = AttentionModel(_count_subwords(encoded.where("NOT held_out"), tokenizer.size + 1, dtype), shape)
+    model = AttentionModel(partial(_tally, encoded.where("NOT held_out"), dtype), tokenizer.size + 1, shape)
     weights = _train(encoded, model, dtype)
 
     def score(block: pa.RecordBatch) -> Columns:
@@ -151,15 +151,16 @@ def _encode(block: pa.RecordBatch, tokenizer: BpeTokenizer, common: pa.Table, dt
     }
 
 
-def _count_subwords(training: DataFrame, size: int, dtype: np.dtype) -> np.ndarray:
-    def count(block: pa.RecordBatch) -> Columns:
-        counts = np.bincount(Ragged.from_bytes(block["subwords"], dtype).values)
-        return {"subword": np.flatnonzero(counts), "count": counts[counts > 0]}
+def _tally(training: DataFrame, dtype: np.dtype, keys_of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for block in blocks(batches, "subwords", SMALL_BLOCK):
+            counts += np.bincount(keys_of(Ragged.from_bytes(block["subwords"], dtype).values), minlength=size)
+        yield pa.record_batch({"key": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    texts = training.select("subwords")
-    per_block = map_blocks(texts, count, "subword int, count bigint", on="subwords", size=LARGE_BLOCK)
-    totals = per_block.groupBy("subword").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(totals["subword"].to_numpy(), totals["count"].to_numpy(), size)
+    per_task = training.select("subwords").mapInArrow(count, "key bigint, count bigint")
+    totals = per_task.groupBy("key").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(totals["key"].to_numpy(), totals["count"].to_numpy(), size)
 
 
 def _train(encoded: DataFrame, model: AttentionModel, dtype: np.dtype) -> Weights:

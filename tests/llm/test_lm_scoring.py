@@ -12,13 +12,13 @@ from tests.llm.brute_force import lower_words
 from tests.llm.corpora import Writer, in_order
 from tests.support import values
 
-SMALL = ModelShape(context=8, stride=5, width=6, classes=5, embeddings=4)
+SMALL = ModelShape(context=8, stride=5, width=6, classes=5, embeddings=8)
 END = 11
 
 
 @pytest.fixture
 def model():
-    return AttentionModel(np.arange(END + 1) ** 2, SMALL)
+    return model_of([Writer(0).choices(range(END), weights=range(END), k=200)], SMALL)
 
 
 @pytest.fixture
@@ -31,6 +31,10 @@ def as_texts(rows: list[list[int]]) -> Ragged:
     return Ragged(np.concatenate([[*row, END] for row in rows]), offsets_of(np.array([len(row) + 1 for row in rows])))
 
 
+def model_of(rows: list[list[int]], shape: ModelShape) -> AttentionModel:
+    return AttentionModel(lambda keys, size: np.bincount(keys(as_texts(rows).values), minlength=size), END + 1, shape)
+
+
 def one_by_one(model, weights, before: list[int], subword: int) -> float:
     embedded = weights["embedding"][model.input_of[before]]
     fading = 0.6 ** np.arange(len(before))[::-1]
@@ -55,6 +59,12 @@ def test_the_probabilities_of_all_next_subwords_sum_to_one(model, weights):
     assert (10 ** scores.values[2::4]).sum() == pytest.approx(1)
 
 
+def test_subwords_that_follow_the_same_ones_share_a_class():
+    rows = [[0, 1]] * 90 + [[0, 2], [3, 1]] * 9
+    classes = model_of(rows, ModelShape(classes=3)).class_of
+    assert classes[0] == classes[3] != classes[1] == classes[2]
+
+
 def test_gradients_equal_finite_differences(model, weights):
     inputs, classes, counted = next(model.training_batches(as_texts([Writer(2).choices(range(END), k=20), [4]])))
 
@@ -72,7 +82,7 @@ def test_gradients_equal_finite_differences(model, weights):
 def test_attention_learns_what_the_last_subword_alone_cannot_tell():
     write = Writer(4)
     rows = [[key, 8, 9, key + 4] for key in write.choices(range(4), k=60_000)]
-    model = AttentionModel(np.ones(END + 1), ModelShape(context=8, stride=4))
+    model = model_of(rows, ModelShape(context=8, stride=4))
     optimiser = Adam(model.initial_weights(), 0.02)
     for batch in model.training_batches(as_texts(rows)):
         optimiser.step(model.gradients(optimiser.weights, *batch))
