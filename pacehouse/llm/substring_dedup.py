@@ -76,8 +76,10 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     packed_bytes = _PACKED_PER_TEXT_BYTE * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
     buckets = width * ceil(packed_bytes / bucket_bytes / width)
     hot = _hot_minimisers(texts, window, hot_bytes=packed_bytes / buckets / 4)
+    # What is combined, and so where it goes, depends on the order of the rows. Sorting makes a retried task agree.
     return (
-        texts.mapInArrow(partial(_send, window=window, hot=hot, buckets=buckets), "bucket int, parcel binary")
+        texts.sortWithinPartitions(*ROW_KEY)
+        .mapInArrow(partial(_send, window=window, hot=hot, buckets=buckets), "bucket int, parcel binary")
         .repartitionById(width, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(
