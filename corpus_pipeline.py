@@ -7,7 +7,7 @@ stage, and no stage needs ids to be present or unique. This module belongs to ``
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacehouse.llm.bpe import decode_ids, encode_texts
+from pacehouse.llm.bpe import encode_and_decode
 from pacehouse.llm.decontamination import drop_contaminated
 from pacehouse.llm.quality import drop_low_quality
 from pacehouse.llm.queries import read_table
@@ -39,9 +39,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, the packed ``token_ids`` and their ``decoded`` text."""
-    tokenizer = BpeTokenizer.load(WORD_LEVEL_FILE)
-    encoded = encode_texts(docs, tokenizer)
-    return decode_ids(encoded, tokenizer, carry=encoded.columns)
+    return encode_and_decode(docs, BpeTokenizer.load(WORD_LEVEL_FILE))
 
 
 STAGES = [

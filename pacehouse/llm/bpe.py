@@ -3,8 +3,6 @@
 Ids are packed as little-endian unsigned 32-bit integers, which ``numpy.frombuffer(token_ids, "<u4")`` reads.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -29,8 +27,8 @@ def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     return map_blocks(texts_of(docs), encode, "n_tokens bigint, token_ids binary", ["doc_id"], size=LARGE_BLOCK)
 
 
-def decode_ids(encoded: DataFrame, tokenizer: BpeTokenizer, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """For every row with packed ``token_ids``: the columns ``carry``, and the ``decoded`` text, special tokens too.
+def decode_ids(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """For every row with packed ``token_ids``: ``doc_id`` and the ``decoded`` text, special tokens included.
 
     Null ids give an empty text, and bytes that are not valid UTF-8 become the replacement character.
     """
@@ -38,11 +36,21 @@ def decode_ids(encoded: DataFrame, tokenizer: BpeTokenizer, carry: Sequence[str]
     def decode(block: pa.RecordBatch) -> Columns:
         return {"decoded": tokenizer.decode(Ragged.from_bytes(block["token_ids"].fill_null(b""), "<u4"))}
 
-    needed = encoded.select(*dict.fromkeys([*carry, "token_ids"]))
-    spelled = map_blocks(needed, decode, "decoded binary", carry, on="token_ids")
+    spelled = map_blocks(encoded.select("doc_id", "token_ids"), decode, "decoded binary", ["doc_id"], on="token_ids")
     return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """The columns of ``encode_texts`` and of ``decode_ids`` together, from one Python worker per task, not two."""
+
+    def round_trip(block: pa.RecordBatch) -> Columns:
+        ids = tokenizer.encode(block["text"])
+        return {"n_tokens": ids.lengths, "token_ids": ids.to_bytes(), "decoded": tokenizer.decode(ids)}
+
+    returns = "n_tokens bigint, token_ids binary, decoded string"
+    return map_blocks(texts_of(docs), round_trip, returns, ["doc_id"], size=LARGE_BLOCK)
+
+
 def count_tokens(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, and the ``n_tokens`` that ``encode_texts`` gives; 0 for a null text.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacehouse.filesystem import NewFolder
-from pacehouse.llm.bpe import count_tokens, decode_ids, encode_texts
+from pacehouse.llm.bpe import count_tokens, encode_and_decode
 from pacehouse.llm.decontamination import find_contamination
 from pacehouse.llm.lm_scoring import score_documents
 from pacehouse.llm.quality import assess_quality
@@ -80,10 +80,9 @@ def training_shard_index(spark: SparkSession, source_dir: str, output_dir: str |
 
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and decode each document with the word-level vocabulary, and give digests of the ids and the text."""
-    tokenizer = BpeTokenizer.load(WORD_LEVEL_FILE)
-    encoded = encode_texts(read_table(spark, source_dir), tokenizer).withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = decode_ids(encoded, tokenizer, carry=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    encoded = encode_and_decode(read_table(spark, source_dir), BpeTokenizer.load(WORD_LEVEL_FILE))
+    digests = ["sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"]
+    return encoded.selectExpr("doc_id", "n_tokens", *digests)
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pacehouse.llm.arrays import Ragged, offsets_of
-from pacehouse.llm.bpe import count_tokens, decode_ids, encode_texts
+from pacehouse.llm.bpe import count_tokens, decode_ids, encode_and_decode, encode_texts
 from pacehouse.llm.merge_tree import Merges
 from pacehouse.llm.tokenizer import BYTE_LEVEL_FILE, WORD_LEVEL_FILE, BpeTokenizer
 from tests.llm.brute_force import library_tokenizer
@@ -91,11 +91,13 @@ def test_a_vocabulary_string_that_encodes_as_two_tokens_gets_no_shortcut():
 def test_odd_rows_on_spark(documents, odd, file):
     ours, _, library = both(file)
     docs, ids = documents(odd), [library.encode(text or "", add_special_tokens=False).ids for _, text in odd]
-    encoded = encode_texts(docs, ours)
-    assert values(decode_ids(encoded, ours, carry=encoded.columns)) == in_order(
+    expected = in_order(
         (doc_id, len(row), np.array(row, "<u4").tobytes(), library.decode(row, skip_special_tokens=False))
         for (doc_id, _), row in zip(odd, ids)
     )
+    assert values(encode_and_decode(docs, ours)) == expected
+    assert values(encode_texts(docs, ours)) == [row[:3] for row in expected]
+    assert values(decode_ids(encode_texts(docs, ours), ours)) == in_order(row[::3] for row in expected)
     assert values(count_tokens(docs, ours)) == in_order(
         (doc_id, len((text or "").encode()), len(row)) for (doc_id, text), row in zip(odd, ids)
     )
