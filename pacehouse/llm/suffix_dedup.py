@@ -28,7 +28,7 @@ from pacehouse.llm.phrases import SUFFIXES, PhraseParser
 from pacehouse.llm.ranking import rank_ties
 from pacehouse.llm.spans import SPANS, cover, covered_spans, gather_spans, join_windows
 from pacehouse.operators.skew import lookup_join
-from pacehouse.scratch import materialize_step
+from pacehouse.scratch import materialize, materialize_step
 
 _END_OF_TEXT = 2**31 - 1
 _PARSE_BLOCK = 1 << 19
@@ -66,41 +66,45 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 def _repeated_spans(texts: DataFrame, parser: PhraseParser, task_fringes: int) -> DataFrame:
     spark = texts.sparkSession
     first = materialize_step(spark, lambda: _ranked_by_first_phrase(texts, parser))
-    copied = first.where("copies > 1 AND level IS NOT NULL").select("text_key").distinct()
-    proven = [copied.selectExpr("text_key", "0 AS start", f"{_END_OF_TEXT} AS end")]
-    possible = [first.where("level = -1").select("text_key", "start", "lead", "trigger")]
+    keys = materialize(first.groupBy("text_no", "text_key").agg(F.expr("any(copied AND level IS NOT NULL) AS whole")))
+    proven = [keys.where("whole").selectExpr("text_no", "0 AS start", f"{_END_OF_TEXT} AS end")]
+    possible = [first.where("level = -1").select("text_no", "start", "lead", "trigger")]
 
-    tied = first.where("rank IS NOT NULL").drop("copies")
+    tied = first.where("rank IS NOT NULL").drop("text_key", "copied")
     for level in count():
-        proven.append(tied.where(F.col("length") >= parser.window).selectExpr("text_key", "start", "start + length"))
+        proven.append(tied.where(F.col("length") >= parser.window).selectExpr("text_no", "start", "start + length"))
         possible.append(tied.where(F.col("level") == level).select(possible[0].columns))
         if tied.where(F.col("length") < parser.window).isEmpty():
             break
         tied = rank_ties(_paired(tied, 2**level, parser.trigger_bytes))
 
-    bulk = materialize_step(spark, lambda: gather_spans(reduce(DataFrame.union, proven), ["text_key"]))
+    bulk = materialize_step(spark, lambda: gather_spans(reduce(DataFrame.union, proven), ["text_no"]))
+    candidates = reduce(DataFrame.union, possible)
     wanted = materialize_step(
-        spark, lambda: _open_fringes(reduce(DataFrame.union, possible), bulk, parser.window, task_fringes)
+        spark, lambda: _open_fringes(candidates, bulk, parser.window, task_fringes).join(keys, "text_no")
     )
-    fringes = _repeated_windows(texts, wanted, parser.window)
-    return gather_spans(bulk.selectExpr("text_key", "inline(spans)").union(fringes), ["text_key"])
+    spans = bulk.selectExpr("text_no", "inline(spans)").union(_repeated_windows(texts, wanted, parser.window))
+    return gather_spans(spans, ["text_no"]).join(keys, "text_no").select("text_key", "spans")
 
 
 def _ranked_by_first_phrase(texts: DataFrame, parser: PhraseParser) -> DataFrame:
-    """The suffixes that still matter after the first sort, once for each distinct text, which has ``copies``."""
-    parsed = map_blocks(texts, parser.suffixes, SUFFIXES, carry=["text_key"], size=_PARSE_BLOCK)
+    """The suffixes that still matter after the first sort, once for each distinct text, which may be ``copied``."""
+    # In the sorts a text goes by a number, which is far smaller than its key. Writing the numbers fixes them.
+    numbered = texts.withColumn("text_no", F.monotonically_increasing_id())
+    parsed = map_blocks(numbered, parser.suffixes, SUFFIXES, carry=["text_no", "text_key"], size=_PARSE_BLOCK)
     suffixes = materialize_step(texts.sparkSession, lambda: parsed)
-    named = suffixes.where("phrase IS NOT NULL").withColumn("left", F.col("trigger"))
+    named = suffixes.where("phrase IS NOT NULL").drop("text_key").withColumn("left", F.col("trigger"))
     tied = rank_ties(named.withColumnRenamed("phrase", "right"))
     # A window without a whole phrase may be repeated whatever the ranks say, so its row is kept apart from them.
-    unranked = suffixes.where("level = -1").drop("phrase")
+    unranked = suffixes.where("level = -1").drop("phrase", "text_key")
     both = tied.withColumn("level", F.expr("nullif(level, -1Y)")).unionByName(unranked, allowMissingColumns=True)
-    return both.groupBy(*both.columns).agg(F.count("*").alias("copies"))
+    copied = F.expr("min(text_no) < max(text_no) AS copied")
+    return both.join(suffixes.groupBy("text_key").agg(F.min("text_no").alias("text_no"), copied), "text_no")
 
 
 def _paired(tied: DataFrame, offset: int, overlap: int) -> DataFrame:
     """Pair each suffix with the one ``offset`` phrases on. If one on the way has dropped out, this one does too."""
-    ahead = F.lead(F.struct("start", "length", "rank"), offset).over(Window.partitionBy("text_key").orderBy("start"))
+    ahead = F.lead(F.struct("start", "length", "rank"), offset).over(Window.partitionBy("text_no").orderBy("start"))
     return (
         tied.withColumn("ahead", ahead)
         .where(f"ahead.start = start + length - {overlap}")
@@ -113,11 +117,11 @@ def _paired(tied: DataFrame, offset: int, overlap: int) -> DataFrame:
 def _open_fringes(possible: DataFrame, bulk: DataFrame, window: int, task_fringes: int) -> DataFrame:
     """Per text, the stretches to compare: those that reach beyond the bulk, and all others at the same triggers."""
     within_bulk = F.expr(f"exists(spans, span -> span.start <= start - lead AND start + {window} <= span.end)")
-    per_text = possible.groupBy("text_key").agg(F.collect_list(F.struct("start", "lead", "trigger")).alias("fringes"))
+    per_text = possible.groupBy("text_no").agg(F.collect_list(F.struct("start", "lead", "trigger")).alias("fringes"))
     fringes = materialize_step(
         possible.sparkSession,
-        lambda: per_text.join(bulk, "text_key", "left")
-        .selectExpr("text_key", "spans", "inline(fringes)")
+        lambda: per_text.join(bulk, "text_no", "left")
+        .selectExpr("text_no", "spans", "inline(fringes)")
         .select(*possible.columns, F.coalesce(within_bulk, F.lit(False)).alias("settled")),
     )
     anchored = fringes.where("trigger IS NOT NULL")
@@ -127,14 +131,14 @@ def _open_fringes(possible: DataFrame, bulk: DataFrame, window: int, task_fringe
         .where("NOT all_settled")
     )
     routed = lookup_join(anchored, open_triggers, ["trigger"]).selectExpr(
-        "text_key",
-        "struct(start - lead AS first, lead, xxhash64(trigger, pmod(xxhash64(text_key, start), shares)) AS route,"
+        "text_no",
+        "struct(start - lead AS first, lead, xxhash64(trigger, pmod(xxhash64(text_no, start), shares)) AS route,"
         " shares > 1 AS divided) AS fringe",
     )
     bare = fringes.where("trigger IS NULL").selectExpr(
-        "text_key", "struct(start - lead AS first, lead, xxhash64(text_key, start div 65536) AS route, true AS divided)"
+        "text_no", "struct(start - lead AS first, lead, xxhash64(text_no, start div 65536) AS route, true AS divided)"
     )
-    return routed.union(bare).groupBy("text_key").agg(F.collect_list("fringe").alias("fringes"))
+    return routed.union(bare).groupBy("text_no").agg(F.collect_list("fringe").alias("fringes"))
 
 
 def _repeated_windows(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -148,11 +152,11 @@ def _repeated_windows(texts: DataFrame, wanted: DataFrame, window: int) -> DataF
         suspects.groupBy("text_key")
         .agg(F.first(F.col("text").cast("binary")).alias("content"))
         .join(wanted, "text_key")
-        .selectExpr("text_key", f"inline(transform(fringes, f -> {cut_out}))")
+        .selectExpr("text_no", f"inline(transform(fringes, f -> {cut_out}))")
         .repartition("route")
         .sortWithinPartitions("route")
     )
-    layout = "text_key binary, start bigint, end bigint, left bigint, right bigint"
+    layout = "text_no bigint, start bigint, end bigint, left bigint, right bigint"
     found = materialize_step(texts.sparkSession, lambda: fringes.mapInArrow(partial(_compare, window=window), layout))
     across_tasks = rank_ties(found.where(F.col("left").isNotNull())).drop("rank")
     return found.where(F.col("left").isNull()).drop("left", "right").union(across_tasks)
@@ -170,16 +174,16 @@ def _compare(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         repeated = np.bincount(codes)[codes] > 1
         owners, span_starts, span_ends = join_windows(rows[repeated], starts[repeated], window)
         no_digest = pa.nulls(len(owners), pa.int64())
-        yield _findings(block["text_key"].take(owners), span_starts, span_ends, no_digest, no_digest)
+        yield _findings(block["text_no"].take(owners), span_starts, span_ends, no_digest, no_digest)
 
         divided = np.flatnonzero(block["divided"].to_numpy(zero_copy_only=False)[rows])
         once = divided[np.unique(codes[divided], return_index=True)[1]]
-        keys = block["text_key"].take(rows[once])
+        keys = block["text_no"].take(rows[once])
         yield _findings(keys, starts[once], starts[once] + window, halves[2 * once], halves[2 * once + 1])
 
 
 def _findings(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), names=["text_key", "start", "end", "left", "right"])
+    return pa.record_batch(list(columns), names=["text_no", "start", "end", "left", "right"])
 
 
 def _cut(block: pa.RecordBatch, whole_characters: bool) -> Columns:
