@@ -33,6 +33,11 @@ def text_key() -> dict[str, Column]:
     return {"text_key": F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))}
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Used in a loop over a text, a column is computed or copied every turn."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def spread_if_tiny(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if input_bytes(rows) < cores * _BYTES_PER_CORE else rows

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.llm.corpus import spread_if_tiny, whole_text
+from pacehouse.llm.corpus import let, spread_if_tiny, whole_text
 from pacehouse.scratch import materialize, scratch_scope
 
 REPEAT_WINDOW = 5
@@ -60,7 +60,7 @@ class Text(NamedTuple):
     @_reported
     def n_dup_lines(self) -> Column:
         """The lines that equal an earlier one."""
-        return _let(self.lines(), _surplus).cast("long")
+        return let(self.lines(), _surplus).cast("long")
 
     def n_echoes(self) -> Column:
         """The words that equal the word before."""
@@ -87,8 +87,8 @@ class Text(NamedTuple):
         # In most texts no two windows even share a hash, which spares them the sort.
         return (
             F.when(F.size(self.words) <= REPEAT_WINDOW, 0)
-            .when(_let(hashed, _surplus) == 0, 0)
-            .otherwise(_let(F.sort_array(spelled), covered))
+            .when(let(hashed, _surplus) == 0, 0)
+            .otherwise(let(F.sort_array(spelled), covered))
             .cast("long")
         )
 
@@ -136,7 +136,7 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows:
 
     def report(text: Text) -> Column:
         measures = F.struct(*(measure(text).alias(measure.__name__) for measure in MEASURES))
-        return _let(measures, lambda known: known.withField("kept", _passes(text._replace(known=known), order)))
+        return let(measures, lambda known: known.withField("kept", _passes(text._replace(known=known), order)))
 
     return spread_if_tiny(docs.select("doc_id", "text")).select("doc_id", F.inline_outer(F.array(_on_text(report))))
 
@@ -175,7 +175,7 @@ def _passes(text: Text, order: Sequence[Rule]) -> Column:
 
 
 def _on_text(body: Callable[[Text], Column]) -> Column:
-    return _let(whole_text(), lambda whole: _let(_words(whole), lambda words: body(Text(whole, words))))
+    return let(whole_text(), lambda whole: let(_words(whole), lambda words: body(Text(whole, words))))
 
 
 def _words(text: Column) -> Column:
@@ -184,8 +184,3 @@ def _words(text: Column) -> Column:
 
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. As a column it could be inlined, and then evaluated for every word."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacehouse.filesystem import Location
 from pacehouse.llm.blocks import LARGE_BLOCK, blocks
-from pacehouse.llm.corpus import texts_of
+from pacehouse.llm.corpus import let, texts_of
 from pacehouse.llm.feistel import permute
 from pacehouse.llm.tokenizer import BpeTokenizer
 from pacehouse.operators.skew import in_even_ranges
@@ -145,13 +145,17 @@ def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
     def slot_of(sequences: pa.Array) -> pa.Array:
         return pa.array(permute(sequences.to_numpy(), manifest.n_sequences, manifest.key))
 
+    def piece(tokens: Column, sequence: Column) -> Column:
+        start, end = ((number * length - F.col("position")) * size for number in (sequence, sequence + 1))
+        skipped = F.greatest(start, F.lit(0))
+        content = tokens.substr((skipped + 1).cast("int"), (end - skipped).cast("int"))
+        return F.struct(sequence.alias("sequence"), content.alias("tokens"))
+
     length, size = manifest.sequence_length, manifest.token_bytes
-    touched = f"sequence(position div {length}, (position + count - 1) div {length})"
-    skipped = f"greatest(n * {length} - position, 0)"
-    taken = f"((n + 1) * {length} - position - {skipped})"
-    piece = f"struct(n AS sequence, substring(tokens, int({size} * {skipped} + 1), int({size} * {taken})) AS tokens)"
+    touched = F.expr(f"sequence(position div {length}, (position + count - 1) div {length})")
+    pieces = let(F.col("tokens"), lambda tokens: F.transform(touched, lambda sequence: piece(tokens, sequence)))
     return (
-        stream.selectExpr("doc_id", "position", f"inline(transform({touched}, n -> {piece}))")
+        stream.select("doc_id", "position", F.inline_outer(pieces))
         # Otherwise Spark would evaluate the function a second time for the filter on the shard.
         .withColumn("slot", slot_of.asNondeterministic()("sequence"))
         .withColumn("shard", F.expr(f"slot div {manifest.sequences_per_shard}"))

@@ -18,12 +18,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacehouse.llm.arrays import Ragged, slices, window_starts
 from pacehouse.llm.blocks import Columns, map_blocks, whole_groups
-from pacehouse.llm.corpus import attach, edited_documents, for_editing, sieve, text_key, texts_of
+from pacehouse.llm.corpus import attach, edited_documents, for_editing, let, sieve, text_key, texts_of
 from pacehouse.llm.phrases import SUFFIXES, PhraseParser
 from pacehouse.llm.ranking import rank_ties
 from pacehouse.llm.spans import SPANS, cover, covered_spans, gather_spans, join_windows
@@ -116,14 +116,11 @@ def _paired(tied: DataFrame, offset: int, overlap: int) -> DataFrame:
 
 def _open_fringes(possible: DataFrame, bulk: DataFrame, window: int, task_fringes: int) -> DataFrame:
     """Per text, the stretches to compare: those that reach beyond the bulk, and all others at the same triggers."""
-    within_bulk = F.expr(f"exists(spans, span -> span.start <= start - lead AND start + {window} <= span.end)")
-    per_text = possible.groupBy("text_no").agg(F.collect_list(F.struct("start", "lead", "trigger")).alias("fringes"))
-    fringes = materialize_step(
-        possible.sparkSession,
-        lambda: per_text.join(bulk, "text_no", "left")
-        .selectExpr("text_no", "spans", "inline(fringes)")
-        .select(*possible.columns, F.coalesce(within_bulk, F.lit(False)).alias("settled")),
-    )
+    spans = bulk.selectExpr("text_no", "inline(spans) AS (first, end)")
+    in_line = possible.withColumn("first", F.expr("start - lead")).unionByName(spans, allowMissingColumns=True)
+    bulk_reaches = F.max("end").over(Window.partitionBy("text_no").orderBy("first"))
+    settled = in_line.withColumn("settled", F.coalesce(bulk_reaches >= F.col("start") + window, F.lit(False)))
+    fringes = materialize_step(possible.sparkSession, lambda: settled.where("start IS NOT NULL").drop("start", "end"))
     anchored = fringes.where("trigger IS NOT NULL")
     open_triggers = (
         anchored.groupBy("trigger")
@@ -132,13 +129,17 @@ def _open_fringes(possible: DataFrame, bulk: DataFrame, window: int, task_fringe
     )
     routed = lookup_join(anchored, open_triggers, ["trigger"]).selectExpr(
         "text_no",
-        "struct(start - lead AS first, lead, xxhash64(trigger, pmod(xxhash64(text_no, start), shares)) AS route,"
-        " shares > 1 AS divided) AS fringe",
+        "first",
+        "lead",
+        "xxhash64(trigger, pmod(xxhash64(text_no, first), shares)) AS route",
+        "shares > 1 AS divided",
     )
-    bare = fringes.where("trigger IS NULL").selectExpr(
-        "text_no", "struct(start - lead AS first, lead, xxhash64(text_no, start div 65536) AS route, true AS divided)"
+    bare = fringes.where("trigger IS NULL")
+    return (
+        routed.union(bare.selectExpr("text_no", "first", "lead", "xxhash64(text_no, first div 65536)", "true"))
+        .groupBy("text_no")
+        .agg(F.collect_list(F.struct("first", "lead", "route", "divided")).alias("fringes"))
     )
-    return routed.union(bare).groupBy("text_no").agg(F.collect_list("fringe").alias("fringes"))
 
 
 def _repeated_windows(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -146,13 +147,16 @@ def _repeated_windows(texts: DataFrame, wanted: DataFrame, window: int) -> DataF
 
     Where a task saw only a share of a trigger's fringes, it passes on each distinct window once to a last sort.
     """
-    cut_out = f"struct(f.first, f.route, f.divided, substring(content, f.first + 1, f.lead + {window}) AS bytes)"
+
+    def cut_out(content: Column) -> Column:
+        return F.transform("fringes", lambda at: at.withField("bytes", content.substr(at.first + 1, at.lead + window)))
+
     suspects, _ = sieve(texts, wanted, ["text_key"])
     fringes = (
         suspects.groupBy("text_key")
         .agg(F.first(F.col("text").cast("binary")).alias("content"))
         .join(wanted, "text_key")
-        .selectExpr("text_no", f"inline(transform(fringes, f -> {cut_out}))")
+        .select("text_no", F.inline_outer(let(F.col("content"), cut_out)))
         .repartition("route")
         .sortWithinPartitions("route")
     )
