@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacehouse.llm.bloom import MOST_BITS, BloomFilter
 from pacehouse.operators.skew import lookup_join
 from pacehouse.sizes import input_bytes, will_broadcast
 
@@ -13,9 +14,7 @@ ROW_KEY = ("key_id", "key_hash")
 # With less input than this for each core, a table probably has too few row groups to occupy them all.
 _BYTES_PER_CORE = 4 << 20
 
-# A sieve sets four bits per key in a table of 64-bit words. At its largest, the table takes about 40 MB.
-_MOST_SIEVE_WORDS = 1 << 20
-_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
+_SIEVE_BITS_PER_KEY, _LEAST_SIEVE_BITS_PER_KEY = 12, 3
 
 
 def whole_text() -> Column:
@@ -68,15 +67,11 @@ def sieve(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> tuple[Da
     Most texts have no finding, and a Bloom filter of bounded size spares them the shuffle of a join. No row is set
     aside if the findings are so few that Spark will broadcast them, or so many that they would fill the filter.
     """
-    if will_broadcast(findings) or (count := findings.count()) > _MOST_SIEVE_WORDS * _MOST_KEYS_PER_WORD:
+    if will_broadcast(findings) or (count := findings.count()) > MOST_BITS // _LEAST_SIEVE_BITS_PER_KEY:
         return rows, rows.where("false")
-    word = F.pmod(F.xxhash64(*keys), F.lit(min(count // _KEYS_PER_WORD + 1, _MOST_SIEVE_WORDS)))
-    places = (f"int(shiftright(xxhash64(1, {', '.join(keys)}), {6 * probe}) & 63)" for probe in range(4))
-    mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    words = findings.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("word"), "left")
-    passes = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+    hashes = F.xxhash64(*keys)
+    passes = BloomFilter(findings, hashes, _SIEVE_BITS_PER_KEY * count).passes(rows.sparkSession, hashes)
+    return rows.where(passes), rows.where(~passes)
 
 
 def for_editing(attached: DataFrame) -> DataFrame:

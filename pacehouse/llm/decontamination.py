@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from pacehouse.llm.arrays import Ragged, Words, gram_hashes
 from pacehouse.llm.blocks import Columns, map_blocks
+from pacehouse.llm.bloom import BloomFilter
 from pacehouse.llm.corpus import ROW_KEY, attach, row_key, texts_of, whole_text
 from pacehouse.operators.skew import lookup_join
 from pacehouse.scratch import materialize, materialize_step
 
-# The Bloom filter of the benchmark's seeds takes 32 MB at most. A larger benchmark only lets more seeds through.
+# A generous filter of the benchmark's seeds keeps nearly all seeds of the corpus that cannot match out of the join.
 _FILTER_BITS_PER_SEED = 128
-_MOST_FILTER_BITS = 1 << 28
-_PROBE_SHIFTS = (0, 18, 36)
 
 _ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _OTHER_SEPARATORS = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
@@ -97,8 +96,8 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
             .agg(F.min("item_id").alias("item_id"))
         )
         texts = texts_of(docs).withColumns(row_key()).select(*ROW_KEY, F.make_valid_utf8("text").alias("text"))
-        screened = partial(seeds, screen=_seed_filter(item_seeds))
-        hits = materialize(map_blocks(texts, screened, "seed bigint, around binary", ROW_KEY))
+        screen = BloomFilter(item_seeds, F.col("seed"), _FILTER_BITS_PER_SEED * item_seeds.count())
+        hits = materialize(map_blocks(texts, partial(seeds, screen=screen), "seed bigint, around binary", ROW_KEY))
         joined = lookup_join(hits, item_seeds, ["seed"]).drop("seed")
         verified = map_blocks(
             joined, partial(_verify, width=overlap.tokens), "agreeing int", [*ROW_KEY, "item_id"], on="around"
@@ -110,21 +109,6 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
     return materialize_step(docs.sparkSession, step)
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter, which keeps nearly all seeds of the corpus that cannot match out of the join."""
-    bits = min(1 << (_FILTER_BITS_PER_SEED * (seeds.count() + 1)).bit_length(), _MOST_FILTER_BITS)
-    probes = [F.shiftrightunsigned("seed", shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS]
-    filled = (
-        seeds.select(F.explode(F.array(*probes)).alias("bit"))
-        .groupBy(F.expr("bit div 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    words = np.zeros(bits // 64, "<i8")
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint8)
-
-
 def _tokens(texts: pa.Array) -> Words:
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
     letters = Ragged.from_bytes(pc.replace_substring_regex(texts, _UNSPACED_SCRIPTS, r" \0 "))
@@ -132,19 +116,15 @@ def _tokens(texts: pa.Array) -> Words:
     return Words.split(Ragged(spaced, letters.offsets).to_bytes())
 
 
-def _seeds(block: pa.RecordBatch, overlap: Overlap, screen: np.ndarray | None = None) -> Columns:
+def _seeds(block: pa.RecordBatch, overlap: Overlap, screen: BloomFilter | None = None) -> Columns:
     """The seeds that pass the ``screen``, each with hashes of the tokens ``around`` it, or 0 beyond the text."""
     words = _tokens(block["text"])
     hashes, found = words.hashes(), []
     for places in overlap.places:
         seeds = gram_hashes(hashes, places).view(np.int64)
-        starts = np.arange(len(seeds))
-        for shift in _PROBE_SHIFTS if screen is not None else ():
-            bit = (seeds >> shift) & (8 * len(screen) - 1)
-            passed = np.flatnonzero((screen[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
-            starts, seeds = starts[passed], seeds[passed]
+        starts = screen.passing(seeds) if screen else np.arange(len(seeds))
         rows = np.searchsorted(words.offsets, starts, "right") - 1
-        found.append(np.stack([rows, starts, seeds])[:, starts + places[-1] < words.offsets[rows + 1]])
+        found.append(np.stack([rows, starts, seeds[starts]])[:, starts + places[-1] < words.offsets[rows + 1]])
     rows, starts, seeds = np.hstack(found)
 
     near = starts[:, None] + overlap.surroundings

@@ -2,7 +2,7 @@ from itertools import combinations
 
 import pytest
 
-from pacehouse.llm import decontamination
+from pacehouse.llm import bloom
 from pacehouse.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from tests.llm.brute_force import best_agreement
 from tests.llm.corpora import Writer, in_order, kept_rows
@@ -33,7 +33,7 @@ def test_quotations_equal_those_found_by_trying_every_alignment(
         quoted = {number: best[number] for number, n in enumerate(lengths) if best[number] >= min(n, 11) >= 7}
         expected.append((doc_id, bool(quoted), min(quoted, default=None), max(quoted.values(), default=0)))
 
-    monkeypatch.setattr(decontamination, "_MOST_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(bloom, "MOST_BITS", filter_bits)
     assert values(find_contamination(documents(rows), benchmark_of(spark, items))) == in_order(expected)
     assert {agreeing for *_, agreeing in expected} == {0, 7, 10, 11, 12, 13}
 
