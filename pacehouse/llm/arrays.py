@@ -100,6 +100,10 @@ def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[b
     return map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
 
 
+def after_spaces(words: pa.Array) -> pa.Array:
+    return pc.binary_replace_slice(words, 0, 0, b" ")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of unsigned 64-bit integers in which every bit affects every other."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -135,11 +139,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct.to_pylist()), np.uint64)[self.codes]
 
-    def spaced_distinct(self) -> pa.Array:
-        """Each distinct word with a space in front."""
-        return pc.binary_replace_slice(self.distinct, 0, 0, b" ")
-
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words from each start up to its end, joined by single spaces."""
-        spaced = Ragged.from_bytes(self.spaced_distinct().take(self.codes))
+        spaced = Ragged.from_bytes(after_spaces(self.distinct).take(self.codes))
         return slices(spaced.values, spaced.offsets[starts] + 1, spaced.offsets[ends])

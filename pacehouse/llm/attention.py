@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from pacehouse.llm.arrays import Ragged, unroll
 
@@ -49,6 +50,14 @@ class ModelShape:
             raise ValueError("The width must be even, and there can be at most 65,536 input vectors.")
 
 
+class Batch(NamedTuple):
+    """For each place of some windows: the input, the class that follows it, and whether the place counts."""
+
+    inputs: np.ndarray
+    classes: np.ndarray
+    counted: np.ndarray
+
+
 class Activations(NamedTuple):
     """``attention`` and ``odds`` are not normalised, since it is cheaper to scale the narrow rows made from them."""
 
@@ -96,19 +105,15 @@ class AttentionModel:
 
     def log_probabilities(self, weights: Weights, texts: Ragged) -> Ragged:
         """The log10 probability of each subword, given those before it in the one window that scores it."""
-        inputs, classes = self.input_of[np.roll(texts.values, 1)], self.class_of[texts.values]
-        scores = self.log_mass[texts.values]
-        for places, counted in self._windows(texts, self.shape.stride):
-            odds = self.forward(weights, inputs.take(places)).odds
-            gain = odds.take(_cells(odds, classes.take(places))) / (odds @ self.class_mass)
-            scores[places[counted]] += np.log10(gain[counted.ravel()])
-        return Ragged(scores, texts.offsets)
-
-    def training_batches(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The arguments of ``gradients`` for windows in random order that hold every subword once."""
-        inputs, classes = self.input_of[np.roll(texts.values, 1)], self.class_of[texts.values]
-        for places, counted in self._windows(texts, self.shape.context, np.random.default_rng(len(texts.values))):
-            yield inputs.take(places), classes.take(places), counted
+        gains = []
+        for inputs, classes, counted in self._batches(texts, self.shape.stride):
+            odds = self.forward(weights, inputs).odds
+            gains.append((odds.take(_cells(odds, classes)) / (odds @ self.class_mass))[counted.ravel()])
+        return Ragged(self.log_mass.take(texts.values) + np.log10(np.concatenate(gains)), texts.offsets)
+
+    def training_batches(self, texts: Ragged) -> Iterator[Batch]:
+        """Windows in random order that hold every subword once."""
+        return self._batches(texts, self.shape.context, np.random.default_rng(len(texts.values)))
 
     def forward(self, weights: Weights, inputs: np.ndarray) -> Activations:
         """Run a batch of windows. ``odds`` has a row for each place, with the factors on the classes' masses."""
@@ -122,7 +127,8 @@ class AttentionModel:
         attended *= scale
         mixed = attended @ weights["value"]
         mixed += embedded
-        odds = _exp_in_place(mixed @ weights["output"])
+        # Window by window, these products are small enough for BLAS to skip the packing of its operands.
+        odds = _exp_in_place(mixed.reshape(windows.shape) @ weights["output"]).reshape(inputs.size, -1)
         return Activations(embedded, keys, queries, attention, scale, attended, mixed, odds)
 
     def gradients(self, weights: Weights, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> Weights:
@@ -132,7 +138,8 @@ class AttentionModel:
         at_logits, totals = seen.odds, seen.odds @ self.class_mass
         at_logits.ravel()[_cells(at_logits, classes)] -= totals / self.class_mass.take(classes.ravel())
         share = (counted.ravel() / (totals * int(counted.sum())))[:, None]
-        at_mixed = at_logits @ _transposed(weights["output"] * self.class_mass)
+        at_logits = at_logits.reshape(*inputs.shape, -1)
+        at_mixed = (at_logits @ _transposed(weights["output"] * self.class_mass)).reshape(seen.mixed.shape)
         at_mixed *= share
 
         at_attended = at_mixed @ _transposed(weights["value"])
@@ -150,25 +157,30 @@ class AttentionModel:
             "embedding": _sums_by_row(at_embedded, inputs.ravel(), len(weights["embedding"])),
             "query": seen.embedded.T @ at_queries / width,
             "value": seen.attended.T @ at_mixed,
-            "output": (seen.mixed * share).T @ at_logits * self.class_mass,
+            "output": ((seen.mixed * share).reshape(at_windows.shape).mT @ at_logits).sum(axis=0) * self.class_mass,
         }
 
-    def _windows(
-        self, texts: Ragged, stride: int, random: np.random.Generator | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of windows as places in ``texts``, and which places count: those new to the text's windows.
+    def _batches(self, texts: Ragged, stride: int, random: np.random.Generator | None = None) -> Iterator[Batch]:
+        """The texts' windows, in which the places count that no earlier window of the text has.
 
         A text's last window may run on into the next text. Those places do not count, and the mask hides them.
         """
         context, overlap = self.shape.context, self.shape.context - stride
         rows, numbers = unroll(np.maximum(-((overlap - texts.lengths) // stride), 1))
-        order = np.arange(len(rows)) if random is None else random.permutation(len(rows))
+        if random is not None:
+            order = random.permutation(len(rows))
+            rows, numbers = rows[order], numbers[order]
+        starts, places = texts.offsets[rows] + numbers * stride, np.arange(context)
+        # The end of the text before, or of the last one, serves as the first input.
+        padded = np.pad(texts.values, (1, context), "wrap")
+        windows = Batch(
+            sliding_window_view(self.input_of.take(padded), context)[starts],
+            sliding_window_view(self.class_of.take(padded), context)[starts + 1],
+            ((numbers == 0)[:, None] | (places >= overlap)) & (places < (texts.offsets[rows + 1] - starts)[:, None]),
+        )
         per_batch = max(_TOKENS_PER_BATCH // context, 1)
-        for first in range(0, len(order), per_batch):
-            batch = order[first : first + per_batch, None]
-            places = texts.offsets[rows[batch]] + numbers[batch] * stride + np.arange(context)
-            new = (numbers[batch] == 0) | (np.arange(context) >= overlap)
-            yield np.minimum(places, len(texts.values) - 1), new & (places < texts.offsets[rows[batch] + 1])
+        for first in range(0, len(rows), per_batch):
+            yield Batch(*(part[first : first + per_batch] for part in windows))
 
 
 class Adam:

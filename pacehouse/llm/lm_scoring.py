@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacehouse.llm.arrays import Ragged, Words
+from pacehouse.llm.arrays import Ragged, Words, after_spaces
 from pacehouse.llm.attention import Adam, AttentionModel, ModelShape, Weights
 from pacehouse.llm.blocks import LARGE_BLOCK, SMALL_BLOCK, Columns, blocks, map_blocks
 from pacehouse.llm.corpus import texts_of
@@ -65,7 +65,7 @@ def score_documents(
     ``base_score`` (the log10 probability under word counts plus one half), ``score`` (the same under the attention
     model) and ``n_subwords``. The weights, and so ``score``, vary a little with the partitioning of the input.
 
-    At most ``common_words`` word counts go to every task. The others are joined, with the same result.
+    At most ``common_words`` words go to every task with their counts. The others are joined, with the same result.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = texts_of(docs).withColumn("held_out", held_out)
@@ -75,10 +75,12 @@ def score_documents(
 def _scores(texts: DataFrame, tokenizer: BpeTokenizer, shape: ModelShape, common_words: int) -> DataFrame:
     words = _count_words(texts.where("NOT held_out"), common_words)
     dtype = np.min_scalar_type(tokenizer.size)
+    spellings = words.common["word"].cast(pa.large_binary()).combine_chunks()
+    common = words.common.append_column("subwords", tokenizer.merge(after_spaces(spellings)).to_bytes())
     lot = F.when(~F.col("held_out"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(STAGES[-1].lots.stop)))
     encoding = map_blocks(
         texts.withColumn("lot", lot),
-        partial(_encode, tokenizer=tokenizer, common=words.common, dtype=dtype),
+        partial(_encode, tokenizer=tokenizer, common=common, dtype=dtype),
         "n_words bigint, n_common bigint, log_common double, rare array<binary>, subwords binary",
         carry=["doc_id", "held_out", "lot"],
         size=LARGE_BLOCK,
@@ -137,11 +139,13 @@ def _count_words(training: DataFrame, common_words: int) -> WordModel:
 
 def _encode(block: pa.RecordBatch, tokenizer: BpeTokenizer, common: pa.Table, dtype: np.dtype) -> Columns:
     words = Words.split(pc.ascii_lower(block["text"]))
-    place = pc.index_in(words.distinct, common["word"].cast(words.distinct.type))
-    counts = common["count"].take(place).fill_null(0).to_numpy()
-    is_common, logs = (counts > 0)[words.codes], np.where(counts > 0, np.log10(counts + 0.5), 0)[words.codes]
-    rare = Ragged(words.codes, words.offsets).filter(~is_common)
-    subwords = tokenizer.encode(words.spaced_distinct(), match_specials=False).take(words.codes).joined(words.offsets)
+    known = common.take(pc.index_in(words.distinct, common["word"].cast(words.distinct.type)))
+    counts = known["count"].fill_null(0).to_numpy()
+    merged = tokenizer.merge(after_spaces(words.distinct.filter(counts == 0)))
+    per_word = pc.replace_with_mask(known["subwords"].combine_chunks(), counts == 0, merged.to_bytes())
+    subwords = Ragged.from_bytes(per_word.take(words.codes), merged.values.dtype).joined(words.offsets)
+    logs = np.where(counts > 0, np.log10(counts + 0.5), 0)[words.codes]
+    rare = Ragged(words.codes, words.offsets).filter((counts == 0)[words.codes])
     return {
         "n_words": np.diff(words.offsets),
         "n_common": np.diff(words.offsets) - rare.lengths,

@@ -57,8 +57,11 @@ class Merges:
         return dict(zip(self.keys.tolist(), range(self.no_rank)))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        ranks = self._index.get_indexer(_pair_keys(left, right))
-        return np.where(ranks < 0, self.no_rank, ranks)
+        keys = _pair_keys(left, right)
+        ranks, pairs = np.full(len(keys), self.no_rank), np.flatnonzero(keys >= 0)
+        # A pair that is not found has the index -1, which as an unsigned number lies beyond all ranks.
+        ranks[pairs] = np.minimum(self._index.get_indexer(keys[pairs]).view(np.uintp), self.no_rank)
+        return ranks
 
     def _planted(self, padded: np.ndarray) -> np.ndarray:
         """One tree per row. Node ``n`` has the children ``2n`` and ``2n + 1``, and the root is node 1."""

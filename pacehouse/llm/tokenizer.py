@@ -93,7 +93,17 @@ class BpeTokenizer:
         """The ids of each text. Without ``match_specials`` the strings of special tokens are ordinary text."""
         chunks, uses = _distinct_chunks(texts)
         pieces, per_chunk = self._pieces(chunks, match_specials)
-        return self._merged(pieces).joined(per_chunk).take(uses.values).joined(uses.offsets)
+        return self.merge(pieces).joined(per_chunk).take(uses.values).joined(uses.offsets)
+
+    def merge(self, pieces: pa.Array) -> Ragged:
+        """The ids of each of the non-empty byte strings ``pieces``, taken as a whole pre-token."""
+        special = pc.index_in(pieces, pa.array(list(self.specials), pa.large_binary())).fill_null(-1).to_numpy()
+        # A special token is a single symbol from the start.
+        spelled = Ragged.from_bytes(pc.if_else(special >= 0, b"?", pieces))
+        symbols, last = self._inner_ids[spelled.values], spelled.offsets[1:] - 1
+        symbols[last] = self._final_ids[spelled.values[last]]
+        symbols[last[special >= 0]] = np.array(list(self.specials.values()), np.int32)[special[special >= 0]]
+        return self._merges.apply(Ragged(symbols, spelled.offsets))
 
     def count(self, texts: pa.Array, whole_tokens: pa.Array) -> np.ndarray:
         """The number of ids of each text. Pre-tokens among ``whole_tokens`` count as one without being merged."""
@@ -101,7 +111,7 @@ class BpeTokenizer:
         pieces, per_chunk = self._pieces(chunks, match_specials=True)
         others = ~pc.is_in(pieces, whole_tokens).to_numpy(zero_copy_only=False)
         counts = np.ones(len(pieces), np.int64)
-        counts[others] = self._merged(pieces.filter(others)).lengths
+        counts[others] = self.merge(pieces.filter(others)).lengths
         return Ragged(Ragged(counts, per_chunk).sums()[uses.values], uses.offsets).sums()
 
     def whole_tokens(self) -> pa.Array:
@@ -112,7 +122,7 @@ class BpeTokenizer:
         words = [text for text in self._strings.to_pylist() if text.endswith(self._word_end)]
         spelled = [_to_bytes(word.removesuffix(self._word_end)) for word in words if word not in self.specials]
         candidates = pa.array([word for word in spelled if word], pa.large_binary())
-        return candidates.filter(self._merged(candidates).lengths == 1)
+        return candidates.filter(self.merge(candidates).lengths == 1)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes that each row of ids spells. A vocabulary without a decoder lists its tokens between spaces."""
@@ -149,15 +159,6 @@ class BpeTokenizer:
             text = self._normalizer.normalize_str(text)
         return [_to_bytes(piece) for piece, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
-    def _merged(self, pieces: pa.Array) -> Ragged:
-        special = pc.index_in(pieces, pa.array(list(self.specials), pa.large_binary())).fill_null(-1).to_numpy()
-        # A special token is a single symbol from the start.
-        spelled = Ragged.from_bytes(pc.if_else(special >= 0, b"?", pieces))
-        symbols, last = self._inner_ids[spelled.values], spelled.offsets[1:] - 1
-        symbols[last] = self._final_ids[spelled.values[last]]
-        symbols[last[special >= 0]] = np.array(list(self.specials.values()), np.int32)[special[special >= 0]]
-        return self._merges.apply(Ragged(symbols, spelled.offsets))
-
 
 def _to_bytes(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
