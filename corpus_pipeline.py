@@ -28,7 +28,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and drop what this empties. A null text becomes empty."""
+    """Cut out every string of 400 bytes that occurs twice, and drop what this empties. A null text stays null."""
     return remove_repeated_bytes(docs, min_bytes=400)
 
 

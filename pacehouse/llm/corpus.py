@@ -75,13 +75,13 @@ def sieve(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> tuple[Da
 
 
 def for_editing(attached: DataFrame) -> DataFrame:
-    """Move ``text`` out of the struct ``document``, so that only the edited text need be carried on."""
+    """Move ``text`` out of the struct ``document``, leaving it empty or null, so that it is not carried on twice."""
     document = F.col("document")
     return attached.withColumns(
         {
             "doc_id": document["doc_id"].cast("long"),
             "text": F.coalesce(document["text"].cast("string"), F.lit("")),
-            "document": document.withField("text", F.lit(None).cast("string")),
+            "document": document.withField("text", F.when(document["text"].isNotNull(), "")),
         }
     )
 
@@ -89,11 +89,12 @@ def for_editing(attached: DataFrame) -> DataFrame:
 def edited_documents(cut: DataFrame) -> DataFrame:
     """Turn the result of an operator that cuts spans back into documents with the input's columns.
 
-    ``n_chars`` is brought up to date if there is one. A document that lost all of its text is dropped.
+    Documents without a span are unchanged. The others get a new ``n_chars``, or are dropped if nothing is left.
     """
-    text = F.col("kept").cast("string")
+    text = F.concat("document.text", F.col("kept").cast("string"))
     document = F.col("document").withField("text", text)
     layout = cut.schema["document"].dataType
     if "n_chars" in layout.names:
-        document = document.withField("n_chars", F.length(text).cast(layout["n_chars"].dataType))
+        recounted = F.when(F.size("spans") > 0, F.length(text).cast(layout["n_chars"].dataType))
+        document = document.withField("n_chars", F.coalesce(recounted, "document.n_chars"))
     return cut.where("length(kept) > 0 OR size(spans) = 0").select(document.alias("edited")).select("edited.*")

@@ -57,9 +57,10 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_word_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document lie in runs of 13 that an earlier one has, and a digest of the rest."""
+    """How many words of each document lie in runs of 13 that an earlier one has, and a digest of the others."""
     cut = cut_repeated_words(read_table(spark, source_dir).select("doc_id", "text"), window=13)
-    return cut.select("doc_id", "n_words", _n_removed(), F.sha2("kept", 256).alias("kept_sha256"))
+    evenly_spaced = F.trim(F.regexp_replace(F.col("kept").cast("string"), r"\s(?:\s+|(?<! ))", " "))
+    return cut.select("doc_id", "n_words", _n_removed(), F.sha2(evenly_spaced, 256).alias("kept_sha256"))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pacehouse.llm.blocks import LARGE_BLOCK, blocks
 from pacehouse.llm.corpus import let, texts_of
 from pacehouse.llm.feistel import permute
 from pacehouse.llm.tokenizer import BpeTokenizer
-from pacehouse.operators.skew import in_even_ranges
+from pacehouse.operators.skew import in_even_ranges, shuffle_width
 from pacehouse.scratch import materialize_step, scratch_scope
 
 MANIFEST = "manifest.json"
@@ -164,9 +164,10 @@ def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
 
 def _wave(pieces: DataFrame, shards: range, folder: str, manifest: Manifest) -> DataFrame:
     # Slots are dense, so ranges of equal size need no sampling and cannot be skewed.
+    per_task = ceil(len(shards) / shuffle_width(pieces.sparkSession))
     return (
         pieces.where(F.col("shard").between(shards[0], shards[-1]))
-        .repartitionById(len(shards), (F.col("shard") - shards[0]).cast("int"))
+        .repartitionById(ceil(len(shards) / per_task), F.expr(f"int((shard - {shards[0]}) div {per_task})"))
         .sortWithinPartitions("slot", "position")
         .mapInArrow(
             partial(_write_shards, folder=folder, manifest=manifest),

@@ -9,9 +9,10 @@ Skew is met in three places. Equal super-k-mers are combined before the shuffle.
 minimiser are routed by their own hash instead. And a bucket combines equal ones again while it fills.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 from math import ceil
 from operator import itemgetter
 
@@ -42,6 +43,8 @@ from pacehouse.scratch import materialize_step
 # What travels with each packed string. The string is left out once all of its words are known to be removed.
 _NUMBERS = (*ROW_KEY, "start", "n_words")
 
+_WORD_AND_SPACING = re.compile(rb"\S+\s*")
+
 _MINIMISER_WORDS = 4
 _PACKED_PER_TEXT_BYTE = 3.2
 _SAMPLE_FRACTION = 0.01
@@ -57,8 +60,8 @@ def cut_repeated_words(docs: DataFrame, window: int = 13, bucket_bytes: int = 12
     A null text has no words.
 
     Every row gives ``document`` (a struct of its columns, without the text), ``doc_id``, ``n_words``, the removed
-    ``spans`` of words, and ``kept``: the other words joined by single spaces, as bytes. ``bucket_bytes`` is about
-    how much packed text a task sorts at a time; it does not affect the result.
+    ``spans`` of words, and the ``kept`` bytes. A removed word takes the white space after it along, and all other
+    spacing stays. ``bucket_bytes`` is about how much packed text a task sorts at a time, and affects no result.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL").withColumns(row_key()).drop("doc_id")
     spans = materialize_step(docs.sparkSession, lambda: _repeated_spans(texts, window, bucket_bytes))
@@ -67,7 +70,7 @@ def cut_repeated_words(docs: DataFrame, window: int = 13, bucket_bytes: int = 12
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
-    """The documents with the words that ``cut_repeated_words`` keeps. Those that lose every word are dropped."""
+    """The documents without what ``cut_repeated_words`` removes. Those of which it leaves nothing are dropped."""
     return edited_documents(cut_repeated_words(docs, window))
 
 
@@ -232,8 +235,11 @@ def _spans(records: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray | int,
 
 
 def _cut(block: pa.RecordBatch) -> Columns:
-    words = Words.split(block["text"])
-    removed = cover(block["spans"], words.offsets)
-    left = Ragged(words.codes, words.offsets).filter(~removed)
-    kept = Words(words.distinct, left.values, left.offsets).phrases(left.offsets[:-1], left.offsets[1:])
-    return {"n_words": np.diff(words.offsets), "spans": covered_spans(removed, words.offsets), "kept": list(kept)}
+    texts = block["text"].cast(pa.large_binary()).to_pylist()
+    offsets = offsets_of(np.array([len(text.split()) for text in texts]))
+    removed = cover(block["spans"], offsets)
+    for row in pc.indices_nonzero(block["spans"].is_valid()).to_pylist():
+        text, stays = texts[row], ~removed[offsets[row] : offsets[row + 1]]
+        indent = text.removesuffix(text.lstrip())
+        texts[row] = indent + b"".join(compress(_WORD_AND_SPACING.findall(text), stays.tolist()))
+    return {"n_words": np.diff(offsets), "spans": covered_spans(removed, offsets), "kept": texts}

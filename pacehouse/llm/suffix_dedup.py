@@ -8,7 +8,8 @@ end when all that remain agree with another for the required length. These give
 A repeat rarely begins or ends exactly at a trigger. The ranks also show which windows at its fringes could still
 occur twice, and only those are compared with the others at the same trigger.
 
-Phrases and fringe windows are identified by 128 bits of hash. Nothing else is approximate.
+A phrase is identified by 64-bit hashes of itself and of its trigger, and a text or a fringe window by a hash of
+128 bits. Nothing else is approximate.
 """
 
 from collections.abc import Iterator
@@ -64,6 +65,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, parser: PhraseParser, task_fringes: int) -> DataFrame:
+    """The ``spans`` of each ``text_key``. Passes list the spans ``proven`` and the rows of ``possible`` windows."""
     spark = texts.sparkSession
     first = materialize_step(spark, lambda: _ranked_by_first_phrase(texts, parser))
     keys = materialize(first.groupBy("text_no", "text_key").agg(F.expr("any(copied AND level IS NOT NULL) AS whole")))

@@ -1,6 +1,7 @@
 """The reports and the pipeline, from the tables of a source folder."""
 
 import hashlib
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -15,7 +16,7 @@ from pacehouse.llm import queries
 from pacehouse.llm.tokenizer import BYTE_LEVEL_FILE, WORD_LEVEL_FILE
 from pacehouse.specs import spec_sql
 from tests.llm import brute_force
-from tests.llm.corpora import Writer
+from tests.llm.corpora import Writer, kept_rows
 from tests.support import assert_same_table, values
 
 REPORTS = [
@@ -62,12 +63,35 @@ def test_empty_tables_give_an_empty_result(spark, documents, tmp_path, side_by_s
     side_by_side(check)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("report", [queries.repeated_word_report, queries.quality_report])
-def test_reports_equal_their_sql(spark, sample, report):
+def test_reports_equal_their_sql(spark, sample, documents, odd, tmp_path, report, tables):
+    folder = sample[0] if tables == "sample" else source_folder(spark, tmp_path, documents(odd), [])
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample[0]}/documents.parquet").create_view("documents")
+        connection.register("documents", pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]))
         expected = pa.table(connection.sql(spec_sql(report.__name__)).arrow())
-    assert_same_table(report(spark, sample[0]).toArrow(), expected)
+    assert_same_table(report(spark, folder).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_and_leaves_a_clean_one_alone(spark, documents, odd, sample, side_by_side, name):
+    clean = (5000, f" {Writer(9).prose(200)}\n\n{Writer(10).prose(50)}")
+    docs = documents([*odd, clean])
+
+    def check(name):
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample[0])
+        if name == corpus_pipeline.STAGES[-1][0]:
+            assert values(result, "doc_id") == values(docs, "doc_id")
+        else:
+            assert kept_rows(result, docs).count(clean) == 1
+
+    side_by_side(check)
+
+
+def test_the_held_out_fifth_is_chosen_by_the_checksum_of_the_id(spark, sample):
+    scores = queries.language_model_scores(spark, sample[0])
+    expected = [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 1) for doc_id, _ in sample[1]]
+    assert values(scores, "doc_id", "held_out") == expected
 
 
 def test_the_near_duplicate_report_writes_fingerprints_in_hexadecimal(spark, sample):

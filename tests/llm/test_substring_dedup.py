@@ -8,8 +8,9 @@ from tests.llm.corpora import Writer, kept_rows
 
 def assert_equals_brute_force(documents, rows, window, **options):
     found = cut_repeated_words(documents(rows), window, **options).drop("document").toArrow().to_pylist()
+    found = [row | {"kept": words_of(row["kept"].decode())} for row in found]
     expected = [
-        dict(doc_id=doc_id, n_words=len(words), spans=spans, kept=" ".join(without(words, spans)).encode())
+        dict(doc_id=doc_id, n_words=len(words), spans=spans, kept=without(words, spans))
         for (doc_id, text), spans in zip(rows, repeated_word_spans(rows, window))
         for words in [words_of(text)]
     ]
@@ -30,7 +31,8 @@ def test_hot_minimisers_and_overflowing_buckets_change_nothing(documents, in_sma
     assert_equals_brute_force(documents, rows + rows[:1] * 100, 8, bucket_bytes=2000)
 
 
-def test_the_first_document_keeps_a_passage_and_an_emptied_one_is_dropped(documents):
+def test_the_first_document_keeps_a_passage_and_others_keep_their_spacing(documents):
     passage = Writer(3).prose(13)
-    docs = documents([(9, f"late\n{passage}  end"), (2, f"{passage} {passage}"), (5, passage), (6, None)])
-    assert kept_rows(remove_repeated_words(docs), docs) == [(2, f"{passage} {passage}"), (6, ""), (9, "late end")]
+    first = f"{passage}\n\n{passage} "
+    docs = documents([(9, f"\tlate\n{passage}  the  end"), (2, first), (5, passage), (6, None)])
+    assert kept_rows(remove_repeated_words(docs), docs) == [(2, first), (6, None), (9, "\tlate\nthe  end")]

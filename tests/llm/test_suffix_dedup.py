@@ -48,7 +48,7 @@ def test_documents_keep_whole_characters_and_their_other_columns(documents):
     passage, clean = write.prose(100), write.prose(100)
     # The letters before the passage share their last byte, and those after it their first.
     docs = documents([(1, f"one é{passage}ü two"), (2, f"ĩ{passage}ö"), (3, clean), (4, None), (5, f"<{passage}>")])
-    assert kept_rows(remove_repeated_bytes(docs), docs) == [(1, "one  two"), (3, clean), (4, ""), (5, "<>")]
+    assert kept_rows(remove_repeated_bytes(docs), docs) == [(1, "one  two"), (3, clean), (4, None), (5, "<>")]
 
 
 @pytest.mark.parametrize("width", [16, 48, 400])
