@@ -126,7 +126,7 @@ def extract(
 
     outcomes = materialize(_batch_outcomes(batches))
     files = outcomes.where("outcome = 'staged'").selectExpr("athlete_id", "last_end", "last_end AS named_after")
-    staged = stage_rows(staging, batches.where("is_new"), files, tag)
+    staged = stage_rows(staging, batches.where("is_new"), files, tag, skewed_like=fetched)
     if staged.row_count:
         if announce:
             announce_files(warehouse, staged.rows, tag)
@@ -151,13 +151,16 @@ def staging_files(rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_rows(staging: Table, rows: DataFrame, files: DataFrame, tag: Tag, *extra: str) -> Appended:
+def stage_rows(
+    staging: Table, rows: DataFrame, files: DataFrame, tag: Tag, *extra: str, skewed_like: DataFrame | None = None
+) -> Appended:
     """Stage the rows of the athletes in ``files``, under one ``file_name`` per athlete.
 
     The name is a column, not a path: millions of athletes would otherwise make millions of tiny files.
     """
     file_name = F.concat("athlete_id", F.lit("/activity_"), file_stamp("named_after"), F.lit(".parquet"))
-    named = lookup_join(rows, files.select("athlete_id", file_name.alias("file_name")), ["athlete_id"])
+    names = files.select("athlete_id", file_name.alias("file_name"))
+    named = lookup_join(rows, names, ["athlete_id"], skewed_like=skewed_like)
     version = F.expr(f"{staging.version + 1}L AS staged_in")
     staged = staging.append(named.select(*ACTIVITY_COLUMNS, "file_name", *extra, version), tag, redo=True)
     log.info("Staged %d rows", staged.row_count)
