@@ -5,13 +5,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacehouse.llm.arrays import run_starts
 from pacehouse.scratch import materialize_step
 
+# A rank is the number of its partition, followed by this many bits that count the pairs within the partition.
+_PLACE_BITS = 40
+
 
 def rank_ties(rows: DataFrame) -> DataFrame:
     """Keep the rows whose bigints ``left`` and ``right`` are those of another row, and give each pair a ``rank``.
@@ -19,7 +22,6 @@ def rank_ties(rows: DataFrame) -> DataFrame:
     Ranks follow the order of the pairs, with gaps. The sort may cut a pair with very many rows into several
     partitions. Their first and last rows, two for each partition, are all that is needed to mend those cuts.
     """
-    spark = rows.sparkSession
     ordered = (
         rows.withColumn("source", F.spark_partition_id())
         .repartitionByRange("left", "right", "source")
@@ -27,24 +29,26 @@ def rank_ties(rows: DataFrame) -> DataFrame:
         .drop("source")
     )
     layout = StructType(rows.schema.fields + StructType.fromDDL("rank bigint, tied boolean, outer boolean").fields)
-    ranked = materialize_step(spark, lambda: ordered.mapInArrow(_rank_partition, layout))
-    seams = (
-        ranked.where(F.col("outer"))
-        .groupBy("left", "right")
-        .agg(F.min("rank").alias("least"), F.max("rank").alias("greatest"))
-        .where("least < greatest")
-    )
-    return (
-        ranked.join(F.broadcast(spark.createDataFrame(seams.toArrow(), seams.schema)), ["left", "right"], "left")
-        .where("tied OR least IS NOT NULL")
-        .select(*rows.drop("left", "right").columns, F.coalesce("least", "rank").alias("rank"))
-    )
+    ranked = materialize_step(rows.sparkSession, lambda: ordered.mapInArrow(_rank_partition, layout))
+    heads = F.lit(_head_ranks(ranked.where(F.col("outer")).select("rank", "left", "right").collect()))
+    partition = F.shiftright("rank", _PLACE_BITS).cast("int")
+    rank = F.when(F.col("rank") % (1 << _PLACE_BITS) == 0, heads[partition]).otherwise(F.col("rank"))
+    tied = F.col("tied") | (rank != F.col("rank")) | (rank == heads[partition + 1])
+    return ranked.where(tied).select(*rows.drop("left", "right").columns, rank.alias("rank"))
+
+
+def _head_ranks(outer_rows: list[Row]) -> np.ndarray:
+    """For each partition, the rank that the first pair in or after it has where that pair begins; then -1."""
+    heads, begins_at = [], {}
+    for rank, left, right in sorted(outer_rows):
+        heads += [begins_at.setdefault((left, right), rank)] * ((rank >> _PLACE_BITS) + 1 - len(heads))
+    return np.array([*heads, -1], np.int64)
 
 
 def _rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rank a sorted partition, and drop the rows that are alone with their pair, except the two outer ones."""
     # The last row of a batch waits for the next batch, since only its successor shows whether it is tied.
-    waiting, rank, follows_equal, at_start = None, TaskContext.get().partitionId() << 40, False, True
+    waiting, rank, follows_equal, at_start = None, TaskContext.get().partitionId() << _PLACE_BITS, False, True
     for batch in batches:
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])
         opens = run_starts(rows["left"].to_numpy(), rows["right"].to_numpy())
