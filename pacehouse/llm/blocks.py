@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,18 @@ SMALL_BLOCK = 1 << 20
 # For work that is done once per distinct word of a block, and so gains from seeing many words together.
 LARGE_BLOCK = 8 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send one large block at a time, unless the session has a limit of its own.
+
+    The default is eight times that, and both the JVM and Python hold several copies of a batch. The limit stays
+    in the session, since it counts when a result is computed and not when it is defined.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, LARGE_BLOCK)
+
 
 def map_blocks(
     rows: DataFrame,
@@ -47,13 +59,15 @@ def map_blocks(
 
 
 def blocks(batches: Iterable[pa.RecordBatch], on: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into equal parts with at most ``size`` bytes in the column ``on``, plus one value at most."""
+    """Cut batches into equal parts of about ``size`` bytes in the column ``on``. No value is divided."""
     for batch in batches:
         offsets = Ragged.from_bytes(batch[on]).offsets
-        parts = offsets[-1] // size + 1
+        parts = max(round(offsets[-1] / size), 1)
         cuts = np.flatnonzero(run_starts(offsets[:-1] * parts // (offsets[-1] + 1)))
         for start, end in pairwise([*cuts.tolist(), batch.num_rows]):
             yield batch[start:end]
+    # The worker lives on after its task, and would otherwise keep the memory of its largest block.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacehouse.llm.blocks import limit_batches
 from pacehouse.llm.bloom import MOST_BITS, BloomFilter
 from pacehouse.operators.skew import lookup_join
 from pacehouse.sizes import input_bytes, will_broadcast
@@ -43,7 +44,8 @@ def spread_if_tiny(rows: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` as a bigint and ``text``, which is never null."""
+    """Just ``doc_id`` as a bigint and ``text``, which is never null, ready to be handed to Python."""
+    limit_batches(docs.sparkSession)
     return spread_if_tiny(docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")))
 
 
