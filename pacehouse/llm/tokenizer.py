@@ -40,12 +40,15 @@ _BYTE_OF = {ord(character): byte for byte, character in enumerate(_ALPHABET)}
 # The last two bytes of each white space character beyond ASCII.
 _SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()]
 
+# Punctuation that neither begins a contraction nor is usual within special tokens.
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?)"#$%&*'))
+
 
 class BpeTokenizer:
     """Encodes and decodes as the ``tokenizers`` library does, without adding, truncating or padding anything.
 
-    The pre-tokenizer must end a pre-token before a space that follows a visible character, and before a full
-    stop or comma that follows a letter. Those of the usual byte-level vocabularies do.
+    The pre-tokenizer must end a pre-token before a space that follows a visible character, between a letter and
+    punctuation, and between a single line break and a letter. Those of the usual byte-level vocabularies do.
     """
 
     def __init__(self, definition: dict):
@@ -74,14 +77,14 @@ class BpeTokenizer:
         longest_first = sorted(self.specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        # A space and a run of letters that the library leaves whole and unchanged need not be shown to it.
-        self._skipped_space = int(self._pre_tokens(" a") == [b"a"])
+        # A run of letters that the library leaves whole and unchanged need not be shown to it.
+        self._dropped_space = " " if self._pre_tokens(" a") == [b"a"] else ""
         letters = [
             letter
             for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
-            if self._pre_tokens(word := f" {letter}a{letter}{letter}") == [word.encode()[self._skipped_space :]]
+            if self._pre_tokens(word := f" {letter}a{letter}{letter}") == [word.lstrip(self._dropped_space).encode()]
         ]
-        self._plain_word = f"^ [{''.join(letters)}]+$"
+        self._plain_word = f"^ ?[{''.join(letters)}]+$"
 
     @classmethod
     def load(cls, file: str, folder: str | None = None) -> Self:
@@ -138,9 +141,9 @@ class BpeTokenizer:
 
     def _pieces(self, chunks: pa.Array, match_specials: bool) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens and special tokens of all chunks, and the offsets at which those of each chunk begin."""
-        plain = pc.match_substring_regex(chunks.view(pa.large_string()), self._plain_word)
-        plain = plain.to_numpy(zero_copy_only=False)
-        words = pc.binary_replace_slice(chunks.filter(plain), 0, self._skipped_space, b"")
+        strings = chunks.view(pa.large_string())
+        plain = pc.match_substring_regex(strings, self._plain_word).to_numpy(zero_copy_only=False)
+        words = pc.ascii_ltrim(strings.filter(plain), self._dropped_space).view(chunks.type)
         split = self._pre_tokens_and_specials if match_specials else self._pre_tokens
         others = [split(chunk.decode(errors="replace")) for chunk in chunks.filter(~plain).to_pylist()]
         singles = pa.LargeListArray.from_arrays(np.arange(len(words) + 1), words)
@@ -173,8 +176,17 @@ def _distinct_chunks(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     cuts[1:-1] = (later == ord(" ")) & (earlier > ord(" "))
     doubtful = np.flatnonzero(cuts[1:-1] & (earlier > 127))
     cuts[doubtful + 1] = ~np.isin((data[doubtful - 1].astype(np.int32) << 8) | data[doubtful], _SPACE_ENDINGS)
-    cuts[1:-1] |= ((earlier | 0x20) - ord("a") < 26) & ((later == ord(".")) | (later == ord(",")))
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(data[2:])) + 2
+    # All characters that begin with this byte are letters, but for the signs of multiplication and division.
+    accented = (data[marks - 2] == 0xC3) & ((data[marks - 1] | 0x20) != "÷".encode()[1])
+    cuts[marks] = _is_ascii_letter(data[marks - 1]) | accented
+    breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    cuts[breaks + 1] |= (data[breaks - 1] - ord("!") < 94) & _is_ascii_letter(data[breaks + 1])
     cuts[content.offsets] = True
     starts = np.flatnonzero(cuts)
     coded = Ragged(data, starts).to_bytes().dictionary_encode()
     return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(starts, content.offsets))
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - ord("a") < 26

@@ -20,6 +20,7 @@ each_vocabulary = pytest.mark.parametrize("file", [BYTE_LEVEL_FILE, WORD_LEVEL_F
 # Pieces that meet at the places where pre-tokens begin and end.
 TRICKY = [
     *" \n\t\r\x0b\x1c\x7f\x85\xa0\u1680\u180e\u2003\u2028\u202f\u3000\u200b.,'!7²aZéàΣİǅ\u0301\u0338字🙂",
+    *("\n", ".\n", "×", "÷", "#", '"', ";"),
     *(" ", "  ", "'s", "'LL", "the", " word", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|"),
 ]
 
