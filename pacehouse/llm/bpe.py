@@ -48,7 +48,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         return {"n_tokens": ids.lengths, "token_ids": ids.to_bytes(), "decoded": tokenizer.decode(ids)}
 
     returns = "n_tokens bigint, token_ids binary, decoded string"
-    return map_blocks(texts_of(docs), round_trip, returns, ["doc_id"], size=LARGE_BLOCK)
+    # Ids and decoded text together are several times the size of their block.
+    return map_blocks(texts_of(docs), round_trip, returns, ["doc_id"], size=LARGE_BLOCK // 2)
 
 
 def count_tokens(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
