@@ -21,8 +21,8 @@ Weights = dict[str, np.ndarray]
 # Counts over all training texts the keys, from 0 up to a given size, that a function makes of their subwords.
 Tally = Callable[[Callable[[np.ndarray], np.ndarray], int], np.ndarray]
 
-# Clipping logits to this size keeps ``exp`` finite, and is faster than subtracting each row's maximum.
-_LARGEST_LOGIT = 20.0
+# Logits are clipped to this size, but only in the rare batch in which a softmax's total is out of bounds.
+_LARGEST_LOGIT, _LARGEST_TOTAL = 30.0, 1e15
 _TOKENS_PER_BATCH = 2048
 
 # Subwords are classed by how often they follow each of this many frequent ones, the last standing for all others.
@@ -69,6 +69,7 @@ class Activations(NamedTuple):
     attended: np.ndarray
     mixed: np.ndarray
     odds: np.ndarray
+    totals: np.ndarray
 
 
 class AttentionModel:
@@ -107,9 +108,10 @@ class AttentionModel:
         """The log10 probability of each subword, given those before it in the one window that scores it."""
         gains = []
         for inputs, classes, counted in self._batches(texts, self.shape.stride):
-            odds = self.forward(weights, inputs).odds
-            gains.append((odds.take(_cells(odds, classes)) / (odds @ self.class_mass))[counted.ravel()])
-        return Ragged(self.log_mass.take(texts.values) + np.log10(np.concatenate(gains)), texts.offsets)
+            *_, odds, totals = self.forward(weights, inputs)
+            gains.append((odds.take(_cells(odds, classes)) / totals)[counted.ravel()])
+        positive = np.maximum(np.concatenate(gains), np.finfo(np.float32).tiny)
+        return Ragged(self.log_mass.take(texts.values) + np.log10(positive), texts.offsets)
 
     def training_batches(self, texts: Ragged) -> Iterator[Batch]:
         """Windows in random order that hold every subword once."""
@@ -120,22 +122,22 @@ class AttentionModel:
         windows = weights["embedding"].take(inputs, axis=0)
         embedded, keys = windows.reshape(inputs.size, -1), _transposed(windows)
         queries = (embedded @ (weights["query"] / self.shape.width)).reshape(windows.shape)
-        attention = _exp_in_place(queries @ keys)
-        attention *= self.mask
-        scale = 1 / _row_sums(attention).reshape(-1, 1)
+        attention, attention_totals = _softmax_parts(queries, keys, np.ones_like(self.mask[0]), self.mask)
+        scale = 1 / attention_totals[:, None]
         attended = (attention @ windows).reshape(embedded.shape)
         attended *= scale
         mixed = attended @ weights["value"]
         mixed += embedded
         # Window by window, these products are small enough for BLAS to skip the packing of its operands.
-        odds = _exp_in_place(mixed.reshape(windows.shape) @ weights["output"]).reshape(inputs.size, -1)
-        return Activations(embedded, keys, queries, attention, scale, attended, mixed, odds)
+        odds, totals = _softmax_parts(mixed.reshape(windows.shape), weights["output"], self.class_mass)
+        odds = odds.reshape(inputs.size, -1)
+        return Activations(embedded, keys, queries, attention, scale, attended, mixed, odds, totals)
 
     def gradients(self, weights: Weights, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> Weights:
         """The gradient of the mean cross-entropy of ``classes`` at the ``counted`` places."""
         seen, width = self.forward(weights, inputs), self.shape.width
         # The classes' masses and each row's total are multiplied into the narrow operands instead of these wide rows.
-        at_logits, totals = seen.odds, seen.odds @ self.class_mass
+        at_logits, totals = seen.odds, seen.totals
         at_logits.ravel()[_cells(at_logits, classes)] -= totals / self.class_mass.take(classes.ravel())
         share = (counted.ravel() / (totals * int(counted.sum())))[:, None]
         at_logits = at_logits.reshape(*inputs.shape, -1)
@@ -213,8 +215,20 @@ def _classes(pairs: np.ndarray, classes: int) -> np.ndarray:
     return labels
 
 
-def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _softmax_parts(
+    left: np.ndarray, right: np.ndarray, masses: np.ndarray, mask: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The masked exponentials of the logits ``left @ right``, and each row's total, weighted by ``masses``."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        for clipped in (False, True):
+            values = left @ right
+            np.exp(values.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT) if clipped else values, out=values)
+            if mask is not None:
+                values *= mask
+            totals = values.reshape(-1, len(masses)) @ masses
+            if 1 / _LARGEST_TOTAL < totals.min() and totals.max() < _LARGEST_TOTAL:
+                break
+    return values, totals
 
 
 def _row_sums(rows: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pacehouse.llm.blocks import LARGE_BLOCK, SMALL_BLOCK, Columns, blocks, map_
 from pacehouse.llm.corpus import texts_of
 from pacehouse.llm.tokenizer import BpeTokenizer
 from pacehouse.operators.skew import lookup_join
-from pacehouse.scratch import materialize_step
+from pacehouse.scratch import materialize, materialize_step
 
 
 class Stage(NamedTuple):
@@ -85,7 +85,7 @@ def _scores(texts: DataFrame, tokenizer: BpeTokenizer, shape: ModelShape, common
         carry=["doc_id", "held_out", "lot"],
         size=LARGE_BLOCK,
     )
-    encoded = materialize_step(texts.sparkSession, lambda: encoding.withColumn("row", F.monotonically_increasing_id()))
+    encoded = materialize(encoding.withColumn("row", F.monotonically_increasing_id()))
     model = AttentionModel(partial(_tally, encoded.where("NOT held_out"), dtype), tokenizer.size + 1, shape)
     weights = _train(encoded, model, dtype)
 

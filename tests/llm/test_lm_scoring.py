@@ -54,9 +54,11 @@ def test_batched_windows_score_each_subword_once_from_its_own_past(model, weight
     assert model.log_probabilities(weights, as_texts(rows)).values == pytest.approx(expected, abs=1e-5)
 
 
-def test_the_probabilities_of_all_next_subwords_sum_to_one(model, weights):
+@pytest.mark.parametrize("size", [1, 20])
+def test_the_probabilities_of_all_next_subwords_sum_to_one_even_with_huge_weights(model, weights, size):
+    weights = {name: (size * values).astype(np.float32) for name, values in weights.items()}
     scores = model.log_probabilities(weights, as_texts([[3, 9, subword] for subword in range(END + 1)]))
-    assert (10 ** scores.values[2::4]).sum() == pytest.approx(1)
+    assert (10 ** scores.values[2::4]).sum() == pytest.approx(1, rel=1e-4) and np.isfinite(scores.values).all()
 
 
 def test_subwords_that_follow_the_same_ones_share_a_class():
