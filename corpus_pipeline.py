@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever their names.
 stage, and no stage needs ids to be present or unique. This module belongs to ``pacehouse.llm``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pacehouse.llm.bpe import encode_and_decode
@@ -28,8 +30,12 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and drop what this empties. A null text stays null."""
-    return remove_repeated_bytes(docs, min_bytes=400)
+    """Cut out every string of 400 bytes or of over 50 words that occurs twice, and drop what this empties.
+
+    A null text stays null. A text that the next stage will drop keeps its shorter repeats, or its quote could go too.
+    """
+    next_stage = partial(benchmark_decontamination, spark, sf_dir=sf_dir)
+    return remove_repeated_bytes(docs, min_bytes=400, min_words=51, screen=next_stage)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ therefore equal exactly if their bytes are, as in prefix-free parsing (Boucher e
 
 A *window* is a string of the length from which repeats count. It belongs to the first trigger within it. Text
 with a short period has no triggers, which keeps it from crowding the sort. Its windows are called *bare*.
+
+A *passage* is a given number of whole words with the spacing between them, if that is shorter than a window. It too
+belongs to the first trigger within it, provided that it holds all of that trigger's phrase.
 """
 
 from dataclasses import dataclass
@@ -15,13 +18,19 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from pacehouse.llm.arrays import Ragged, run_starts, slices, sliding_min, unroll
+from pacehouse.llm.arrays import Ragged, run_starts, slices, sliding_min, unroll, window_starts
 from pacehouse.llm.blocks import Columns
+from pacehouse.llm.spans import covered_runs
 
 # One row per trigger, or per stretch of bare windows. Its windows begin from ``start - lead`` to ``start``.
 # ``trigger`` and ``phrase`` are hashes that together name the ``length`` bytes from ``start``. All of the row's
 # windows contain its first ``2 ** level`` phrases; the level is -1 if not even one, and null if there is no window.
-SUFFIXES = "start int, lead smallint, level tinyint, length int, trigger bigint, phrase bigint"
+# The row's passages fill the ``passage_size`` bytes from ``start - passage_lead``. A passage that holds no phrase has
+# a row of its own without a ``length``, in which the two hashes name the passage itself.
+SUFFIXES = (
+    "start int, lead smallint, level tinyint, length int, trigger bigint, phrase bigint, "
+    "passage_lead smallint, passage_size int"
+)
 
 _GRAM_BYTES = 8
 _BARE_WINDOWS_PER_ROW = 256
@@ -30,10 +39,13 @@ _BARE_WINDOWS_PER_ROW = 256
 @dataclass(frozen=True)
 class PhraseParser:
     window: int
+    passage_words: int | None = None
 
     def __post_init__(self):
         if not 16 <= self.window < 2**15:
             raise ValueError("The least length of a repeat must lie between 16 and 32,767 bytes.")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("A passage must have at least one word.")
 
     @property
     def radius(self) -> int:
@@ -48,10 +60,27 @@ class PhraseParser:
         """The rows described at ``SUFFIXES`` for a block of texts."""
         texts = Ragged.from_bytes(block["text"])
         rows, starts = self._triggers(texts)
-        parts = [self._anchored(texts, rows, starts), self._bare(texts, rows, starts)]
+        stretches, phraseless = self._assigned_passages(texts, starts)
+        parts = [self._anchored(texts, rows, starts, stretches), self._bare(texts, rows, starts), phraseless]
         table = pa.concat_tables(parts, promote_options="default")
         return {name: table[name].combine_chunks() for name in table.column_names}
 
+    def windows(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of every window, and where in the block it starts and ends."""
+        rows, starts = window_starts(texts.offsets, self.window)
+        return rows, starts, starts + self.window
+
+    def passages(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of every passage, and where in the block it starts and ends."""
+        if self.passage_words is None:
+            return (np.zeros(0, np.int64),) * 3
+        in_word = (texts.values != 0x20) & ((texts.values < 0x09) | (texts.values > 0x0D))
+        word_starts, word_ends = covered_runs(in_word, texts.offsets)
+        rows, first_words = window_starts(np.searchsorted(word_starts, texts.offsets), self.passage_words)
+        starts, ends = word_starts[first_words], word_ends[first_words + self.passage_words - 1]
+        short = ends - starts < self.window
+        return rows[short], starts[short], ends[short]
+
     def _triggers(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The text and the place in the block of every trigger."""
         count = max(len(texts.values) - _GRAM_BYTES + 1, 0)
@@ -70,7 +99,34 @@ class PhraseParser:
         inside = starts + self.trigger_bytes <= texts.offsets[rows + 1]
         return rows[inside], starts[inside]
 
-    def _anchored(self, texts: Ragged, rows: np.ndarray, starts: np.ndarray) -> pa.Table:
+    def _assigned_passages(self, texts: Ragged, triggers: np.ndarray) -> tuple[Columns, pa.Table]:
+        """The stretch of passages at each of the ``triggers``, and the rows of the passages that hold no phrase."""
+        rows, starts, ends = self.passages(texts)
+        owners = np.searchsorted(triggers, starts)
+        phrase_ends = np.append(triggers[1:], [len(texts.values)] * 2) + self.trigger_bytes
+        alone = phrase_ends[owners] > ends
+
+        owned = np.flatnonzero(~alone)
+        opens = run_starts(owners[owned])
+        first, last = owned[opens], owned[np.roll(opens, -1)]
+        lead, size = np.zeros((2, len(triggers)), np.int64)
+        lead[owners[first]] = triggers[owners[first]] - starts[first]
+        size[owners[first]] = ends[last] - starts[first]
+        stretches = {"passage_lead": pa.array(lead, mask=size == 0), "passage_size": pa.array(size, mask=size == 0)}
+
+        rows, starts, ends = rows[alone], starts[alone], ends[alone]
+        halves = digest_halves(texts.values, starts, ends)
+        phraseless = {
+            "origin": rows,
+            "start": starts - texts.offsets[rows],
+            "trigger": halves[::2],
+            "phrase": halves[1::2],
+            "passage_lead": np.zeros_like(rows),
+            "passage_size": ends - starts,
+        }
+        return stretches, pa.table(phraseless)
+
+    def _anchored(self, texts: Ragged, rows: np.ndarray, starts: np.ndarray, stretches: Columns) -> pa.Table:
         opens_text, ends = run_starts(rows), starts + self.trigger_bytes
         closes_text = np.roll(opens_text, -1)
         after_previous = np.where(opens_text, texts.offsets[rows], np.roll(starts, 1) + 1)
@@ -87,7 +143,7 @@ class PhraseParser:
             "trigger": _hashes(texts.values, starts, ends),
             "phrase": pa.array(_hashes(texts.values, starts, phrase_ends), mask=closes_text),
         }
-        return pa.table(columns).filter(has_window | ~closes_text)
+        return pa.table(columns | stretches).filter(has_window | ~closes_text)
 
     def _bare(self, texts: Ragged, rows: np.ndarray, starts: np.ndarray) -> pa.Table:
         # A stretch without triggers may follow each trigger, and the beginning of each text.
@@ -102,5 +158,10 @@ class PhraseParser:
         return pa.table({"origin": rows[stretch], "start": start, "lead": last - first, "level": level})
 
 
+def digest_halves(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of 128 bits for each stretch of ``data``, as two consecutive integers."""
+    return np.fromiter(map(xxhash.xxh3_128_digest, slices(data, starts, ends)), "V16").view(np.int64)
+
+
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, slices(data, starts, ends)), np.uint64).view(np.int64)

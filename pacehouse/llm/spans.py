@@ -28,11 +28,13 @@ def gather_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def join_windows(rows: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge windows that are ordered by row and start into spans: their rows, starts and ends."""
-    opens = run_starts(rows)
-    opens[1:] |= np.diff(starts) > width
-    return rows[opens], starts[opens], starts[np.roll(opens, -1)] + width
+def join_windows(
+    rows: np.ndarray, starts: np.ndarray, width: int | np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge windows that are ordered by row, start and end alike into spans: their rows, starts and ends."""
+    opens, ends = run_starts(rows), starts + width
+    opens[1:] |= starts[1:] > ends[:-1]
+    return rows[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
 def cover(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
@@ -46,12 +48,17 @@ def cover(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
     return covered
 
 
-def covered_spans(covered: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of ``cover``: each row's longest runs of covered values, in order."""
+def covered_runs(covered: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where among all values each longest run of covered ones starts and ends. No run leaves its row."""
     continues = np.zeros(len(covered) + 1, bool)
     continues[1:-1] = covered[1:] & covered[:-1]
     continues[offsets] = False
-    starts, ends = np.flatnonzero(covered & ~continues[:-1]), np.flatnonzero(covered & ~continues[1:]) + 1
+    return np.flatnonzero(covered & ~continues[:-1]), np.flatnonzero(covered & ~continues[1:]) + 1
+
+
+def covered_spans(covered: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``cover``: each row's longest runs of covered values, in order."""
+    starts, ends = covered_runs(covered, offsets)
     base = offsets[np.searchsorted(offsets, starts, "right") - 1]
     bounds = [pa.array(places - base, pa.int32()) for places in (starts, ends)]
     return pa.ListArray.from_arrays(

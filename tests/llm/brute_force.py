@@ -61,6 +61,20 @@ def repeated_byte_spans(rows: list[Row], width: int) -> list[list[dict[str, int]
     return [spans_of([at for at, string in enumerate(of_text) if counts[string] > 1], width) for of_text in strings]
 
 
+def repeated_byte_or_passage_spans(rows: list[Row], width: int, words: int) -> list[list[dict[str, int]]]:
+    passages = []
+    for text in ((text or "").encode() for _, text in rows):
+        runs = windows(list(re.finditer(rb"[^\x20\x09-\x0D]+", text)), words)
+        passages.append([(run[0].start(), text[run[0].start() : run[-1].end()]) for run in runs])
+    counts = Counter(passage for of_text in passages for _, passage in of_text)
+    found = []
+    for of_text, spans in zip(passages, repeated_byte_spans(rows, width)):
+        places = [range(start, start + len(passage)) for start, passage in of_text if counts[passage] > 1]
+        places += [range(span["start"], span["end"]) for span in spans]
+        found.append(spans_of(list(set().union(*places)), 1))
+    return found
+
+
 def repeated_word_spans(rows: list[Row], width: int) -> list[list[dict[str, int]]]:
     runs = [(doc_id, windows(tuple(words_of(text)), width) if doc_id is not None else []) for doc_id, text in rows]
     earliest: dict[tuple, int] = {}

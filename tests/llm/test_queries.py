@@ -88,6 +88,25 @@ def test_each_stage_takes_odd_rows_and_leaves_a_clean_one_alone(spark, documents
     side_by_side(check)
 
 
+def test_the_pipeline_cuts_a_shared_passage_of_51_short_words_but_not_one_of_50(spark, documents, sample):
+    over, under = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    assert len(over) < 400
+    untouched = [(3, f"five {under} six"), (4, f"seven {under}")]
+    docs = documents([(1, f"one {over} two"), (2, f"three\n{over}"), *untouched])
+    cut = corpus_pipeline.suffix_array_dedup(spark, docs, sample[0])
+    assert kept_rows(cut, docs) == [(1, "one  two"), (2, "three\n"), *untouched]
+
+
+def test_cutting_passages_does_not_hide_a_quote_from_decontamination(spark, documents, tmp_path):
+    short, long, passage = (" ".join(f"{a}{n}" for n in range(size)) for a, size in (("a", 55), ("b", 150), ("c", 51)))
+    quoting = [(1, f"one {short}"), (2, f"{short} two")]
+    docs = documents([*quoting, (3, f"<{long}> three {passage}"), (4, f"({long})"), (5, f"{passage} five")])
+    folder = source_folder(spark, tmp_path, docs, [short, long])
+    cut, clean = corpus_pipeline.suffix_array_dedup(spark, docs, folder), [(3, "<> three "), (4, "()"), (5, " five")]
+    assert kept_rows(cut, docs) == quoting + clean
+    assert kept_rows(corpus_pipeline.benchmark_decontamination(spark, cut, folder), docs) == clean
+
+
 def test_the_held_out_fifth_is_chosen_by_the_checksum_of_the_id(spark, sample):
     scores = queries.language_model_scores(spark, sample[0])
     expected = [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 1) for doc_id, _ in sample[1]]

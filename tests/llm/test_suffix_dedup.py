@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacehouse.llm.phrases import PhraseParser
 from pacehouse.llm.ranking import rank_ties
 from pacehouse.llm.suffix_dedup import cut_repeated_bytes, remove_repeated_bytes
-from tests.llm.brute_force import repeated_byte_spans, without
+from tests.llm.brute_force import repeated_byte_or_passage_spans, repeated_byte_spans, without
 from tests.llm.corpora import Writer, kept_rows
 from tests.support import values
 
@@ -35,6 +35,23 @@ def patchwork(width: int) -> list[tuple[int, str]]:
     return [(doc_id, "".join(patch() for _ in range(write.randint(1, 5)))) for doc_id in range(120)]
 
 
+def quotations(words: int) -> list[tuple[int, str]]:
+    """Made-up texts that share runs of about ``words`` words, from the shortest words to long ones, and some copies."""
+    write = Writer(words)
+    sources = [
+        [word[:letters] + write.choice([" "] * 9 + ["\n", "\t ", "\r\n"]) for word in write.words(12 * words)]
+        for letters in (1, 2, 3, 4, 5, 12)
+    ] + [["a "] * 3 * words]
+
+    def patch() -> str:
+        source, length = write.choice(sources), write.choice([words - 1, words, words + 1, words + 5, 2 * words])
+        start = write.randrange(len(source) - length)
+        return write.choice(["", "x", f"{write.prose(words // 3)} "]) + "".join(source[start : start + length])
+
+    texts = ["".join(patch() for _ in range(write.randint(1, 3))).rstrip() for _ in range(90)]
+    return list(enumerate(texts + texts[:15]))
+
+
 def test_odd_rows_lose_exactly_their_repeated_bytes(documents, odd):
     assert_equals_brute_force(documents, odd + patchwork(400), 400)
 
@@ -43,6 +60,25 @@ def test_the_result_is_the_same_when_every_group_is_split(documents, in_small_pi
     assert_equals_brute_force(documents, patchwork(48) + patchwork(48)[:9], 48, task_fringes=2)
 
 
+def test_passages_go_however_few_bytes_they_have(documents, odd):
+    rows = odd + quotations(51)
+    found = cut_repeated_bytes(documents(rows), 400, min_words=51).select("doc_id", "spans", "kept", "repeats")
+    expected = [
+        dict(doc_id=doc_id, spans=spans, kept=without((text or "").encode(), spans), repeats=spans)
+        for (doc_id, text), spans in zip(rows, repeated_byte_or_passage_spans(rows, 400, 51))
+    ]
+    assert sorted(map(repr, found.toArrow().to_pylist())) == sorted(map(repr, expected))
+
+
+def test_kept_passages_are_listed_also_when_every_group_is_split(documents, in_small_pieces):
+    rows = quotations(9)
+    cut = cut_repeated_bytes(documents(rows), 64, task_fringes=2, min_words=9, keep_passages=True)
+    found = cut.orderBy("doc_id").toArrow().to_pydict()
+    assert found["spans"] == repeated_byte_spans(rows, 64)
+    assert found["repeats"] == repeated_byte_or_passage_spans(rows, 64, 9) != found["spans"]
+    assert found["kept"] == [without(text.encode(), spans) for (_, text), spans in zip(rows, found["spans"])]
+
+
 def test_documents_keep_whole_characters_and_their_other_columns(documents):
     write = Writer(3)
     passage, clean = write.prose(100), write.prose(100)
