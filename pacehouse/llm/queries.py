@@ -39,10 +39,14 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_byte_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    cut = cut_repeated_bytes(read_table(spark, source_dir).select("doc_id", "text"), min_bytes=400)
-    n_spans = F.size("spans").cast("long").alias("n_spans")
-    return cut.select("doc_id", "n_bytes", _n_removed(), n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest.
+
+    ``n_repeated`` counts those bytes together with the bytes of shorter repeats that have over 50 words.
+    """
+    docs = read_table(spark, source_dir).select("doc_id", "text")
+    cut = cut_repeated_bytes(docs, min_bytes=400, min_words=51, keep_passages=True)
+    n_spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", _n_removed(), n_spans, digest, _covered("repeats").alias("n_repeated"))
 
 
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,4 +103,8 @@ def token_count_report(spark: SparkSession, source_dir: str, limit: int = 1024)
 
 
 def _n_removed() -> Column:
-    return F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed")
+    return _covered("spans").alias("n_removed")
+
+
+def _covered(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")

@@ -123,13 +123,22 @@ def test_the_near_duplicate_report_writes_fingerprints_in_hexadecimal(spark, sam
 
 
 def test_the_repeated_byte_report_counts_spans_and_digests_the_rest(spark, sample):
-    expected = []
-    for (doc_id, text), spans in zip(sample[1], brute_force.repeated_byte_spans(sample[1], 400)):
+    expected, repeats = [], brute_force.repeated_byte_or_passage_spans(sample[1], 400, 51)
+    for (doc_id, text), spans, repeated in zip(sample[1], brute_force.repeated_byte_spans(sample[1], 400), repeats):
         whole, kept = text.encode(), brute_force.without(text.encode(), spans)
-        expected.append((doc_id, len(whole), len(whole) - len(kept), len(spans), sha256(kept)))
+        n_repeated = len(whole) - len(brute_force.without(whole, repeated))
+        expected.append((doc_id, len(whole), len(whole) - len(kept), len(spans), sha256(kept), n_repeated))
     assert values(queries.repeated_byte_report(spark, sample[0])) == expected
 
 
+def test_the_repeated_byte_report_counts_a_short_passage_without_removing_it(spark, documents, tmp_path):
+    passage = " ".join(f"a{n}" for n in range(51))
+    rows = [(1, f"one {passage} two"), (2, f"{passage} three"), (3, passage.removesuffix(" a50"))]
+    assert values(queries.repeated_byte_report(spark, source_folder(spark, tmp_path, documents(rows), []))) == [
+        (doc_id, len(text), 0, 0, sha256(text.encode()), len(passage) * (passage in text)) for doc_id, text in rows
+    ]
+
+
 def test_the_token_reports_agree_with_the_library(spark, sample):
     by_word, by_byte = map(brute_force.library_tokenizer, (WORD_LEVEL_FILE, BYTE_LEVEL_FILE))
     encoded = [(doc_id, by_word.encode(text).ids) for doc_id, text in sample[1]]
