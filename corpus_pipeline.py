@@ -32,7 +32,8 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 400 bytes or of over 50 words that occurs twice, and drop what this empties.
 
-    A null text stays null. A text that the next stage will drop keeps its shorter repeats, or its quote could go too.
+    A null text stays null. A text that quotes the benchmark and has a repeat of under 400 bytes goes whole: the cut
+    could take the quote along, and the next stage would then let the rest through.
     """
     next_stage = partial(benchmark_decontamination, spark, sf_dir=sf_dir)
     return remove_repeated_bytes(docs, min_bytes=400, min_words=51, screen=next_stage)

@@ -68,12 +68,13 @@ def cut_repeated_bytes(
     few bytes it has. ASCII white space separates words, and must agree too. Both rules are judged on the input. Rows
     then also give ``repeats``, the spans that either rule finds. ``keep_passages`` lists passages there but leaves
     them out of ``spans`` and in ``kept``. ``screen`` is a filter of rows with ``doc_id`` and ``text`` that the caller
-    applies afterwards. A text that it would drop keeps its passages, since cutting them could hide the reason.
+    applies afterwards. Cutting a passage could hide its reason to drop a text, so in a text that it would drop, a
+    passage extends over the whole text.
     """
     texts, parser = texts_of(docs).select("text").withColumns(text_key()), PhraseParser(min_bytes, min_words)
     spans = materialize_step(docs.sparkSession, lambda: _repeated_spans(texts, parser, task_fringes))
     if screen:
-        spans = materialize_step(docs.sparkSession, partial(_spare_screened, docs, spans, screen))
+        spans = materialize_step(docs.sparkSession, partial(_widen_screened, docs, spans, screen))
     cut = _cut_documents(docs, spans, whole_characters, keep_passages)
     return cut if min_words else cut.drop("repeats")
 
@@ -95,13 +96,14 @@ def _cut_documents(docs: DataFrame, spans: DataFrame, whole_characters: bool, ke
     )
 
 
-def _spare_screened(docs: DataFrame, spans: DataFrame, screen: Screen) -> DataFrame:
-    """Clear the ``passages`` of the texts that ``screen`` drops once their repeated windows are cut."""
+def _widen_screened(docs: DataFrame, spans: DataFrame, screen: Screen) -> DataFrame:
+    """Let ``passages`` cover all of a text that has any, if ``screen`` drops it once its repeated windows are cut."""
     cut = _cut_documents(texts_of(docs).withColumns(text_key()), spans, whole_characters=True, keep_passages=True)
     rest = materialize_step(docs.sparkSession, lambda: edited_documents(cut.where("repeats != spans")))
     dropped = rest.select("text_key").distinct().join(screen(rest).select("text_key").distinct(), "text_key", "anti")
     marked = spans.join(dropped.withColumn("dropped", F.lit(True)), "text_key", "left")
-    return marked.selectExpr("text_key", "spans", "if(dropped, NULL, passages) AS passages")
+    whole = f"array(struct(0 AS start, {_END_OF_TEXT} AS end))"
+    return marked.selectExpr("text_key", "spans", f"if(dropped, {whole}, passages) AS passages")
 
 
 def _repeated_spans(texts: DataFrame, parser: PhraseParser, task_fringes: int) -> DataFrame:

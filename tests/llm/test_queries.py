@@ -103,7 +103,17 @@ def test_cutting_passages_does_not_hide_a_quote_from_decontamination(spark, docu
     docs = documents([*quoting, (3, f"<{long}> three {passage}"), (4, f"({long})"), (5, f"{passage} five")])
     folder = source_folder(spark, tmp_path, docs, [short, long])
     cut, clean = corpus_pipeline.suffix_array_dedup(spark, docs, folder), [(3, "<> three "), (4, "()"), (5, " five")]
-    assert kept_rows(cut, docs) == quoting + clean
+    assert kept_rows(cut, docs) == clean
+    assert kept_rows(corpus_pipeline.benchmark_decontamination(spark, cut, folder), docs) == clean
+
+
+def test_no_shared_passage_is_left_in_a_text_that_quotes_the_benchmark(spark, documents, tmp_path):
+    item, rare, passage = (" ".join(f"{a}{n}" for n in range(size)) for a, size in (("a", 55), ("b", 55), ("c", 51)))
+    quoting = [(1, f"one {item}"), (None, f"{item} two"), (3, f"{item[:80]} three {passage}")]
+    docs = documents([*quoting, (1, f"{passage} four"), (5, f"five {rare}"), (None, "six")])
+    folder = source_folder(spark, tmp_path, docs, [item, rare])
+    cut, clean = corpus_pipeline.suffix_array_dedup(spark, docs, folder), [(None, "six"), (1, " four")]
+    assert kept_rows(cut, docs) == [*clean, (5, f"five {rare}")]
     assert kept_rows(corpus_pipeline.benchmark_decontamination(spark, cut, folder), docs) == clean
 
 
